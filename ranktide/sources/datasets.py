@@ -1,9 +1,13 @@
-"""A data folder: one Parquet dataset per input table, named ``<table>.parquet``."""
+"""A data folder: one Parquet dataset per input table, named ``<table>.parquet``.
+
+A warehouse's location can serve as one too, so that the reports run on what the loads have stored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ranktide import schemas
 from ranktide.sources.archive import Archive
+from ranktide.sources.warehouse import Warehouse
 from ranktide.storage import scratch_path
 
 DATASETS = {
@@ -25,6 +29,9 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema."""
+    stored = Warehouse(spark, data_dir).tables.get(name)
+    if stored and stored.exists():
+        return stored.read()
     schema = DATASETS[name]
     rows = spark.read.schema(schema).parquet(dataset_path(data_dir, name))
     # Spark moves the columns that a dataset is partitioned by to the end.

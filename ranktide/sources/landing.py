@@ -4,6 +4,8 @@ There are two feeds: ``search`` holds result pages and ``details`` holds video l
 cut, foreign or refusals, so each is judged on its own and none stops a job.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -73,8 +75,11 @@ def error_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_calls(lines: DataFrame, feed: str) -> DataFrame:
-    """A feed's lines with their typed ``call``, and the ``reason`` if a line cannot be used."""
+def parse_calls(lines: DataFrame, feed: str, run_date: date | None = None) -> DataFrame:
+    """A feed's lines with their typed ``call``, and the ``reason`` if a line cannot be used.
+
+    A line without a ``date_extract`` is usable only if there is a ``run_date`` to give it.
+    """
     schema = FEEDS[feed]
     envelope = [field for field in schema if field.name != "response"]
     response = StructType([*schema["response"].dataType, StructField("error", StringType())])
@@ -85,19 +90,26 @@ def parse_calls(lines: DataFrame, feed: str) -> DataFrame:
     for field in envelope:
         if not field.nullable:
             reason = reason.when(F.isnull(f"call.{field.name}"), f"missing_{field.name}")
-    own = lines.where(F.col("feed") == feed)
-    return _with_parsed(own, declared, _CALL_OPTIONS).withColumn("reason", reason)
+    parsed = _with_parsed(lines.where(F.col("feed") == feed), declared, _CALL_OPTIONS)
+    if run_date:
+        day = F.coalesce("call.date_extract", F.lit(run_date))
+        parsed = parsed.withColumn("call", F.col("call").withField("date_extract", day))
+    return parsed.withColumn("reason", reason)
 
 
 def usable_calls(
-    spark: SparkSession, source: DataFrame | str, feed: str, quarantine: str
+    spark: SparkSession,
+    source: DataFrame | str,
+    feed: str,
+    quarantine: str,
+    run_date: date | None = None,
 ) -> DataFrame:
     """A feed's answered calls, from landed lines or from a folder of JSON Lines files.
 
     The other lines are written to the ``quarantine`` folder with their text and the reason.
     """
     lines = read_lines(spark, source, feed) if isinstance(source, str) else source
-    parsed = parse_calls(lines, feed)
+    parsed = parse_calls(lines, feed, run_date)
     unusable = parsed.where(F.isnotnull("reason")).select("line_id", "file_name", "line", "reason")
     report(unusable, quarantine, f"unusable_{feed}_lines")
     return (

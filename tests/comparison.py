@@ -30,6 +30,12 @@ def connect(data_dir: str):
     return connection
 
 
+def _tuples(rows) -> list[tuple]:
+    if isinstance(rows, DataFrame):
+        return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
+    return [tuple(row) for row in rows]
+
+
 def _sort_key(row: tuple) -> list:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return [exact, [value is None for value in row], [v for v in row if isinstance(v, float)]]
@@ -43,10 +49,7 @@ def _same(actual, expected, tolerance: float) -> bool:
 
 def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Assert that two DataFrames or lists of tuples hold the same rows, in any order."""
-    actual, expected = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
-        for rows in (actual, expected)
-    )
+    actual, expected = (sorted(_tuples(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         matches = (_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
         assert all(matches), f"{got} != {wanted}"
