@@ -55,6 +55,16 @@ def is_header(record: Column) -> Column:
     return record.rlike(rf"\A{names}\z")
 
 
+def _unquoted(field: Column) -> Column:
+    inner = F.regexp_replace(field, r'\A"|"\z', "")
+    return F.nullif(F.replace(inner, F.lit('""'), F.lit('"')), F.lit(""))
+
+
 def parse_record(record: Column) -> Column:
     """The fields of a well-formed record, as a struct of unchanged texts."""
-    return F.from_csv(record, ARCHIVE_RECORD.simpleString(), _CSV_OPTIONS)
+    parsed = F.from_csv(record, ARCHIVE_RECORD.simpleString(), _CSV_OPTIONS)
+    # Spark's parser loses NUL characters, so the rare record that has one is cut by pattern.
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    texts = F.transform(fields, _unquoted)
+    cut = F.struct(*(texts[i].alias(name) for i, name in enumerate(ARCHIVE_RECORD.names)))
+    return F.when(record.contains("\0"), cut).otherwise(parsed)

@@ -45,7 +45,7 @@ class Groups:
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's whole group."""
         if self.small:
-            group = Window.partitionBy(*self._window_keys())
+            group = Window.partitionBy(*self.keys)
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
         named = (value.alias(name) for name, value in aggregates.items())
         return lookup(rows, rows.groupBy(*self.keys).agg(*named), self.keys)
@@ -53,7 +53,7 @@ class Groups:
     def with_position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
         if self.small:
-            window = Window.partitionBy(*self._window_keys()).orderBy(*order)
+            window = Window.partitionBy(*self.keys).orderBy(*order)
             return rows.withColumn(name, F.row_number().over(window))
         counted = self.with_sum_before(rows, order, name, F.lit(1))
         return counted.withColumn(name, (F.col(name) + 1).cast("int"))
@@ -61,7 +61,7 @@ class Groups:
     def with_sum_before(self, rows: DataFrame, order: Order, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over the group's earlier rows; 0 for its first."""
         if self.small:
-            before = _before(self._window_keys(), order)
+            before = _before(self.keys, order)
             return rows.withColumn(name, F.zeroifnull(F.sum(value).over(before)))
         return self._across_slices(
             rows,
@@ -76,16 +76,12 @@ class Groups:
     def with_previous(self, rows: DataFrame, order: Order, name: str, value: Column) -> DataFrame:
         """Add ``value`` from the nearest earlier row of the group in which it is not null."""
         if self.small:
-            return rows.withColumn(name, _latest(value).over(_before(self._window_keys(), order)))
+            return rows.withColumn(name, _latest(value).over(_before(self.keys, order)))
         summary = F.max_by(value, F.when(value.isNotNull(), F.col("_row")))
         return self._across_slices(
             rows, order, name, value, running=_latest, summary=summary, merge=F.coalesce
         )
 
-    def _window_keys(self) -> list[Column | str]:
-        # Leading with a hash lets the sort tell most rows apart without comparing texts.
-        return [F.xxhash64(*self.keys), *self.keys]
-
     def _across_slices(
         self,
         rows: DataFrame,

@@ -117,7 +117,7 @@ def test_models_fall_back_when_there_is_nothing_to_train_on(spark):
 def assert_settled_clusters(rows: pd.DataFrame, k: int) -> None:
     points, cluster = standardised(rows[SHAPE].to_numpy()), rows.cluster.to_numpy()
     assert sorted(set(cluster)) == list(range(k))
-    assert rows.groupby("cluster").level.mean().is_monotonic_increasing
+    assert rows.groupby("cluster")["level"].mean().is_monotonic_increasing
     means = np.array([points[cluster == number].mean(axis=0) for number in range(k)])
     nearest = np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)
     assert np.mean(nearest == cluster) >= 0.98
