@@ -39,9 +39,8 @@ def rank_correlations(videos: DataFrame) -> DataFrame:
 
 def _as_mean_position(rows: DataFrame, groups: Groups, column: str) -> DataFrame:
     """Replace a column by its position in the group; equal values share their mean position."""
-    numbered = groups.with_position(rows, [column], "position")
-    shared = groups.split_by(column).with_totals(numbered, shared=F.avg("position"))
-    return shared.withColumn(column, F.col("shared")).drop("position", "shared")
+    spanned = groups.with_tie_span(rows, column)
+    return spanned.withColumn(column, F.expr("(tie_start + tie_end) / 2")).select(*rows.columns)
 
 
 def rank_order_correlations(videos: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def video_ages(videos: DataFrame) -> DataFrame:
 
 def with_entry_above(listed: DataFrame, snapshots: Groups, *columns: str) -> DataFrame:
     """Add ``above``: the columns of the entry just before, by rank and then video id."""
-    return snapshots.with_previous(listed, ["rank", "video_id"], "above", F.struct(*columns))
+    return snapshots.with_previous(listed, ["rank", "video_id"], above=F.struct(*columns))
 
 
 def adjacent_differences(videos: DataFrame) -> DataFrame:

@@ -54,11 +54,7 @@ def _daily_results(videos: DataFrame, searches: Groups) -> DataFrame:
     listed = entries(videos, "channel_id", within=searches)
     places = listed.groupBy(*SNAPSHOT, "channel_id").agg(F.min("rank").alias("rank"))
     snapshots = searches.split_by("date_extract")
-    places = snapshots.with_position(places, ["rank"], "position")
-    places = snapshots.with_totals(places, n_channels=F.count("*"))
-    places = snapshots.split_by("rank").with_totals(
-        places, tie_start=F.min("position"), tie_end=F.max("position")
-    )
+    places = snapshots.with_totals(snapshots.with_tie_span(places, "rank"), n_channels=F.count("*"))
     return places.selectExpr(
         *RIVAL, "date_extract", "n_channels - tie_end AS won", "tie_start - 1L AS lost"
     )

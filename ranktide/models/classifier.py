@@ -11,7 +11,7 @@ from ranktide.models.features import entry_features, with_vector
 from ranktide.models.holdout import Evaluation, held_out
 from ranktide.operators.entries import ENTRY_KEY
 from ranktide.operators.groups import Groups
-from ranktide.schemas import SNAPSHOT
+from ranktide.schemas import SEARCH
 from ranktide.storage import checkpointed
 
 
@@ -32,7 +32,7 @@ def _area_under_roc(scored: DataFrame, score: str) -> float:
 
 def classify_top_entries(videos: DataFrame, top_n: int = TOP_TEN) -> Evaluation:
     """Train a logistic regression on all but the latest week, and predict that week's entries."""
-    features = entry_features(videos, Groups.measure(videos, SNAPSHOT))
+    features = entry_features(videos, Groups.measure(videos, SEARCH))
     rows = checkpointed(features.withColumn("is_top", F.col("rank") <= top_n))
     is_test = held_out(videos)
     scored = _predict(rows.where(~is_test), rows.where(is_test), top_n)

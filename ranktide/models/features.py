@@ -4,13 +4,14 @@ Rank is relative to the other results, so most features are measured from their
 """
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.ranks import age_days, log_size
 from ranktide.functions.text import matched_share
 from ranktide.operators.entries import ATTRIBUTES, ENTRY_KEY, entries
 from ranktide.operators.groups import Groups
+from ranktide.schemas import SEARCH
 
 # The features that stand for each attribute of a video.
 ATTRIBUTE_FEATURES = {
@@ -26,25 +27,30 @@ OWN_FEATURES = tuple(name for names in ATTRIBUTE_FEATURES.values() for name in n
 FEATURES = (*OWN_FEATURES, "field_size")
 
 _CARRIED = (*ENTRY_KEY, "rank", "view_count")
+_TEXTS = ("title", "description")
 _COUNTERS = {"views": "view_count", "likes": "like_count", "comments": "comment_count"}
 
 
-def _measurements() -> dict[str, Column]:
-    """An entry's own values. A counter of 0 may be a hidden one, so it counts as unknown."""
+def _with_measurements(listed: DataFrame) -> DataFrame:
+    """Add an entry's own values. A counter of 0 may be a hidden one, so it counts as unknown."""
     values = {name: F.log1p(F.when(F.col(c) > 0, F.col(c))) for name, c in _COUNTERS.items()}
     values["age"] = log_size(age_days())
-    for text in ("title", "description"):
-        values[f"{text}_match"] = matched_share("search_query", text)
+    # Splitting a text into words is costly, so it is done only on days when the text has changed.
+    history = Window.partitionBy("video_id", *SEARCH).orderBy("date_extract")
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    carried = {}
+    for text in _TEXTS:
+        is_new = ~(F.col(text) == F.lag(text).over(history)).eqNullSafe(True)
         values[f"{text}_length"] = F.log1p(F.length(text))
-    return values
+        values[f"{text}_match"] = F.when(is_new, matched_share("search_query", text))
+        carried[f"{text}_match"] = F.last(f"{text}_match", ignorenulls=True).over(so_far)
+    return listed.withColumns(values).withColumns(carried)
 
 
-def entry_features(videos: DataFrame, snapshots: Groups) -> DataFrame:
+def entry_features(videos: DataFrame, searches: Groups) -> DataFrame:
     """Each entry's key, ``rank`` and ``view_count``, and its ``FEATURES``, which are never null."""
-    measured = _measurements()
-    rows = entries(videos, *ATTRIBUTES, within=snapshots).select(
-        *_CARRIED, "channel_id", *(value.alias(name) for name, value in measured.items())
-    )
+    snapshots = searches.split_by("date_extract")
+    rows = _with_measurements(entries(videos, *ATTRIBUTES, within=searches))
     rows = snapshots.split_by("channel_id").with_totals(
         rows, n_listed=F.count("*"), n_viewed=F.count("views"), all_views=F.sum("views")
     )
@@ -55,7 +61,7 @@ def entry_features(videos: DataFrame, snapshots: Groups) -> DataFrame:
             "try_divide(all_views - zeroifnull(views), n_viewed - int(views IS NOT NULL))"
         ),
     }
-    relative = [*measured, *of_channel]
+    relative = [name for name in OWN_FEATURES if not name.endswith("_hidden")]
     means = {f"mean_{name}": F.avg(name) for name in relative}
     rows = snapshots.with_totals(rows.withColumns(of_channel), n_entries=F.count("*"), **means)
     return rows.selectExpr(

@@ -13,7 +13,7 @@ from ranktide.functions.ranks import rank_band
 from ranktide.models.features import ATTRIBUTE_FEATURES, OWN_FEATURES, entry_features, with_vector
 from ranktide.models.holdout import SEED, held_out
 from ranktide.operators.groups import Groups
-from ranktide.schemas import SNAPSHOT
+from ranktide.schemas import SEARCH
 from ranktide.storage import checkpointed
 
 _INTACT = "none"
@@ -22,7 +22,7 @@ _INTACT = "none"
 def _swapped(test: DataFrame, snapshots: Groups) -> DataFrame:
     """Each entry once intact, and once for every ``attribute`` with that of a random neighbour."""
     at_random = [F.xxhash64("video_id", "date_extract"), "video_id"]
-    paired = snapshots.with_previous(test, at_random, "donor", F.struct(*OWN_FEATURES))
+    paired = snapshots.with_previous(test, at_random, donor=F.struct(*OWN_FEATURES))
     swaps = {
         name: F.expr(f"if(attribute = '{attribute}', coalesce(donor.{name}, {name}), {name})")
         for attribute, names in ATTRIBUTE_FEATURES.items()
@@ -47,8 +47,9 @@ def attribute_importance(videos: DataFrame) -> DataFrame:
     Errors are mean squared errors of log rank. ``importance`` is the attribute's share of the
     band's increases, and ``place`` is 1 for the attribute that matters most there.
     """
-    snapshots = Groups.measure(videos, SNAPSHOT)
-    features = snapshots.with_totals(entry_features(videos, snapshots), middle=F.avg(F.log("rank")))
+    searches = Groups.measure(videos, SEARCH)
+    snapshots = searches.split_by("date_extract")
+    features = snapshots.with_totals(entry_features(videos, searches), middle=F.avg(F.log("rank")))
     rows = checkpointed(features.withColumn("label", F.expr("ln(rank) - middle")))
     is_test = held_out(videos)
     errors = (

@@ -16,7 +16,7 @@ from ranktide.storage import checkpointed
 
 NO_THEME = -1
 N_KEYWORDS = 8
-WORD_BUCKETS = 2**16
+WORD_BUCKETS = 2**14
 LINK = r"https?://\S+"
 
 

@@ -5,23 +5,34 @@ from pyspark.sql import functions as F
 
 from ranktide.operators.groups import Groups
 
+DIGIT_BITS = 3
+BASE = 2**DIGIT_BITS
+
 
 def _discordant_pairs(points: DataFrame, groups: Groups) -> DataFrame:
-    """Count the pairs that ``x`` and ``y`` order oppositely, in O(n log n) as a merge sort would.
+    """Count the pairs that ``x`` and ``y`` order oppositely, with one sort per digit of ``x``.
 
-    Two different values of ``x`` share their binary digits down to one level, at which the greater
-    has a 1 and the smaller a 0. So with the points of one level and prefix ordered by ``y``, each
-    1 that comes before a 0 is one discordant pair, and every pair is met exactly once.
+    Two different values of ``x`` share their leading digits down to one level, where they differ.
+    So with the points of one level and prefix ordered by ``y``, each greater digit that comes
+    before a smaller one is a discordant pair, and every such pair is met exactly once.
     """
+    top_level = f"int((length(bin(greatest)) - 1) / {DIGIT_BITS})"
     levels = (
         groups.with_totals(points, greatest=F.max("x"))
-        .withColumn("level", F.expr("explode(sequence(0, length(bin(greatest)) - 1))"))
-        .selectExpr(*groups.keys, "level", "x >> (level + 1) AS prefix", "x >> level & 1 AS bit", "y")
-    )
-    counted = groups.split_by("level", "prefix").with_sum_before(
-        levels, ["y", "bit"], "ones_before", F.col("bit")
+        .withColumn("level", F.expr(f"explode(sequence(0, {top_level}))"))
+        .withColumn("leading", F.expr(f"shiftright(x, level * {DIGIT_BITS})"))
+        .select(
+            *groups.keys,
+            "level",
+            "y",
+            F.shiftright("leading", DIGIT_BITS).alias("prefix"),
+            (F.col("leading") % BASE).alias("digit"),
+        )
     )
-    return counted.groupBy(*groups.keys).agg(F.expr("sum((1 - bit) * ones_before) AS n_discordant"))
+    above = {f"above_{digit}": F.expr(f"int(digit > {digit})") for digit in range(BASE)}
+    counted = groups.split_by("level", "prefix").with_sums_before(levels, ["y", "digit"], **above)
+    above_own_digit = F.get(F.array(*above), "digit")
+    return counted.groupBy(*groups.keys).agg(F.sum(above_own_digit).alias("n_discordant"))
 
 
 def _tied_pairs(points: DataFrame, groups: Groups) -> DataFrame:

@@ -7,10 +7,11 @@ step. If not, rows are cut into ordered slices that are processed in parallel, a
 handed a one-row summary of the slices before it. Both ways give the same rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ranktide.operators.joins import lookup
@@ -53,74 +54,85 @@ class Groups:
     def with_position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number the rows of each group from 1."""
         if self.small:
-            window = Window.partitionBy(*self.keys).orderBy(*order)
-            return rows.withColumn(name, F.row_number().over(window))
-        counted = self.with_sum_before(rows, order, name, F.lit(1))
+            return rows.withColumn(name, F.row_number().over(_ordered(self.keys, order)))
+        counted = self.with_sums_before(rows, order, **{name: F.lit(1)})
         return counted.withColumn(name, (F.col(name) + 1).cast("int"))
 
-    def with_sum_before(self, rows: DataFrame, order: Order, name: str, value: Column) -> DataFrame:
-        """Add the sum of ``value`` over the group's earlier rows; 0 for its first."""
+    def with_tie_span(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``tie_start`` and ``tie_end``: the positions that a row's non-null value takes up."""
         if self.small:
-            before = _before(self.keys, order)
-            return rows.withColumn(name, F.zeroifnull(F.sum(value).over(before)))
-        return self._across_slices(
-            rows,
-            order,
-            name,
-            value,
-            running=F.sum,
-            summary=F.sum(value),
-            merge=lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
+            window = _ordered(self.keys, [column])
+            span = {"tie_start": F.rank().over(window), "tie_end": F.count("*").over(window)}
+            return rows.withColumns(span)
+        counts = rows.groupBy(*self.keys, column).count()
+        spans = self.with_sums_before(counts, [column], below=F.col("count")).selectExpr(
+            *self.keys, column, "below + 1 AS tie_start", "below + count AS tie_end"
         )
+        return lookup(rows, spans, [*self.keys, column])
 
-    def with_previous(self, rows: DataFrame, order: Order, name: str, value: Column) -> DataFrame:
-        """Add ``value`` from the nearest earlier row of the group in which it is not null."""
-        if self.small:
-            return rows.withColumn(name, _latest(value).over(_before(self.keys, order)))
-        summary = F.max_by(value, F.when(value.isNotNull(), F.col("_row")))
-        return self._across_slices(
-            rows, order, name, value, running=_latest, summary=summary, merge=F.coalesce
-        )
+    def with_sums_before(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+        """Add the sum of each value over the group's earlier rows; 0 for its first."""
+        return self._with_running(rows, order, values, _SUM)
+
+    def with_previous(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+        """Add each value from the nearest earlier row of the group in which it is not null."""
+        return self._with_running(rows, order, values, _LATEST)
 
-    def _across_slices(
-        self,
-        rows: DataFrame,
-        order: Order,
-        name: str,
-        value: Column,
-        *,
-        running: Callable[[Column], Column],
-        summary: Column,
-        merge: Callable[[Column, Column], Column],
+    def _with_running(
+        self, rows: DataFrame, order: Order, values: Mapping[str, Column], running: "_Running"
     ) -> DataFrame:
-        """A running aggregate within each slice, merged with that over the earlier slices."""
+        if self.small:
+            before = _before(self.keys, order)
+            return rows.withColumns({name: running.over(v, before) for name, v in values.items()})
+
         # Range bounds are sampled, so the slices are stored before they are read twice.
         sliced = checkpointed(
             rows.repartitionByRange(*self.keys, *order)
             .sortWithinPartitions(*self.keys, *order)
-            .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+            .withColumn("_slice", F.spark_partition_id())
+            .withColumn("_row", F.monotonically_increasing_id())
         )
         slice_keys = [*self.keys, "_slice"]
-        far = running(F.col("_summary")).over(_before(self.keys, ["_slice"]))
+        earlier_slices, earlier_rows = _before(self.keys, ["_slice"]), _before(slice_keys, ["_row"])
+        far = F.struct(*(running.over(F.col(name), earlier_slices).alias(name) for name in values))
         carried = (
             sliced.groupBy(*slice_keys)
-            .agg(summary.alias("_summary"))
+            .agg(*(running.of_slice(value).alias(name) for name, value in values.items()))
             .select(*slice_keys, far.alias("_far"))
         )
-        near = running(value).over(_before(slice_keys, ["_row"]))
-        return (
-            sliced.join(carried, slice_keys)
-            .withColumn(name, merge(near, F.col("_far")))
-            .drop("_slice", "_row", "_far")
-        )
+        merged = {
+            name: running.merge(running.over(value, earlier_rows), F.col("_far")[name])
+            for name, value in values.items()
+        }
+        return sliced.join(carried, slice_keys).withColumns(merged).drop("_slice", "_row", "_far")
+
+
+class _Running(NamedTuple):
+    """A running aggregate: over a window, over a whole slice, and of a nearer and a farther part."""
+
+    over: Callable[[Column, WindowSpec], Column]
+    of_slice: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+_SUM = _Running(
+    over=lambda value, window: F.coalesce(F.sum(value).over(window), F.lit(0)),
+    of_slice=F.sum,
+    merge=lambda near, far: near + far,
+)
+_LATEST = _Running(
+    over=lambda value, window: F.last(value, ignorenulls=True).over(window),
+    of_slice=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("_row"))),
+    merge=F.coalesce,
+)
 
 
-def _before(keys: Order, order: Order):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _ordered(keys: Order, order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order)
 
 
-def _latest(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _before(keys: Order, order: Order) -> WindowSpec:
+    return _ordered(keys, order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def first_rows(rows: DataFrame, keys: Order, order: Order, n: int, name: str) -> DataFrame:
@@ -128,7 +140,7 @@ def first_rows(rows: DataFrame, keys: Order, order: Order, n: int, name: str) ->
 
     Spark cuts each group down to ``n`` rows before the shuffle, so a hot group does no harm.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(_ordered(keys, order))
     return rows.withColumn(name, position).where(F.col(name) <= n)
 
 

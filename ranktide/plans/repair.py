@@ -15,13 +15,20 @@ from ranktide.sources.warehouse import Warehouse
 
 def damaged_snapshots(videos: DataFrame, snapshots: Groups) -> DataFrame:
     """Snapshots with a repeated video, a null counter, or ranks other than exactly 1..n."""
-    sound = F.expr(
-        """count(DISTINCT video_id) = count(*)
-        AND count(DISTINCT rank) = count(*) AND min(rank) = 1 AND max(rank) = count(*)
-        AND count(view_count, like_count, comment_count) = count(*)"""
+    # Each fact claims its video and its rank. In a sound snapshot no claim is made twice.
+    claims = snapshots.gather(videos).selectExpr(
+        *SNAPSHOT,
+        "view_count IS NULL OR like_count IS NULL OR comment_count IS NULL AS has_null",
+        "stack(2, video_id, NULL, NULL, rank) AS (video_id, rank)",
+    )
+    return (
+        claims.groupBy(*SNAPSHOT, "video_id", "rank")
+        .agg(F.expr("count(*) > 1 OR bool_or(has_null) AS faulty"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.expr("bool_or(faulty) OR min(rank) != 1 OR max(rank) != count(rank) AS damaged"))
+        .where("damaged")
+        .drop("damaged")
     )
-    verdicts = snapshots.gather(videos).groupBy(*SNAPSHOT).agg(sound.alias("sound"))
-    return verdicts.where("NOT sound").drop("sound")
 
 
 def rebuilt(videos: DataFrame, snapshots: Groups) -> DataFrame:

@@ -95,11 +95,11 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         F.regexp_count("value", F.lit('"')).alias("n_quotes"),
         "value",
     )
-    lines = files.with_sum_before(lines, order, "quotes_before", F.col("n_quotes"))
+    lines = files.with_sums_before(lines, order, quotes_before=F.col("n_quotes"))
     ends_record = F.expr("int((quotes_before + n_quotes) % 2 = 0)")
     text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
     records = (
-        files.with_sum_before(lines, order, "record_no", ends_record)
+        files.with_sums_before(lines, order, record_no=ends_record)
         .groupBy("file", "record_no")
         .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
     )

@@ -19,7 +19,7 @@ from ranktide.functions.responses import (
 )
 from ranktide.operators.extract import page_items
 from ranktide.schemas import SEARCH_PAGES, SNAPSHOT, VIDEO_DETAILS
-from ranktide.storage import report
+from ranktide.storage import checkpointed, report
 
 FEEDS = {"search": SEARCH_PAGES, "details": VIDEO_DETAILS}
 
@@ -109,11 +109,14 @@ def usable_calls(
     The other lines are written to the ``quarantine`` folder with their text and the reason.
     """
     lines = read_lines(spark, source, feed) if isinstance(source, str) else source
-    parsed = parse_calls(lines, feed, run_date)
-    unusable = parsed.where(F.isnotnull("reason")).select("line_id", "file_name", "line", "reason")
+    is_unusable = F.isnotnull("reason")
+    parsed = checkpointed(
+        parse_calls(lines, feed, run_date).withColumn("line", F.when(is_unusable, F.col("line")))
+    )
+    unusable = parsed.where(is_unusable).select("line_id", "file_name", "line", "reason")
     report(unusable, quarantine, f"unusable_{feed}_lines")
     return (
-        parsed.where(F.isnull("reason"))
+        parsed.where(~is_unusable)
         .select("line_id", *(f"call.{name}" for name in FEEDS[feed].names))
         .withColumn("response", F.col("response").dropFields("error"))
     )

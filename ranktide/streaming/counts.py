@@ -27,25 +27,18 @@ class ChannelStandings:
         self.top_n = top_n
 
     def start(self, videos: DataFrame, run: Run) -> StreamingQuery:
-        # A stream cannot count distinct values. So each fact leaves three marks, for its place,
-        # its day and its rank, and only marks that have not been seen reach the aggregate.
-        marks = videos.where(F.col("rank") <= self.top_n).selectExpr(
-            *self.KEY,
-            """stack(3,
-                date_extract, video_id, NULL,
-                date_extract, NULL, NULL,
-                NULL, NULL, rank
-            ) AS (day, video, rank)""",
-        )
+        top = videos.where(F.col("rank") <= self.top_n)
+        # Only a place's first delivery is counted, but any delivery may bring a better rank.
+        places = top.select(*self.KEY, "date_extract", "video_id").dropDuplicates()
         standings = (
-            marks.dropDuplicates()
+            places.unionByName(top.select(*self.KEY, "rank"), allowMissingColumns=True)
             .groupBy(*self.KEY)
             .agg(
-                F.count("video").alias("n_places"),
-                (F.count("day") - F.count("video")).alias("n_days"),
+                F.count("video_id").alias("n_places"),
+                F.size(F.collect_set("date_extract")).alias("n_days"),
                 F.min("rank").alias("best_rank"),
-                F.min("day").alias("first_date"),
-                F.max("day").alias("last_date"),
+                F.min("date_extract").alias("first_date"),
+                F.max("date_extract").alias("last_date"),
             )
         )
         return run.upsert(standings, self.standings, self.KEY)

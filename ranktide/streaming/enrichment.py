@@ -49,7 +49,7 @@ def match_lookups(hits: DataFrame, lookups: DataFrame) -> DataFrame:
     in_time = F.expr(f"next.fetched_at <= fetched_at + {MAX_WAIT}")
     return (
         Groups.measure(timeline, VIDEO_DAY)
-        .with_previous(timeline, backwards, "next", F.col("answer"))
+        .with_previous(timeline, backwards, next=F.col("answer"))
         .where(F.isnull("answer"))
         .withColumn("answer", F.when(in_time, F.col("next")))
         .select(*hits.columns, *(f"answer.{name}" for name in _ANSWER.names))

@@ -83,8 +83,8 @@ def test_a_hot_group_is_spread_over_tasks_and_gives_the_same_rows(spark, skewed)
     def computed(groups: Groups) -> DataFrame:
         order, rare = [F.desc("value"), "id"], F.expr("if(id % 9001 = 0, id, NULL)")
         rows = groups.with_totals(groups.gather(skewed), n=F.count("*"))
-        rows = groups.with_sum_before(rows, order, "before", F.col("value"))
-        rows = groups.with_previous(rows, order, "previous", rare)
+        rows = groups.with_sums_before(rows, order, before=F.col("value"))
+        rows = groups.with_previous(rows, order, previous=rare)
         return groups.with_position(rows, order, "position")
 
     limits = {MAX_GROUP_ROWS: "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
