@@ -10,7 +10,7 @@ from ranktide.analytics.channels import stored_figures
 from ranktide.functions.ranks import TOP_TEN, age_days, rank_band
 from ranktide.functions.statistics import pearson
 from ranktide.operators.entries import entries
-from ranktide.operators.groups import Groups
+from ranktide.operators.groups import Groups, by_group_size
 from ranktide.schemas import COUNTERS, SEARCH, SNAPSHOT
 
 MEASURES = (*COUNTERS, "age_days")
@@ -45,7 +45,10 @@ def _as_mean_position(rows: DataFrame, groups: Groups, column: str) -> DataFrame
 
 def rank_order_correlations(videos: DataFrame) -> DataFrame:
     """Spearman's correlation of rank with each attribute, which a few huge videos cannot sway."""
-    snapshots = Groups.measure(videos, SNAPSHOT)
+    return by_group_size(videos, SNAPSHOT, _order_correlations)
+
+
+def _order_correlations(videos: DataFrame, snapshots: Groups) -> DataFrame:
     # Missing values are numbered apart, so that an attribute with none still gets its row.
     rows = _measures(videos, snapshots).withColumn("known", F.isnotnull("value")).fillna(0, "value")
     for column in ("rank", "value"):
@@ -89,7 +92,10 @@ def _only_middle_values(rows: DataFrame, groups: Groups, column: str) -> DataFra
 
 def band_profile(videos: DataFrame) -> DataFrame:
     """The typical video in each rank band of a snapshot: median views and age, likes per view."""
-    snapshots = Groups.measure(videos, SNAPSHOT)
+    return by_group_size(videos, SNAPSHOT, _band_profile)
+
+
+def _band_profile(videos: DataFrame, snapshots: Groups) -> DataFrame:
     listed = entries(videos, "view_count", "like_count", "time_published", within=snapshots)
     # A counter of 0 may be a hidden one, so it says nothing about likes per view.
     shown = F.expr("view_count > 0 AND like_count > 0")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ranktide.functions.ranks import TOP_N, rank_band
+from ranktide.functions.ranks import TOP_N, WEEK_DAYS, rank_band
 from ranktide.operators.concordance import kendall_tau
-from ranktide.operators.groups import Groups, first_rows
+from ranktide.operators.groups import Groups, by_group_size, first_rows
 from ranktide.operators.joins import lookup
 from ranktide.schemas import SEARCH, SNAPSHOT
 
@@ -74,7 +74,11 @@ def top_movers(videos: DataFrame, n: int = 10) -> DataFrame:
 
 def stability(videos: DataFrame) -> DataFrame:
     """How much of a result set (Jaccard) and of its order (Kendall's tau-b) lasts to the next."""
-    snapshots = Groups.measure(videos, SNAPSHOT)
+    return by_group_size(videos, SEARCH, _stability)
+
+
+def _stability(videos: DataFrame, searches: Groups) -> DataFrame:
+    snapshots = searches.split_by("date_extract")
     changes = rank_changes(videos, snapshots)
     overlap = changes.groupBy(*SNAPSHOT, "prev_date").agg(
         F.expr("count(rank, prev_rank) AS n_common"),
@@ -96,3 +100,32 @@ def band_transitions(videos: DataFrame) -> DataFrame:
     )
     from_band = Window.partitionBy("region_code", "from_band")
     return moves.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(from_band))
+
+
+def volatility(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
+    """How much a region's rankings were reshuffled overnight, against the week before.
+
+    A search's ``turnover`` is the share of its top's attention that changed hands, where rank r
+    draws attention 1 / log2(r + 1). A ``surge`` well above 1 means that many searches moved at
+    once, which points to a change in the service's ranking rather than in any video.
+    """
+    now, before = (
+        F.when(F.col(rank) <= top_n, 1 / F.log2(F.col(rank) + 1)).otherwise(0)
+        for rank in ("rank", "prev_rank")
+    )
+    daily = (
+        rank_changes(videos)
+        .where("prev_date = date_extract - 1")
+        .groupBy(*SNAPSHOT)
+        .agg(F.try_divide(F.sum(F.abs(now - before)), F.sum(now + before)).alias("turnover"))
+        .dropna(subset="turnover")
+        .groupBy("region_code", "date_extract")
+        .agg(F.count("*").alias("n_searches"), F.avg("turnover").alias("turnover"))
+    )
+    week_before = (
+        Window.partitionBy("region_code")
+        .orderBy(F.unix_date("date_extract"))
+        .rangeBetween(-WEEK_DAYS, -1)
+    )
+    compared = daily.withColumn("usual_turnover", F.avg("turnover").over(week_before))
+    return compared.withColumn("surge", F.try_divide("turnover", "usual_turnover"))

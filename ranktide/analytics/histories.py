@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ranktide.analytics.changes import snapshot_calendar
-from ranktide.functions.ranks import TOP_N, WEEK_DAYS
+from ranktide.functions.ranks import TOP_N, TOP_TEN, WEEK_DAYS
 from ranktide.operators.entries import ENTRY_KEY, entries
 from ranktide.operators.groups import Groups
 from ranktide.operators.joins import lookup
@@ -89,6 +89,31 @@ def top_retention(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
     )
 
 
+def time_to_rank(videos: DataFrame, top_n: int = TOP_TEN) -> DataFrame:
+    """How many days after publication a new video was first listed in a search, and first in its top.
+
+    Only videos published while the search was tracked count; older ones may have ranked unseen.
+    """
+    arrivals = videos.groupBy(*TRACK).agg(
+        F.max("time_published").cast("date").alias("date_published"),
+        F.min("date_extract").alias("first_listed"),
+        F.min(F.when(F.col("rank") <= top_n, F.col("date_extract"))).alias("first_in_top"),
+        F.min("rank").alias("best_rank"),
+    )
+    starts = videos.groupBy(*SEARCH).agg(F.min("date_extract").alias("tracked_since"))
+    return (
+        lookup(arrivals, starts, SEARCH)
+        .where("date_published >= tracked_since")
+        .selectExpr(
+            *TRACK,
+            "date_published",
+            "datediff(first_listed, date_published) AS days_to_listing",
+            "datediff(first_in_top, date_published) AS days_to_top",
+            "best_rank",
+        )
+    )
+
+
 def daily_growth(videos: DataFrame) -> DataFrame:
     """What each video gained in views, likes and comments since the day it was last seen."""
     daily = videos.groupBy("video_id", "date_extract").agg(

@@ -152,6 +152,16 @@ def rank_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.band_transitions(_videos(spark, data_dir))
 
 
+def ranking_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each region's top results were reshuffled overnight, against the week before."""
+    return changes.volatility(_videos(spark, data_dir))
+
+
+def video_time_to_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days new videos took to be listed in a search and to reach its top ten."""
+    return histories.time_to_rank(_videos(spark, data_dir))
+
+
 def rank_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's rank in a search from one appearance to the next."""
     return histories.day_over_day(_videos(spark, data_dir))

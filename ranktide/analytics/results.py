@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ranktide.functions.ranks import TOP_N, age_days
 from ranktide.functions.statistics import total
 from ranktide.operators.entries import ATTRIBUTES, ENTRY_KEY, entries
-from ranktide.operators.groups import Groups
+from ranktide.operators.groups import Groups, by_group_size
 from ranktide.schemas import SNAPSHOT, VIDEOS
 
 TOTALS = {"view_count": "total_views", "like_count": "total_likes", "comment_count": "total_comments"}
@@ -38,7 +38,10 @@ def with_entry_above(listed: DataFrame, snapshots: Groups, *columns: str) -> Dat
 
 def adjacent_differences(videos: DataFrame) -> DataFrame:
     """Each entry's views and age minus those of the entry above it."""
-    snapshots = Groups.measure(videos, SNAPSHOT)
+    return by_group_size(videos, SNAPSHOT, _adjacent_differences)
+
+
+def _adjacent_differences(videos: DataFrame, snapshots: Groups) -> DataFrame:
     listed = entries(videos, "view_count", "time_published", within=snapshots)
     aged = listed.withColumn("age", age_days())
     return with_entry_above(aged, snapshots, "view_count", "age").selectExpr(

@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.operators.entries import entries
-from ranktide.operators.groups import Groups
+from ranktide.operators.groups import Groups, by_group_size
 from ranktide.operators.joins import lookup
 from ranktide.schemas import SEARCH, SNAPSHOT
-from ranktide.settings import max_group_rows
 from ranktide.storage import checkpointed
 
 # Tasks get this module's code with their closure, so executors need not have the library.
@@ -39,14 +38,14 @@ MAX_STEPS = 1000
 
 def channel_strength(videos: DataFrame) -> DataFrame:
     """Each channel's wins, losses and strength in each search. Strengths average 0.5."""
-    searches = Groups.measure(videos, SEARCH)
+    return by_group_size(videos, SEARCH, _ratings)
+
+
+def _ratings(videos: DataFrame, searches: Groups) -> DataFrame:
     results = _daily_results(videos, searches)
     if searches.small:
-        return _rate_in_tasks(results)
-    results = checkpointed(searches.with_totals(results, n_results=F.count("*")))
-    fits_a_task = F.col("n_results") <= max_group_rows(videos.sparkSession)
-    small, large = results.where(fits_a_task), results.where(~fits_a_task)
-    return _rate_in_tasks(small).unionByName(_rate_with_joins(large))
+        return results.groupBy(*SEARCH).applyInArrow(_rate_search, RATINGS)
+    return _rate_with_joins(checkpointed(results))
 
 
 def _daily_results(videos: DataFrame, searches: Groups) -> DataFrame:
@@ -60,12 +59,9 @@ def _daily_results(videos: DataFrame, searches: Groups) -> DataFrame:
     )
 
 
-def _rate_in_tasks(results: DataFrame) -> DataFrame:
-    """Rate searches of a checked size, each within one task."""
-    return results.groupBy(*SEARCH).applyInArrow(_rate_search, RATINGS)
-
-
 def _rate_search(results: pa.Table) -> pa.Table:
+    """Solve one search of a checked size by conjugate gradients, scaled by the diagonal."""
+
     def codes(column: str) -> np.ndarray:
         return results[column].combine_chunks().dictionary_encode().indices.to_numpy().astype(int)
 

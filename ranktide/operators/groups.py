@@ -20,6 +20,9 @@ from ranktide.storage import checkpointed
 
 Order = Sequence[Column | str]
 
+# The most oversized groups that are picked out by a filter; with more, all rows are sliced.
+MAX_SINGLED_OUT = 1000
+
 
 @dataclass(frozen=True)
 class Groups:
@@ -31,9 +34,7 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Find out whether any group of ``rows`` is above ``spark.ranktide.maxGroupRows``."""
-        sizes = rows.groupBy(F.xxhash64(*keys)).count()
-        oversized = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
-        return cls(tuple(keys), small=oversized.isEmpty())
+        return cls(tuple(keys), small=_oversized(rows, keys).isEmpty())
 
     def split_by(self, *columns: str) -> "Groups":
         """The finer grouping by these keys and ``columns``."""
@@ -107,6 +108,25 @@ class Groups:
         return sliced.join(carried, slice_keys).withColumns(merged).drop("_slice", "_row", "_far")
 
 
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Run a per-group computation so that only the oversized groups pay for being split."""
+    small, large = Groups(tuple(keys), small=True), Groups(tuple(keys), small=False)
+    hashes = [row.key_hash for row in _oversized(rows, keys).take(MAX_SINGLED_OUT + 1)]
+    if not hashes:
+        return compute(rows, small)
+    if len(hashes) > MAX_SINGLED_OUT:
+        return compute(rows, large)
+    is_large = F.xxhash64(*keys).isin(hashes)
+    return compute(rows.where(~is_large), small).unionByName(compute(rows.where(is_large), large))
+
+
+def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    return sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
+
+
 class _Running(NamedTuple):
     """A running aggregate: over a window, over a whole slice, and of a nearer and a farther part."""
 

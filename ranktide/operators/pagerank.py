@@ -45,8 +45,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     n_tasks = min(ceil(n_links / LINKS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
     layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_tasks)}
     keys = ["node", "shard"] if most_shards > 1 else ["node"]
+    links = checkpointed(_links(nodes, edges, damping))
     with overridden(spark, layout):
-        links = _links(nodes, edges, damping).repartition(*keys).persist()
+        links = links.repartition(*keys).persist()
         try:
             scores = _solve(nodes, links, keys, tolerance)
         finally:

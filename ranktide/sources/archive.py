@@ -82,6 +82,12 @@ class Archive:
         dated = self.index.read().withColumn("file_date", csv.archive_date("object_key"))
         return first_row(period.of(dated, "file_date"), ["file"], [F.desc("stored_at")])
 
+    def locate(self, search_query: str, region_code: str, day: date) -> str | None:
+        """The path of a snapshot's newest file; None if it has not been archived."""
+        is_search = (F.col("search_query") == search_query) & (F.col("region_code") == region_code)
+        newest = self.files(Period(day, day)).where(is_search).orderBy(F.desc("stored_at")).first()
+        return f"{self.folder}/{newest.file}" if newest else None
+
     def scan(self, period: Period = ALL_DATES, files: DataFrame | None = None) -> CsvScan:
         """Read a period's files, or just the given rows of ``files(period)``."""
         folders = [

@@ -13,7 +13,7 @@ table takes one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
@@ -32,6 +32,7 @@ class _Version:
 
     number: int = 0
     exists: bool = True
+    schema: str = ""
     folders: list[str] = field(default_factory=list)
     base: str | None = None
     replaced_dates: list[str] = field(default_factory=list)
@@ -58,6 +59,7 @@ class Table:
         self.schema = schema
         self.by = by
         self._written: list[NewFolder] = []
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return self._latest().exists
@@ -152,7 +154,7 @@ class Table:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in live]
 
-    def _on(self, dates) -> Column:
+    def _on(self, dates: Iterable[date]) -> Column:
         return F.col(self.by).isin(list(dates))
 
     def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> tuple[list[str], DataFrame]:
@@ -175,21 +177,31 @@ class Table:
     def _live_writes(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self._latest().folders}
 
+    def _version_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/versions/{number:010}.json")
+
     def _latest(self) -> _Version:
-        folder = f"{self.path}/versions"
-        names = [name for name in SharedPath(self.spark, folder).names() if name.endswith(".json")]
-        if not names:
+        # Versions are numbered without gaps, so a few probes find the last of any number of them.
+        stride = 1
+        while stride:
+            if self._version_file(self._last_seen + stride).exists():
+                self._last_seen += stride
+                stride *= 2
+            else:
+                stride //= 2
+        if not self._last_seen:
             return _Version(exists=False)
-        return _Version(**json.loads(SharedPath(self.spark, f"{folder}/{names[-1]}").read_text()))
+        return _Version(**json.loads(self._version_file(self._last_seen).read_text()))
 
     def _current(self) -> _Version:
         version = self._latest()
         if not version.exists:
             raise FileNotFoundError(f"table {self.path} does not exist")
+        if version.schema != self.schema.simpleString():
+            raise TypeError(f"table {self.path} is stored as {version.schema}")
         return version
 
     def _publish(self, changed: _Version) -> None:
         """Publish the successor of a version; this fails if another writer got there first."""
-        version = replace(changed, number=changed.number + 1)
-        file = SharedPath(self.spark, f"{self.path}/versions/{version.number:010}.json")
-        file.publish_text(json.dumps(asdict(version)))
+        version = replace(changed, number=changed.number + 1, schema=self.schema.simpleString())
+        self._version_file(version.number).publish_text(json.dumps(asdict(version)))

@@ -27,15 +27,15 @@ class SharedPath:
         """The absolute form of the path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
@@ -54,7 +54,7 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer has created {self.uri}")
 
 
@@ -93,9 +93,12 @@ def stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
-    _checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once into a scratch table, which cuts their lineage and survives lost executors.
+
+    ``DataFrame.checkpoint`` would keep the plan's size estimate, which grows beyond all bounds in
+    a loop of joins. A table has its true size, and later steps read only the columns they need.
+    """
+    return stored(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from tests.comparison import assert_rows
 from tests.rows import archive_file, csv_body, day, frame, hit, item, page, statistics
 
 # Pieces of made-up text that CSV readers and writers tend to get wrong.
-PIECES = [*'",\n\r\\ \t#;\x00\x1a﻿ ', "\r\n", '""', "NA", "null", "ё", "🎈"]
+PIECES = [*'",\n\r\\ \t#;\x00\x1a\ufeff\u2028', "\r\n", '""', "NA", "null", "ё", "🎈"]
 
 
 @pytest.fixture
@@ -55,6 +55,8 @@ def test_written_files_are_standard_csv_and_read_back_unchanged(spark, archive):
 
     (file,) = csv_files(archive)
     assert file.name.endswith("_search_extract_2024-03-01.csv")
+    assert archive.locate("cartoons", "RU", day(1)) == str(file)
+    assert archive.locate("Cartoons", "RU", day(1)) is None
     with file.open(encoding="utf-8", newline="") as text:
         header, *records = csv.reader(text, strict=True)
     assert header == ARCHIVE_RECORD.names

@@ -15,6 +15,7 @@ from ranktide.operators.components import connected_components
 from ranktide.operators.pagerank import pagerank
 from ranktide.operators.similarity import SimilarSets
 from ranktide.settings import MAX_GROUP_ROWS, overridden
+from tests.awkward import awkward_tables
 from tests.comparison import assert_rows, connect
 from tests.rows import fact, write_folder
 
@@ -44,7 +45,7 @@ def partition_of_edges(edges) -> set[frozenset]:
     groups: dict = {}
     for a, b, *_ in edges:
         merged = groups.get(a, frozenset([a])) | groups.get(b, frozenset([b]))
-        groups |= dict.fromkeys(merged, merged)
+        groups.update(dict.fromkeys(merged, merged))
     return set(groups.values())
 
 
@@ -69,7 +70,7 @@ def test_groups_are_exact_when_crowds_are_connected_first(spark):
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    edges = [*pairwise(range(150)), *((1000, leaf) for leaf in range(1001, 1040)), (-1, -2)]
+    edges = [*pairwise(range(3000)), *((1000, leaf) for leaf in range(1001, 1040)), (-1, -2)]
     labels = connected_components(spark.createDataFrame(pd.DataFrame(edges, columns=["a", "b"])))
     assert partition_of_labels(labels) == partition_of_edges(edges)
 
@@ -138,10 +139,8 @@ def test_strength_equals_the_exact_solution(spark, either_dir):
 
 
 def test_strength_of_searches_too_large_for_one_task(spark, tmp_path):
-    places = [(1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (2, 1, "c"), (2, 5, "a"), (2, 6, "d")]
-    large = [fact(on, rank, channel, channel) for on, rank, channel in places]
     gameless = [fact(on, 1, "v", region_code="NA") for on in range(6)]
     small = [fact(1, 1, "v", "a", region_code="US"), fact(1, 2, "w", "b", region_code="US")]
-    folder = write_folder(tmp_path, videos=large + gameless + small)
+    folder = write_folder(tmp_path, videos=awkward_tables(seed=2)["videos"] + gameless + small)
     with overridden(spark, {MAX_GROUP_ROWS: "4"}):
         assert_rows(channel_strength(spark, folder), expected_strength(folder), 1e-8)

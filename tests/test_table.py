@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from ranktide.schemas import VIDEOS
+from ranktide.schemas import CHANNELS, VIDEOS
 from ranktide.sources.datasets import dataset_path
 from ranktide.sources.table import Table
 from ranktide.storage import SharedPath, materialized, scratch_path
@@ -30,6 +30,16 @@ def test_a_table_must_be_created_and_then_has_its_full_schema(table):
     empty = table.create().read()
     assert empty.schema.simpleString() == VIDEOS.simpleString()
     assert empty.isEmpty()
+    with pytest.raises(TypeError, match="stored as"):
+        Table(table.spark, table.path, CHANNELS).read()
+
+
+def test_a_new_handle_finds_the_last_of_many_versions(spark, table):
+    for _ in range(11):
+        table.create()
+        assert Table(spark, table.path, VIDEOS).exists()
+        table.drop()
+        assert not Table(spark, table.path, VIDEOS).exists()
 
 
 def test_a_write_with_a_null_in_a_required_column_changes_nothing(spark, table):
