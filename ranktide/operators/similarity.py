@@ -1,9 +1,9 @@
 """Exact Jaccard similarity between many sets, without comparing all of them.
 
 This is prefix filtering, after Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
-duplicate detection" (WWW 2008). With every set's items ordered from rare to common, two sets that
-are similar enough must share an item near the start of both. So the commonest items, which would
-pair up most sets, produce no candidates, and yet they count when a candidate is verified.
+duplicate detection" (WWW 2008). With every set's items ordered from rare to frequent, two sets that
+are similar enough must share an item near the start of both. So the most frequent items, which
+would pair up most sets, produce no candidates, and yet they count when a candidate is verified.
 """
 
 from fractions import Fraction
@@ -16,23 +16,23 @@ from ranktide.operators.groups import Groups
 from ranktide.operators.joins import lookup
 from ranktide.storage import checkpointed
 
-# An item in the prefixes of more sets than this is crowded, and its pairing is spread over tasks.
+# An item of more sets than this is frequent. It is crowded if it is in as many prefixes.
 CROWD_SIZE = 200
 
 _PAIR = ("a", "b", "size_a", "size_b")
 
 
 class SimilarSets:
-    """The sets given as distinct ``(id, item)`` rows, compared at a Jaccard ``threshold`` above 0."""
+    """Sets given as distinct ``(id, item)`` rows, compared at a Jaccard ``threshold``."""
 
     def __init__(self, members: DataFrame, threshold: Fraction, crowd_size: int = CROWD_SIZE):
         if not 0 < threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
-        self._above, self._below = threshold.as_integer_ratio()
+        self._numerator, self._denominator = threshold.as_integer_ratio()
         self._crowd_size = crowd_size
         self._index = checkpointed(self._rare_first(members))
-        self._prefixes = self._index.where(f"(rest + 1) * {self._below} >= size * {self._above}")
-        holders = self._prefixes.groupBy("item").count()
+        self._prefixes = self._index.where(f"rest >= {self._suffix_length('size')}")
+        holders = self._prefixes.where("is_frequent").groupBy("item").count()
         self._crowded = holders.where(F.col("count") > crowd_size).select("item")
 
     def pairs(self) -> DataFrame:
@@ -57,52 +57,69 @@ class SimilarSets:
         further = self._verified(self._candidates(self._sharded_matches(labelled)))
         return connected_components(further.select("a", "b").union(known))
 
-    @staticmethod
-    def _rare_first(members: DataFrame) -> DataFrame:
-        """Each member with its set's ``size``, and the number of commoner items as ``rest``."""
+    def _rare_first(self, members: DataFrame) -> DataFrame:
+        """Each member with its set's ``size``, and the number of items after it as ``rest``."""
         sets = Groups.measure(members, ["id"])
-        counted = lookup(members, members.groupBy("item").count(), ["item"])
-        ordered = sets.with_position(counted, ["count", "item"], "position")
-        sized = sets.with_totals(ordered, size=F.count("*"))
-        return sized.selectExpr("id", "item", "size", "size - position AS rest")
+        counts = members.groupBy("item").count()
+        counts = counts.withColumn("is_frequent", F.col("count") > self._crowd_size)
+        rows = sets.with_position(lookup(members, counts, ["item"]), ["count", "item"], "position")
+        rows = sets.with_totals(rows, size=F.count("*"), n_frequent=F.count_if("is_frequent"))
+        return rows.withColumn("rest", F.expr("size - position")).drop("count", "position")
 
-    def _reaches_threshold(self, n_common: str) -> str:
-        return f"({n_common}) * {self._above + self._below} >= (size_a + size_b) * {self._above}"
+    def _suffix_length(self, size: str) -> str:
+        """SQL for the most items that a set can share with another and still be too unlike it."""
+        return f"({size} * {self._numerator} - 1) DIV {self._denominator}"
+
+    def _is_enough(self, n_common: str, sizes: str = "size_a + size_b") -> str:
+        """SQL for whether two sets that share so many items reach the threshold."""
+        weight = self._numerator + self._denominator
+        return f"({n_common}) * {weight} >= ({sizes}) * {self._numerator}"
 
     def _matches(self) -> DataFrame:
         """One row per item that the prefixes of two sets share."""
         return _side(self._prefixes, "a").join(_side(self._prefixes, "b"), "item")
 
     def _sharded_matches(self, prefixes: DataFrame) -> DataFrame:
-        """``_matches`` between sets not known to share a ``component``, with crowds cut to size.
+        """``_matches`` for when items are crowded, between sets not known to share a ``component``.
 
-        One side is dealt into shards by item and component. The other is copied to every shard of
-        the item's other components, so that pairs within a component are never formed.
+        Side ``a``, the smaller set, is dealt into shards by item and component. Side ``b`` is
+        copied to every shard of the item's other components, so pairs within a component are
+        never formed. A frequent item pairs only sets that could be similar with it as their first
+        common item.
         """
+
+        def could_be_first(other_size: str) -> str:
+            return f"NOT is_frequent OR {self._is_enough('rest + 1', f'size + {other_size}')}"
+
         prefixes = prefixes.withColumn("cell", F.to_json(F.struct("component")))
-        n_shards = F.ceil(F.count("*") / self._crowd_size).alias("n_shards")
-        cells = prefixes.groupBy("item", "cell").agg(n_shards)
-        dealt = lookup(prefixes, cells, ["item", "cell"]).withColumn(
+        smaller = prefixes.where(could_be_first("size"))
+        cells = smaller.groupBy("item", "cell").agg(
+            F.ceil(F.count("*") / self._crowd_size).alias("n_shards"),
+            F.min("size").alias("least_size"),
+        )
+        dealt = lookup(smaller, cells, ["item", "cell"]).withColumn(
             "shard", F.pmod(F.xxhash64("id"), "n_shards")
         )
         copied = (
             lookup(prefixes.withColumnRenamed("cell", "own_cell"), cells, ["item"])
             .where("component IS NULL OR own_cell != cell")
+            .where(could_be_first("least_size"))
             .withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
         )
         shard = ["cell", "shard"]
         return _side(dealt, "a", *shard).join(_side(copied, "b", *shard), ["item", *shard])
 
     def _candidates(self, matches: DataFrame) -> DataFrame:
-        """The pairs that would be similar if all that their prefixes leave open were shared too."""
-        # Uncounted common items come after the last counted one, in the suffix of one of the sets.
-        longer_suffix = f"(size_b * {self._above} - 1) DIV {self._below}"
+        """The pairs that would be similar if they also shared all that the matches leave open."""
+        # Unmatched common items follow the last matched one. They all lie in one set's suffix, or
+        # else they are all frequent.
+        open_items = f"greatest({self._suffix_length('size_b')}, least(frequent_a, frequent_b))"
         return (
             matches.where("(size_a, a) < (size_b, b)")
-            .where(self._reaches_threshold("size_a"))
+            .where(self._is_enough("size_a"))
             .groupBy(*_PAIR)
-            .agg(F.expr("count(*) AS n_seen"), F.expr("min(least(rest_a, rest_b)) AS n_after"))
-            .where(self._reaches_threshold(f"n_seen + least(n_after, {longer_suffix})"))
+            .agg(F.expr(f"count(*) + min(least(rest_a, rest_b, {open_items})) AS most_common"))
+            .where(self._is_enough("most_common"))
             .select(*_PAIR)
         )
 
@@ -113,8 +130,12 @@ class SimilarSets:
         smallest = F.min_by(holder, F.struct("size", "id"))
         random = F.min_by(holder, F.struct(F.xxhash64("id"), "id"))
         scouts = holders.groupBy("item").agg(F.array(smallest, random).alias("scouts"))
-        paired = lookup(_side(holders, "a"), scouts, ["item"])
-        return paired.select("a", "size_a", F.inline("scouts")).where("a != b").distinct()
+        return (
+            lookup(_side(holders, "a"), scouts, ["item"])
+            .select("a", "size_a", F.inline("scouts"))
+            .where(f"a != b AND {self._is_enough('least(size_a, size_b)')}")
+            .distinct()
+        )
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """Count all that the candidates share, and keep those that reach the threshold."""
@@ -124,7 +145,7 @@ class SimilarSets:
             lookup(items_of_a, members.toDF("b", "item"), ["b", "item"], "left_semi")
             .groupBy(*_PAIR)
             .agg(F.count("*").alias("n_common"))
-            .where(self._reaches_threshold("n_common"))
+            .where(self._is_enough("n_common"))
             .selectExpr(
                 "least(a, b) AS a",
                 "greatest(a, b) AS b",
@@ -136,5 +157,10 @@ class SimilarSets:
 
 def _side(prefixes: DataFrame, name: str, *kept: str) -> DataFrame:
     return prefixes.selectExpr(
-        "item", *kept, f"id AS {name}", f"size AS size_{name}", f"rest AS rest_{name}"
+        "item",
+        *kept,
+        f"id AS {name}",
+        f"size AS size_{name}",
+        f"rest AS rest_{name}",
+        f"n_frequent AS frequent_{name}",
     )
