@@ -69,7 +69,8 @@ def growth_correlation(videos: DataFrame) -> DataFrame:
     """Per search, whether a video's overnight growth in views goes with its climb in rank."""
     listed = entries(videos, "view_count", within=Groups.measure(videos, SEARCH))
     history = Window.partitionBy("video_id", *SEARCH).orderBy("date_extract")
-    is_step = F.expr("eve.date_extract = date_extract - 1 AND eve.view_count > 0 AND view_count > 0")
+    both_viewed = F.expr("eve.view_count > 0 AND view_count > 0")
+    is_step = both_viewed & F.expr("eve.date_extract = date_extract - 1")
     steps = listed.withColumn(
         "eve", F.lag(F.struct("date_extract", "rank", "view_count")).over(history)
     ).select(

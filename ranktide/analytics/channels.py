@@ -153,6 +153,9 @@ def title_history(hits: DataFrame, channels: DataFrame) -> DataFrame:
         .withColumn("valid_to", F.lead("date_extract").over(timeline))
         .join(channels.selectExpr("channel_id", "channel_title AS stored"), "channel_id", "left")
         .selectExpr(
-            *title, "date_extract AS valid_from", "valid_to", "channel_title <=> stored AS is_stored"
+            *title,
+            "date_extract AS valid_from",
+            "valid_to",
+            "channel_title <=> stored AS is_stored",
         )
     )

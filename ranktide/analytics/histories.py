@@ -75,7 +75,9 @@ def top_retention(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
     )
     calendars = videos.groupBy(*SEARCH).agg(F.collect_set("date_extract").alias("days"))
     # A cohort's row for its own day holds its size, and stands for every day that observes it.
-    days = "if(date_extract = cohort_date, filter(days, d -> d >= cohort_date), array(date_extract))"
+    days = """if(
+        date_extract = cohort_date, filter(days, day -> day >= cohort_date), array(date_extract)
+    )"""
     return (
         lookup(present, calendars, SEARCH)
         .where("cohort_date > array_min(days)")
@@ -90,7 +92,7 @@ def top_retention(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 
 def time_to_rank(videos: DataFrame, top_n: int = TOP_TEN) -> DataFrame:
-    """How many days after publication a new video was first listed in a search, and first in its top.
+    """How many days after publication a new video first appeared in a search, and in its top.
 
     Only videos published while the search was tracked count; older ones may have ranked unseen.
     """
@@ -140,9 +142,13 @@ def edit_effects(videos: DataFrame) -> DataFrame:
     """Each edit of a title or description, with the video's mean rank in the weeks around it."""
     texts = ("title", "description")
     track = along_track()
-    weeks = {"before": track.rangeBetween(-WEEK_DAYS, -1), "after": track.rangeBetween(0, WEEK_DAYS - 1)}
+    weeks = {
+        "before": track.rangeBetween(-WEEK_DAYS, -1),
+        "after": track.rangeBetween(0, WEEK_DAYS - 1),
+    }
     columns = {
-        f"{text}_changed": (F.col(text) != F.lag(text).over(track)).eqNullSafe(True) for text in texts
+        f"{text}_changed": (F.col(text) != F.lag(text).over(track)).eqNullSafe(True)
+        for text in texts
     }
     for name, week in weeks.items():
         columns[f"n_{name}"] = F.count("*").over(week)

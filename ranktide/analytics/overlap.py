@@ -60,7 +60,7 @@ def _top_sets(videos: DataFrame, top_n: int, threshold: Fraction) -> SimilarSets
 def overlapping_searches(
     videos: DataFrame, threshold: Fraction = Fraction(1, 5), top_n: int = TOP_N
 ) -> DataFrame:
-    """Every pair of searches whose top videos have a Jaccard similarity of at least ``threshold``."""
+    """Every pair of searches whose top videos reach a Jaccard similarity of ``threshold``."""
     return (
         _top_sets(videos, top_n, threshold)
         .pairs()
@@ -79,7 +79,7 @@ def overlapping_searches(
 def topic_groups(
     videos: DataFrame, threshold: Fraction = Fraction(1, 10), top_n: int = TOP_N
 ) -> DataFrame:
-    """Searches grouped through chains of overlapping tops; a group is named by its smallest search."""
+    """Searches grouped through chains of overlapping tops, and named by the smallest of each."""
     searches = videos.select(*SEARCH).distinct().select(F.struct(*SEARCH).alias("node"))
     grouped = searches.join(_top_sets(videos, top_n, threshold).groups(), "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")

@@ -11,7 +11,11 @@ from ranktide.operators.entries import ATTRIBUTES, ENTRY_KEY, entries
 from ranktide.operators.groups import Groups, by_group_size
 from ranktide.schemas import SNAPSHOT, VIDEOS
 
-TOTALS = {"view_count": "total_views", "like_count": "total_likes", "comment_count": "total_comments"}
+TOTALS = {
+    "view_count": "total_views",
+    "like_count": "total_likes",
+    "comment_count": "total_comments",
+}
 
 
 def with_channel_titles(rows: DataFrame, channels: DataFrame) -> DataFrame:

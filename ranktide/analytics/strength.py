@@ -3,7 +3,7 @@
 In every snapshot a channel beats each channel whose best video ranks below its own. The ratings
 solve, for each channel::
 
-    (2 + games) * strength - (sum of the opponent's strength over its games) = 1 + (wins - losses) / 2
+    (2 + games) * strength - (opponent's strength, summed over games) = 1 + (wins - losses) / 2
 
 The games are never listed. A channel's opponents on a day are that day's whole field less those
 tied with it, so two sums per day give the left side, which is all that conjugate gradients need.
@@ -96,7 +96,7 @@ def _with_sum(rows: DataFrame, keys: tuple[str, ...], name: str, value: Column |
 
 
 def _rate_with_joins(results: DataFrame) -> DataFrame:
-    """The iteration of ``_rate_search`` spread over the cluster, for searches too large for a task."""
+    """The iteration of ``_rate_search`` as joins and sums, for searches too large for a task."""
     state = checkpointed(
         results.groupBy(*RIVAL)
         .agg(F.sum("won").alias("n_wins"), F.sum("lost").alias("n_losses"))

@@ -1,4 +1,4 @@
-"""All ready-made queries by name. Each takes a session and a data folder and returns a DataFrame."""
+"""All ready-made queries by name: functions from a session and a data folder to a DataFrame."""
 
 import inspect
 from collections.abc import Callable

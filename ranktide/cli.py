@@ -177,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is ``NOT_ARCHIVED`` if a load succeeded but its archive not."""
+    """Run one command. The status is ``NOT_ARCHIVED`` if hits were loaded but not archived."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
@@ -185,5 +185,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ranktide").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("ranktide").config("spark.ui.enabled", "false").getOrCreate()
+    builder = SparkSession.builder.appName("ranktide").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     return args.action(spark, args) or 0

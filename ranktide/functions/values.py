@@ -29,5 +29,5 @@ def parse_time(text: Column) -> Column:
 
 
 def hour_start(time: Column) -> Column:
-    """The start of a zoneless time's hour. ``date_trunc`` would move it in a daylight-saving gap."""
+    """The start of a zoneless time's hour, which ``date_trunc`` moves in a daylight-saving gap."""
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))

@@ -67,7 +67,7 @@ def backtest_forecast(videos: DataFrame) -> Evaluation:
 
 
 def forecast_tomorrow(videos: DataFrame) -> DataFrame:
-    """Train on everything, and forecast the day after the latest date for the videos listed on it."""
+    """Train on everything, and forecast the next day for the videos of the latest date."""
     steps = checkpointed(_steps(videos))
     latest = steps.agg(F.max("date_extract")).first()[0]
     scored = _predict(steps.dropna(subset="rank"), steps.where(F.col("date_extract") == latest))

@@ -29,14 +29,16 @@ def _solve(rows: DataFrame, equations: list[list[str]], unknowns: list[str]) ->
     for p in range(size):
         scaled = [f"m{p}{j} / m{p}{p} AS m{p}{j}" for j in range(p + 1, size + 1)]
         reduced = [
-            f"m{i}{j} - m{i}{p} * m{p}{j} / m{p}{p} AS m{i}{j}" for i, j in cells if i != p and j > p
+            f"m{i}{j} - m{i}{p} * m{p}{j} / m{p}{p} AS m{i}{j}"
+            for i, j in cells
+            if i != p and j > p
         ]
         rows = rows.selectExpr(*kept, *scaled, *reduced)
     return rows.selectExpr(*kept, *(f"m{i}{size} AS {name}" for i, name in enumerate(unknowns)))
 
 
 def fit_rank_regressions(videos: DataFrame) -> DataFrame:
-    """Per search, the standardised coefficients of rank on the logarithms of the features, and R²."""
+    """Per search, R² and the standardised coefficients of rank on the features' logarithms."""
     values = (*map(F.col, COUNTERS), age_days())
     samples = (
         entries(videos, *COUNTERS, "time_published")
@@ -52,7 +54,7 @@ def fit_rank_regressions(videos: DataFrame) -> DataFrame:
     )
 
     def cell(a: str, b: str) -> str:
-        """Correlations, with the penalty on the diagonal. A constant feature correlates with nothing."""
+        """A correlation, 0 for a constant feature, with the penalty added on the diagonal."""
         if a == b:
             return f"1 + {PENALTY}D / n"
         a, b = (a, b) if (a, b) in pairs else (b, a)

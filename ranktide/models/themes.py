@@ -21,11 +21,12 @@ LINK = r"https?://\S+"
 
 
 def video_words(videos: DataFrame) -> DataFrame:
-    """The ``words`` of each video's latest texts, without links and numbers.
+    """One row per ``word`` of each video's latest texts, without links and numbers.
 
     A word counts once for the description and twice for the title.
     """
-    texts = videos.groupBy("video_id", "title", "description").agg(F.max("date_extract").alias("day"))
+    last_seen = F.max("date_extract").alias("day")
+    texts = videos.groupBy("video_id", "title", "description").agg(last_seen)
     latest = texts.groupBy("video_id").agg(
         *(
             F.max(F.when(F.isnotnull(text), F.struct("day", text)))[text].alias(text)
@@ -33,25 +34,37 @@ def video_words(videos: DataFrame) -> DataFrame:
         )
     )
     title, description = words("title"), words(F.regexp_replace("description", LINK, " "))
-    found = F.filter(F.concat(title, title, description), lambda word: word.rlike(r"\p{L}"))
-    return latest.select("video_id", found.alias("words"))
+    uses = latest.select("video_id", F.explode(F.concat(title, title, description)).alias("word"))
+    return uses.where(F.col("word").rlike(r"\p{L}"))
+
+
+def telling_words(uses: DataFrame, n_themes: int) -> DataFrame:
+    """The ``words`` of each video that could mark a theme, for the videos that have any.
+
+    A word of a single video marks none. Nor does one that more videos use than two average themes
+    hold, which removes filler words in any language.
+    """
+    n_videos = uses.agg(F.count_distinct("video_id")).scalar()
+    spread = uses.groupBy("word").agg(F.count_distinct("video_id").alias("n"))
+    telling = spread.where((F.col("n") > 1) & (F.col("n") * n_themes < 2 * n_videos))
+    kept = lookup(uses, telling, ["word"], "left_semi")
+    return kept.groupBy("video_id").agg(F.collect_list("word").alias("words"))
 
 
 def assign_themes(documents: DataFrame, n_themes: int) -> DataFrame:
-    """Add each video's ``theme``: its k-means cluster by TF-IDF, or ``NO_THEME`` if it has no words."""
-    has_words = F.size("words") > 0
-    worded = documents.where(has_words)
-    if worded.isEmpty():
+    """Add each video's ``theme``: its k-means cluster by the cosine of TF-IDF vectors."""
+    if documents.isEmpty():
         return documents.withColumn("theme", F.lit(NO_THEME))
-    stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS),
-        IDF(inputCol="counts", outputCol="weights", minDocFreq=2),
-        Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=n_themes, seed=SEED, maxIter=15, tol=0.01),
-    ]
-    clustered = Pipeline(stages=stages).fit(worded).transform(documents)
-    theme = F.when(has_words, F.col("prediction")).otherwise(NO_THEME)
-    return clustered.select(*documents.columns, theme.alias("theme"))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS)
+    weighting = Pipeline(stages=[counted, IDF(inputCol="counts", outputCol="features")])
+    vectors = weighting.fit(documents).transform(documents)
+    # Words that all these videos share weigh nothing, and a zero vector has no direction.
+    vectors = vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
+    if vectors.isEmpty():
+        return documents.withColumn("theme", F.lit(0))
+    k_means = KMeans(k=n_themes, distanceMeasure="cosine", solver="row", seed=SEED, maxIter=12)
+    clustered = k_means.fit(vectors).transform(vectors)
+    return clustered.selectExpr(*documents.columns, "prediction AS theme")
 
 
 def theme_keywords(themed: DataFrame) -> DataFrame:
@@ -68,15 +81,17 @@ def theme_keywords(themed: DataFrame) -> DataFrame:
     return best.groupBy("theme").agg(F.array_join(in_order, ", ").alias("keywords"))
 
 
-def theme_ranking(videos: DataFrame, n_themes: int = 16, top_n: int = TOP_TEN) -> DataFrame:
+def theme_ranking(videos: DataFrame, n_themes: int = 20, top_n: int = TOP_TEN) -> DataFrame:
     """How each theme ranks on each day, over all searches.
 
     ``top_lift`` is how many times likelier an entry of the theme is to be in the top ``top_n``
-    than any entry of that day.
+    than any entry of that day. Videos without a telling word are listed under ``NO_THEME``.
     """
-    themed = checkpointed(assign_themes(checkpointed(video_words(videos)), n_themes))
+    documents = checkpointed(telling_words(checkpointed(video_words(videos)), n_themes))
+    themed = checkpointed(assign_themes(documents, n_themes))
     daily = (
-        lookup(entries(videos), themed.select("video_id", "theme"), ["video_id"])
+        lookup(entries(videos), themed.select("video_id", "theme"), ["video_id"], "left")
+        .fillna({"theme": NO_THEME})
         .groupBy("theme", "date_extract")
         .agg(
             F.count_distinct("video_id").alias("n_videos"),

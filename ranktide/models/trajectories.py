@@ -48,9 +48,10 @@ def cluster_trajectories(videos: DataFrame, k: int = 5, min_days: int = 7) -> Da
         return shapes.withColumn("cluster", F.lit(0))
 
     points = _standardised(shapes)
+    k_means = KMeans(k=k, solver="row", maxIter=200, tol=2e-3)
     # Among many equal points a start can leave a cluster empty; a more thorough one is then tried.
     for start in range(MAX_STARTS):
-        k_means = KMeans(k=k, seed=SEED + start, initSteps=2 + k * start, maxIter=200, tol=2e-3)
+        k_means.setSeed(SEED + start).setInitSteps(2 + k * start)
         clustered = k_means.fit(points).transform(points)
         levels = dict(clustered.groupBy("prediction").avg("level").collect())
         if len(levels) == k:

@@ -56,7 +56,7 @@ def paging_audit(pages: DataFrame, requests: DataFrame, max_pages: int = MAX_PAG
 
 
 def lookup_retry_list(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """The lookups that hits need but that are ``missing``, have ``failed`` or came back ``empty``."""
+    """The lookups that hits need but that are ``missing``, ``failed`` or ``empty``."""
     key = ["date_extract", "video_id", "part"]
     needed = (
         pages.select("fetch_seq", "date_extract", F.col("response.items.id.videoId").alias("ids"))
@@ -69,9 +69,8 @@ def lookup_retry_list(pages: DataFrame, details: DataFrame) -> DataFrame:
     )
     answered = F.when(F.isnotnull("response"), F.col("fetch_seq"))
     n_items = F.min_by(item_count(), answered)
-    outcomes = details.groupBy(*key).agg(
-        F.when(n_items > 0, "served").when(n_items == 0, "empty").otherwise("failed").alias("reason")
-    )
+    outcome = F.when(n_items > 0, "served").when(n_items == 0, "empty").otherwise("failed")
+    outcomes = details.groupBy(*key).agg(outcome.alias("reason"))
     return (
         needed.join(outcomes, key, "left")
         .fillna({"reason": "missing"})

@@ -38,7 +38,8 @@ def _discordant_pairs(points: DataFrame, groups: Groups) -> DataFrame:
 def _tied_pairs(points: DataFrame, groups: Groups) -> DataFrame:
     """Each group's size, and how many of its pairs tie in ``x``, in ``y`` and in both."""
     sides = F.expr("stack(3, 'x', x, 0, 'y', 0, y, 'both', x, y) AS (side, tie_x, tie_y)")
-    ties = points.select(*groups.keys, sides).groupBy(*groups.keys, "side", "tie_x", "tie_y").count()
+    values = points.select(*groups.keys, sides)
+    ties = values.groupBy(*values.columns).count()
     return ties.groupBy(*groups.keys).agg(
         F.expr("sum(count) FILTER (WHERE side = 'both') AS n"),
         *(

@@ -128,7 +128,7 @@ def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class _Running(NamedTuple):
-    """A running aggregate: over a window, over a whole slice, and of a nearer and a farther part."""
+    """A running aggregate: over a window, over a slice, and of a nearer and a farther part."""
 
     over: Callable[[Column, WindowSpec], Column]
     of_slice: Callable[[Column], Column]

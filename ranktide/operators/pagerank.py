@@ -42,7 +42,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return nodes.selectExpr("node", "0D AS pagerank")
 
     # The links are laid out once and every step reuses that layout, so nothing is left to adapt.
-    n_tasks = min(ceil(n_links / LINKS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(ceil(n_links / LINKS_PER_TASK), most_tasks)
     layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_tasks)}
     keys = ["node", "shard"] if most_shards > 1 else ["node"]
     links = checkpointed(_links(nodes, edges, damping))

@@ -44,7 +44,7 @@ def stage_hits(warehouse: Warehouse, hits: DataFrame) -> Load:
 def insert_new_channels(
     warehouse: Warehouse, staged: DataFrame, order: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
-    """Add the staged channels that the dimension lacks, and return them. Known ones never change."""
+    """Add and return the staged channels that the dimension lacks. Known ones never change."""
     new = unseen_channels(first_titles(staged, order), warehouse.channels.read())
     return warehouse.channels.append(new)
 
@@ -91,7 +91,8 @@ def load_hits(warehouse: Warehouse, hits: DataFrame, mode: Mode = Mode.APPEND) -
         facts = append_staged(warehouse, staged.rows)
     else:
         accepted = hits.select(*SNAPSHOT).distinct().join(staged.rejected, list(SNAPSHOT), "anti")
-        facts = replace_staged(warehouse, staged.rows, warehouse.record("loaded_snapshots", accepted))
+        snapshots = warehouse.record("loaded_snapshots", accepted)
+        facts = replace_staged(warehouse, staged.rows, snapshots)
     warehouse.staging.drop()
     return Load(facts, staged.rejected)
 

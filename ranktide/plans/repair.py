@@ -32,7 +32,7 @@ def damaged_snapshots(videos: DataFrame, snapshots: Groups) -> DataFrame:
 
 
 def rebuilt(videos: DataFrame, snapshots: Groups) -> DataFrame:
-    """The facts with one row per video, zeros for null counters, and ranks 1..n in the old order."""
+    """The facts with one row per video, 0 for null counters, and ranks 1..n in the old order."""
     merged = entries(videos, *ATTRIBUTES, within=snapshots).withColumnRenamed("rank", "old_rank")
     ranked = snapshots.with_position(merged, ["old_rank", "video_id"], "rank")
     return fill_missing_counts(ranked).drop("old_rank")

@@ -70,7 +70,7 @@ class Archive:
         return self
 
     def restore(self, objects: DataFrame) -> "Archive":
-        """Put files that are held as ``archive_files`` rows back into the archive, byte for byte."""
+        """Put files held as ``archive_files`` rows back into the archive, byte for byte."""
         day = F.coalesce(csv.archive_date("object_key").cast("string"), F.lit(UNDATED))
         file = F.format_string("%s/%s_%s.csv", day, _digest("object_key"), day)
         bodies = objects.withColumn("file", file).withColumnRenamed("body", "text")

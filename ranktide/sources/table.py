@@ -72,7 +72,7 @@ class Table:
         return self
 
     def create_from(self, dataset: str) -> "Table":
-        """Create the table with the rows of a Parquet dataset, which is neither copied nor changed."""
+        """Create the table on top of a Parquet dataset, which is neither copied nor changed."""
         latest = self._latest()
         if latest.exists:
             raise FileExistsError(f"table {self.path} exists already")

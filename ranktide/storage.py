@@ -112,7 +112,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def record(rows: DataFrame, folder: str, subject: str) -> DataFrame:
-    """Keep rows that describe a run in ``<folder>/<subject>/run=<id>``; return them as read back."""
+    """Keep rows that describe a run in ``<folder>/<subject>/run=<id>``, and read them back."""
     return stored(rows, NewFolder(rows.sparkSession, f"{folder}/{subject}", "run=").path)
 
 

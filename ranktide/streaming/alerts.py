@@ -38,7 +38,7 @@ def overnight_alerts(ranks: DataFrame, top_n: int = TOP_TEN) -> DataFrame:
 
 
 class RankAlerts:
-    """The ``alerts`` table. A late fact can add, correct or withdraw alerts of its day and the next.
+    """The ``alerts`` table. A late fact can add, change or remove alerts of its day and the next.
 
     Ranks are kept in a table by date rather than in stream state. A batch then reads only the days
     around its own, however long the history grows.

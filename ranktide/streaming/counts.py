@@ -48,7 +48,9 @@ class ApiUsage:
     """The ``usage`` table: calls to the search service per feed and hour, and how they went."""
 
     KEY = ("feed", "hour_start")
-    COLUMNS = "feed string, hour_start timestamp_ntz, n_calls bigint, n_failed bigint, n_empty bigint"
+    COLUMNS = (
+        "feed string, hour_start timestamp_ntz, n_calls bigint, n_failed bigint, n_empty bigint"
+    )
 
     def __init__(self, spark: SparkSession, location: str):
         self.usage = Table(spark, location, StructType.fromDDL(self.COLUMNS)).create()

@@ -41,9 +41,8 @@ def match_lookups(hits: DataFrame, lookups: DataFrame) -> DataFrame:
     Hits and lookups are laid on one timeline per video and day and read backwards. A range join
     would instead pair every hit of a popular video with each of its many lookups.
     """
-    answers = lookups.select(
-        *VIDEO_DAY, "fetched_at", "lookup_seq", F.struct("fetched_at", *_ANSWER.names).alias("answer")
-    )
+    answer = F.struct("fetched_at", *_ANSWER.names).alias("answer")
+    answers = lookups.select(*VIDEO_DAY, "fetched_at", "lookup_seq", answer)
     timeline = hits.unionByName(answers, allowMissingColumns=True)
     backwards = [F.desc("fetched_at"), F.desc_nulls_last("lookup_seq")]
     in_time = F.expr(f"next.fetched_at <= fetched_at + {MAX_WAIT}")

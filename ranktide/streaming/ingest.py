@@ -15,7 +15,7 @@ QUARANTINED_HITS = StructType([*HITS, StructField("reason", StringType())])
 
 
 def quarantine_table(warehouse: Warehouse) -> Table:
-    """The unchanged hits of rejected snapshots, kept so that they can be mended and landed again."""
+    """The unchanged hits of rejected snapshots, to be mended and landed again."""
     path = f"{warehouse.location}/quarantine"
     return Table(warehouse.spark, path, QUARANTINED_HITS, by="date_extract").create()
 

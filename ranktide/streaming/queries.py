@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a data folder's tables as landing folders until they have caught up."""
+"""The streaming jobs, run with a data folder's tables as landing folders until they catch up."""
 
 from pyspark.sql import DataFrame, SparkSession
 

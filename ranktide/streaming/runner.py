@@ -28,7 +28,8 @@ def read_landing(
         # A file stream takes a folder or a pattern, so a file is given as a pattern of one name.
         folder, _, name = SharedPath(spark, path).uri.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)

@@ -60,7 +60,7 @@ def test_written_files_are_standard_csv_and_read_back_unchanged(spark, archive):
     with file.open(encoding="utf-8", newline="") as text:
         header, *records = csv.reader(text, strict=True)
     assert header == ARCHIVE_RECORD.names
-    assert [record[1:] for record in records] == [[h.get(n) or "" for n in HIT_FIELDS] for h in hits]
+    assert records == [["2024-03-01", *(h.get(name) or "" for name in HIT_FIELDS)] for h in hits]
     assert_rows(archive.scan().records().select("hit_seq", *HIT_FIELDS), expected_records(hits))
 
 
@@ -93,7 +93,8 @@ def test_a_damaged_file_gives_no_records_and_is_reported(spark, archive, either_
 
 
 def test_archiving_a_snapshot_again_replaces_only_its_file(spark, archive):
-    first = [hit(1, 0, "a"), hit(1, 1, "b"), hit(2, 0, "c"), hit(1, 0, "d", search_query="Cartoons")]
+    other_search = hit(1, 0, "d", search_query="Cartoons")
+    first = [hit(1, 0, "a"), hit(1, 1, "b"), hit(2, 0, "c"), other_search]
     archive.write(frame(spark, "raw_hits", first))
     archive.write(frame(spark, "raw_hits", [hit(1, 7, "new")]))
 
@@ -109,7 +110,8 @@ def calls(spark):
         page(2, 0, [item("b", publishedAt="last week")], date_extract=day(2)),
         page(3, 0, [item("c")], date_extract=day(3)),
     ]
-    return frame(spark, "search_pages", pages), frame(spark, "video_details", [statistics(1, "a", "5")])
+    lookups = [statistics(1, "a", "5")]
+    return frame(spark, "search_pages", pages), frame(spark, "video_details", lookups)
 
 
 def test_replaying_what_the_daily_load_archived_gives_the_same_warehouse(
@@ -138,7 +140,11 @@ def test_a_failed_archive_does_not_stop_the_load(spark, warehouse, tmp_path):
 
 
 def test_a_second_backfill_appends_nothing(spark, warehouse, tmp_path):
-    contents = {1: [hit(1, 0, "a", view_count="4")], 2: [hit(1, 0, "misdated")], 3: [hit(3, 0, None)]}
+    contents = {
+        1: [hit(1, 0, "a", view_count="4")],
+        2: [hit(1, 0, "misdated")],
+        3: [hit(3, 0, None)],
+    }
     folder = tmp_path / "flat"
     folder.mkdir()
     for number, hits in contents.items():

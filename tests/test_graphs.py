@@ -37,7 +37,7 @@ def similar_sets(spark, sets: dict, threshold: Fraction, crowd_size: int) -> Sim
 
 
 def similar_pairs(sets: dict, threshold: Fraction) -> list[tuple]:
-    pairs = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    pairs = [(a, b, len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2)]
     return [pair for pair in pairs if Fraction(*pair[2:]) >= threshold]
 
 
@@ -60,7 +60,8 @@ def partition_of_labels(labels) -> set[frozenset]:
 @pytest.mark.parametrize("threshold", [Fraction(1, 10), Fraction(3, 5), Fraction(1)], ids=str)
 def test_no_similar_pair_is_missed(spark, threshold, crowd_size):
     sets = random_sets()
-    assert_rows(similar_sets(spark, sets, threshold, crowd_size).pairs(), similar_pairs(sets, threshold))
+    pairs = similar_sets(spark, sets, threshold, crowd_size).pairs()
+    assert_rows(pairs, similar_pairs(sets, threshold))
 
 
 def test_groups_are_exact_when_crowds_are_connected_first(spark):
@@ -86,7 +87,8 @@ def exact_pagerank(nodes: list, weights: dict) -> np.ndarray:
 def test_pagerank_with_a_cycle_a_sharded_hub_and_dead_ends(spark):
     weights = dict.fromkeys(pairwise([0, 1, 2, 3, 4, 0]), 1) | {(20, 20): 0, (6, 5): 2}
     weights |= {(5, target): target + 1 for target in (0, 2, *range(6, 15))}
-    edges = pd.DataFrame([(*e, w) for e, w in weights.items()], columns=["node", "target", "weight"])
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = pd.DataFrame(rows, columns=["node", "target", "weight"])
     nodes = [*range(15), 20]
     with overridden(spark, {MAX_GROUP_ROWS: "4"}):
         ranks = pagerank(spark.createDataFrame(edges))

@@ -34,7 +34,8 @@ def test_a_folder_of_json_lines_is_scanned_and_unusable_lines_are_quarantined(sp
 
 def test_the_direct_load_keeps_repeats_and_refuses_single_hits(spark, tmp_path):
     pages = [page(1, 0, [item("a"), item(None), item("b"), item("a")]), page(2, 5, [item("deep")])]
-    calls = frame(spark, "search_pages", pages), frame(spark, "video_details", [statistics(1, "b", "?")])
+    lookups = [statistics(1, "b", "?")]
+    calls = frame(spark, "search_pages", pages), frame(spark, "video_details", lookups)
     target = jdbc.new_table(spark, "hits")
     for _ in range(2):
         refused = run_direct_load(*calls, target, str(tmp_path))

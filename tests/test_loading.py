@@ -74,7 +74,8 @@ def test_two_days_from_hits_to_reports(spark, warehouse):
     videos = warehouse.videos.read()
     report = leaderboard(videos, warehouse.channels.read(), top_n=2)
     assert [row[2:] for row in report.collect()] == TOP_TWO
-    assert_rows(day_over_day(videos).select("video_id", "rank_gain").dropna(), [("v2", 1), ("v1", -2)])
+    gains = day_over_day(videos).select("video_id", "rank_gain").dropna()
+    assert_rows(gains, [("v2", 1), ("v1", -2)])
 
 
 def test_the_leaderboard_needs_no_warehouse(spark, tmp_path):

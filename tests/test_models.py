@@ -63,7 +63,7 @@ def test_regressions_equal_ridge_solved_directly(spark, either_dir):
     assert_rows(queries.rank_regression(spark, either_dir), expected)
 
 
-def test_the_classifier_beats_views_alone_without_seeing_held_out_ranks(spark, sample_dir, tmp_path):
+def test_the_classifier_beats_views_alone_and_sees_no_held_out_rank(spark, sample_dir, tmp_path):
     videos = read_dataset(spark, sample_dir, "videos")
     evaluation = classify_top_entries(videos)
     held = select(sample_dir, [*ENTRY, "rank <= 10"], "entries", LAST_WEEK)
@@ -95,7 +95,8 @@ def test_the_forecast_beats_the_previous_rank_without_seeing_its_day(spark, samp
     assert errors[0] <= 0.98 * errors[1]
     assert [evaluation.score, evaluation.baseline_score] == pytest.approx(errors)
 
-    last_day_changed = videos.withColumn("rank", F.col("rank") + held_out(videos, days=1).cast("int"))
+    shift = held_out(videos, days=1).cast("int")
+    last_day_changed = videos.withColumn("rank", F.col("rank") + shift)
     again = backtest_forecast(last_day_changed).predictions
     assert_rows(again.drop("rank"), evaluation.predictions.drop("rank"))
 
@@ -146,7 +147,8 @@ def test_there_are_as_many_clusters_as_distinct_shapes_allow(spark, ranks):
 def test_importance_finds_the_attribute_that_decides_rank(spark):
     random = Random(2)
     videos = [
-        fact(on, rank, f"v{random.random()}", like_count=9000 // rank, view_count=random.randrange(99))
+        fact(on, rank, f"v{random.random()}", like_count=9000 // rank)
+        | {"view_count": random.randrange(99)}
         for on in range(16)
         for rank in range(1, 61)
     ]
@@ -171,3 +173,16 @@ def test_themes_separate_videos_by_their_vocabulary(spark):
     assert [set(row.keywords.split(", ")[:4]) for row in (best, other)] == list(map(set, topics))
     assert (best.n_videos, best.mean_rank, best.top_lift) == (10, 5.5, pytest.approx(2.1))
     assert (wordless.theme, wordless.n_entries) == (NO_THEME, 1)
+
+
+def test_every_entry_gets_a_theme_even_with_fewer_videos_than_themes(spark, either_dir):
+    ranking = to_pandas(queries.content_themes(spark, either_dir))
+    assert ranking.n_entries.sum() == len(entries(either_dir))
+
+
+@pytest.mark.parametrize(
+    "query", [queries.top_ten_classifier, queries.rank_feature_importance], ids=lambda q: q.__name__
+)
+def test_missing_attributes_give_no_missing_predictions(spark, awkward_dir, query):
+    rows = to_pandas(query(spark, awkward_dir))
+    assert len(rows) and rows.notna().all(axis=None)

@@ -61,7 +61,9 @@ def test_reading_some_dates_prunes_partitions(spark, warehouse, plan_of):
 def skewed(spark) -> DataFrame:
     """Rows of which a third have key 0."""
     return spark.range(60_000, numPartitions=8).selectExpr(
-        "id", "if(id % 3 = 0, 0, id % 500) AS key", "nullif(pmod(xxhash64(id), 1000000), 7) AS value"
+        "id",
+        "if(id % 3 = 0, 0, id % 500) AS key",
+        "if(id % 50 = 0, NULL, pmod(xxhash64(id), 1000000)) AS value",
     )
 
 

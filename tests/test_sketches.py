@@ -39,7 +39,8 @@ def test_reach_is_within_five_percent(spark, data_dir):
     truth = exact(
         data_dir,
         """SELECT region_code, day, count(DISTINCT video_id), count(DISTINCT channel_id)
-        FROM (SELECT DISTINCT region_code, date_extract AS day FROM videos) JOIN videos USING (region_code)
+        FROM (SELECT DISTINCT region_code, date_extract AS day FROM videos)
+        JOIN videos USING (region_code)
         WHERE day - date_extract BETWEEN 0 AND 6 GROUP BY ALL""",
     )
     estimates = keyed(queries.approx_distinct_reach(spark, data_dir).collect())

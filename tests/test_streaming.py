@@ -91,7 +91,8 @@ def test_ingest_loads_each_snapshot_once(landing, warehouse, awkward_dir):
         WITH hits AS (SELECT * EXCLUDE (landed_at) FROM raw_hits)
         SELECT * FROM hits SEMI JOIN (FROM ({sql_definition("ranked_hits")}) WHERE NOT is_valid)
         USING (search_query, region_code, date_extract)"""
-    assert_matches_sql(quarantine_table(warehouse).read().drop("reason"), rejected_hits, awkward_dir)
+    quarantined = quarantine_table(warehouse).read().drop("reason")
+    assert_matches_sql(quarantined, rejected_hits, awkward_dir)
 
     idle = landing.catch_up(start, "raw_hits")
     assert all(progress.numInputRows == 0 for progress in idle.recentProgress)
@@ -148,8 +149,9 @@ def test_alerts_do_not_depend_on_arrival(spark, landing, location, awkward_dir):
 
 def test_a_late_fact_withdraws_the_next_days_alert(spark, landing, location):
     job = RankAlerts(spark, location)
+    three_days = [fact(1, 30, "a"), fact(2, 3, "a"), fact(3, 11, "a")]
     deliveries = [
-        ([fact(1, 30, "a"), fact(2, 3, "a"), fact(3, 11, "a")], [(day(2), "jump"), (day(3), "drop")]),
+        (three_days, [(day(2), "jump"), (day(3), "drop")]),
         ([fact(1, 10, "a")], [(day(3), "drop")]),
     ]
     for facts, expected in deliveries:
@@ -161,7 +163,8 @@ def test_a_late_fact_withdraws_the_next_days_alert(spark, landing, location):
 def test_standings_count_repeated_rows_once(spark, landing, location, awkward_dir):
     job = ChannelStandings(spark, location)
     landing.feed_with_a_crash(job.start, "videos")
-    assert_matches_sql(job.standings.read(), sql_definition("stream_channel_standings"), awkward_dir)
+    expected = sql_definition("stream_channel_standings")
+    assert_matches_sql(job.standings.read(), expected, awkward_dir)
 
 
 def test_usage_counts_repeated_calls_once(spark, landing, location, awkward_dir):
