@@ -3,10 +3,11 @@
 Rank 1 is best, so a negative correlation means that larger values rank better.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.analytics.channels import stored_figures
+from ranktide.analytics.histories import along_track, tracks
 from ranktide.functions.ranks import TOP_TEN, age_days, rank_band
 from ranktide.functions.statistics import pearson
 from ranktide.operators.entries import entries
@@ -67,13 +68,11 @@ def channel_views_correlation(videos: DataFrame) -> DataFrame:
 
 def growth_correlation(videos: DataFrame) -> DataFrame:
     """Per search, whether a video's overnight growth in views goes with its climb in rank."""
-    listed = entries(videos, "view_count", within=Groups.measure(videos, SEARCH))
-    history = Window.partitionBy("video_id", *SEARCH).orderBy("date_extract")
+    eve = F.lag(F.struct("date_extract", "rank", "view_count")).over(along_track())
     both_viewed = F.expr("eve.view_count > 0 AND view_count > 0")
     is_step = both_viewed & F.expr("eve.date_extract = date_extract - 1")
-    steps = listed.withColumn(
-        "eve", F.lag(F.struct("date_extract", "rank", "view_count")).over(history)
-    ).select(
+    paired = tracks(videos, "view_count").withColumn("eve", eve)
+    steps = paired.select(
         *SEARCH,
         F.when(is_step, F.expr("ln(view_count / eve.view_count)")).alias("growth"),
         F.expr("eve.rank - rank AS gain"),

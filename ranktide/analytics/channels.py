@@ -45,7 +45,7 @@ def total_views(videos: DataFrame) -> DataFrame:
 
 def best_ranks(videos: DataFrame) -> DataFrame:
     """Each channel's best rank in a snapshot, and the video that holds it."""
-    best = first_row(entries(videos, "channel_id"), ["channel_id", *SNAPSHOT], ["rank", "video_id"])
+    best = first_row(entries(videos, "channel_id"), CHANNEL_KEY, ["rank", "video_id"])
     return best.selectExpr(*CHANNEL_KEY, "rank AS best_rank", "video_id AS best_video_id")
 
 

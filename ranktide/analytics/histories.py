@@ -23,7 +23,7 @@ def tracks(videos: DataFrame, *attributes: str) -> DataFrame:
 
 def along_track() -> WindowSpec:
     """One video's entries in one search by date; range frames count calendar days."""
-    return Window.partitionBy("video_id", *SEARCH).orderBy(F.unix_date("date_extract"))
+    return Window.partitionBy(*TRACK).orderBy(F.unix_date("date_extract"))
 
 
 def day_over_day(videos: DataFrame) -> DataFrame:

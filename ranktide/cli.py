@@ -104,8 +104,9 @@ def _direct(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append archived files to the warehouse."""
-    replay_archive(_archive(spark, args), Warehouse(spark, args.warehouse), _period(args))
+    """Load archived files into the warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    replay_archive(_archive(spark, args), warehouse, _period(args), args.mode)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +155,7 @@ _COMMANDS = {
     "init": (_init, "--warehouse", "--reset"),
     "daily": (_daily, *_CALLS, "--archive", "--warehouse", *_DATES, "--mode"),
     "direct": (_direct, *_CALLS, "--table", "--quarantine"),
-    "replay": (_replay, "--archive", "--search", "--warehouse", *_DATES),
+    "replay": (_replay, "--archive", "--search", "--warehouse", *_DATES, "--mode"),
     "backfill": (_backfill, "--archive", "--search", "--warehouse", *_DATES),
     "finish": (_finish, "--warehouse"),
     "repair": (_repair, "--warehouse", *_DATES),

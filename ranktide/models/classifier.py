@@ -2,27 +2,35 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.functions.ranks import TOP_TEN
-from ranktide.models.features import entry_features, with_vector
+from ranktide.functions.statistics import varies
+from ranktide.models.features import (
+    ALL_FEATURES,
+    ATTRIBUTE_FEATURES,
+    entry_features,
+    linear_score,
+    with_vector,
+)
 from ranktide.models.holdout import Evaluation, held_out
 from ranktide.operators.entries import ENTRY_KEY
 from ranktide.operators.groups import Groups
 from ranktide.schemas import SEARCH
 from ranktide.storage import checkpointed
 
+# The model judges a video on its own merits, whichever channel made it.
+FEATURES = tuple(name for name in ALL_FEATURES if name not in ATTRIBUTE_FEATURES["channel"])
 
-def _predict(training: DataFrame, test: DataFrame, top_n: int) -> DataFrame:
-    """Add ``probability``. Without examples of both classes it is the chance of a random place."""
-    if training.select("is_top").distinct().count() < 2:
-        return test.withColumn("probability", F.least(F.lit(1.0), top_n / F.exp("field_size")))
-    examples = with_vector(training).select("features", F.expr("double(is_top) AS label"))
+
+def _probability(training: DataFrame, top_n: int) -> Column:
+    """The fitted chance. Without examples of both classes it is that of a random place."""
+    if not training.agg(varies("is_top")).first()[0]:
+        return F.least(F.lit(1.0), top_n / F.exp("field_size"))
+    examples = with_vector(training, FEATURES).selectExpr("features", "double(is_top) AS label")
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
-    scored = model.transform(with_vector(test))
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+    return 1 / (1 + F.exp(-linear_score(model, FEATURES)))
 
 
 def _area_under_roc(scored: DataFrame, score: str) -> float:
@@ -33,12 +41,13 @@ def _area_under_roc(scored: DataFrame, score: str) -> float:
 def classify_top_entries(videos: DataFrame, top_n: int = TOP_TEN) -> Evaluation:
     """Train a logistic regression on all but the latest week, and predict that week's entries."""
     features = entry_features(videos, Groups.measure(videos, SEARCH))
-    rows = checkpointed(features.withColumn("is_top", F.col("rank") <= top_n))
+    is_top = (F.col("rank") <= top_n).alias("is_top")
+    rows = checkpointed(features.select(*ENTRY_KEY, is_top, "view_count", *FEATURES))
     is_test = held_out(videos)
-    scored = _predict(rows.where(~is_test), rows.where(is_test), top_n)
+    probability = _probability(rows.where(~is_test), top_n)
+    scored = rows.where(is_test).withColumn("probability", probability)
 
-    n_rows, n_top = scored.agg(F.count("*"), F.count_if("is_top")).first()
-    defined = 0 < n_top < n_rows
+    n_rows, defined = scored.agg(F.count("*"), varies("is_top")).first()
     return Evaluation(
         predictions=scored.select(*ENTRY_KEY, "is_top", "probability"),
         metric="area_under_roc",

@@ -3,8 +3,10 @@
 Rank is relative to the other results, so most features are measured from their snapshot's mean.
 """
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.ranks import age_days, log_size
@@ -13,6 +15,8 @@ from ranktide.operators.entries import ATTRIBUTES, ENTRY_KEY, entries
 from ranktide.operators.groups import Groups
 from ranktide.schemas import SEARCH
 
+Names = tuple[str, ...]
+
 # The features that stand for each attribute of a video.
 ATTRIBUTE_FEATURES = {
     "views": ("views", "views_hidden"),
@@ -24,7 +28,7 @@ ATTRIBUTE_FEATURES = {
     "channel": ("channel_videos", "channel_views"),
 }
 OWN_FEATURES = tuple(name for names in ATTRIBUTE_FEATURES.values() for name in names)
-FEATURES = (*OWN_FEATURES, "field_size")
+ALL_FEATURES = (*OWN_FEATURES, "field_size")
 
 _CARRIED = (*ENTRY_KEY, "rank", "view_count")
 _TEXTS = ("title", "description")
@@ -36,7 +40,7 @@ def _with_measurements(listed: DataFrame) -> DataFrame:
     values = {name: F.log1p(F.when(F.col(c) > 0, F.col(c))) for name, c in _COUNTERS.items()}
     values["age"] = log_size(age_days())
     # Splitting a text into words is costly, so it is done only on days when the text has changed.
-    history = Window.partitionBy("video_id", *SEARCH).orderBy("date_extract")
+    history = Window.partitionBy(*SEARCH, "video_id").orderBy("date_extract")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     carried = {}
     for text in _TEXTS:
@@ -48,7 +52,7 @@ def _with_measurements(listed: DataFrame) -> DataFrame:
 
 
 def entry_features(videos: DataFrame, searches: Groups) -> DataFrame:
-    """Each entry's key, ``rank`` and ``view_count``, and its ``FEATURES``, which are never null."""
+    """Each entry's key, ``rank`` and ``view_count``, and ``ALL_FEATURES``, which are never null."""
     snapshots = searches.split_by("date_extract")
     rows = _with_measurements(entries(videos, *ATTRIBUTES, within=searches))
     rows = snapshots.split_by("channel_id").with_totals(
@@ -72,6 +76,16 @@ def entry_features(videos: DataFrame, searches: Groups) -> DataFrame:
     )
 
 
-def with_vector(rows: DataFrame, columns: tuple[str, ...] = FEATURES) -> DataFrame:
+def with_vector(rows: DataFrame, columns: Names) -> DataFrame:
     """Add the ``features`` vector that Spark's estimators take."""
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
+
+
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel, columns: Names) -> Column:
+    """A fitted model's weighted sum of ``columns``, as a plain expression.
+
+    The weights are cut to eight decimals. Their last digits depend on the order in which tasks
+    finished, and the same training rows should give the same predictions.
+    """
+    terms = (f"{weight:.8f}D * {name}" for weight, name in zip(model.coefficients, columns))
+    return F.expr(" + ".join([f"{model.intercept:.8f}D", *terms]))

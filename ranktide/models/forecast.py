@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ranktide.analytics.histories import TRACK, along_track, tracks
 from ranktide.functions.statistics import varies
-from ranktide.models.features import with_vector
+from ranktide.models.features import linear_score, with_vector
 from ranktide.models.holdout import Evaluation, held_out
 from ranktide.operators.entries import ENTRY_KEY
 from ranktide.storage import checkpointed
@@ -44,8 +44,8 @@ def _predict(training: DataFrame, steps: DataFrame) -> DataFrame:
     if not training.agg(varies("label")).first()[0]:
         return steps.withColumn("predicted_rank", F.col("prev_rank").cast("double"))
     model = LinearRegression(solver="normal", regParam=0.01).fit(with_vector(training, FEATURES))
-    scored = model.transform(with_vector(steps, FEATURES))
-    return scored.withColumn("predicted_rank", F.expr("greatest(prev_rank + prediction, 1D)"))
+    expected = F.col("prev_rank") + linear_score(model, FEATURES)
+    return steps.withColumn("predicted_rank", F.greatest(expected, F.lit(1.0)))
 
 
 def backtest_forecast(videos: DataFrame) -> Evaluation:

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.ranks import rank_band
-from ranktide.models.features import ATTRIBUTE_FEATURES, OWN_FEATURES, entry_features, with_vector
+from ranktide.models.features import (
+    ALL_FEATURES,
+    ATTRIBUTE_FEATURES,
+    OWN_FEATURES,
+    entry_features,
+    with_vector,
+)
 from ranktide.models.holdout import SEED, held_out
 from ranktide.operators.groups import Groups
 from ranktide.schemas import SEARCH
@@ -38,7 +44,8 @@ def _predict(training: DataFrame, rows: DataFrame) -> DataFrame:
     forest = RandomForestRegressor(
         numTrees=12, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="0.5", seed=SEED
     )
-    return forest.fit(with_vector(training)).transform(with_vector(rows))
+    model = forest.fit(with_vector(training, ALL_FEATURES))
+    return model.transform(with_vector(rows, ALL_FEATURES))
 
 
 def attribute_importance(videos: DataFrame) -> DataFrame:

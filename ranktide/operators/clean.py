@@ -30,7 +30,7 @@ def drop_null_keys(hits: DataFrame) -> DataFrame:
 
 def keep_first_hits(hits: DataFrame, keys: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Keep the whole earliest hit of each video in a result list."""
-    return first_row(hits, ["video_id", *keys], ["hit_seq"])
+    return first_row(hits, [*keys, "video_id"], ["hit_seq"])
 
 
 def assign_rank(hits: DataFrame, lists: Groups) -> DataFrame:

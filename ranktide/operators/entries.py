@@ -21,8 +21,10 @@ def entries(videos: DataFrame, *attributes: str, within: Groups | None = None) -
     They come partitioned for further work ``within`` snapshots, or within the groups given.
     """
     groups = within or Groups.measure(videos, SNAPSHOT)
+    # Leading with the groups' keys leaves the rows in the order that their windows need.
+    keys = dict.fromkeys((*groups.keys, "video_id", *SNAPSHOT))
     return (
         groups.gather(videos)
-        .groupBy("video_id", *SNAPSHOT)
+        .groupBy(*keys)
         .agg(F.min("rank").alias("rank"), *(F.max(name).alias(name) for name in attributes))
     )

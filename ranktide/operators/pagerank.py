@@ -5,24 +5,24 @@ With ``M`` the damped link matrix, the ranks are proportional to the solution of
 for nodes without links, so a step needs no global total.
 
 Plain iteration takes over a hundred passes over the links to converge. Here each cycle spreads the
-remaining residual for a few steps, then adds the mix of those terms that leaves the least residual
-(reduced rank extrapolation). That needs about a quarter of the passes.
+remaining residual for a few steps, giving terms ``t0, t1, ...``, and then adds the mix of them that
+leaves the least residual (reduced rank extrapolation). That needs about a quarter of the passes.
 """
 
 from itertools import combinations_with_replacement
 from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranktide.operators.joins import lookup
-from ranktide.settings import max_group_rows, overridden
+from ranktide.settings import max_group_rows
 from ranktide.storage import checkpointed
 
 STEPS_PER_CYCLE = 10
 MAX_CYCLES = 100
-LINKS_PER_TASK = 50_000
+MIN_LINKS_PER_TASK = 20_000
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -31,44 +31,79 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     An edge of weight 0 only introduces its nodes. ``edges`` is read several times.
     """
     spark = edges.sparkSession
-    ends = edges.selectExpr("stack(2, node, double(weight), target, 0D) AS (node, weight)")
-    nodes = checkpointed(
-        ends.groupBy("node")
-        .agg(F.sum("weight").alias("out_weight"), F.expr("count_if(weight > 0) + 1 AS n_links"))
-        .withColumn("n_shards", F.ceil(F.col("n_links") / max_group_rows(spark)))
-    )
+    nodes = checkpointed(_numbered_nodes(edges))
     n_links, most_shards = nodes.agg(F.sum("n_links"), F.max("n_shards")).first()
     if not n_links:
         return nodes.selectExpr("node", "0D AS pagerank")
 
-    # The links are laid out once and every step reuses that layout, so nothing is left to adapt.
+    keys = ["id", "shard"] if most_shards > 1 else ["id"]
+    links = checkpointed(_links(nodes, edges, damping), _steady_session(spark, n_links))
+    links = links.repartition(*keys).persist()
+    try:
+        scores = checkpointed(_solve(links, keys, tolerance).select("id", "score"), spark)
+    finally:
+        links.unpersist()
+    share = F.col("score") / scores.agg(F.sum("score")).scalar()
+    return nodes.join(scores, "id").select("node", share.alias("pagerank"))
+
+
+def _steady_session(spark: SparkSession, n_links: int) -> SparkSession:
+    """A session for the steps. They all reuse one layout of the links, so it does not replan."""
     most_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(ceil(n_links / LINKS_PER_TASK), most_tasks)
-    layout = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(n_tasks)}
-    keys = ["node", "shard"] if most_shards > 1 else ["node"]
-    links = checkpointed(_links(nodes, edges, damping))
-    with overridden(spark, layout):
-        links = links.repartition(*keys).persist()
-        try:
-            scores = _solve(nodes, links, keys, tolerance)
-        finally:
-            links.unpersist()
-    total = scores.agg(F.sum("score")).first()[0]
-    return scores.select("node", (F.col("score") / total).alias("pagerank"))
+    n_tasks = min(ceil(n_links / MIN_LINKS_PER_TASK), most_tasks)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    return session
+
+
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each node with a short ``id``, its total weight, and how many shards its links need."""
+    return (
+        edges.selectExpr("stack(2, node, double(weight), target, 0D) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), F.expr("count_if(weight > 0) + 1 AS n_links"))
+        .withColumn("n_shards", F.ceil(F.col("n_links") / max_group_rows(edges.sparkSession)))
+        .withColumn("id", F.monotonically_increasing_id())
+    )
 
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The share of its score that each node passes to each target. A hub's links are sharded.
+    """The share of its score that each node passes to each target.
 
     Every node also has a link to itself with no share, along which it keeps its own columns.
     """
-    passing = lookup(edges.where("weight > 0"), nodes, ["node"]).select(
-        "node",
+    targets = nodes.selectExpr("node AS target", "id AS target_id")
+    numbered = lookup(lookup(edges.where("weight > 0"), nodes, ["node"]), targets, ["target"])
+    passing = numbered.select(
+        "id",
         F.pmod(F.xxhash64("target"), "n_shards").alias("shard"),
-        "target",
+        "target_id",
         (F.col("weight") / F.col("out_weight") * damping).alias("share"),
     )
-    return passing.union(nodes.selectExpr("node", "0L", "node AS target", "double(NULL)"))
+    keeping = nodes.selectExpr("id", "0L AS shard", "id AS target_id", "n_shards")
+    return passing.unionByName(keeping, allowMissingColumns=True)
+
+
+def _solve(links: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    """Scores whose residual is nowhere above ``tolerance``, which bounds their relative error."""
+    nodes = links.where("share IS NULL")
+    state = nodes.selectExpr("id", "n_shards", "0D AS score", "1D AS residual")
+    for _ in range(MAX_CYCLES):
+        terms = state.selectExpr("id", "n_shards", "score", "residual AS t0")
+        for step in range(1, STEPS_PER_CYCLE + 1):
+            terms = _spread(terms, links, keys, step)
+        terms = checkpointed(terms)
+        state = _mixed(terms, _best_mix(terms))
+        worst, helped = state.selectExpr(
+            "max(abs(residual))", "sum(abs(residual)) <= sum(abs(plain_residual))"
+        ).first()
+        if worst <= tolerance:
+            return state
+        if not helped:
+            # Plain iteration always shrinks the residual, so falling back on it ensures progress.
+            state = _mixed(terms, np.ones(STEPS_PER_CYCLE))
+    raise ArithmeticError(f"PageRank did not converge in {MAX_CYCLES} cycles")
 
 
 def _spread(terms: DataFrame, links: DataFrame, keys: list[str], step: int) -> DataFrame:
@@ -77,8 +112,8 @@ def _spread(terms: DataFrame, links: DataFrame, keys: list[str], step: int) -> D
     if "shard" in keys:
         terms = terms.withColumn("shard", F.expr("explode(sequence(0, n_shards - 1))"))
     return (
-        links.join(terms.hint("shuffle_hash"), keys)
-        .groupBy(F.expr("target AS node"))
+        links.join(terms.drop("n_shards").hint("shuffle_hash"), keys)
+        .groupBy(F.expr("target_id AS id"))
         .agg(
             *(F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in kept),
             F.expr(f"zeroifnull(sum(share * t{step - 1})) AS t{step}"),
@@ -89,46 +124,26 @@ def _spread(terms: DataFrame, links: DataFrame, keys: list[str], step: int) -> D
 def _best_mix(terms: DataFrame) -> np.ndarray:
     """The weights of the terms that minimise the squared residual, from their inner products."""
     size = STEPS_PER_CYCLE + 1
-    cells = combinations_with_replacement(range(size), 2)
+    sums = (f"sum(t{i} * t{j})" for i, j in combinations_with_replacement(range(size), 2))
     products = np.zeros((size, size))
-    products[np.triu_indices(size)] = terms.selectExpr(
-        *(f"sum(t{i} * t{j})" for i, j in cells)
-    ).first()
+    products[np.triu_indices(size)] = terms.selectExpr(*sums).first()
     products += np.triu(products, 1).T
     # Adding term i to the scores takes t(i) - t(i+1) off the residual t0.
     effect = np.eye(size, size - 1) - np.eye(size, size - 1, -1)
     normal, wanted = effect.T @ products @ effect, effect.T @ products[0]
-    scale = np.sqrt(np.abs(np.diag(normal))) + np.finfo(float).tiny ** 0.25
-    return np.linalg.lstsq(normal / np.outer(scale, scale), wanted / scale, rcond=1e-13)[0] / scale
+    # Later terms are far smaller than earlier ones, so all are scaled to the same length.
+    scale = np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1))
+    return np.linalg.lstsq(normal / np.outer(scale, scale), wanted / scale, rcond=1e-15)[0] / scale
 
 
 def _mixed(terms: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The scores after adding a mix of the terms, and the residual that this leaves."""
     gain = " + ".join(f"{weight:.17e}D * t{i}" for i, weight in enumerate(weights))
     relief = " + ".join(f"{weight:.17e}D * (t{i} - t{i + 1})" for i, weight in enumerate(weights))
     return terms.selectExpr(
-        "node",
+        "id",
         "n_shards",
         f"score + ({gain}) AS score",
         f"t0 - ({relief}) AS residual",
         f"t{STEPS_PER_CYCLE} AS plain_residual",
     )
-
-
-def _solve(nodes: DataFrame, links: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
-    """Scores whose residual is nowhere above ``tolerance``, which bounds their relative error."""
-    state = nodes.selectExpr("node", "n_shards", "0D AS score", "1D AS residual")
-    for _ in range(MAX_CYCLES):
-        terms = state.selectExpr("node", "n_shards", "score", "residual AS t0")
-        for step in range(1, STEPS_PER_CYCLE + 1):
-            terms = _spread(terms, links, keys, step)
-        terms = checkpointed(terms)
-        state = _mixed(terms, _best_mix(terms))
-        worst, helped = state.selectExpr(
-            "max(abs(residual))", "sum(abs(residual)) <= sum(abs(plain_residual))"
-        ).first()
-        if worst <= tolerance:
-            return state
-        if not helped:
-            # Plain iteration always shrinks the residual, so falling back on it ensures progress.
-            state = _mixed(terms, np.ones(STEPS_PER_CYCLE))
-    raise ArithmeticError(f"PageRank did not converge in {MAX_CYCLES} cycles")

@@ -54,8 +54,10 @@ def verify_channel_key(warehouse: Warehouse) -> None:
     ensure_none(violations, "channel_id must be unique and not null")
 
 
-def verify_channels_known(warehouse: Warehouse, facts: DataFrame) -> None:
-    unknown = orphans(facts.select("channel_id").distinct(), warehouse.channels.read())
+def _load_channels(warehouse: Warehouse, staged: DataFrame, origin: Sequence[str]) -> None:
+    """Insert the new channels, and make sure that the dimension now holds every staged one."""
+    insert_new_channels(warehouse, staged, (*LOAD_ORDER, *origin))
+    unknown = orphans(staged.select("channel_id").distinct(), warehouse.channels.read())
     ensure_none(unknown, "every fact must name a stored channel")
 
 
@@ -65,15 +67,16 @@ def append_staged(warehouse: Warehouse, staged: DataFrame, origin: Sequence[str]
     ``origin`` names columns that say where a row came from. They are stored with it, and decide
     between rows of one snapshot and rank when a new channel's title is chosen.
     """
-    insert_new_channels(warehouse, staged, (*LOAD_ORDER, *origin))
-    verify_channels_known(warehouse, staged)
+    _load_channels(warehouse, staged, origin)
     return warehouse.videos.append(staged, extra=origin)
 
 
-def replace_staged(warehouse: Warehouse, staged: DataFrame, snapshots: DataFrame) -> DataFrame:
+def replace_staged(
+    warehouse: Warehouse, staged: DataFrame, snapshots: DataFrame, origin: Sequence[str] = ()
+) -> DataFrame:
     """Make staged rows the only facts of ``snapshots``, and return those facts as read back."""
-    insert_new_channels(warehouse, staged)
-    verify_channels_known(warehouse, staged)
+    snapshots = warehouse.record("reloaded_snapshots", snapshots)
+    _load_channels(warehouse, staged, origin)
     dates = distinct_dates(snapshots)
     warehouse.videos.replace_keys(snapshots, staged, dates)
     return lookup(warehouse.videos.read(dates), snapshots, SNAPSHOT, "left_semi")
@@ -91,8 +94,7 @@ def load_hits(warehouse: Warehouse, hits: DataFrame, mode: Mode = Mode.APPEND) -
         facts = append_staged(warehouse, staged.rows)
     else:
         accepted = hits.select(*SNAPSHOT).distinct().join(staged.rejected, list(SNAPSHOT), "anti")
-        snapshots = warehouse.record("loaded_snapshots", accepted)
-        facts = replace_staged(warehouse, staged.rows, snapshots)
+        facts = replace_staged(warehouse, staged.rows, accepted)
     warehouse.staging.drop()
     return Load(facts, staged.rejected)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ranktide.operators.clean import CleanHits, clean_hits, note_problems
 from ranktide.operators.groups import first_row
 from ranktide.period import ALL_DATES, Period
-from ranktide.plans.loading import Load, append_staged
+from ranktide.plans.loading import Load, Mode, append_staged, replace_staged
 from ranktide.schemas import SNAPSHOT
 from ranktide.sources.archive import Archive, FlatArchive
 from ranktide.sources.csv_scan import CsvScan
@@ -18,26 +18,33 @@ from ranktide.storage import materialized
 FILE = ("object_key",)
 
 
-def _load_files(warehouse: Warehouse, scan: CsvScan, cleaned: CleanHits) -> Load:
+def _load_files(warehouse: Warehouse, scan: CsvScan, cleaned: CleanHits, mode: Mode) -> Load:
     rejected = cleaned.rejected().unionByName(scan.unreadable(), allowMissingColumns=True)
     rejected = warehouse.report("rejected_files", rejected)
     staged = warehouse.staging.overwrite(cleaned.accepted(), extra=FILE)
-    facts = append_staged(warehouse, staged, origin=FILE)
+    if mode is Mode.APPEND:
+        facts = append_staged(warehouse, staged, origin=FILE)
+    else:
+        facts = replace_staged(warehouse, staged, staged.select(*SNAPSHOT).distinct(), origin=FILE)
     warehouse.staging.drop()
     return Load(facts, rejected)
 
 
 def replay_archive(
-    archive: Archive | FlatArchive, warehouse: Warehouse, period: Period = ALL_DATES
+    archive: Archive | FlatArchive,
+    warehouse: Warehouse,
+    period: Period = ALL_DATES,
+    mode: Mode = Mode.APPEND,
 ) -> Load:
-    """Append the records of every file named for a date in ``period``, each under its own date.
+    """Load the records of every file named for a date in ``period``, each under its own date.
 
     A file is cleaned and ranked as one result list, and is rejected whole if it is unreadable or
-    has a bad value. Days that are loaded already are appended again; see ``backfill_archive``.
+    has a bad value. Snapshots that are stored already are appended again or replaced, as ``mode``
+    says; ``backfill_archive`` passes over them instead.
     """
     with materialized(archive.scan(period).rows) as rows:
         scan = CsvScan(rows)
-        return _load_files(warehouse, scan, clean_hits(scan.records(), FILE))
+        return _load_files(warehouse, scan, clean_hits(scan.records(), FILE), Mode(mode))
 
 
 def backfill_archive(
@@ -60,7 +67,7 @@ def backfill_archive(
         scan = CsvScan(rows)
         cleaned = clean_hits(scan.records(), FILE)
         cleaned = replace(cleaned, rows=note_problems(cleaned.rows, misdated))
-        load = _load_files(warehouse, scan, cleaned)
+        load = _load_files(warehouse, scan, cleaned, Mode.APPEND)
 
     outcomes = (
         load.rows.groupBy(*FILE)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ranktide.functions import records as csv
 from ranktide.operators.groups import Groups
+from ranktide.operators.joins import lookup
 from ranktide.period import Period
 from ranktide.schemas import SEARCH
 from ranktide.settings import max_whole_file_bytes
@@ -47,9 +48,9 @@ def scan_csv_files(listed: DataFrame, folders: Sequence[str], period: Period) ->
     spark = listed.sparkSession
     limit = max_whole_file_bytes(spark)
 
-    def read(**options) -> DataFrame:
-        texts = spark.read.text(list(folders), pathGlobFilter="*.csv", **options)
-        return period.of(texts, csv.archive_date("_metadata.file_name"))
+    def read(source: str = "text", **options) -> DataFrame:
+        files = spark.read.load(list(folders), source, pathGlobFilter="*.csv", **options)
+        return period.of(files, csv.archive_date("_metadata.file_name"))
 
     if listed.where(F.col("n_bytes") > limit).isEmpty():
         found = _cut_bodies(read(wholetext=True))
@@ -58,11 +59,12 @@ def scan_csv_files(listed: DataFrame, folders: Sequence[str], period: Period) ->
         found = _cut_bodies(read(wholetext=True).where(~is_large)).unionByName(
             _join_lines(read(lineSep="\n").where(is_large))
         )
-    rows = listed.join(found.withColumn("found", F.lit(True)), "file", "left")
-    fault = F.when(F.col("found"), F.col("fault")).otherwise("missing or empty")
-    return CsvScan(
-        rows.select("object_key", *SEARCH, "file_date", fault.alias("fault"), "hit_seq", "record")
+    labels = listed.select("file", "object_key", *SEARCH, "file_date")
+    absent = labels.join(read("binaryFile").select(file_key()), "file", "left_anti")
+    rows = lookup(found, labels, ["file"]).unionByName(
+        absent.withColumn("fault", F.lit("missing or empty")), allowMissingColumns=True
     )
+    return CsvScan(rows.drop("file"))
 
 
 def _fault(has_header: Column, all_well_formed: Column) -> Column:

@@ -43,11 +43,12 @@ def distinct_dates(rows: DataFrame, column: str = "date_extract") -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def _conformed(column: StructField) -> Column:
-    value = F.col(column.name).cast(column.dataType.simpleString())
+def _conformed(column: StructField) -> str:
+    """SQL for a column in its declared type, which fails on a null that is not allowed."""
+    value = f"CAST({column.name} AS {column.dataType.simpleString()})"
     if not column.nullable:
-        value = F.coalesce(value, F.raise_error(f"{column.name} must not be null"))
-    return value.alias(column.name)
+        value = f"coalesce({value}, raise_error('{column.name} must not be null'))"
+    return f"{value} AS {column.name}"
 
 
 class Table:
@@ -160,7 +161,7 @@ class Table:
     def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> tuple[list[str], DataFrame]:
         target = NewFolder(self.spark, f"{self.path}/data", "write=")
         self._written.append(target)
-        rows = rows.select(*map(_conformed, self.schema), *extra)
+        rows = rows.selectExpr(*map(_conformed, self.schema), *extra)
         rows.write.parquet(target.path, partitionBy=self.by)
         folders = [target.name]
         if self.by:

@@ -86,19 +86,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return NewFolder(spark, _checkpoint_root(spark), f"{label}-").path
 
 
-def stored(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return them as read back."""
+def stored(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write rows to a new Parquet folder and read them back, in another session if one is given."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and survives lost executors.
 
     ``DataFrame.checkpoint`` would keep the plan's size estimate, which grows beyond all bounds in
     a loop of joins. A table has its true size, and later steps read only the columns they need.
     """
-    return stored(rows, scratch_path(rows.sparkSession, "rows"))
+    return stored(rows, scratch_path(rows.sparkSession, "rows"), reader)
 
 
 @contextmanager

@@ -6,6 +6,7 @@ import pytest
 
 from ranktide.period import Period
 from ranktide.plans.daily import run_daily_load
+from ranktide.plans.loading import Mode
 from ranktide.plans.replay import backfill_archive, replay_archive
 from ranktide.schemas import ARCHIVE_RECORD, HIT_FIELDS
 from ranktide.settings import MAX_WHOLE_FILE_BYTES, overridden
@@ -130,6 +131,9 @@ def test_replaying_what_the_daily_load_archived_gives_the_same_warehouse(
     assert_rows(replay.rejected.select("reason"), [("invalid time_published: last week",)])
     assert not rebuilt.staging.exists()
 
+    replay_archive(archive, rebuilt, Period(day(1), day(1)), Mode.REPLACE)
+    assert_rows(rebuilt.videos.read(), warehouse.videos.read())
+
 
 def test_a_failed_archive_does_not_stop_the_load(spark, warehouse, tmp_path):
     (tmp_path / "not a folder").touch()
