@@ -22,6 +22,9 @@ HLL_PRECISION = 14
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A region's sketches are merged in two steps, the first spread over this many tasks.
+MERGE_TASKS = 256
+
 
 def reach_summary_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, REACH_SUMMARIES).create()
@@ -64,7 +67,7 @@ def distinct_reach(summaries: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     )
 
 
-def view_quantiles(videos: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def view_quantiles(videos: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """How many views it takes to stand in each rank band on each day, over all searches."""
     quantiles = F.approx_percentile("view_count", list(QUANTILES.values()), int(1 / rank_error))
     return (
@@ -85,12 +88,19 @@ def dominant_channels(hits: DataFrame, share: float = 0.01) -> DataFrame:
     such channel is missed, though one just short of the share may be listed.
     """
     most_listed, tracked = int(2 / share), int(40 / share)
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         hits.dropna(subset="channel_id")
+        .withColumn("lane", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("region_code", "lane")
+        .agg(
+            F.count("*").alias("n"),
+            F.expr(f"approx_top_k_accumulate(channel_id, {tracked}) AS sketch"),
+        )
         .groupBy("region_code")
         .agg(
-            F.count("*").alias("n_all"),
-            F.expr(f"approx_top_k(channel_id, {most_listed}, {tracked}) AS frequent"),
+            F.sum("n").alias("n_all"),
+            F.expr(f"approx_top_k_estimate({merged}, {most_listed}) AS frequent"),
         )
         .select("region_code", "n_all", F.inline("frequent").alias("channel_id", "n_hits"))
         .where(F.col("n_hits") >= F.col("n_all") * share * 0.9)

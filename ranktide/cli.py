@@ -18,14 +18,28 @@ from ranktide.plans.replay import backfill_archive, replay_archive
 from ranktide.schemas import HITS
 from ranktide.settings import JDBC_URL
 from ranktide.sources.archive import Archive, FlatArchive
+from ranktide.sources.datasets import DATASETS
 from ranktide.sources.jdbc import JdbcTable
 from ranktide.sources.landing import FEEDS, usable_calls
 from ranktide.sources.warehouse import Warehouse
+from ranktide.streaming.alerts import RankAlerts
+from ranktide.streaming.counts import ApiUsage, ChannelStandings
+from ranktide.streaming.enrichment import HitEnrichment
 from ranktide.streaming.ingest import ingest_snapshots
+from ranktide.streaming.ranking import CurrentRanking
 from ranktide.streaming.runner import Run, read_landing
 
 NOT_ARCHIVED = 3
 
+# Each table that can be kept up to date: its job, and what lands in the folders that it reads.
+_VIEWS = {
+    "ranking": (CurrentRanking, ("raw_hits",)),
+    "alerts": (RankAlerts, ("videos",)),
+    "standings": (ChannelStandings, ("videos",)),
+    "enrichment": (HitEnrichment, ("search_pages", "video_details")),
+    "usage": (ApiUsage, ("search_pages", "video_details")),
+}
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "location of the warehouse"},
     "--archive": {"required": True, "help": "location of the CSV archive"},
@@ -46,6 +60,13 @@ _OPTIONS = {
     "--table": {"required": True, "help": f"table in the database that {JDBC_URL} names"},
     "--quarantine": {"required": True, "help": "folder for refused lines and hits"},
     "--landing": {"required": True, "help": "folder in which Parquet files of raw hits land"},
+    "view": {"choices": list(_VIEWS)},
+    "--sources": {
+        "required": True,
+        "nargs": "+",
+        "help": "Parquet landing folders (pages before lookups), or a warehouse for its facts",
+    },
+    "--location": {"required": True, "help": "where the job keeps its tables"},
     "--progress": {"required": True, "help": "folder in which the stream saves its progress"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--data": {"required": True, "help": "folder of <table>.parquet datasets, or a warehouse"},
@@ -133,6 +154,22 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_snapshots(hits, Warehouse(spark, args.warehouse), run).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the current ranking, alerts, standings, enriched hits or usage counts up to date."""
+    job, names = _VIEWS[args.view]
+    if len(args.sources) != len(names):
+        raise SystemExit(f"{args.view} needs one source for each of: {', '.join(names)}")
+
+    def stream(path: str, name: str) -> DataFrame:
+        table = Warehouse(spark, path).tables.get(name)
+        if table and table.exists():
+            return table.stream()
+        return read_landing(spark, path, DATASETS[name])
+
+    streams, run = map(stream, args.sources, names), Run(args.progress, args.every)
+    job(spark, args.location).start(*streams, run).awaitTermination()
+
+
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the warehouse's folders that no table uses any more."""
     for table in Warehouse(spark, args.warehouse).tables.values():
@@ -160,6 +197,7 @@ _COMMANDS = {
     "finish": (_finish, "--warehouse"),
     "repair": (_repair, "--warehouse", *_DATES),
     "ingest": (_ingest, "--landing", "--warehouse", "--progress", "--every"),
+    "watch": (_watch, "view", "--sources", "--location", "--progress", "--every"),
     "retired": (_retired, "--warehouse"),
     "query": (_query, "name", "--data", "--out"),
 }

@@ -8,8 +8,8 @@ part of the table when a small file that lists the live folders is published::
     <table>/versions/<number>.json
 
 A job can therefore read a table while replacing it, and can stop anywhere without harm. Files from
-earlier runs are never removed; ``retired_folders`` names the ones that are no longer needed. A
-table takes one writer at a time.
+earlier runs are never removed; ``retired_folders`` names the ones that are no longer needed. The
+version files must all stay. A table takes one writer at a time.
 """
 
 import json
@@ -43,6 +43,10 @@ def distinct_dates(rows: DataFrame, column: str = "date_extract") -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def _date_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])
+
+
 def _conformed(column: StructField) -> str:
     """SQL for a column in its declared type, which fails on a null that is not allowed."""
     value = f"CAST({column.name} AS {column.dataType.simpleString()})"
@@ -89,14 +93,31 @@ class Table:
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The table's rows as they are now, or those of some dates. Later writes do not show."""
         version = self._current()
-        parts = [self._scan(version.folders, self.schema)] if version.folders else []
+        folders = [name for name in version.folders if dates is None or _date_of(name) in dates]
+        parts = [self._scan(folders, self.schema)] if folders else []
         if version.base:
             base = self.spark.read.schema(self.schema).parquet(version.base)
             if version.replaced_dates:
                 base = base.where(~self._on(map(date.fromisoformat, version.replaced_dates)))
+            if dates is not None:
+                base = base.where(self._on(dates))
             parts.append(base.select(*self.schema.names))
-        rows = reduce(DataFrame.union, parts) if parts else self._scan([], self.schema)
-        return rows if dates is None else rows.where(self._on(dates))
+        return reduce(DataFrame.union, parts) if parts else self._scan([], self.schema)
+
+    def stream(self) -> DataFrame:
+        """Every row that is written to the table, as a stream.
+
+        Rewriting a date delivers its rows again, so the consumer must not mind repeats. The rows
+        of a dataset that the table was created from are not included.
+        """
+        folder = f"{self.path}/data"
+        SharedPath(self.spark, folder).make_folder()
+        # Spark lists the columns that it takes from folder names last.
+        layout = StructType([column for column in self.schema if column.name != self.by])
+        layout.add("write", "string")
+        if self.by:
+            layout.add(self.schema[self.by])
+        return self.spark.readStream.schema(layout).parquet(folder).select(*self.schema.names)
 
     def append(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         """Add rows and return them as read back.
@@ -119,10 +140,11 @@ class Table:
     def replace_dates(self, dates: Collection[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of some dates. A date without rows ends up empty."""
         version = self._current()
-        days = {day.isoformat() for day in dates}
-        kept = [folder for folder in version.folders if folder.rpartition("=")[2] not in days]
         folders, _ = self._write(rows.hint("rebalance", self.by))
-        replaced = sorted(days.union(version.replaced_dates)) if version.base else []
+        if any(_date_of(name) not in dates for name in folders):
+            raise ValueError("the new rows have dates that are not being replaced")
+        kept = [name for name in version.folders if _date_of(name) not in dates]
+        replaced = sorted({*version.replaced_dates, *map(str, dates)}) if version.base else []
         self._publish(replace(version, folders=kept + folders, replaced_dates=replaced))
 
     def replace_keys(
@@ -143,9 +165,13 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses, and that may go once no job is running on it."""
-        live = self._live_writes()
-        names = SharedPath(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for name in names if name not in live]
+        data = f"{self.path}/data"
+        live_writes, live_folders = self._live_writes(), set(self._latest().folders)
+        retired = []
+        for write in SharedPath(self.spark, data).names():
+            folders = self._folders_of(write) if write in live_writes else [write]
+            retired += [f"{data}/{name}" for name in folders if name not in live_folders]
+        return retired
 
     def tidy(self) -> None:
         """Remove the folders that this object wrote itself and that later writes have retired."""
@@ -163,11 +189,16 @@ class Table:
         self._written.append(target)
         rows = rows.selectExpr(*map(_conformed, self.schema), *extra)
         rows.write.parquet(target.path, partitionBy=self.by)
-        folders = [target.name]
-        if self.by:
-            folders = [f"{target.name}/{name}" for name in target.names() if "=" in name]
+        folders = self._folders_of(target.name)
         return folders, self._scan(folders, rows.schema)
 
+    def _folders_of(self, write: str) -> list[str]:
+        """The folders that hold a write's files: one per date, or the write's own."""
+        if not self.by:
+            return [write]
+        names = SharedPath(self.spark, f"{self.path}/data/{write}").names()
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self.by}=")]
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema)
         if not folders:

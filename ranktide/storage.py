@@ -33,6 +33,9 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -71,14 +74,15 @@ class NewFolder(SharedPath):
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    """The application's folder under ``spark.checkpoint.dir``."""
+    """The application's folder under ``spark.checkpoint.dir``. Only local mode can do without."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not runs_in_one_process(spark):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared is None:
+        if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="ranktide-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ranktide-"))
+        shared = context.getCheckpointDir()
+    return f"{shared}/ranktide-{context.applicationId}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -3,8 +3,9 @@ import json
 from ranktide.catalog import QUERIES
 from ranktide.cli import main
 from ranktide.sources.warehouse import Warehouse
+from ranktide.streaming.counts import ChannelStandings
 from tests.comparison import assert_rows
-from tests.rows import day, item, page, statistics
+from tests.rows import day, hit, item, land, page, statistics
 
 
 def test_a_day_is_loaded_reported_lost_and_restored(spark, tmp_path):
@@ -32,6 +33,20 @@ def test_a_day_is_loaded_reported_lost_and_restored(spark, tmp_path):
     assert_rows(videos.read().select("rank", "video_id"), [(1, "a"), (2, "b")])
 
 
+def test_landed_hits_are_ingested_and_watched(spark, tmp_path, capsys):
+    landing, warehouse, view = (tmp_path / name for name in ("landing", "warehouse", "view"))
+    land(landing, "raw_hits", [hit(1, 0, "a"), hit(1, 1, "b")])
+    commands = [
+        f"ingest --landing {landing} --warehouse {warehouse} --progress {tmp_path}/ingested",
+        f"watch standings --sources {warehouse} --location {view} --progress {tmp_path}/watched",
+        *(f"{command} --warehouse {warehouse}" for command in ("finish", "repair", "retired")),
+    ]
+    assert [main(command.split()) for command in commands] == [0] * len(commands)
+    assert capsys.readouterr().out == ""
+    standings = ChannelStandings(spark, str(view)).standings.read()
+    assert_rows(standings.select("channel_id", "n_places"), [("c1", 2)])
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

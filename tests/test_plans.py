@@ -51,10 +51,10 @@ def test_reports_read_only_the_columns_and_ranks_they_need(spark, sample_dir, pl
     assert "LessThanOrEqual(rank,100)" in streaks
 
 
-def test_reading_some_dates_prunes_partitions(spark, warehouse, plan_of):
+def test_reading_some_dates_does_not_even_list_the_others(spark, warehouse):
     warehouse.videos.append(frame(spark, "videos", [fact(1, 1, "a"), fact(2, 1, "b")]))
-    plan = plan_of(warehouse.videos.read([day(2)]), "formatted")
-    assert "2024-03-02" in next(line for line in plan.splitlines() if "PartitionFilters" in line)
+    (file,) = warehouse.videos.read([day(2)]).inputFiles()
+    assert "date_extract=2024-03-02" in file
 
 
 @pytest.fixture

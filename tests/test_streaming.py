@@ -17,7 +17,7 @@ from ranktide.streaming.ranking import CurrentRanking
 from ranktide.streaming.runner import Run, read_landing
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.rows import NOON, day, fact, hit, item, land, page, statistics
+from tests.rows import NOON, day, fact, frame, hit, item, land, page, statistics
 
 TABLES = awkward_tables(seed=1)
 FEEDS = ("search_pages", "video_details")
@@ -171,3 +171,15 @@ def test_usage_counts_repeated_calls_once(spark, landing, location, awkward_dir)
     job = ApiUsage(spark, location)
     landing.feed_with_a_crash(job.start, *FEEDS)
     assert_matches_sql(job.usage.read(), sql_definition("stream_api_usage"), awkward_dir)
+
+
+def test_standings_can_follow_the_warehouses_facts(spark, warehouse, location, tmp_path):
+    job = ChannelStandings(spark, location)
+    query = job.start(warehouse.videos.stream(), Run(str(tmp_path / "progress"), "1 second"))
+    try:
+        for facts in ([fact(1, 5, "a")], [fact(1, 3, "a"), fact(2, 4, "a")]):
+            warehouse.videos.append(frame(spark, "videos", facts))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.standings.read(), [("cartoons", "RU", "c1", 2, 2, 3, day(1), day(2))])

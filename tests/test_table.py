@@ -79,6 +79,15 @@ def test_only_files_of_the_same_run_are_ever_removed(spark, table):
     assert videos(later) == ["current"]
 
 
+def test_a_replaced_date_retires_only_its_own_folder(spark, table):
+    table.create().append(facts(spark, fact(1, 1, "a"), fact(2, 1, "b")))
+    table.replace_dates([day(1)], facts(spark, fact(1, 1, "c")))
+    assert [Path(folder).name for folder in table.retired_folders()] == ["date_extract=2024-03-01"]
+    with pytest.raises(ValueError, match="not being replaced"):
+        table.replace_dates([day(1)], facts(spark, fact(2, 1, "d")))
+    assert videos(table) == ["b", "c"]
+
+
 def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
     file = SharedPath(spark, str(tmp_path / "1.json"))
     file.publish_text("first")
@@ -88,8 +97,9 @@ def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
 
 
 def test_scratch_tables_live_in_the_checkpoint_folder_and_are_removed(spark):
-    root = spark.sparkContext.getCheckpointDir()
-    assert scratch_path(spark, "x").startswith(root)
+    root = scratch_path(spark, "x").rpartition("/")[0]
+    fallback = spark.sparkContext.getCheckpointDir()
+    assert root.startswith(spark.conf.get("spark.checkpoint.dir", fallback))
     with materialized(spark.range(2)) as rows:
         assert_rows(rows, [(0,), (1,)])
         folder = rows.inputFiles()[0].split("/")[-2]
