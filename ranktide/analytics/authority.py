@@ -5,23 +5,28 @@ from pyspark.sql import functions as F
 
 from ranktide.analytics.results import with_entry_above
 from ranktide.operators.entries import entries
-from ranktide.operators.groups import Groups
+from ranktide.operators.groups import Groups, by_group_size
 from ranktide.operators.pagerank import pagerank
 from ranktide.schemas import SNAPSHOT
 from ranktide.storage import checkpointed
 
 
+def _ballots(videos: DataFrame, snapshots: Groups) -> DataFrame:
+    """Each entry's channel as ``node``, and as ``target`` that of the entry above, or its own."""
+    listed = entries(videos, "channel_id", within=snapshots)
+    return with_entry_above(listed, snapshots, "channel_id").selectExpr(
+        "channel_id AS node", "coalesce(above.channel_id, channel_id) AS target"
+    )
+
+
 def channel_authority(videos: DataFrame) -> DataFrame:
     """Each channel's PageRank when every entry votes for the channel of the entry above it.
 
     Standing just above a strong channel therefore counts for more than above a weak one.
     """
-    snapshots = Groups.measure(videos, SNAPSHOT)
-    listed = entries(videos, "channel_id", within=snapshots)
     # Entries that cast no vote stay as edges of weight 0, so that every channel is a node.
     votes = checkpointed(
-        with_entry_above(listed, snapshots, "channel_id")
-        .selectExpr("channel_id AS node", "coalesce(above.channel_id, channel_id) AS target")
+        by_group_size(videos, SNAPSHOT, _ballots)
         .groupBy("node", "target")
         .agg(F.expr("count_if(node != target) AS weight"))
     )

@@ -4,13 +4,15 @@ No channel statistics are fetched, so a channel's popularity is the views of its
 Views are running totals, so they are summed within a snapshot and never across days.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.ranks import TOP_N, WEEK_DAYS
 from ranktide.functions.statistics import total
 from ranktide.operators.entries import entries
-from ranktide.operators.groups import Groups, first_row
+from ranktide.operators.groups import Groups, by_group_size, first_row
 from ranktide.operators.joins import lookup
 from ranktide.schemas import SNAPSHOT
 
@@ -85,7 +87,10 @@ def leaders(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 def concentration(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """How far a few channels dominate each top: the big three's share and the Herfindahl index."""
-    snapshots = Groups.measure(videos, SNAPSHOT)
+    return by_group_size(videos, SNAPSHOT, partial(_concentration, top_n=top_n))
+
+
+def _concentration(videos: DataFrame, snapshots: Groups, top_n: int) -> DataFrame:
     top = entries(videos, "channel_id", within=snapshots).where(F.col("rank") <= top_n)
     held = top.groupBy(*CHANNEL_KEY).agg(F.count("*").alias("n"))
     return (

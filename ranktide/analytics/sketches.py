@@ -27,6 +27,7 @@ MERGE_TASKS = 256
 
 
 def reach_summary_table(spark: SparkSession, path: str) -> Table:
+    """The table of daily reach sketches at ``path``, created if it is missing."""
     return Table(spark, path, REACH_SUMMARIES).create()
 
 

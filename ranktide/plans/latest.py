@@ -20,6 +20,7 @@ VIDEO_STATE = StructType(
 
 
 def video_state_table(spark: SparkSession, path: str) -> Table:
+    """The one-row-per-video table at ``path``, created if it is missing."""
     return Table(spark, path, VIDEO_STATE).create()
 
 

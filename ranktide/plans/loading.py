@@ -50,6 +50,7 @@ def insert_new_channels(
 
 
 def verify_channel_key(warehouse: Warehouse) -> None:
+    """Raise ``ConstraintError`` unless every stored channel has its own non-null id."""
     violations = primary_key_violations(warehouse.channels.read())
     ensure_none(violations, "channel_id must be unique and not null")
 

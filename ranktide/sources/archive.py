@@ -107,6 +107,7 @@ class FlatArchive:
         self.search = {"search_query": search_query, "region_code": region_code}
 
     def files(self, period: Period = ALL_DATES) -> DataFrame:
+        """The files whose names date them in ``period``, found by listing the folder."""
         listing = self.spark.read.load(self.folder, "binaryFile", pathGlobFilter="*.csv")
         files = listing.select(
             F.col("_metadata.file_name").alias("object_key"),
@@ -119,4 +120,5 @@ class FlatArchive:
         return period.of(files, "file_date")
 
     def scan(self, period: Period = ALL_DATES, files: DataFrame | None = None) -> CsvScan:
+        """Read a period's files, or just the given rows of ``files(period)``."""
         return scan_csv_files(self.files(period) if files is None else files, [self.folder], period)

@@ -63,6 +63,7 @@ class Table:
         self.path = path
         self.schema = schema
         self.by = by
+        self._data = f"{path}/data"
         self._written: list[NewFolder] = []
         self._last_seen = 0
 
@@ -85,6 +86,7 @@ class Table:
         return self
 
     def drop(self) -> None:
+        """End the table, if it exists, and remove the files that this object wrote to it."""
         latest = self._latest()
         if latest.exists:
             self._publish(_Version(latest.number, exists=False))
@@ -110,14 +112,13 @@ class Table:
         Rewriting a date delivers its rows again, so the consumer must not mind repeats. The rows
         of a dataset that the table was created from are not included.
         """
-        folder = f"{self.path}/data"
-        SharedPath(self.spark, folder).make_folder()
+        SharedPath(self.spark, self._data).make_folder()
         # Spark lists the columns that it takes from folder names last.
         layout = StructType([column for column in self.schema if column.name != self.by])
         layout.add("write", "string")
         if self.by:
             layout.add(self.schema[self.by])
-        return self.spark.readStream.schema(layout).parquet(folder).select(*self.schema.names)
+        return self.spark.readStream.schema(layout).parquet(self._data).select(*self.schema.names)
 
     def append(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         """Add rows and return them as read back.
@@ -165,12 +166,11 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses, and that may go once no job is running on it."""
-        data = f"{self.path}/data"
         live_writes, live_folders = self._live_writes(), set(self._latest().folders)
         retired = []
-        for write in SharedPath(self.spark, data).names():
+        for write in SharedPath(self.spark, self._data).names():
             folders = self._folders_of(write) if write in live_writes else [write]
-            retired += [f"{data}/{name}" for name in folders if name not in live_folders]
+            retired += [f"{self._data}/{name}" for name in folders if name not in live_folders]
         return retired
 
     def tidy(self) -> None:
@@ -185,7 +185,7 @@ class Table:
         return F.col(self.by).isin(list(dates))
 
     def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> tuple[list[str], DataFrame]:
-        target = NewFolder(self.spark, f"{self.path}/data", "write=")
+        target = NewFolder(self.spark, self._data, "write=")
         self._written.append(target)
         rows = rows.selectExpr(*map(_conformed, self.schema), *extra)
         rows.write.parquet(target.path, partitionBy=self.by)
@@ -196,15 +196,15 @@ class Table:
         """The folders that hold a write's files: one per date, or the write's own."""
         if not self.by:
             return [write]
-        names = SharedPath(self.spark, f"{self.path}/data/{write}").names()
+        names = SharedPath(self.spark, f"{self._data}/{write}").names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.by}=")]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
-        paths = (f"{self.path}/data/{folder}" for folder in folders)
-        return reader.option("basePath", f"{self.path}/data").parquet(*paths).select(*schema.names)
+            nulls = F.lit(None).cast(schema.simpleString()).alias("row")
+            return self.spark.range(0).limit(0).select(nulls).select("row.*")
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
 
     def _live_writes(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self._latest().folders}

@@ -50,6 +50,7 @@ class RankAlerts:
         self.top_n = top_n
 
     def start(self, videos: DataFrame, run: Run) -> StreamingQuery:
+        """Start following a stream of facts."""
         return run.start(videos.select(*RANKS.names), self._apply)
 
     def _apply(self, batch: DataFrame) -> None:

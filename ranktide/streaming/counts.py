@@ -27,6 +27,7 @@ class ChannelStandings:
         self.top_n = top_n
 
     def start(self, videos: DataFrame, run: Run) -> StreamingQuery:
+        """Start following a stream of facts."""
         top = videos.where(F.col("rank") <= self.top_n)
         # Only a place's first delivery is counted, but any delivery may bring a better rank.
         places = top.select(*self.KEY, "date_extract", "video_id").dropDuplicates()
@@ -56,6 +57,8 @@ class ApiUsage:
         self.usage = Table(spark, location, StructType.fromDDL(self.COLUMNS)).create()
 
     def start(self, pages: DataFrame, details: DataFrame, run: Run) -> StreamingQuery:
+        """Start following the streams of page calls and of video lookups."""
+
         def calls(feed: str, rows: DataFrame) -> DataFrame:
             return rows.select(
                 F.lit(feed).alias("feed"),

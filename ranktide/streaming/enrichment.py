@@ -63,6 +63,7 @@ class HitEnrichment:
         self.lookups = Table(spark, f"{location}/lookups", LOOKUPS, by="date_extract").create()
 
     def start(self, pages: DataFrame, details: DataFrame, run: Run) -> StreamingQuery:
+        """Start following the streams of page calls and of video lookups."""
         hits = page_items(pages).where(names_video()).select(*_HIT.names)
         lookups = (
             details.where("part = 'statistics' AND response IS NOT NULL")

@@ -34,6 +34,7 @@ class CurrentRanking:
         self.top_n = top_n
 
     def start(self, hits: DataFrame, run: Run) -> StreamingQuery:
+        """Start following a stream of raw hits."""
         return run.start(hits.select(*_KEPT), self._apply)
 
     def _apply(self, batch: DataFrame) -> None:

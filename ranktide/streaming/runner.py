@@ -45,6 +45,7 @@ class Run:
     def start(
         self, stream: DataFrame, apply_batch: Callable[[DataFrame], None], mode: str = "append"
     ) -> StreamingQuery:
+        """Hand each batch to ``apply_batch``, which gets it again if the job stops meanwhile."""
         spark = stream.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
