@@ -6,33 +6,31 @@ from pyspark.sql import functions as F
 from ranktide.functions.ranks import TOP_N, WEEK_DAYS, rank_band
 from ranktide.operators.concordance import kendall_tau
 from ranktide.operators.groups import Groups, by_group_size, first_rows
-from ranktide.operators.joins import lookup
 from ranktide.schemas import SEARCH, SNAPSHOT
 
 
-def snapshot_calendar(videos: DataFrame) -> DataFrame:
-    """Each snapshot with its ``snapshot_no`` in the search, its ``prev_date`` and ``next_date``."""
-    days = Window.partitionBy(*SEARCH).orderBy("date_extract")
+def with_calendar(rows: DataFrame, videos: DataFrame, searches: Groups) -> DataFrame:
+    """Place each row's snapshot among the sorted ``days`` on which its search has facts.
+
+    Adds ``days``, the ``snapshot_no`` from 1, and the neighbours ``prev_date`` and ``next_date``.
+    """
+    days = F.sort_array(F.collect_set("date_extract")).alias("days")
     return (
-        videos.select(*SNAPSHOT)
-        .distinct()
-        .select(
-            *SNAPSHOT,
-            F.row_number().over(days).alias("snapshot_no"),
-            F.lag("date_extract").over(days).alias("prev_date"),
-            F.lead("date_extract").over(days).alias("next_date"),
-        )
+        searches.attach(rows, videos.groupBy(*SEARCH).agg(days))
+        .withColumn("snapshot_no", F.expr("int(array_position(days, date_extract))"))
+        .withColumn("prev_date", F.expr("get(days, snapshot_no - 2)"))
+        .withColumn("next_date", F.expr("get(days, snapshot_no)"))
     )
 
 
-def rank_changes(videos: DataFrame, snapshots: Groups | None = None) -> DataFrame:
+def rank_changes(videos: DataFrame, searches: Groups | None = None) -> DataFrame:
     """Each video's ``rank`` in a snapshot and ``prev_rank`` in the search's one before.
 
     A rank is null where the video is not listed, and a search's first snapshot gives no rows.
-    Every fact is sent to its own snapshot and to the next, which takes the place of a self-join.
+    Every fact counts for its own snapshot and for the next, which takes the place of a self-join.
     """
-    snapshots = snapshots or Groups.measure(videos, SNAPSHOT)
-    sides = lookup(videos, snapshot_calendar(videos), SNAPSHOT).selectExpr(
+    searches = searches or Groups.measure(videos, SEARCH)
+    sides = with_calendar(searches.gather(videos), videos, searches).selectExpr(
         *SEARCH,
         "video_id",
         """stack(2,
@@ -41,7 +39,7 @@ def rank_changes(videos: DataFrame, snapshots: Groups | None = None) -> DataFram
         ) AS (date_extract, prev_date, rank, prev_rank)""",
     )
     return (
-        snapshots.gather(sides.where("date_extract IS NOT NULL AND prev_date IS NOT NULL"))
+        sides.where("date_extract IS NOT NULL AND prev_date IS NOT NULL")
         .groupBy(*SNAPSHOT, "prev_date", "video_id")
         .agg(F.min("rank").alias("rank"), F.min("prev_rank").alias("prev_rank"))
     )
@@ -79,7 +77,7 @@ def stability(videos: DataFrame) -> DataFrame:
 
 def _stability(videos: DataFrame, searches: Groups) -> DataFrame:
     snapshots = searches.split_by("date_extract")
-    changes = rank_changes(videos, snapshots)
+    changes = rank_changes(videos, searches)
     overlap = changes.groupBy(*SNAPSHOT, "prev_date").agg(
         F.expr("count(rank, prev_rank) AS n_common"),
         F.expr("count(rank, prev_rank) / count(*) AS jaccard"),

@@ -6,7 +6,7 @@ The windows here run after repeats are merged, so they see at most one row per c
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ranktide.analytics.changes import snapshot_calendar
+from ranktide.analytics.changes import with_calendar
 from ranktide.functions.ranks import TOP_N, TOP_TEN, WEEK_DAYS
 from ranktide.operators.entries import ENTRY_KEY, entries
 from ranktide.operators.groups import Groups
@@ -44,11 +44,13 @@ def day_over_day(videos: DataFrame) -> DataFrame:
 
 def top_streaks(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Every unbroken stay of a video in a search's top. A day with no snapshot is no break."""
-    top = lookup(tracks(videos.where(F.col("rank") <= top_n)), snapshot_calendar(videos), SNAPSHOT)
+    searches = Groups.measure(videos, SEARCH)
+    top = entries(videos.where(F.col("rank") <= top_n), within=searches)
     # Within a streak, the snapshot's number and the video's own count rise in step.
     streak = F.col("snapshot_no") - F.row_number().over(along_track())
     return (
-        top.withColumn("streak", streak)
+        with_calendar(top, videos, searches)
+        .withColumn("streak", streak)
         .groupBy(*TRACK, "streak")
         .agg(
             F.min("date_extract").alias("first_date"),
@@ -67,19 +69,19 @@ def top_retention(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
     A newcomer only counts on days for which its search has a snapshot. Videos that were in the top
     of a search's first snapshot are not newcomers.
     """
+    searches = Groups.measure(videos, SEARCH)
     present = (
-        tracks(videos.where(F.col("rank") <= top_n))
+        entries(videos.where(F.col("rank") <= top_n), within=searches)
         .withColumn("cohort_date", F.min("date_extract").over(along_track()))
         .groupBy(*SNAPSHOT, "cohort_date")
         .count()
     )
-    calendars = videos.groupBy(*SEARCH).agg(F.collect_set("date_extract").alias("days"))
     # A cohort's row for its own day holds its size, and stands for every day that observes it.
     days = """if(
         date_extract = cohort_date, filter(days, day -> day >= cohort_date), array(date_extract)
     )"""
     return (
-        lookup(present, calendars, SEARCH)
+        with_calendar(present, videos, searches)
         .where("cohort_date > array_min(days)")
         .withColumn("day", F.explode(F.expr(days)))
         .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_after"))

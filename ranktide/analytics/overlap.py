@@ -28,7 +28,8 @@ def compare_regions(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
         )
         return a.join(b, keys).where("region_a < region_b")
 
-    top = videos.where(F.col("rank") <= top_n)
+    # The join on videos implies this null filter. Stating it lets all branches share one shuffle.
+    top = videos.where((F.col("rank") <= top_n) & F.isnotnull("video_id"))
     listed = entries(top, within=Groups.measure(top, day))
     shared = (
         across_regions(listed, [*day, "video_id"], "rank")

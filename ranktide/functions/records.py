@@ -25,7 +25,7 @@ _NEXT_RECORD = r'\G(?!\z)((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))*+)(?:\r?\n|\z)'
 
 def archive_name(date: Column | str, prefix: str = DEFAULT_PREFIX) -> Column:
     """The name of the file that archives a date, such as ``search_extract_2024-03-04.csv``."""
-    return F.format_string("%s_%s.csv", F.lit(prefix), F.to_date(date).cast("string"))
+    return F.concat(F.lit(f"{prefix}_"), F.to_date(date).cast("string"), F.lit(".csv"))
 
 
 def archive_date(name: Column | str) -> Column:

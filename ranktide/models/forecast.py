@@ -13,6 +13,7 @@ from ranktide.functions.statistics import varies
 from ranktide.models.features import linear_score, with_vector
 from ranktide.models.holdout import Evaluation, held_out
 from ranktide.operators.entries import ENTRY_KEY
+from ranktide.period import latest_date
 from ranktide.storage import checkpointed
 
 SPANS = (2, 4, 7, 14, 28)
@@ -69,6 +70,6 @@ def backtest_forecast(videos: DataFrame) -> Evaluation:
 def forecast_tomorrow(videos: DataFrame) -> DataFrame:
     """Train on everything, and forecast the next day for the videos of the latest date."""
     steps = checkpointed(_steps(videos))
-    latest = steps.agg(F.max("date_extract")).first()[0]
-    scored = _predict(steps.dropna(subset="rank"), steps.where(F.col("date_extract") == latest))
+    upcoming = steps.where(F.col("date_extract") == latest_date(steps))
+    scored = _predict(steps.dropna(subset="rank"), upcoming)
     return scored.select(*ENTRY_KEY, "prev_rank", "predicted_rank")

@@ -9,7 +9,9 @@ from ranktide.operators.clean import rank_hits
 from ranktide.operators.extract import MAX_PAGES
 from ranktide.operators.groups import Groups
 from ranktide.operators.joins import lookup
+from ranktide.period import distinct_dates, latest_date
 from ranktide.schemas import SEARCH, SNAPSHOT
+from ranktide.storage import checkpointed
 
 
 def paging_audit(pages: DataFrame, requests: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -99,7 +101,7 @@ def missing_snapshots(requests: DataFrame, videos: DataFrame) -> DataFrame:
     )
     return (
         requests.join(loaded, list(SEARCH), "left")
-        .withColumn("latest", videos.agg(F.max("date_extract")).scalar())
+        .withColumn("latest", F.lit(latest_date(videos)).cast("date"))
         .where("start_date <= latest")
         .withColumn("fences", fences)
         .select(*SEARCH, F.inline(gaps))
@@ -111,12 +113,15 @@ def missing_snapshots(requests: DataFrame, videos: DataFrame) -> DataFrame:
 def reconcile_archive(records: DataFrame, videos: DataFrame) -> DataFrame:
     """For each archived file and date, how its ranking agrees with the stored facts."""
     video = [*SNAPSHOT, "video_id"]
-    archived = (
-        rank_hits(records, Groups.measure(records, ["object_key"]))
-        .withColumn("date_extract", parse_date(F.col("date_extract")))
-        .dropna(subset="date_extract")
-    )
-    stored = videos.groupBy(*video).agg(F.min("rank").alias("stored_rank"))
+    dated = records.withColumn("date_extract", parse_date(F.col("date_extract")))
+    ids = checkpointed(dated.select("object_key", "hit_seq", *video, "channel_id"))
+    archived = rank_hits(ids, Groups.measure(ids, ["object_key"])).dropna(subset="date_extract")
+
+    # An archive covers few of the stored snapshots, so the others are left out before any work.
+    covered = ids.select(*SNAPSHOT).dropna().distinct()
+    on_those_days = videos.where(F.col("date_extract").isin(distinct_dates(covered)))
+    facts = lookup(on_those_days, covered, SNAPSHOT, "left_semi")
+    stored = facts.groupBy(*video).agg(F.min("rank").alias("stored_rank"))
     compared = (
         lookup(archived, stored, video, "left")
         .groupBy("object_key", *SNAPSHOT)

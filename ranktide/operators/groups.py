@@ -44,13 +44,17 @@ class Groups:
         """Bring small groups together, so that grouping within them needs no further shuffle."""
         return rows.repartition(*self.keys) if self.small else rows
 
+    def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Join gathered rows to a table with one row per group, without moving small groups."""
+        return rows.join(table, list(self.keys)) if self.small else lookup(rows, table, self.keys)
+
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's whole group."""
         if self.small:
             group = Window.partitionBy(*self.keys)
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
         named = (value.alias(name) for name, value in aggregates.items())
-        return lookup(rows, rows.groupBy(*self.keys).agg(*named), self.keys)
+        return self.attach(rows, rows.groupBy(*self.keys).agg(*named))
 
     def with_position(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number the rows of each group from 1."""

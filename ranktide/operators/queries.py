@@ -3,7 +3,7 @@
 The single steps show what one stage does to the data, which helps when a load has to be explained.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ranktide.functions import records, responses
 from ranktide.operators import audits, checks, clean, dimension, extract
 from ranktide.operators.groups import Groups
+from ranktide.period import latest_date
 from ranktide.schemas import COUNTERS, HITS, SEARCH, SNAPSHOT
 from ranktide.sources.datasets import read_dataset, restored_archive
 from ranktide.sources.landing import parse_calls
@@ -102,11 +103,11 @@ def archive_warehouse_reconcile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def snapshot_date_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tracked searches, stamped with the next run's date: the day after the latest facts."""
+    """The tracked searches, stamped with the first day after the facts on which all are due."""
     requests = read_dataset(spark, data_dir, "search_requests")
     eves = requests.select(F.date_sub("start_date", 1))
     days = read_dataset(spark, data_dir, "videos").select("date_extract").union(eves)
-    latest = days.agg(F.coalesce(F.max("date_extract"), F.current_date())).first()[0]
+    latest = latest_date(days) or date.today()
     return extract.stamp_date(requests.select(*SEARCH, "max_results"), latest + timedelta(days=1))
 
 

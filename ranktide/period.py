@@ -1,4 +1,4 @@
-"""The range of dates that a job is run for."""
+"""The dates that a job is run for, and the dates that its rows touch."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -31,3 +31,13 @@ class Period:
 
 
 ALL_DATES = Period()
+
+
+def distinct_dates(rows: DataFrame, column: str = "date_extract") -> list[date]:
+    """The dates that rows touch, for pruning partitions. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def latest_date(rows: DataFrame, column: str = "date_extract") -> date | None:
+    """The last date that rows touch; None if there are no rows."""
+    return rows.agg(F.max(column)).first()[0]

@@ -14,8 +14,8 @@ from ranktide.operators.checks import ensure_none, orphans, primary_key_violatio
 from ranktide.operators.clean import clean_hits
 from ranktide.operators.dimension import LOAD_ORDER, first_titles, unseen_channels
 from ranktide.operators.joins import lookup
+from ranktide.period import distinct_dates
 from ranktide.schemas import SNAPSHOT
-from ranktide.sources.table import distinct_dates
 from ranktide.sources.warehouse import Warehouse
 
 

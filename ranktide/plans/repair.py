@@ -7,9 +7,8 @@ from ranktide.operators.clean import fill_missing_counts
 from ranktide.operators.entries import ATTRIBUTES, entries
 from ranktide.operators.groups import Groups
 from ranktide.operators.joins import lookup
-from ranktide.period import ALL_DATES, Period
+from ranktide.period import ALL_DATES, Period, distinct_dates
 from ranktide.schemas import SNAPSHOT
-from ranktide.sources.table import distinct_dates
 from ranktide.sources.warehouse import Warehouse
 
 

@@ -34,7 +34,8 @@ UNDATED = "undated"
 
 def _digest(*columns: str) -> Column:
     """A file-name-safe identifier of some texts, 128 bits long."""
-    return F.sha2(F.to_json(F.array(*columns)), 256).substr(1, 32)
+    unambiguous = F.concat_ws(":", *map(F.length, columns), *columns)
+    return F.sha2(unambiguous, 256).substr(1, 32)
 
 
 class Archive:
@@ -58,15 +59,17 @@ class Archive:
             .repartition(*SNAPSHOT)
             .sortWithinPartitions(*SNAPSHOT, "hit_seq")
             .select(
-                *SEARCH,
-                F.concat_ws("/", search_id, name).alias("object_key"),
+                *SNAPSHOT,
                 F.concat(day, F.lit("/"), search_id, F.lit("_"), name).alias("file"),
                 F.concat(csv.format_record(), F.lit("\n")).alias("text"),
             )
         )
+        labels = {
+            "object_key": F.concat_ws("/", search_id, name),
+            "stored_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
+        }
         written = write_files(lines, self.folder, header=f"{csv.HEADER}\n")
-        now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-        self.index.create().append(written.withColumn("stored_at", now))
+        self.index.create().append(written.withColumns(labels))
         return self
 
     def restore(self, objects: DataFrame) -> "Archive":

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ranktide.operators.joins import lookup
+from ranktide.period import distinct_dates
 from ranktide.storage import NewFolder, SharedPath
 
 
@@ -38,11 +39,6 @@ class _Version:
     replaced_dates: list[str] = field(default_factory=list)
 
 
-def distinct_dates(rows: DataFrame, column: str = "date_extract") -> list[date]:
-    """The dates that rows touch, for pruning partitions. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
-
-
 def _date_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 

@@ -10,8 +10,9 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from ranktide.analytics.histories import day_over_day
 from ranktide.functions.ranks import TOP_TEN
 from ranktide.operators.entries import ENTRY_KEY
+from ranktide.period import distinct_dates
 from ranktide.schemas import VIDEOS
-from ranktide.sources.table import Table, distinct_dates
+from ranktide.sources.table import Table
 from ranktide.streaming.runner import Run
 
 DAY = timedelta(days=1)

@@ -13,8 +13,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ranktide.functions.responses import lookup_fields, names_video
 from ranktide.operators.extract import page_items
 from ranktide.operators.groups import Groups
+from ranktide.period import distinct_dates
 from ranktide.schemas import COUNTERS, SEARCH_PAGES, SNAPSHOT, VIDEO_DETAILS
-from ranktide.sources.table import Table, distinct_dates
+from ranktide.sources.table import Table
 from ranktide.streaming.runner import Run
 
 MAX_WAIT = "INTERVAL 1 HOUR"

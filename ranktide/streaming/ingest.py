@@ -5,9 +5,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ranktide.operators.joins import lookup
+from ranktide.period import distinct_dates
 from ranktide.plans.loading import Mode, load_hits
 from ranktide.schemas import HITS, SNAPSHOT
-from ranktide.sources.table import Table, distinct_dates
+from ranktide.sources.table import Table
 from ranktide.sources.warehouse import Warehouse
 from ranktide.streaming.runner import Run
 

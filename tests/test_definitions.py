@@ -19,6 +19,8 @@ SPLITTING = [
     "snapshot_head",
     "staging_load",
     "stream_hit_enrichment",
+    "top_retention",
+    "videos_repair_snapshots",
 ]
 
 

@@ -45,6 +45,12 @@ def test_work_within_snapshots_or_searches_takes_one_shuffle(spark, sample_dir,
     assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("name", ["top_churn", "top_movers", "top_streaks"])
+def test_facts_and_calendar_are_shuffled_once_each(spark, sample_dir, plan_of, name):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 2
+
+
 def test_reports_read_only_the_columns_and_ranks_they_need(spark, sample_dir, plan_of):
     assert "description" not in plan_of(QUERIES["channel_leaderboard"](spark, sample_dir))
     streaks = plan_of(QUERIES["top_streaks"](spark, sample_dir), "formatted")
