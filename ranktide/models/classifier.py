@@ -16,13 +16,14 @@ from ranktide.models.features import (
 )
 from ranktide.models.holdout import Evaluation, held_out
 from ranktide.operators.entries import ENTRY_KEY
-from ranktide.operators.groups import Groups
-from ranktide.schemas import SEARCH
 from ranktide.storage import checkpointed
 
 # The model judges a video on its own merits, whichever channel made it.
 FEATURES = tuple(name for name in ALL_FEATURES if name not in ATTRIBUTE_FEATURES["channel"])
 
+# Logarithms order videos as their views do, and unlike whole numbers they hash evenly over tasks.
+VIEWS_ALONE = "log1p(greatest(view_count, 0))"
+
 
 def _probability(training: DataFrame, top_n: int) -> Column:
     """The fitted chance. Without examples of both classes it is that of a random place."""
@@ -34,13 +35,13 @@ def _probability(training: DataFrame, top_n: int) -> Column:
 
 
 def _area_under_roc(scored: DataFrame, score: str) -> float:
-    pairs = scored.selectExpr(f"double({score}) AS rawPrediction", "double(is_top) AS label")
+    pairs = scored.selectExpr(f"{score} AS rawPrediction", "double(is_top) AS label")
     return BinaryClassificationEvaluator().evaluate(pairs)
 
 
 def classify_top_entries(videos: DataFrame, top_n: int = TOP_TEN) -> Evaluation:
     """Train a logistic regression on all but the latest week, and predict that week's entries."""
-    features = entry_features(videos, Groups.measure(videos, SEARCH))
+    features = entry_features(videos)
     is_top = (F.col("rank") <= top_n).alias("is_top")
     rows = checkpointed(features.select(*ENTRY_KEY, is_top, "view_count", *FEATURES))
     is_test = held_out(videos)
@@ -54,5 +55,5 @@ def classify_top_entries(videos: DataFrame, top_n: int = TOP_TEN) -> Evaluation:
         n_rows=n_rows,
         score=_area_under_roc(scored, "probability") if defined else None,
         baseline="views_alone",
-        baseline_score=_area_under_roc(scored, "zeroifnull(view_count)") if defined else None,
+        baseline_score=_area_under_roc(scored, VIEWS_ALONE) if defined else None,
     )

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ranktide.functions.ranks import age_days, log_size
 from ranktide.functions.text import matched_share
 from ranktide.operators.entries import ATTRIBUTES, ENTRY_KEY, entries
-from ranktide.operators.groups import Groups
+from ranktide.operators.groups import Groups, by_group_size
 from ranktide.schemas import SEARCH
+from ranktide.storage import checkpointed
 
 Names = tuple[str, ...]
 
@@ -51,10 +52,21 @@ def _with_measurements(listed: DataFrame) -> DataFrame:
     return listed.withColumns(values).withColumns(carried)
 
 
-def entry_features(videos: DataFrame, searches: Groups) -> DataFrame:
-    """Each entry's key, ``rank`` and ``view_count``, and ``ALL_FEATURES``, which are never null."""
+def entry_features(videos: DataFrame) -> DataFrame:
+    """Each entry's key, ``view_count`` and ``ALL_FEATURES``, which are never null.
+
+    What models learn comes along: ``rank``, and ``depth``, its logarithm less the snapshot's mean.
+    """
+    return by_group_size(videos, SEARCH, _features)
+
+
+def _features(videos: DataFrame, searches: Groups) -> DataFrame:
     snapshots = searches.split_by("date_extract")
     rows = _with_measurements(entries(videos, *ATTRIBUTES, within=searches))
+    rows = rows.drop(*_TEXTS).withColumn("depth", F.log("rank"))
+    if not searches.small:
+        # The totals of oversized groups are joined back, which reads the rows several times.
+        rows = checkpointed(rows)
     rows = snapshots.split_by("channel_id").with_totals(
         rows, n_listed=F.count("*"), n_viewed=F.count("views"), all_views=F.sum("views")
     )
@@ -65,7 +77,7 @@ def entry_features(videos: DataFrame, searches: Groups) -> DataFrame:
             "try_divide(all_views - zeroifnull(views), n_viewed - int(views IS NOT NULL))"
         ),
     }
-    relative = [name for name in OWN_FEATURES if not name.endswith("_hidden")]
+    relative = ["depth", *(name for name in OWN_FEATURES if not name.endswith("_hidden"))]
     means = {f"mean_{name}": F.avg(name) for name in relative}
     rows = snapshots.with_totals(rows.withColumns(of_channel), n_entries=F.count("*"), **means)
     return rows.selectExpr(

@@ -18,8 +18,8 @@ from ranktide.models.features import (
     with_vector,
 )
 from ranktide.models.holdout import SEED, held_out
-from ranktide.operators.groups import Groups
-from ranktide.schemas import SEARCH
+from ranktide.operators.groups import Groups, by_group_size
+from ranktide.schemas import SNAPSHOT
 from ranktide.storage import checkpointed
 
 _INTACT = "none"
@@ -54,13 +54,10 @@ def attribute_importance(videos: DataFrame) -> DataFrame:
     Errors are mean squared errors of log rank. ``importance`` is the attribute's share of the
     band's increases, and ``place`` is 1 for the attribute that matters most there.
     """
-    searches = Groups.measure(videos, SEARCH)
-    snapshots = searches.split_by("date_extract")
-    features = snapshots.with_totals(entry_features(videos, searches), middle=F.avg(F.log("rank")))
-    rows = checkpointed(features.withColumn("label", F.expr("ln(rank) - middle")))
+    rows = checkpointed(entry_features(videos).withColumnRenamed("depth", "label"))
     is_test = held_out(videos)
     errors = (
-        _predict(rows.where(~is_test), _swapped(rows.where(is_test), snapshots))
+        _predict(rows.where(~is_test), by_group_size(rows.where(is_test), SNAPSHOT, _swapped))
         .groupBy(rank_band().alias("band"), "attribute")
         .agg(F.count("*").alias("n_entries"), F.expr("avg(pow(prediction - label, 2)) AS error"))
     )

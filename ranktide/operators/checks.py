@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from ranktide.functions.statistics import total
 from ranktide.functions.values import COUNTER_FORMAT, parse_counter, parse_time
 from ranktide.operators.clean import REQUIRED_IDS, drop_null_keys, has_ids
+from ranktide.operators.dimension import unseen_channels
 from ranktide.operators.groups import Groups
 from ranktide.operators.joins import lookup
 from ranktide.schemas import ARCHIVE_RECORD, COUNTERS, HITS, SNAPSHOT
+from ranktide.storage import checkpointed
 
 REQUIRED_COLUMNS = ("date_extract", *REQUIRED_IDS)
 
@@ -124,6 +126,15 @@ def primary_key_violations(channels: DataFrame) -> DataFrame:
     )
 
 
+def unknown_channels(facts: DataFrame, channels: DataFrame) -> DataFrame:
+    """The distinct channel ids that facts name and the dimension lacks."""
+    return unseen_channels(facts.select("channel_id").distinct(), channels)
+
+
 def orphans(facts: DataFrame, channels: DataFrame) -> DataFrame:
-    """The rows whose channel is missing from the dimension."""
-    return facts.join(channels.select("channel_id"), "channel_id", "left_anti")
+    """The rows whose channel is missing from the dimension.
+
+    The missing ids are stored first. They are usually few, and then the facts are not shuffled.
+    """
+    unknown = checkpointed(unknown_channels(facts, channels))
+    return lookup(facts, unknown, ["channel_id"], "left_semi")

@@ -10,7 +10,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from ranktide.operators.checks import ensure_none, orphans, primary_key_violations
+from ranktide.operators.checks import ensure_none, primary_key_violations, unknown_channels
 from ranktide.operators.clean import clean_hits
 from ranktide.operators.dimension import LOAD_ORDER, first_titles, unseen_channels
 from ranktide.operators.joins import lookup
@@ -58,7 +58,7 @@ def verify_channel_key(warehouse: Warehouse) -> None:
 def _load_channels(warehouse: Warehouse, staged: DataFrame, origin: Sequence[str]) -> None:
     """Insert the new channels, and make sure that the dimension now holds every staged one."""
     insert_new_channels(warehouse, staged, (*LOAD_ORDER, *origin))
-    unknown = orphans(staged.select("channel_id").distinct(), warehouse.channels.read())
+    unknown = unknown_channels(staged, warehouse.channels.read())
     ensure_none(unknown, "every fact must name a stored channel")
 
 

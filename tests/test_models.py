@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from ranktide.definitions import sql_definition
 from ranktide.models import queries
 from ranktide.models.classifier import classify_top_entries
+from ranktide.models.features import entry_features
 from ranktide.models.forecast import backtest_forecast
 from ranktide.models.holdout import held_out
 from ranktide.models.importance import attribute_importance
 from ranktide.models.themes import NO_THEME, theme_ranking
 from ranktide.models.trajectories import cluster_trajectories
+from ranktide.settings import MAX_GROUP_ROWS, overridden
 from ranktide.sources.datasets import read_dataset
 from tests.comparison import assert_rows, connect
 from tests.rows import fact, frame
@@ -108,6 +110,13 @@ def test_the_outlook_covers_every_video_of_the_latest_date(spark, awkward_dir):
     assert_rows(outlook.drop("predicted_rank"), select(awkward_dir, columns, "entries", latest))
 
 
+def test_features_are_the_same_when_searches_are_split(spark, awkward_dir):
+    videos = read_dataset(spark, awkward_dir, "videos")
+    whole = entry_features(videos)
+    with overridden(spark, {MAX_GROUP_ROWS: "4"}):
+        assert_rows(entry_features(videos), whole)
+
+
 def test_models_fall_back_when_there_is_nothing_to_train_on(spark):
     videos = frame(spark, "videos", [fact(on, n + on, f"v{n}") for on in (1, 2) for n in range(20)])
     assert_rows(classify_top_entries(videos).predictions.select("probability"), [(0.5,)] * 40)

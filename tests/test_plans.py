@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.catalog import QUERIES
-from ranktide.operators.groups import Groups
+from ranktide.operators.groups import Groups, by_group_size
 from ranktide.operators.joins import lookup
 from ranktide.settings import MAX_GROUP_ROWS, overridden
 from tests.comparison import assert_rows
@@ -103,3 +103,14 @@ def test_a_hot_group_is_spread_over_tasks_and_gives_the_same_rows(spark, skewed)
         assert split[split.key == 0].task.nunique() > 3
         whole = computed(Groups(("key",), small=True))
         assert_rows(computed(groups).select(*whole.columns), whole)
+
+
+@pytest.mark.parametrize(("limit", "n_split"), [(30_000, 0), (1000, 1), (1, 500)])
+def test_only_oversized_groups_are_split(spark, skewed, monkeypatch, limit, n_split):
+    def sizes(rows: DataFrame, groups: Groups) -> DataFrame:
+        return rows.groupBy("key").count().withColumn("split", F.lit(not groups.small))
+
+    monkeypatch.setattr("ranktide.operators.groups.MAX_SINGLED_OUT", 10)
+    with overridden(spark, {MAX_GROUP_ROWS: str(limit)}):
+        result = by_group_size(skewed, ["key"], sizes)
+    assert_rows(result.agg(F.sum("count"), F.count_if("split")), [(60_000, n_split)])
