@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.operators.joins import lookup
-from ranktide.storage import checkpointed
+from ranktide.storage import Scratch, checkpointed
+
+# Under one hash a star collapses in two steps, whereas each new hash only halves it.
+STEPS_PER_HASH = 3
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -23,19 +26,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     removes a constant share of the nodes whatever the graph's shape, so even a long chain takes a
     logarithmic number of steps, and each step works on a smaller graph.
     """
-    edges = checkpointed(edges.select("a", "b"))
-    steps: list[DataFrame] = []
-    while not steps or not edges.isEmpty():
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        priority = F.struct(F.xxhash64("other", F.lit(len(steps))), "other")
-        leaders = checkpointed(
-            neighbours.groupBy("node").agg(F.min_by("other", priority).alias("component"))
-        )
-        merged = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
-        edges = checkpointed(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
-        steps.append(leaders)
-
-    components = steps.pop()
-    for leaders in reversed(steps):
-        components = _follow(leaders, "component", components)
-    return components
+    with Scratch() as scratch:
+        edges = scratch.store("edges", edges.select("a", "b"))
+        steps: list[DataFrame] = []
+        while not steps or not edges.isEmpty():
+            neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+            priority = F.struct(F.xxhash64("other", F.lit(len(steps) // STEPS_PER_HASH)), "other")
+            leaders = neighbours.groupBy("node").agg(F.min_by("other", priority).alias("component"))
+            leaders = scratch.store(f"leaders {len(steps)}", leaders)
+            merged = _follow(_follow(edges, "a", leaders), "b", leaders).where("a != b")
+            merged = merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
+            edges = scratch.store("edges", merged)
+            steps.append(leaders)
+
+        components = steps.pop()
+        for leaders in reversed(steps):
+            components = _follow(leaders, "component", components)
+        return checkpointed(components)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.ranktide.maxGroupRows"
 MAX_WHOLE_FILE_BYTES = "spark.ranktide.maxWholeFileBytes"
 JDBC_URL = "spark.ranktide.jdbcUrl"
+SHARED_LOCAL_PATHS = "spark.ranktide.sharedLocalPaths"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -25,6 +26,16 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all executors run beside the application and so see its disk."""
+    return spark.conf.get("spark.master").partition("[")[0] in ("local", "local-cluster")
+
+
+def local_paths_are_shared(spark: SparkSession) -> bool:
+    """Whether ``file:`` paths are declared to be a mount that every machine of the cluster has."""
+    return spark.conf.get(SHARED_LOCAL_PATHS, "false").lower() == "true"
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and put the earlier ones back afterwards."""

@@ -9,7 +9,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.settings import runs_in_one_process
+from ranktide.settings import (
+    SHARED_LOCAL_PATHS,
+    local_paths_are_shared,
+    runs_in_one_process,
+    runs_on_one_machine,
+)
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +87,12 @@ def _checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ranktide-"))
         shared = context.getCheckpointDir()
+    if not runs_on_one_machine(spark) and not local_paths_are_shared(spark):
+        if SharedPath(spark, shared).uri.startswith("file:"):
+            raise RuntimeError(
+                f"spark.checkpoint.dir is a local folder ({shared}); name a shared one, or set "
+                f"{SHARED_LOCAL_PATHS}=true if every machine mounts it"
+            )
     return f"{shared}/ranktide-{context.applicationId}"
 
 
@@ -105,14 +116,38 @@ def checkpointed(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
     return stored(rows, scratch_path(rows.sparkSession, "rows"), reader)
 
 
+class Scratch:
+    """The scratch tables of one computation. Each is removed when superseded, or at the end."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, NewFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._folders:
+            self._folders.popitem()[1].remove()
+
+    def store(self, name: str, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """Like ``checkpointed``. The rows may read the table that had this ``name`` before."""
+        folder = NewFolder(rows.sparkSession, _checkpoint_root(rows.sparkSession), "rows-")
+        try:
+            table = stored(rows, folder.path, reader)
+        except BaseException:
+            folder.remove()
+            raise
+        if name in self._folders:
+            self._folders[name].remove()
+        self._folders[name] = folder
+        return table
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in a scratch table while a block reads them several times, then remove it."""
-    folder = NewFolder(rows.sparkSession, _checkpoint_root(rows.sparkSession), "rows-")
-    try:
-        yield stored(rows, folder.path)
-    finally:
-        folder.remove()
+    with Scratch() as scratch:
+        yield scratch.store("rows", rows)
 
 
 def record(rows: DataFrame, folder: str, subject: str) -> DataFrame:
