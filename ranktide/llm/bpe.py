@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from ranktide.llm.arrays import bounded_slices, cut_bytes, lists, offsets_of, ranges, raw_bytes
-from ranktide.llm.columns import map_texts, with_fields
+from ranktide.llm.columns import map_texts, whole_text, with_fields
 
 SLICE_BYTES = 2**22
 _WORDS_PER_CALL = 1000
@@ -106,7 +106,7 @@ class ByteBpe:
         begun = offsets_of(data & 0xC0 != 0x80)
         edges = offsets_of(self._lengths[ids.values.to_numpy()])
         offsets = ids.offsets.to_numpy()
-        before = np.repeat(begun[bounds], np.diff(offsets))
+        before = np.repeat(begun[bounds[:-1]], np.diff(offsets))
         spans = begun[edges[:-1] + 1] - 1 - before, begun[edges[1:]] - before
         return [lists(offsets, side.astype(np.int32)) for side in spans]
 
