@@ -12,6 +12,7 @@ from ranktide.llm.arrays import offsets_of, owners_of
 
 # Added to every expected count, so that no sequence is impossible.
 PSEUDO_COUNT = 0.01
+FAMILY_STATES = 3
 
 
 class _Batch:
@@ -47,11 +48,15 @@ class Hmm(NamedTuple):
 
     @classmethod
     def initial(cls, symbol_counts: np.ndarray, n_states: int, seed: int) -> "Hmm":
-        """States that tend to last, each with a random distortion of the symbols' frequencies."""
-        noise = np.random.default_rng(seed).exponential(size=(len(symbol_counts), n_states))
-        lasting = 1 + 4 * n_states * np.eye(n_states)
-        emitted = symbol_counts[:, None] * noise
-        return cls.from_counts(np.vstack([np.ones(n_states), lasting, emitted]))
+        """A random start in which states form families that a sequence seldom leaves.
+
+        A family can then settle on a language or topic, and its states on the order of words.
+        """
+        random, family = np.random.default_rng(seed), np.arange(n_states) // FAMILY_STATES
+        own, shared = random.exponential(size=(2, len(symbol_counts), n_states))
+        moves = random.exponential(1 + 100 * (family[:, None] == family))
+        emitted = symbol_counts[:, None] * own * shared[:, family]
+        return cls.from_counts(np.vstack([np.ones(n_states), moves, emitted]))
 
     def _forward(self, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
         """Per position, the states' chances given the symbols so far, and the scale divided out."""

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from ranktide.llm.arrays import cut_bytes, lists, mix, offsets_of, raw_bytes
 from ranktide.llm.columns import map_texts, text_slices, unused_name, whole_text
 from ranktide.llm.hmm import Hmm
-from ranktide.operators.joins import lookup
 from ranktide.storage import checkpointed, materialized
 
 END = ""
@@ -47,7 +46,7 @@ _SCORED = pa.struct(
 class Training:
     """``max_common_words`` bounds the counts that tasks get; rarer words are joined instead."""
 
-    n_states: int = 8
+    n_states: int = 12
     iterations: int = 8
     seed: int = 0
     max_common_words: int = 2**18
