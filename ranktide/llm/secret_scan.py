@@ -38,7 +38,7 @@ PLACEHOLDERS = re.compile(
     r"|(your|my|the)[_ -].*|(.)\3*|[<\[{].*|\$\{?\w+\}?|%.*",
     re.DOTALL,
 )
-_IDENTIFIER = re.compile(r"[^\W\d]+([._-][^\W\d]+)*[.!?:]?")
+_WORDS_ONLY = re.compile(r"[^\W\d]++([ ,.'-]++[^\W\d]++)*+[ .!?:]*")
 _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
 
 MIN_LITERAL_LENGTH = 6
@@ -70,7 +70,7 @@ def value_plausibility(value: Value) -> float:
     sample = value.sample
     if len(sample) < MIN_LITERAL_LENGTH or PLACEHOLDERS.fullmatch(sample):
         return 0.0
-    if _IDENTIFIER.fullmatch(sample) or " " in sample:
+    if _WORDS_ONLY.fullmatch(sample):
         return 0.55 if value.quoted else 0.0
     shares = [count / len(sample) for count in Counter(sample).values()]
     bits = -len(sample) * sum(share * math.log2(share) for share in shares)
