@@ -70,13 +70,18 @@ def fold(text: str) -> str:
     return f" {' '.join(text.translate(_FOLDING).split())} "
 
 
+def pattern_of(term: str) -> str:
+    """What a term looks like in folded text. A stem, which ends in ``*``, has no final space."""
+    return fold(term)[: -1 if term.endswith("*") else None]
+
+
 class Matcher:
     """Finds terms in texts. A term is a word or phrase; one that ends in ``*`` takes any ending."""
 
     def __init__(self, terms: Sequence[str], exceptions: Iterable[str]):
         self._automaton = ahocorasick.Automaton()
         for number, entry in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
-            pattern = fold(entry)[: -1 if entry.endswith("*") else None]
+            pattern = pattern_of(entry)
             if pattern.strip():
                 self._automaton.add_word(pattern, (number, len(pattern)))
         self._automaton.make_automaton()

@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon, whose terms and weights can be learned from labels."""
 
-import heapq
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.columns import map_texts, whole_text, with_fields
-from ranktide.llm.lexicon import Matcher, fold
+from ranktide.llm.columns import Kernel, map_texts, whole_text, with_fields
+from ranktide.llm.lexicon import Matcher, fold, pattern_of
 from ranktide.storage import materialized
 
 # English insults and profanity to start from, weighted by how rarely they are innocent.
@@ -47,12 +47,9 @@ EXCEPTIONS = (
     "trash can*",
 )
 
-# Added to a text's length, so that one word alone does not make a short text extremely dense.
-_LENGTH_FLOOR = 100
 _STEM_LETTERS = range(4, 8)
-_VERDICT = pa.struct(
-    {"score": pa.float64(), "n_hits": pa.int32(), "terms": pa.list_(pa.string())}
-)
+_VERDICT = pa.struct({"score": pa.float64(), "n_hits": pa.int32(), "terms": pa.list_(pa.string())})
+_USES = pa.list_(pa.struct({"term": pa.int32(), "density": pa.float64()}))
 
 
 @dataclass(frozen=True)
@@ -61,36 +58,43 @@ class Lexicon:
 
     weights: Mapping[str, float] = field(default_factory=SEED_TERMS.copy)
     exceptions: tuple[str, ...] = EXCEPTIONS
-    midpoint: float = 0.03
+    midpoint: float = 1.0
 
 
 @dataclass(frozen=True)
 class Learning:
     """``max_rows`` bounds the labelled rows that are read, and ``max_candidates`` the terms tried.
 
-    A term is learned if at least ``min_precision`` of the texts that hold it are toxic, and it
-    explains ``min_gain`` toxic texts; a text counts a third for each term that it already has.
+    A term is tried if toxic texts use it ``min_lift`` times as often as others do. Its weight is
+    drawn towards its seed weight, or 0, as if by ``prior`` further uses, and it is dropped once it
+    explains less than ``min_share`` of one toxic text.
     """
 
     max_rows: int = 20_000
     max_candidates: int = 5_000
-    min_precision: float = 0.9
-    min_gain: float = 1.5
+    min_lift: float = 20.0
+    prior: float = 0.5
+    min_share: float = 0.1
+    iterations: int = 15
+
+
+def _density_of_one(text: str) -> float:
+    """What one match of weight 1 adds: 1 in a text of 900 characters, and less in longer ones."""
+    return math.sqrt(1000 / (len(text) + 100))
 
 
 def toxicity(text: str | Column, lexicon: Lexicon) -> Column:
-    """A struct of the text's ``score``, its number of matches ``n_hits``, and their ``terms``."""
+    """A struct of the text's ``score``, its number of matched words ``n_hits``, and ``terms``."""
 
-    def prepare():
+    def prepare() -> Kernel:
         terms, weights = list(lexicon.weights), list(lexicon.weights.values())
         matcher = Matcher(terms, lexicon.exceptions)
 
         def verdict(value: str) -> tuple[float, int, list[str]]:
-            # Of the terms that begin at one word, the heaviest counts.
-            best = dict(sorted(matcher.hits(value), key=lambda hit: weights[hit[1]])).values()
-            density = sum(weights[term] for term in best) / math.sqrt(len(value) + _LENGTH_FLOOR)
+            hits = matcher.hits(value)
+            density = sum(weights[term] for _, term in hits) * _density_of_one(value)
             score = density / (density + lexicon.midpoint)
-            return score, len(best), sorted({terms[term] for term in best})
+            return score, len(dict(hits)), sorted({terms[term] for _, term in hits})
 
         return lambda texts: pa.array(map(verdict, texts.to_pylist()), _VERDICT)
 
@@ -125,82 +129,67 @@ def _examples(docs: DataFrame, labels: DataFrame, text: str, max_rows: int) -> D
 
 
 def _candidates(examples: DataFrame, learning: Learning) -> list[str]:
-    """The words and stems that most toxic texts hold, among those that few other texts do."""
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        words = (set(fold(value).split()) for value in texts.to_pylist())
-        return pa.array(
-            (
-                [*own, *{f"{word[:n]}*" for n in _STEM_LETTERS for word in own if len(word) >= n}]
-                for own in words
-            ),
-            pa.list_(pa.string()),
-        )
-
-    held = examples.withColumn("terms", map_texts("text", lambda: kernel, pa.list_(pa.string())))
-    counts = held.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
-    n_toxic = F.col("n_toxic")
-    telling = counts.where(
-        (n_toxic >= learning.min_gain) & (n_toxic >= learning.min_precision * F.col("n"))
-    )
-    best = telling.orderBy(n_toxic.desc(), "term").limit(learning.max_candidates)
-    return best.toArrow()["term"].to_pylist()
-
-
-def _holders(
-    examples: DataFrame, terms: list[str], exceptions: tuple[str, ...]
-) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """For each term the numbers of the examples that hold it, and each example's label."""
-
-    def prepare():
-        matcher = Matcher(terms, exceptions)
-        return lambda texts: pa.array(
-            (sorted({term for _, term in matcher.hits(value)}) for value in texts.to_pylist()),
-            pa.list_(pa.int32()),
-        )
-
-    found = map_texts("text", prepare, pa.list_(pa.int32()))
-    held, toxic = examples.select(found, "toxic").toArrow().columns
-    numbers, rows = pc.list_flatten(held).to_numpy(), pc.list_parent_indices(held).to_numpy()
-    ends = np.cumsum(np.bincount(numbers, minlength=len(terms)))
-    holders = np.split(rows[np.argsort(numbers)], ends[:-1])
-    return dict(zip(terms, holders)), toxic.to_numpy(zero_copy_only=False)
-
-
-def _cover(holders: dict[str, np.ndarray], toxic: np.ndarray, min_gain: float) -> list[str]:
-    """Greedily pick the terms that explain most toxic texts; whole words and long stems first.
-
-    Words that merely occur in toxic texts, as in a group of near copies, gain nothing once the
-    terms that make those texts toxic have been picked.
+    """The words and stems that toxic texts use most, among those that other texts rarely use."""
+
+    def distinct_words(texts: pa.Array) -> pa.Array:
+        return pa.array([set(fold(value).split()) for value in texts.to_pylist()], word_lists)
+
+    word_lists, word = pa.list_(pa.string()), F.col("word")
+    held = examples.withColumn("words", map_texts("text", lambda: distinct_words, word_lists))
+    uses = held.select("toxic", F.explode("words").alias("word")).groupBy("word")
+    uses = uses.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    sums = [F.zeroifnull(F.sum(side)).alias(side) for side in ("toxic", "clean")]
+    stems = (F.when(F.length(word) >= n, F.format_string(f"%.{n}s*", word)) for n in _STEM_LETTERS)
+    with materialized(uses) as words:
+        n_toxic, n_clean = words.agg(*sums).first()
+        terms = words.withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
+        least = (F.col("clean") + 0.5) * (learning.min_lift * n_toxic / max(n_clean, 1))
+        is_telling = F.col("toxic") >= F.greatest(least, F.lit(2))
+        telling = terms.groupBy("term").agg(*sums).where(is_telling)
+        best = telling.orderBy(F.desc("toxic"), "term").limit(learning.max_candidates)
+        counts = dict(best.select("term", "toxic").collect())
+
+    # A stem that finds no more than a longer term does would only match more innocent words.
+    needless = {
+        stem
+        for term, count in counts.items()
+        for stem in {f"{term.rstrip('*')[:n]}*" for n in _STEM_LETTERS} - {term}
+        if counts.get(stem) == count
+    }
+    return [term for term in counts if term not in needless]
+
+
+def _fit(
+    uses: pa.Array, toxic: np.ndarray, seeds: np.ndarray, learning: Learning
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights under which a text is toxic with chance ``1 - exp(-density)``, and the densities.
+
+    Each step shares every toxic text among its terms by their weights. Words that merely occur in
+    toxic texts, as in a group of near copies, lose their share to the terms that make them toxic.
     """
-    worth, picked = np.where(toxic, 1.0, -1.0), []
-
-    def entry(term: str) -> tuple:
-        return -round(worth[holders[term]].sum(), 9), term.endswith("*"), -len(term), term
-
-    queue = sorted(map(entry, holders))
-    while queue and -queue[0][0] >= min_gain:
-        stale = heapq.heappop(queue)
-        if (fresh := entry(stale[-1])) != stale:
-            heapq.heappush(queue, fresh)
-            continue
-        picked.append(stale[-1])
-        rows = holders[stale[-1]]
-        worth[rows[toxic[rows]]] /= 3
-    return picked
-
-
-def _midpoint(examples: DataFrame, lexicon: Lexicon) -> float:
-    """The density that best separates the examples, halfway between its two neighbours."""
-    scored = examples.select(toxicity("text", lexicon).score, "toxic").toArrow()
-    scores, toxic = (column.to_numpy(zero_copy_only=False) for column in scored)
-    levels, level = np.unique(np.append(scores / (1 - scores), 0.0), return_inverse=True)
-    if len(levels) == 1 or not toxic.any():
-        return lexicon.midpoint
-    right_below = np.cumsum(np.bincount(level[:-1], np.where(toxic, -1, 1), len(levels)))
-    best = int(np.argmax(right_below[:-1]))
-    return float(lexicon.midpoint * levels[best : best + 2].mean())
+    row = pc.list_parent_indices(uses).to_numpy()
+    term, amount = (part.to_numpy() for part in uses.flatten().flatten())
+
+    def densities(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, weights[term] * amount, len(toxic))
+
+    n_toxic = np.bincount(term, toxic[row], len(seeds))
+    weights = n_toxic / n_toxic.max(initial=1)
+    exposure = np.bincount(term, amount, len(seeds)) + learning.prior
+    for _ in range(learning.iterations):
+        surprise = toxic / -np.expm1(-densities(weights) - 1e-3)
+        share = weights * np.bincount(term, amount * surprise[row], len(seeds))
+        weights = (np.maximum(share - learning.min_share, 0) + learning.prior * seeds) / exposure
+    return weights, densities(weights)
+
+
+def _best_cut(densities: np.ndarray, toxic: np.ndarray) -> float | None:
+    """The density that misjudges the fewest examples, halfway between two of them."""
+    if not densities[toxic].any():
+        return None
+    levels, level = np.unique(np.append(densities, 0.0), return_inverse=True)
+    best = np.argmax(np.cumsum(np.bincount(level[:-1], np.where(toxic, -1, 1)))[:-1])
+    return float(levels[best : best + 2].mean())
 
 
 def learn_lexicon(
@@ -212,19 +201,26 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``seed`` from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    A term's weight is its share of toxic holders, smoothed towards its seed weight. Null ids and
-    labels are ignored. An id or a text counts once, as toxic if any of its labels says so. With no
-    usable label the seed comes back unchanged.
+    Null ids and labels are ignored. An id or a text counts once, as toxic if any of its labels says
+    so. With no usable label the seed comes back unchanged.
     """
+
+    def prepare() -> Kernel:
+        matcher = Matcher(terms, seed.exceptions)
+
+        def uses(value: str) -> list[tuple[int, float]]:
+            counts = Counter(term for _, term in matcher.hits(value))
+            return [(term, count * _density_of_one(value)) for term, count in counts.items()]
+
+        return lambda texts: pa.array(map(uses, texts.to_pylist()), _USES)
+
     with materialized(_examples(docs, labels, text, learning.max_rows)) as examples:
-        seeded = {(fold(term), term.endswith("*")) for term in seed.weights}
-        tried = _candidates(examples, learning)
-        new = [term for term in tried if (fold(term), term.endswith("*")) not in seeded]
-        holders, toxic = _holders(examples, [*seed.weights, *new], seed.exceptions)
-
-        weights = {}
-        for term in dict.fromkeys([*seed.weights, *_cover(holders, toxic, learning.min_gain)]):
-            prior, held = seed.weights.get(term, 0.0), toxic[holders[term]]
-            weights[term] = float((held.sum() + prior) / (len(held) + 1))
-        lexicon = replace(seed, weights=weights)
-        return replace(lexicon, midpoint=_midpoint(examples, lexicon))
+        seeded = set(map(pattern_of, seed.weights))
+        new = [term for term in _candidates(examples, learning) if pattern_of(term) not in seeded]
+        terms = [*seed.weights, *new]
+        found = examples.select(map_texts("text", prepare, _USES), "toxic").toArrow()
+
+    toxic, seeds = found[1].to_numpy(), np.array([seed.weights.get(term, 0.0) for term in terms])
+    weights, densities = _fit(found[0].combine_chunks(), toxic, seeds, learning)
+    kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}
+    return replace(seed, weights=kept, midpoint=_best_cut(densities, toxic) or seed.midpoint)
