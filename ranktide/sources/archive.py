@@ -20,7 +20,6 @@ from ranktide.schemas import ARCHIVE_FILES, HITS, SEARCH, SNAPSHOT
 from ranktide.sources.csv_scan import CsvScan, file_key, scan_csv_files
 from ranktide.sources.files import write_files
 from ranktide.sources.table import Table
-from ranktide.storage import SharedPath
 
 INDEX = StructType(
     [
@@ -93,12 +92,8 @@ class Archive:
 
     def scan(self, period: Period = ALL_DATES, files: DataFrame | None = None) -> CsvScan:
         """Read a period's files, or just the given rows of ``files(period)``."""
-        folders = [
-            f"{self.folder}/{name}"
-            for name in SharedPath(self.spark, self.folder).names()
-            if (None if name == UNDATED else date.fromisoformat(name)) in period
-        ]
-        return scan_csv_files(self.files(period) if files is None else files, folders, period)
+        listed = self.files(period) if files is None else files
+        return scan_csv_files(listed, lambda day: f"{self.folder}/{day or UNDATED}")
 
 
 class FlatArchive:
@@ -124,4 +119,4 @@ class FlatArchive:
 
     def scan(self, period: Period = ALL_DATES, files: DataFrame | None = None) -> CsvScan:
         """Read a period's files, or just the given rows of ``files(period)``."""
-        return scan_csv_files(self.files(period) if files is None else files, [self.folder], period)
+        return scan_csv_files(self.files(period) if files is None else files, lambda _: self.folder)

@@ -6,8 +6,10 @@ records and checked first, and only sound records reach the CSV parser. A file i
 at all.
 """
 
-from collections.abc import Sequence
+from codecs import BOM_UTF8
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +17,23 @@ from pyspark.sql import functions as F
 from ranktide.functions import records as csv
 from ranktide.operators.groups import Groups
 from ranktide.operators.joins import lookup
-from ranktide.period import Period
 from ranktide.schemas import SEARCH
 from ranktide.settings import max_whole_file_bytes
+from ranktide.storage import SharedPath
+
+_LABELS = ("object_key", *SEARCH, "file_date")
 
 
 @dataclass(frozen=True)
 class CsvScan:
-    """What files held: a row per ``record``, and one for each file that has a ``fault``."""
+    """What files held: a row per parsed ``record``, and one for each file with a ``fault``."""
 
     rows: DataFrame
 
     def records(self) -> DataFrame:
         """The fields of the readable files' records as text, at position ``hit_seq`` from 0."""
-        fields = F.inline(F.array(csv.parse_record(F.col("record"))))
-        return self.rows.where("fault IS NULL AND record IS NOT NULL").select(
-            "object_key", "hit_seq", *SEARCH, "file_date", fields
+        return self.rows.where("hit_seq IS NOT NULL").select(
+            "object_key", "hit_seq", *SEARCH, "file_date", "record.*"
         )
 
     def unreadable(self) -> DataFrame:
@@ -43,28 +46,31 @@ def file_key() -> Column:
     return F.substring_index("_metadata.file_path", "/", -2).alias("file")
 
 
-def scan_csv_files(listed: DataFrame, folders: Sequence[str], period: Period) -> CsvScan:
-    """Read the ``listed`` files from ``folders``. Files named for other dates are not opened."""
+def scan_csv_files(listed: DataFrame, folder_of: Callable[[date | None], str]) -> CsvScan:
+    """Read the ``listed`` files, each from the folder of its date. No other date's are opened."""
     spark = listed.sparkSession
-    limit = max_whole_file_bytes(spark)
+    # A file that is only a byte-order mark has no line, so it is always read whole.
+    limit = max(max_whole_file_bytes(spark), len(BOM_UTF8))
+    largest = dict(listed.groupBy("file_date").max("n_bytes").collect())
+    folders = [name for name in set(map(folder_of, largest)) if SharedPath(spark, name).exists()]
+    labels = listed.select("file", *_LABELS)
 
     def read(source: str = "text", **options) -> DataFrame:
-        files = spark.read.load(list(folders), source, pathGlobFilter="*.csv", **options)
-        return period.of(files, csv.archive_date("_metadata.file_name"))
-
-    if listed.where(F.col("n_bytes") > limit).isEmpty():
-        found = _cut_bodies(read(wholetext=True))
-    else:
-        is_large = F.col("_metadata.file_size") > limit
-        found = _cut_bodies(read(wholetext=True).where(~is_large)).unionByName(
-            _join_lines(read(lineSep="\n").where(is_large))
-        )
-    labels = listed.select("file", "object_key", *SEARCH, "file_date")
-    absent = labels.join(read("binaryFile").select(file_key()), "file", "left_anti")
-    rows = lookup(found, labels, ["file"]).unionByName(
-        absent.withColumn("fault", F.lit("missing or empty")), allowMissingColumns=True
-    )
-    return CsvScan(rows.drop("file"))
+        day = csv.archive_date("_metadata.file_name")
+        files = spark.read.load(folders, source, pathGlobFilter="*.csv", **options)
+        return files.where(day.isin(list(largest)) | (day.isNull() & F.lit(None in largest)))
+
+    any_large = max(largest.values(), default=0) > limit
+    is_large = F.lit(any_large) & (F.col("_metadata.file_size") > limit)
+    bodies = read(wholetext=True).where(~is_large).select(file_key(), "value")
+    found = _cut_bodies(lookup(bodies, labels, ["file"]))
+    if any_large:
+        by_lines = _join_lines(read(lineSep="\n").where(is_large), labels)
+        found = found.unionByName(lookup(by_lines, labels, ["file"]).drop("file"))
+    parsed = found.withColumn("record", csv.parse_record(F.col("record")))
+    absent = labels.join(read("binaryFile").select(file_key()), "file", "left_anti").drop("file")
+    missing = absent.withColumn("fault", F.lit("missing or empty"))
+    return CsvScan(parsed.unionByName(missing, allowMissingColumns=True))
 
 
 def _fault(has_header: Column, all_well_formed: Column) -> Column:
@@ -77,16 +83,18 @@ def _cut_bodies(bodies: DataFrame) -> DataFrame:
     fault = _fault(csv.is_header(F.get(records, 0)), F.forall(records, csv.is_well_formed))
     data = F.when(F.isnull("fault"), F.slice(records, 2, F.size(records)))
     return (
-        bodies.select(file_key(), csv.split_records("value").alias("records"))
+        bodies.select(*_LABELS, csv.split_records("value").alias("records"))
         .withColumn("fault", fault)
-        .select("file", "fault", F.posexplode_outer(data).alias("hit_seq", "record"))
+        .select(*_LABELS, "fault", F.posexplode_outer(data).alias("hit_seq", "record"))
     )
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     """The records of files too large for one value, put together from lines read in parallel.
 
-    A line break ends a record if an even number of quotes precede it in the file.
+    A line break ends a record if an even number of quotes precede it in the file. The line reader
+    hides a byte-order mark and whether the last line was ended; the file's size reveals both, so
+    that a file is judged exactly as it would be if read whole.
     """
     files = Groups(("file",), small=False)
     order = ["split_start", "line_no"]
@@ -95,19 +103,26 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_no"),
         F.regexp_count("value", F.lit('"')).alias("n_quotes"),
+        "_metadata.file_size",
         "value",
     )
+    lines = lookup(lines, wanted, ["file"], "left_semi")
     lines = files.with_sums_before(lines, order, quotes_before=F.col("n_quotes"))
     ends_record = F.expr("int((quotes_before + n_quotes) % 2 = 0)")
     text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
     records = (
         files.with_sums_before(lines, order, record_no=ends_record)
-        .groupBy("file", "record_no")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+        .groupBy("file", "file_size", "record_no")
+        .agg(text.alias("raw"))
+        .withColumn("record", F.regexp_replace("raw", r"\r\z", ""))
     )
     record, is_first = F.col("record"), F.col("record_no") == 0
+    surplus = F.sum(F.octet_length("raw") + 1) - F.max("file_size")
+    ends_in_cr = (surplus == 1) & F.max_by(F.col("raw").endswith("\r"), "record_no")
+    is_header_intact = (surplus >= 0) & ~(ends_in_cr & (F.count("*") == 1))
     fault = _fault(
-        F.bool_or(is_first & csv.is_header(record)), F.bool_and(csv.is_well_formed(record))
+        F.bool_or(is_first & csv.is_header(record)) & is_header_intact,
+        F.bool_and(csv.is_well_formed(record)) & ~ends_in_cr,
     )
     # The header's row stays, without its text, to stand for the file.
     return (
