@@ -20,14 +20,14 @@ class Period:
             return self.first is None and self.last is None
         return (self.first or date.min) <= day <= (self.last or date.max)
 
+    def covers(self, day: Column) -> Column:
+        """Whether a date lies in the period; null for an unknown one, unless the period is open."""
+        from_first = day >= self.first if self.first else F.lit(True)
+        return from_first & (day <= self.last if self.last else F.lit(True))
+
     def of(self, rows: DataFrame, column: Column | str = "date_extract") -> DataFrame:
         """The rows that are dated in the period."""
-        day = F.col(column) if isinstance(column, str) else column
-        if self.first:
-            rows = rows.where(day >= self.first)
-        if self.last:
-            rows = rows.where(day <= self.last)
-        return rows
+        return rows.where(self.covers(F.col(column) if isinstance(column, str) else column))
 
 
 ALL_DATES = Period()

@@ -4,11 +4,15 @@ There are two feeds: ``search`` holds result pages and ``details`` holds video l
 cut, foreign or refusals, so each is judged on its own and none stops a job.
 """
 
+import re
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from ranktide.functions.responses import (
     LOOKUP_PARTS,
@@ -18,11 +22,13 @@ from ranktide.functions.responses import (
     lookup_fields,
 )
 from ranktide.operators.extract import page_items
+from ranktide.period import ALL_DATES, Period
 from ranktide.schemas import SEARCH_PAGES, SNAPSHOT, VIDEO_DETAILS
-from ranktide.storage import checkpointed, report
+from ranktide.storage import SharedPath, checkpointed, report
 
 FEEDS = {"search": SEARCH_PAGES, "details": VIDEO_DETAILS}
 
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CALL_OPTIONS = {
     **STRICT_JSON,
     "columnNameOfCorruptRecord": "unfit",
@@ -31,9 +37,30 @@ _CALL_OPTIONS = {
 }
 
 
-def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """The lines of a folder of one feed's JSON Lines files, in the shape of ``landed_lines``."""
-    return spark.read.text(folder, recursiveFileLookup=True).select(
+def read_lines(
+    spark: SparkSession, folder: str, feed: str, period: Period = ALL_DATES
+) -> DataFrame:
+    """The lines of a folder of one feed's JSON Lines files, in the shape of ``landed_lines``.
+
+    Lines that cannot belong to ``period`` are left out unparsed. Where a file's path within the
+    folder has the date on which it landed, files from before the period are not even opened. Later
+    ones are searched for the period's dates, so that late lines are found; their broken lines are
+    left to the run of their own day.
+    """
+    lines, line = spark.read.text(folder, recursiveFileLookup=True), F.col("value")
+    if period != ALL_DATES:
+        depth = SharedPath(spark, folder).uri.count("/") + 1
+        inner_date = rf"\A(?:[^/]*/){{{depth}}}.*({_DATE})"
+        landed = F.regexp_extract("_metadata.file_path", inner_date, 1).try_cast("date")
+        named = F.regexp_extract_all(line, F.lit(rf'"date_extract"\s*:\s*"({_DATE})"'))
+        escaped = F.get_json_object(line, "$.date_extract").try_cast("date")
+        is_own_file = landed.isNull() | Period(last=period.last).covers(landed - 1)
+        is_wanted = F.when(
+            F.size(named) > 0, F.exists(named, lambda day: period.covers(day.try_cast("date")))
+        ).otherwise(is_own_file | period.covers(escaped))
+        lines = lines.where(landed.isNull() | Period(period.first).covers(landed))
+        lines = lines.where(F.coalesce(is_wanted, is_own_file))
+    return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.lit(feed).alias("feed"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -62,19 +89,43 @@ def _failure() -> Column:
 
 def error_report(lines: DataFrame) -> DataFrame:
     """Lines per file and status, with the service's error code where it refused a call."""
-    code = F.expr("try_variant_get(try_parse_json(call.response.error), '$.code')")
-    whole_number = F.when(F.schema_of_variant(code) == "BIGINT", code.try_cast("int"))
+    refusal = F.from_json("line", "response struct<error: struct<code: int>>", STRICT_JSON)
+    code = F.when(F.col("status") == "service_error", refusal.response.error.code)
     return (
         _with_parsed(lines, "response struct<error: string>", STRICT_JSON)
         .withColumn("status", _failure().otherwise("ok"))
-        .withColumn(
-            "error_code", F.zeroifnull(F.when(F.col("status") == "service_error", whole_number))
-        )
+        .withColumn("error_code", F.zeroifnull(code))
         .groupBy("feed", "file_name", "status", "error_code")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )
 
 
+def _any_text(value: Column, kind: DataType, test: Callable[[Column], Column]) -> Column:
+    """Whether ``test`` holds for any of the fields that ``kind`` declares as text, at any depth."""
+    if isinstance(kind, StructType):
+        return reduce(or_, (_any_text(value[field.name], field.dataType, test) for field in kind))
+    if isinstance(kind, ArrayType):
+        return F.exists(value, lambda element: _any_text(element, kind.elementType, test))
+    return test(value) if isinstance(kind, StringType) else F.lit(False)
+
+
+def _has_container_for_text(schema: StructType) -> Column:
+    """Whether the line has an object or array where text belongs, which Spark reads as its JSON.
+
+    Such a value begins with a bracket, and only lines with one are parsed again to see its kind.
+    """
+    untyped = re.sub(r":string\b", ":variant", schema.simpleString())
+    again = F.array(F.from_json("line", untyped, STRICT_JSON))
+
+    def is_container(value: Column) -> Column:
+        return F.schema_of_variant(value).rlike(r"\A(OBJECT|ARRAY)")
+
+    return F.when(
+        _any_text(F.col("call"), schema, lambda text: text.substr(1, 1).isin("{", "[")),
+        F.exists(again, lambda call: _any_text(call, schema, is_container)),
+    )
+
+
 def parse_calls(lines: DataFrame, feed: str, run_date: date | None = None) -> DataFrame:
     """A feed's lines with their typed ``call``, and the ``reason`` if a line cannot be used.
 
@@ -86,7 +137,8 @@ def parse_calls(lines: DataFrame, feed: str, run_date: date | None = None) -> Da
     declared = StructType(
         [*envelope, StructField("response", response), StructField("unfit", StringType())]
     )
-    reason = _failure().when(F.isnotnull("call.unfit"), "wrong_type")
+    is_unfit = F.isnotnull("call.unfit") | _has_container_for_text(schema)
+    reason = _failure().when(is_unfit, "wrong_type")
     for field in envelope:
         if not field.nullable:
             reason = reason.when(F.isnull(f"call.{field.name}"), f"missing_{field.name}")

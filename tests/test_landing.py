@@ -1,10 +1,11 @@
 import json
 
+from ranktide.period import Period
 from ranktide.plans.direct import run_direct_load
 from ranktide.sources import jdbc
-from ranktide.sources.landing import scan_search_pages
+from ranktide.sources.landing import error_report, read_lines, scan_search_pages, scan_video_details
 from tests.comparison import assert_rows
-from tests.rows import frame, item, page, statistics
+from tests.rows import day, frame, item, page, statistics
 
 
 def test_a_folder_of_json_lines_is_scanned_and_unusable_lines_are_quarantined(spark, tmp_path):
@@ -20,6 +21,9 @@ def test_a_folder_of_json_lines_is_scanned_and_unusable_lines_are_quarantined(sp
         line(page_no="first"): "wrong_type",
         line(fetched_at="at noon"): "wrong_type",
         line(response={"items": [{"id": 7}]}): "wrong_type",
+        line(search_query={"a": 1}): "wrong_type",
+        line(region_code=[1, 2]): "wrong_type",
+        line(response={"items": [None, item(["a"])]}): "wrong_type",
         line(region_code=None): "missing_region_code",
     }
     landing = tmp_path / "landing"
@@ -32,6 +36,42 @@ def test_a_folder_of_json_lines_is_scanned_and_unusable_lines_are_quarantined(sp
     assert_rows(quarantined.select("line", "reason"), unusable.items())
 
 
+def test_text_that_only_looks_like_json_is_text(spark, tmp_path):
+    # The broken lines are made up for the test.
+    calls = [
+        statistics(1, '["a"]', "{}"),
+        statistics(2, ["a"], "1"),
+        statistics(3, "a", {"n": 1}),
+        {"response": {"error": '{"code": 403}'}},
+        {"response": {"error": {"code": 500}}},
+    ]
+    (tmp_path / "a.jsonl").write_text("\n".join(json.dumps(call, default=str) for call in calls))
+    lines = read_lines(spark, str(tmp_path / "a.jsonl"), "details")
+    lookups = scan_video_details(spark, lines, str(tmp_path))
+    assert_rows(lookups.select("video_id", "view_count"), [('["a"]', "{}")])
+    assert_rows(
+        error_report(lines).select("status", "error_code", "n_lines"),
+        [("ok", 0, 3), ("service_error", 0, 1), ("service_error", 500, 1)],
+    )
+
+
+def test_a_one_day_run_parses_only_its_own_and_late_lines(spark, tmp_path):
+    def line(on: int) -> str:
+        return json.dumps({"date_extract": str(day(on))})
+
+    escaped = line(5).replace("2024", "\\u0032024")
+    landed = {3: [line(2)], 6: [line(4), line(5), "own"], 8: [line(5), escaped, line(7), "cut"]}
+    root = tmp_path / "since 2020-01-01"
+    for on, texts in landed.items():
+        (root / str(day(on))).mkdir(parents=True)
+        (root / str(day(on)) / "00.jsonl").write_text("\n".join(texts))
+    # A checksum that is made up for the test makes any read of the earliest file fail.
+    (root / str(day(3)) / ".00.jsonl.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+
+    lines = read_lines(spark, str(root), "search", Period(day(5), day(5)))
+    assert_rows(lines.select("line"), [(line(5),), ("own",), (line(5),), (escaped,)])
+
+
 def test_the_direct_load_keeps_repeats_and_refuses_single_hits(spark, tmp_path):
     pages = [page(1, 0, [item("a"), item(None), item("b"), item("a")]), page(2, 5, [item("deep")])]
     lookups = [statistics(1, "b", "?")]
