@@ -10,18 +10,19 @@ tied with it, so two sums per day give the left side, which is all that conjugat
 """
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ranktide.operators.entries import entries
 from ranktide.operators.groups import Groups, by_group_size
 from ranktide.operators.joins import lookup
 from ranktide.schemas import SEARCH, SNAPSHOT
-from ranktide.storage import checkpointed
+from ranktide.storage import Scratch, checkpointed
 
 # Tasks get this module's code with their closure, so executors need not have the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,24 +36,44 @@ RATINGS = (
 TOLERANCE = 1e-8
 MAX_STEPS = 1000
 
+# A channel's columns before the first step with joins, and how a step changes them, in order.
+_START = {
+    "weight": "2D + n_wins + n_losses",
+    "strength": "0.5D",
+    "residual": "(n_wins - n_losses) / 2",
+    "direction": "0D",
+    "push": "0D",
+    "energy": "0D",
+    "length": "1D",
+    "done": "false",
+}
+_UPDATE = (
+    ("turn", "zeroifnull(try_divide(new_energy, energy))"),
+    ("energy", "new_energy"),
+    ("length", "if(done, 0D, energy / (curvature - turn * energy / length))"),
+    ("direction", "scaled + turn * direction"),
+    ("push", "effect + turn * push"),
+    ("strength", "strength + length * direction"),
+    ("residual", "residual - length * push"),
+)
+
 
 def channel_strength(videos: DataFrame) -> DataFrame:
     """Each channel's wins, losses and strength in each search. Strengths average 0.5."""
-    return by_group_size(videos, SEARCH, _ratings)
+    return by_group_size(checkpointed(_daily_results(videos)), SEARCH, _ratings)
 
 
-def _ratings(videos: DataFrame, searches: Groups) -> DataFrame:
-    results = _daily_results(videos, searches)
+def _ratings(results: DataFrame, searches: Groups) -> DataFrame:
     if searches.small:
         return results.groupBy(*SEARCH).applyInArrow(_rate_search, RATINGS)
-    return _rate_with_joins(checkpointed(results))
+    return _rate_with_joins(results)
 
 
-def _daily_results(videos: DataFrame, searches: Groups) -> DataFrame:
+def _daily_results(videos: DataFrame) -> DataFrame:
     """How many games each channel ``won`` and ``lost`` in each snapshot."""
-    listed = entries(videos, "channel_id", within=searches)
+    snapshots = Groups.measure(videos, SNAPSHOT)
+    listed = entries(videos, "channel_id", within=snapshots)
     places = listed.groupBy(*SNAPSHOT, "channel_id").agg(F.min("rank").alias("rank"))
-    snapshots = searches.split_by("date_extract")
     places = snapshots.with_totals(snapshots.with_tie_span(places, "rank"), n_channels=F.count("*"))
     return places.selectExpr(
         *RIVAL, "date_extract", "n_channels - tie_end AS won", "tie_start - 1L AS lost"
@@ -91,51 +112,63 @@ def _rate_search(results: pa.Table) -> pa.Table:
     return pa.table({**{name: rivals[name] for name in RIVAL}, **figures})
 
 
-def _with_sum(rows: DataFrame, keys: tuple[str, ...], name: str, value: Column | str) -> DataFrame:
-    return Groups(keys, small=False).with_totals(rows, **{name: F.sum(value)})
-
-
 def _rate_with_joins(results: DataFrame) -> DataFrame:
-    """The iteration of ``_rate_search`` as joins and sums, for searches too large for a task."""
-    state = checkpointed(
+    """Conjugate gradients as joins and sums, for searches too large for a task.
+
+    This is the variant of Chronopoulos and Gear (1989), which needs one set of totals per step. A
+    search that has converged leaves the iteration.
+    """
+    state = (
         results.groupBy(*RIVAL)
-        .agg(F.sum("won").alias("n_wins"), F.sum("lost").alias("n_losses"))
-        .selectExpr(
-            "*",
-            "2D + n_wins + n_losses AS weight",
-            "0.5D AS strength",
-            "(n_wins - n_losses) / 2 AS residual",
-            "residual / weight AS direction",
+        .agg(
+            F.sum("won").alias("n_wins"),
+            F.sum("lost").alias("n_losses"),
+            F.collect_list(F.struct("date_extract", "lost")).alias("days"),
         )
+        .withColumns({name: F.expr(value) for name, value in _START.items()})
     )
-    energy = F.expr("residual * residual / weight")
-    for _ in range(MAX_STEPS):
-        if state.where(F.abs("residual") > TOLERANCE).isEmpty():
-            return state.select(*RIVAL, "n_wins", "n_losses", "strength")
-        step = checkpointed(_with_effect(state, results))
-        step = _with_sum(step, SEARCH, "last_energy", energy)
-        step = _with_sum(step, SEARCH, "curvature", F.expr("direction * effect"))
-        length = F.expr("zeroifnull(try_divide(last_energy, curvature))")
-        step = step.withColumns(
-            {
-                "strength": F.col("strength") + length * F.col("direction"),
-                "residual": F.col("residual") - length * F.col("effect"),
-            }
-        )
-        turn = F.expr("residual / weight + zeroifnull(try_divide(energy, last_energy)) * direction")
-        step = _with_sum(step, SEARCH, "energy", energy).withColumn("direction", turn)
-        state = checkpointed(step.select(*state.columns))
+    with Scratch() as scratch:
+        finished = []
+        for number in range(MAX_STEPS):
+            seen = Observation()
+            step = _with_effect(state).observe(seen, F.count_if("done"), F.count_if(~F.col("done")))
+            step = scratch.store("step", step)
+            n_done, n_open = seen.get.values()
+            if n_done or not n_open:
+                ratings = step.where("done").select(*RIVAL, "n_wins", "n_losses", "strength")
+                finished.append(scratch.store(f"done {number}", ratings) if n_open else ratings)
+            if not n_open:
+                return checkpointed(reduce(DataFrame.union, finished))
+            state = _advanced(step.where("NOT done")).select(*state.columns)
     raise ArithmeticError(f"the ratings did not converge in {MAX_STEPS} steps")
 
 
-def _with_effect(state: DataFrame, results: DataFrame) -> DataFrame:
-    """Add ``effect``: the equations' left side for the current search direction."""
-    days = lookup(results, state.select(*RIVAL, "direction"), RIVAL)
-    ties = days.groupBy(*SNAPSHOT, "lost").agg(F.sum("direction").alias("tied"))
-    opponents = (
-        lookup(results, _with_sum(ties, SNAPSHOT, "field", "tied"), [*SNAPSHOT, "lost"])
+def _with_effect(state: DataFrame) -> DataFrame:
+    """Add the ``scaled`` residual and its ``effect``: the equations' left side for it."""
+    state = state.withColumn("scaled", F.expr("residual / (weight + size(days))"))
+    # On each day a channel is in the whole field, which counts, and in its tie, which does not.
+    members = state.selectExpr(*RIVAL, "scaled", "inline(days)").selectExpr(
+        *RIVAL, "scaled", "date_extract", "stack(2, -1L, 1, lost, -1) AS (lost, sign)"
+    )
+    pool = [*SNAPSHOT, "lost"]
+    sums = members.groupBy(*pool).agg(F.expr("sum(sign * scaled) AS total"))
+    opponents = lookup(members, sums, pool).select(*RIVAL, "total")
+    rows = state.select(*RIVAL, F.struct("*").alias("row"))
+    return (
+        rows.unionByName(opponents, allowMissingColumns=True)
         .groupBy(*RIVAL)
-        .agg(F.expr("sum(field - tied) AS opponents"))
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.sum("total").alias("opponents"))
+        .selectExpr("row.*", "row.weight * row.scaled - opponents AS effect")
+    )
+
+
+def _advanced(step: DataFrame) -> DataFrame:
+    totals = step.groupBy(*SEARCH).agg(
+        F.expr("sum(residual * scaled) AS new_energy"),
+        F.expr("sum(effect * scaled) AS curvature"),
+        (F.max(F.abs("residual")) <= TOLERANCE).alias("done"),
     )
-    effect = F.expr("weight * direction - opponents")
-    return state.join(opponents, list(RIVAL)).withColumn("effect", effect)
+    step = lookup(step.drop("done"), totals, SEARCH)
+    for name, value in _UPDATE:
+        step = step.withColumn(name, F.expr(value))
+    return step

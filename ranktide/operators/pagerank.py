@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ranktide.operators.joins import lookup
 from ranktide.settings import max_group_rows
-from ranktide.storage import checkpointed
+from ranktide.storage import Scratch, checkpointed
 
 STEPS_PER_CYCLE = 10
 MAX_CYCLES = 100
@@ -37,12 +37,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return nodes.selectExpr("node", "0D AS pagerank")
 
     keys = ["id", "shard"] if most_shards > 1 else ["id"]
-    links = checkpointed(_links(nodes, edges, damping), _steady_session(spark, n_links))
-    links = links.repartition(*keys).persist()
-    try:
-        scores = checkpointed(_solve(links, keys, tolerance).select("id", "score"), spark)
-    finally:
-        links.unpersist()
+    with Scratch() as scratch:
+        steady = _steady_session(spark, n_links)
+        links = scratch.store("links", _links(nodes, edges, damping), steady)
+        links = links.repartition(*keys).persist()
+        try:
+            solution = _solve(links, keys, tolerance, scratch)
+            scores = checkpointed(solution.select("id", "score"), spark)
+        finally:
+            links.unpersist()
     share = F.col("score") / scores.agg(F.sum("score")).scalar()
     return nodes.join(scores, "id").select("node", share.alias("pagerank"))
 
@@ -85,7 +88,7 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return passing.unionByName(keeping, allowMissingColumns=True)
 
 
-def _solve(links: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+def _solve(links: DataFrame, keys: list[str], tolerance: float, scratch: Scratch) -> DataFrame:
     """Scores whose residual is nowhere above ``tolerance``, which bounds their relative error."""
     nodes = links.where("share IS NULL")
     state = nodes.selectExpr("id", "n_shards", "0D AS score", "1D AS residual")
@@ -93,7 +96,7 @@ def _solve(links: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
         terms = state.selectExpr("id", "n_shards", "score", "residual AS t0")
         for step in range(1, STEPS_PER_CYCLE + 1):
             terms = _spread(terms, links, keys, step)
-        terms = checkpointed(terms)
+        terms = scratch.store("terms", terms)
         state = _mixed(terms, _best_mix(terms))
         worst, helped = state.selectExpr(
             "max(abs(residual))", "sum(abs(residual)) <= sum(abs(plain_residual))"
