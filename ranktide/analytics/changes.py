@@ -13,11 +13,15 @@ def with_calendar(rows: DataFrame, videos: DataFrame, searches: Groups) -> DataF
     """Place each row's snapshot among the sorted ``days`` on which its search has facts.
 
     Adds ``days``, the ``snapshot_no`` from 1, and the neighbours ``prev_date`` and ``next_date``.
+    Each search brings its numbers indexed by calendar day, so a row needs no search and no move.
     """
     days = F.sort_array(F.collect_set("date_extract")).alias("days")
+    numbers = "transform(sequence(days[0], array_max(days)), day -> int(array_position(days, day)))"
+    calendars = videos.groupBy(*SEARCH).agg(days).withColumn("numbers", F.expr(numbers))
     return (
-        searches.attach(rows, videos.groupBy(*SEARCH).agg(days))
-        .withColumn("snapshot_no", F.expr("int(array_position(days, date_extract))"))
+        searches.attach(rows, calendars)
+        .withColumn("snapshot_no", F.expr("numbers[datediff(date_extract, days[0])]"))
+        .drop("numbers")
         .withColumn("prev_date", F.expr("get(days, snapshot_no - 2)"))
         .withColumn("next_date", F.expr("get(days, snapshot_no)"))
     )
