@@ -1,8 +1,9 @@
 """Which attributes matter at each depth of the results, according to a random forest.
 
-The forest learns a video's relative place in its snapshot. On the held-out week, one attribute at a
-time is swapped for that of another video of the same snapshot. How much the error grows in a band
-of ranks is the attribute's importance there (permutation importance).
+The forest learns a video's relative place in its snapshot. A quarter of the entries, picked by hash
+so that any span of days will do, are held out. There one attribute at a time is swapped for that of
+another video of the same snapshot. How much the error grows in a band of ranks is the attribute's
+importance there (permutation importance).
 """
 
 from pyspark.ml.regression import RandomForestRegressor
@@ -17,12 +18,15 @@ from ranktide.models.features import (
     entry_features,
     with_vector,
 )
-from ranktide.models.holdout import SEED, held_out
+from ranktide.models.holdout import SEED
+from ranktide.operators.entries import ENTRY_KEY
 from ranktide.operators.groups import Groups, by_group_size
 from ranktide.schemas import SNAPSHOT
 from ranktide.storage import checkpointed
 
 _INTACT = "none"
+# An increase this small comes from the order in which errors were summed.
+NEGLIGIBLE = 1e-12
 
 
 def _swapped(test: DataFrame, snapshots: Groups) -> DataFrame:
@@ -40,7 +44,7 @@ def _swapped(test: DataFrame, snapshots: Groups) -> DataFrame:
 
 def _predict(training: DataFrame, rows: DataFrame) -> DataFrame:
     if training.isEmpty():
-        return rows.withColumn("prediction", F.lit(0.0))
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
     forest = RandomForestRegressor(
         numTrees=12, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="0.5", seed=SEED
     )
@@ -52,10 +56,11 @@ def attribute_importance(videos: DataFrame) -> DataFrame:
     """Per rank band and attribute: the held-out error, its increase, and the attribute's standing.
 
     Errors are mean squared errors of log rank. ``importance`` is the attribute's share of the
-    band's increases, and ``place`` is 1 for the attribute that matters most there.
+    band's increases, and ``place`` is 1 for the attribute that matters most there. In a band
+    where no attribute matters, because nothing was learned, ``place`` is null.
     """
     rows = checkpointed(entry_features(videos).withColumnRenamed("depth", "label"))
-    is_test = held_out(videos)
+    is_test = F.pmod(F.xxhash64(*ENTRY_KEY), F.lit(4)) == 0
     errors = (
         _predict(rows.where(~is_test), by_group_size(rows.where(is_test), SNAPSHOT, _swapped))
         .groupBy(rank_band().alias("band"), "attribute")
@@ -63,12 +68,13 @@ def attribute_importance(videos: DataFrame) -> DataFrame:
     )
     band = Window.partitionBy("band")
     is_intact = F.col("attribute") == _INTACT
-    harm = F.greatest("error_increase", F.lit(0.0))
+    harm = F.when(F.col("error_increase") > NEGLIGIBLE, F.col("error_increase")).otherwise(0.0)
+    place = F.row_number().over(band.orderBy(F.desc("error"), "attribute"))
     return (
         errors.withColumn("model_error", F.max(F.when(is_intact, F.col("error"))).over(band))
         .where(~is_intact)
         .withColumn("error_increase", F.expr("error - model_error"))
         .withColumn("importance", F.zeroifnull(F.try_divide(harm, F.sum(harm).over(band))))
-        .withColumn("place", F.row_number().over(band.orderBy(F.desc("error"), "attribute")))
+        .withColumn("place", F.when(F.sum(harm).over(band) > 0, place))
         .drop("error")
     )

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranktide.models import classifier, forecast, importance, regression, themes, trajectories
+from ranktide.models import (
+    classifier,
+    effect,
+    forecast,
+    importance,
+    regression,
+    suggestions,
+    themes,
+    trajectories,
+)
 from ranktide.sources.datasets import read_dataset
 from ranktide.storage import scratch_path
 
@@ -16,6 +25,18 @@ def rank_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fit_rank_regressions(_videos(spark, data_dir))
 
 
+def rank_view_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, what a better rank is worth in next-day views, net of the video and the day."""
+    return effect.rank_effect(_videos(spark, data_dir))
+
+
+def channel_search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five searches for each channel to aim at, and whether it reached them in the latest week."""
+    evaluation = suggestions.backtest_suggestions(_videos(spark, data_dir))
+    evaluation.report(scratch_path(spark, "reports"))
+    return evaluation.predictions
+
+
 def top_ten_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a top-ten place for every entry of the held-out latest week."""
     evaluation = classifier.classify_top_entries(_videos(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranktide.functions.ranks import TOP_TEN
@@ -12,59 +12,55 @@ from ranktide.models.holdout import SEED
 from ranktide.operators.entries import entries
 from ranktide.operators.groups import first_rows
 from ranktide.operators.joins import lookup
-from ranktide.storage import checkpointed
+from ranktide.storage import Scratch, checkpointed
 
 NO_THEME = -1
 N_KEYWORDS = 8
-WORD_BUCKETS = 2**14
 LINK = r"https?://\S+"
 
 
-def video_words(videos: DataFrame) -> DataFrame:
-    """One row per ``word`` of each video's latest texts, without links and numbers.
+def _text_key() -> Column:
+    return F.xxhash64("video_id", F.isnull("title"), "title", "description").alias("text_key")
+
+
+def text_words(videos: DataFrame) -> DataFrame:
+    """One row per ``word`` of every text that a video has had, without links and numbers.
 
     A word counts once for the description and twice for the title.
     """
-    last_seen = F.max("date_extract").alias("day")
-    texts = videos.groupBy("video_id", "title", "description").agg(last_seen)
-    latest = texts.groupBy("video_id").agg(
-        *(
-            F.max(F.when(F.isnotnull(text), F.struct("day", text)))[text].alias(text)
-            for text in ("title", "description")
-        )
-    )
+    texts = videos.select("video_id", "title", "description").distinct()
     title, description = words("title"), words(F.regexp_replace("description", LINK, " "))
-    uses = latest.select("video_id", F.explode(F.concat(title, title, description)).alias("word"))
+    uses = texts.select(_text_key(), F.explode(F.concat(title, title, description)).alias("word"))
     return uses.where(F.col("word").rlike(r"\p{L}"))
 
 
-def telling_words(uses: DataFrame, n_themes: int) -> DataFrame:
-    """The ``words`` of each video that could mark a theme, for the videos that have any.
-
-    A word of a single video marks none. Nor does one that more videos use than two average themes
-    hold, which removes filler words in any language.
-    """
-    n_videos = uses.agg(F.count_distinct("video_id")).scalar()
-    spread = uses.groupBy("word").agg(F.count_distinct("video_id").alias("n"))
-    telling = spread.where((F.col("n") > 1) & (F.col("n") * n_themes < 2 * n_videos))
-    kept = lookup(uses, telling, ["word"], "left_semi")
-    return kept.groupBy("video_id").agg(F.collect_list("word").alias("words"))
+def shared_words(uses: DataFrame) -> DataFrame:
+    """The ``words`` that each text shares with any other, for the texts that have some."""
+    spread = uses.groupBy("word").agg(F.expr("min(text_key) != max(text_key) AS is_shared"))
+    kept = lookup(uses, spread.where("is_shared"), ["word"], "left_semi")
+    return kept.groupBy("text_key").agg(F.collect_list("word").alias("words"))
 
 
-def assign_themes(documents: DataFrame, n_themes: int) -> DataFrame:
-    """Add each video's ``theme``: its k-means cluster by the cosine of TF-IDF vectors."""
-    if documents.isEmpty():
+def assign_themes(
+    documents: DataFrame, n_themes: int, max_buckets: int, max_iterations: int
+) -> DataFrame:
+    """Add each text's ``theme``: its k-means cluster by the cosine of TF-IDF vectors."""
+    (n_words,) = documents.select(F.explode("words")).agg(F.count_distinct("col")).first()
+    if not n_words:
         return documents.withColumn("theme", F.lit(NO_THEME))
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS)
+    n_buckets = min(max_buckets, max(2**14, 4 * n_words))
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=n_buckets)
     weighting = Pipeline(stages=[counted, IDF(inputCol="counts", outputCol="features")])
     vectors = weighting.fit(documents).transform(documents)
-    # Words that all these videos share weigh nothing, and a zero vector has no direction.
+    # Words that all these texts share weigh nothing, and a zero vector has no direction.
     vectors = vectors.where(F.array_max(F.unwrap_udt("features")["values"]) > 0)
     if vectors.isEmpty():
         return documents.withColumn("theme", F.lit(0))
-    k_means = KMeans(k=n_themes, distanceMeasure="cosine", solver="row", seed=SEED, maxIter=12)
-    clustered = k_means.fit(vectors).transform(vectors)
-    return clustered.selectExpr(*documents.columns, "prediction AS theme")
+    k_means = KMeans(k=n_themes, distanceMeasure="cosine", solver="row", seed=SEED, tol=1e-3)
+    model = k_means.setMaxIter(max_iterations + 1).fit(vectors)
+    if model.summary.numIter > max_iterations:
+        raise ArithmeticError(f"the themes did not settle in {max_iterations} iterations")
+    return model.transform(vectors).selectExpr(*documents.columns, "prediction AS theme")
 
 
 def theme_keywords(themed: DataFrame) -> DataFrame:
@@ -81,16 +77,29 @@ def theme_keywords(themed: DataFrame) -> DataFrame:
     return best.groupBy("theme").agg(F.array_join(in_order, ", ").alias("keywords"))
 
 
-def theme_ranking(videos: DataFrame, n_themes: int = 20, top_n: int = TOP_TEN) -> DataFrame:
+def theme_ranking(
+    videos: DataFrame,
+    n_themes: int = 20,
+    top_n: int = TOP_TEN,
+    max_buckets: int = 2**18,
+    max_iterations: int = 200,
+) -> DataFrame:
     """How each theme ranks on each day, over all searches.
 
-    ``top_lift`` is how many times likelier an entry of the theme is to be in the top ``top_n``
-    than any entry of that day. Videos without a telling word are listed under ``NO_THEME``.
+    An entry has the theme of the text that its video had that day. ``top_lift`` is how many times
+    likelier an entry of the theme is to be in the top ``top_n`` than any entry of that day. Texts
+    that share no word with another are listed under ``NO_THEME``.
+
+    No word is dropped for being common; it only weighs less. Words are hashed into four buckets
+    per word of the vocabulary, and ``max_buckets`` at most. Raises ``ArithmeticError`` if the
+    themes have not settled after ``max_iterations``.
     """
-    documents = checkpointed(telling_words(checkpointed(video_words(videos)), n_themes))
-    themed = checkpointed(assign_themes(documents, n_themes))
+    with Scratch() as scratch:
+        documents = scratch.store("words", shared_words(scratch.store("words", text_words(videos))))
+        themed = checkpointed(assign_themes(documents, n_themes, max_buckets, max_iterations))
+    listed = entries(videos.select("*", _text_key()), "text_key")
     daily = (
-        lookup(entries(videos), themed.select("video_id", "theme"), ["video_id"], "left")
+        lookup(listed, themed.select("text_key", "theme"), ["text_key"], "left")
         .fillna({"theme": NO_THEME})
         .groupBy("theme", "date_extract")
         .agg(

@@ -56,5 +56,7 @@ def cluster_trajectories(videos: DataFrame, k: int = 5, min_days: int = 7) -> Da
         levels = dict(clustered.groupBy("prediction").avg("level").collect())
         if len(levels) == k:
             break
+    else:
+        raise ArithmeticError(f"k-means filled only {len(levels)} of {k} clusters")
     number = F.array_position(F.lit(sorted(levels, key=levels.get)), F.col("prediction")) - 1
     return clustered.select(*shapes.columns, number.cast("int").alias("cluster"))

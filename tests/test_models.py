@@ -1,25 +1,30 @@
 """The models against direct computation and on held-out data."""
 
+from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from ranktide.definitions import sql_definition
-from ranktide.models import queries
+from ranktide.models import queries, trajectories
 from ranktide.models.classifier import classify_top_entries
+from ranktide.models.effect import rank_effect
 from ranktide.models.features import entry_features
 from ranktide.models.forecast import backtest_forecast
 from ranktide.models.holdout import held_out
 from ranktide.models.importance import attribute_importance
+from ranktide.models.suggestions import backtest_suggestions
 from ranktide.models.themes import NO_THEME, theme_ranking
 from ranktide.models.trajectories import cluster_trajectories
 from ranktide.settings import MAX_GROUP_ROWS, overridden
 from ranktide.sources.datasets import read_dataset
 from tests.comparison import assert_rows, connect
-from tests.rows import fact, frame
+from tests.rows import day, fact, frame
 
 SEARCH = ["search_query", "region_code"]
 ENTRY = [*SEARCH, "date_extract", "video_id"]
@@ -153,12 +158,27 @@ def test_there_are_as_many_clusters_as_distinct_shapes_allow(spark, ranks):
     assert_settled_clusters(to_pandas(clusters), len(set(ranks)))
 
 
-def test_importance_finds_the_attribute_that_decides_rank(spark):
+def test_too_few_clusters_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(trajectories, "KMeans", lambda k, **rest: KMeans(k=k - 1, **rest))
+    monkeypatch.setattr(trajectories, "MAX_STARTS", 1)
+    videos = [fact(on, rank, f"v{rank}") for rank in (1, 5, 9) for on in range(7)]
+    with pytest.raises(ArithmeticError, match="only 2 of 3"):
+        cluster_trajectories(frame(spark, "videos", videos))
+
+
+def test_importance_names_no_winner_where_nothing_explains_rank(spark):
+    videos = [fact(1, rank, f"v{rank}") for rank in range(1, 61)]
+    rows = to_pandas(attribute_importance(frame(spark, "videos", videos)))
+    assert len(rows) and rows.place.isna().all() and (rows.importance == 0).all()
+
+
+@pytest.mark.parametrize("n_days", [7, 16])
+def test_importance_finds_the_attribute_that_decides_rank(spark, n_days):
     random = Random(2)
     videos = [
         fact(on, rank, f"v{random.random()}", like_count=9000 // rank)
         | {"view_count": random.randrange(99)}
-        for on in range(16)
+        for on in range(n_days)
         for rank in range(1, 61)
     ]
     rows = to_pandas(attribute_importance(frame(spark, "videos", videos)))
@@ -184,6 +204,78 @@ def test_themes_separate_videos_by_their_vocabulary(spark):
     assert (wordless.theme, wordless.n_entries) == (NO_THEME, 1)
 
 
+def test_five_equal_topics_are_all_found_and_an_edit_changes_the_theme(spark):
+    random = Random(5)
+
+    def title(topic: int) -> str:
+        return " ".join(f"{'abcde'[topic]}{word}" for word in random.sample(range(12), 5))
+
+    videos = [fact(1, rank, f"v{rank}", title=title(rank % 5)) for rank in range(1, 501)]
+    videos += [fact(on, 1, "edited", title=title(on)) for on in (2, 3)]
+    rows = to_pandas(theme_ranking(frame(spark, "videos", videos)))
+    topics = rows.keywords.map(lambda text: "".join({word[0] for word in text.split(", ")}))
+    sizes = rows.groupby(["date_extract", topics]).n_videos.sum().to_dict()
+    assert sizes == {(day(1), t): 100 for t in "abcde"} | {(day(2), "c"): 1, (day(3), "d"): 1}
+
+
+def test_the_rank_effect_equals_least_squares_with_all_constants(spark, either_dir):
+    observed = connect(either_dir).sql("""
+        WITH daily AS (
+            SELECT region_code, video_id, date_extract, min(rank) AS rank, max(view_count) AS views
+            FROM videos GROUP BY ALL
+        )
+        SELECT a.*, ln(a.rank) AS x, ln(1.0::DOUBLE + (b.views - a.views)) AS y
+        FROM daily a JOIN daily b USING (region_code, video_id)
+        WHERE b.date_extract = a.date_extract + 1 AND a.views > 0 AND b.views >= a.views""")
+
+    def slope(rows: pd.DataFrame, constants: np.ndarray) -> float | None:
+        left = rows.x - constants @ np.linalg.lstsq(constants, rows.x)[0]
+        return float(left @ rows.y / (left @ left)) if left @ left >= 1e-9 else None
+
+    expected = []
+    for region, rows in observed.df().groupby("region_code"):
+        dummies = pd.get_dummies(rows[["video_id", "date_extract"]].astype(str)).to_numpy(float)
+        slopes = slope(rows, np.ones((len(rows), 1))), slope(rows, dummies)
+        expected.append((region, len(rows), rows.video_id.nunique(), *slopes))
+    assert_rows(queries.rank_view_effect(spark, either_dir), expected, 1e-7)
+
+
+def test_ranks_that_never_change_have_a_slope_but_no_effect(spark):
+    videos = [fact(on, r, f"v{r}", view_count=on * (5 - 2 * r)) for on in (1, 2, 3) for r in (1, 2)]
+    assert_rows(rank_effect(frame(spark, "videos", videos)), [("RU", 4, 2, -1.0, None)])
+
+
+def test_related_searches_are_suggested_before_popular_ones(spark):
+    holds = {"a": "pq", "b": "p", "c": "r", "d": "r", "e": "r"}
+    videos = [fact(1, 1, "v", c, search_query=s) for c, searches in holds.items() for s in searches]
+    videos += [fact(1, 101, "v", "f", search_query="s"), fact(8, 100, "v", "b", search_query="q")]
+    evaluation = backtest_suggestions(frame(spark, "videos", videos), n=1)
+    assert_rows(
+        evaluation.predictions.select("channel_id", "search_query", "reached"),
+        [("a", "r", False), ("b", "q", True), *((channel, "p", False) for channel in "cde")],
+    )
+    assert (evaluation.score, evaluation.baseline_score) == (0.2, 0.0)
+
+
+def test_most_searches_that_channels_went_on_to_reach_were_suggested(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    holds = "SELECT DISTINCT channel_id, search_query, region_code FROM videos WHERE rank <= 100"
+    before, after = (
+        set(connect(folder).sql(f"{holds} AND {side} {LAST_WEEK}").fetchall())
+        for side in ("NOT", "")
+    )
+    rows = queries.channel_search_suggestions(spark, folder).collect()
+    suggested = {(row.channel_id, row.search_query, row.region_code): row.reached for row in rows}
+    channels, n_searches = Counter(pair[0] for pair in before), len({pair[1:] for pair in before})
+    places = {(c, n + 1) for c, held in channels.items() for n in range(min(5, n_searches - held))}
+    reached = {pair for pair in after - before if pair[0] in channels}
+
+    assert {row[:2] for row in rows} == places
+    assert len(suggested) == len(rows) and not suggested.keys() & before
+    assert all(is_reached == (pair in after) for pair, is_reached in suggested.items())
+    assert sum(suggested.values()) > 0.6 * len(reached) > 30
+
+
 def test_every_entry_gets_a_theme_even_with_fewer_videos_than_themes(spark, either_dir):
     ranking = to_pandas(queries.content_themes(spark, either_dir))
     assert ranking.n_entries.sum() == len(entries(either_dir))
