@@ -9,27 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ranktide.catalog import QUERIES
 from ranktide.operators.extract import MAX_PAGES
-from ranktide.period import Period
+from ranktide.period import ALL_DATES, Period
 from ranktide.plans.daily import run_daily_load
 from ranktide.plans.direct import DIRECT_MAX_PAGES, run_direct_load
 from ranktide.plans.loading import Mode, finish_stopped_run
 from ranktide.plans.repair import repair_snapshots
 from ranktide.plans.replay import backfill_archive, replay_archive
-from ranktide.schemas import HITS
+from ranktide.plans.run_log import LoggedLoad, load_new_snapshots
+from ranktide.plans.versions import SplitVideos
+from ranktide.schemas import HITS, SNAPSHOT
 from ranktide.settings import JDBC_URL
 from ranktide.sources.archive import Archive, FlatArchive
 from ranktide.sources.datasets import DATASETS
 from ranktide.sources.jdbc import JdbcTable
-from ranktide.sources.landing import FEEDS, usable_calls
+from ranktide.sources.landing import FEEDS, read_lines, usable_calls
 from ranktide.sources.warehouse import Warehouse
 from ranktide.streaming.alerts import RankAlerts
 from ranktide.streaming.counts import ApiUsage, ChannelStandings
 from ranktide.streaming.enrichment import HitEnrichment
 from ranktide.streaming.ingest import ingest_snapshots
 from ranktide.streaming.ranking import CurrentRanking
-from ranktide.streaming.runner import Run, read_landing
+from ranktide.streaming.runner import Run, follow, read_landing
 
 NOT_ARCHIVED = 3
+NOTHING_LOADED = 4
+MAX_DAYS_SHOWN = 400
 
 # Each table that can be kept up to date: its job, and what lands in the folders that it reads.
 _VIEWS = {
@@ -79,12 +83,15 @@ def _period(args: argparse.Namespace) -> Period:
     return Period(args.first, args.last)
 
 
-def _calls(spark: SparkSession, args: argparse.Namespace, quarantine: str) -> list[DataFrame]:
+def _calls(
+    spark: SparkSession, args: argparse.Namespace, quarantine: str, period: Period = ALL_DATES
+) -> list[DataFrame]:
     folders = {"search": args.pages, "details": args.details}
     if args.format == "parquet":
         return [spark.read.schema(FEEDS[feed]).parquet(path) for feed, path in folders.items()]
     return [
-        usable_calls(spark, path, feed, quarantine, args.run_date) for feed, path in folders.items()
+        usable_calls(spark, read_lines(spark, path, feed, period), feed, quarantine, args.run_date)
+        for feed, path in folders.items()
     ]
 
 
@@ -102,7 +109,7 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Extract, archive and load landed pages and lookups."""
     load = run_daily_load(
-        *_calls(spark, args, f"{args.warehouse}/reports"),
+        *_calls(spark, args, f"{args.warehouse}/reports", _period(args)),
         Archive(spark, args.archive),
         Warehouse(spark, args.warehouse),
         period=_period(args),
@@ -110,7 +117,18 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
         max_pages=args.max_pages or MAX_PAGES,
         mode=args.mode,
     )
-    return NOT_ARCHIVED if load.archive_error else 0
+    return NOT_ARCHIVED if load.archive_error else _outcome(load)
+
+
+def _outcome(load: LoggedLoad) -> int:
+    load.log.drop("logged_at", "job").orderBy("date_extract").show(MAX_DAYS_SHOWN)
+    return 0 if load.n_facts else NOTHING_LOADED
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load the snapshots of landed raw hits that the warehouse lacks."""
+    hits = spark.read.schema(HITS).parquet(args.landing)
+    return _outcome(load_new_snapshots(Warehouse(spark, args.warehouse), hits, _period(args)))
 
 
 def _direct(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,10 +142,10 @@ def _direct(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load archived files into the warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    replay_archive(_archive(spark, args), warehouse, _period(args), args.mode)
+    return _outcome(replay_archive(_archive(spark, args), warehouse, _period(args), args.mode))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +165,12 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     repair_snapshots(Warehouse(spark, args.warehouse), _period(args))
 
 
+def _split(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a slim copy of the facts, with each version of a video's text stored once."""
+    videos = Warehouse(spark, args.warehouse).videos.read()
+    SplitVideos(spark, args.location).add(_period(args).of(videos))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load newly landed files of raw hits as a stream."""
     hits = read_landing(spark, args.landing, HITS)
@@ -160,14 +184,19 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     if len(args.sources) != len(names):
         raise SystemExit(f"{args.view} needs one source for each of: {', '.join(names)}")
 
-    def stream(path: str, name: str) -> DataFrame:
+    run, streams, queries = Run(args.progress, args.every), [], []
+    for path, name in zip(args.sources, names):
         table = Warehouse(spark, path).tables.get(name)
         if table and table.exists():
-            return table.stream()
-        return read_landing(spark, path, DATASETS[name])
-
-    streams, run = map(stream, args.sources, names), Run(args.progress, args.every)
-    job(spark, args.location).start(*streams, run).awaitTermination()
+            facts, feeding = follow(table, run, (*SNAPSHOT, "rank", "video_id", "channel_id"))
+            streams.append(facts)
+            queries.append(feeding)
+        else:
+            streams.append(read_landing(spark, path, DATASETS[name]))
+    queries.append(job(spark, args.location).start(*streams, run))
+    # Waiting for each in turn lets the failure of any of them end the command.
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(timeout=1)]
 
 
 def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -191,11 +220,13 @@ _DATES = ("--first", "--last")
 _COMMANDS = {
     "init": (_init, "--warehouse", "--reset"),
     "daily": (_daily, *_CALLS, "--archive", "--warehouse", *_DATES, "--mode"),
+    "load": (_load, "--landing", "--warehouse", *_DATES),
     "direct": (_direct, *_CALLS, "--table", "--quarantine"),
     "replay": (_replay, "--archive", "--search", "--warehouse", *_DATES, "--mode"),
     "backfill": (_backfill, "--archive", "--search", "--warehouse", *_DATES),
     "finish": (_finish, "--warehouse"),
     "repair": (_repair, "--warehouse", *_DATES),
+    "split": (_split, "--warehouse", "--location", *_DATES),
     "ingest": (_ingest, "--landing", "--warehouse", "--progress", "--every"),
     "watch": (_watch, "view", "--sources", "--location", "--progress", "--every"),
     "retired": (_retired, "--warehouse"),
@@ -216,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The status is ``NOT_ARCHIVED`` if hits were loaded but not archived."""
+    """Run one command. A load can end with the status ``NOT_ARCHIVED`` or ``NOTHING_LOADED``."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():

@@ -126,6 +126,11 @@ def primary_key_violations(channels: DataFrame) -> DataFrame:
     )
 
 
+def ensure_channel_key(channels: DataFrame) -> None:
+    """Raise ``ConstraintError`` unless every channel has its own non-null id."""
+    ensure_none(primary_key_violations(channels), "channel_id must be unique and not null")
+
+
 def unknown_channels(facts: DataFrame, channels: DataFrame) -> DataFrame:
     """The distinct channel ids that facts name and the dimension lacks."""
     return unseen_channels(facts.select("channel_id").distinct(), channels)

@@ -5,7 +5,8 @@ repeats are gone. Leaving out one bad row would shift every rank below it, so a
 the whole result list instead.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -92,6 +93,15 @@ class CleanHits:
     rows: DataFrame
     lists: Groups
 
+    @contextmanager
+    def computed_once(self) -> Iterator["CleanHits"]:
+        """Keep the rows, still gathered, while a block reads both the accepted and the rejected."""
+        self.rows.persist()
+        try:
+            yield self
+        finally:
+            self.rows.unpersist()
+
     def accepted(self) -> DataFrame:
         """The hits of the lists in which nothing is wrong."""
         counted = self.lists.with_totals(self.rows, n_problems=F.count("problem"))

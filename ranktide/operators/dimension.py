@@ -15,10 +15,15 @@ def distinct_channels(hits: DataFrame) -> DataFrame:
     return hits.select(*CHANNELS.names).distinct()
 
 
+def first_sightings(staged: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """Like ``first_titles``, with the ``date_extract`` on which each channel first appears."""
+    title = F.min_by("channel_title", F.struct(*order)).alias("channel_title")
+    return staged.groupBy("channel_id").agg(title, F.min("date_extract").alias("date_extract"))
+
+
 def first_titles(staged: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """One row per channel, with the title of its first row in load order, even if that is null."""
-    title = F.min_by("channel_title", F.struct(*order))
-    return staged.groupBy("channel_id").agg(title.alias("channel_title"))
+    return first_sightings(staged, order).drop("date_extract")
 
 
 def unseen_channels(candidates: DataFrame, channels: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from ranktide.operators.extract import MAX_PAGES, extract_hits, stamp_date
 from ranktide.period import ALL_DATES, Period
-from ranktide.plans.loading import Load, Mode, load_hits
+from ranktide.plans.loading import Mode, load_hits
+from ranktide.plans.run_log import LoggedLoad, describe_extracts, log_load
 from ranktide.sources.archive import Archive
 from ranktide.sources.warehouse import Warehouse
 from ranktide.storage import materialized, stored
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class DailyLoad(Load):
+class DailyLoad(LoggedLoad):
     """A load, and the error that kept its hits out of the archive if there was one."""
 
     archive_error: BaseException | None
@@ -50,15 +51,19 @@ def run_daily_load(
     """Extract the hits of every search and date in ``period``, archive them and load them.
 
     The archive gets all hits uncleaned, those of rejected snapshots too. It is written alongside
-    the load, and its failure is logged and returned but does not stop the load.
+    the load, and its failure is logged and returned but does not stop the load. Each extract's
+    size and first hits are recorded, and every day gets a row in the warehouse's run log.
     """
     pages, details = (period.of(stamp_date(calls, run_date)) for calls in (pages, details))
     with (
         materialized(extract_hits(pages, details, max_pages)) as hits,
-        ThreadPoolExecutor(max_workers=1) as background,
+        ThreadPoolExecutor(max_workers=2) as background,
     ):
-        archiving = background.submit(inheritable_thread_target(archive.spark)(archive.write), hits)
+        alongside = inheritable_thread_target(archive.spark)
+        archiving = background.submit(alongside(archive.write), hits)
+        sizes = background.submit(alongside(warehouse.record), "extracts", describe_extracts(hits))
         load = load_hits(warehouse, hits, mode)
+        load = log_load(warehouse, "daily", period, sizes.result(), load)
     if archiving.exception():
         log.error("the hits were loaded but not archived", exc_info=archiving.exception())
-    return DailyLoad(load.rows, load.rejected, archiving.exception())
+    return DailyLoad(**vars(load), archive_error=archiving.exception())

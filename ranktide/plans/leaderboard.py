@@ -1,11 +1,14 @@
 """From raw hits to the channel leaderboard in one job, for users who keep no warehouse."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from ranktide.analytics.channels import channel_figures, titled_leaderboard
 from ranktide.functions.ranks import TOP_N
 from ranktide.operators.clean import clean_hits
 from ranktide.operators.dimension import first_titles
+from ranktide.operators.joins import lookup
 from ranktide.schemas import SNAPSHOT
 from ranktide.storage import checkpointed, report
 
@@ -16,8 +19,8 @@ def leaderboard_from_hits(hits: DataFrame, reports: str, top_n: int = TOP_N) ->
     Snapshots with a bad value are left out and written to the ``reports`` folder.
     """
     cleaned = clean_hits(hits)
-    report(cleaned.rejected(), reports, "rejected_snapshots")
-    ranked = checkpointed(
-        cleaned.accepted().select(*SNAPSHOT, "rank", "view_count", "channel_id", "channel_title")
-    )
+    needed = (*SNAPSHOT, "hit_seq", "problem", "rank", "view_count", "channel_id", "channel_title")
+    rows = checkpointed(cleaned.rows.select(*needed))
+    rejected = report(replace(cleaned, rows=rows).rejected(), reports, "rejected_snapshots")
+    ranked = lookup(rows, rejected, SNAPSHOT, "left_anti")
     return titled_leaderboard(channel_figures(ranked, top_n), first_titles(ranked))

@@ -4,19 +4,21 @@ Each write is atomic and channels come before facts. A run that stops therefore
 unused channels and its staging table, which ``finish_stopped_run`` publishes.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from ranktide.operators.checks import ensure_none, primary_key_violations, unknown_channels
+from ranktide.operators.checks import ensure_channel_key, ensure_none, unknown_channels
 from ranktide.operators.clean import clean_hits
-from ranktide.operators.dimension import LOAD_ORDER, first_titles, unseen_channels
+from ranktide.operators.dimension import LOAD_ORDER, first_sightings, unseen_channels
 from ranktide.operators.joins import lookup
 from ranktide.period import distinct_dates
 from ranktide.schemas import SNAPSHOT
 from ranktide.sources.warehouse import Warehouse
+from ranktide.storage import NewFolder
 
 
 class Mode(StrEnum):
@@ -27,60 +29,103 @@ class Mode(StrEnum):
 
 
 @dataclass(frozen=True)
-class Load:
-    """The ``rows`` that a load stored, as read back, and the report of what it ``rejected``."""
+class Staged:
+    """The ``rows`` that a step stored, as read back, and the report of what it ``rejected``."""
 
     rows: DataFrame
     rejected: DataFrame
 
 
-def stage_hits(warehouse: Warehouse, hits: DataFrame) -> Load:
+@dataclass(frozen=True)
+class Load(Staged):
+    """The facts that a load stored, and its ``new_channels`` with the date of their first fact."""
+
+    new_channels: DataFrame
+
+
+@dataclass(frozen=True)
+class _Intent:
+    """How staged rows are to be published. It is stored with them, so that a restart knows too.
+
+    ``replaces`` is the folder that lists the snapshots to replace; None means appending.
+    """
+
+    run: str
+    origin: Sequence[str]
+    replaces: str | None
+
+
+def stage(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    replaces: DataFrame | None = None,
+    origin: Sequence[str] = (),
+) -> DataFrame:
+    """Make rows the staging table: to be appended, or to become the snapshots in ``replaces``.
+
+    ``origin`` names text columns that say where a row came from. They are stored with it, and
+    decide between rows of one snapshot and rank when a new channel's title is chosen.
+    """
+    run = NewFolder(warehouse.spark, f"{warehouse.location}/reports/reloaded_snapshots", "run=")
+    if replaces is not None:
+        replaces.write.parquet(run.path)
+    intent = _Intent(run.name, origin, None if replaces is None else run.uri)
+    return warehouse.staging.overwrite(rows, origin, note=json.dumps(asdict(intent)))
+
+
+def stage_hits(warehouse: Warehouse, hits: DataFrame, mode: Mode = Mode.APPEND) -> Staged:
     """Report the snapshots that cannot be loaded, and make the others the new staging table."""
-    cleaned = clean_hits(hits)
-    rejected = warehouse.report("rejected_snapshots", cleaned.rejected())
-    return Load(warehouse.staging.overwrite(cleaned.accepted()), rejected)
+    with clean_hits(hits).computed_once() as cleaned:
+        rejected = warehouse.report("rejected_snapshots", cleaned.rejected())
+        accepted = hits.select(*SNAPSHOT).distinct().join(rejected, list(SNAPSHOT), "left_anti")
+        replaces = accepted if Mode(mode) is Mode.REPLACE else None
+        return Staged(stage(warehouse, cleaned.accepted(), replaces), rejected)
 
 
 def insert_new_channels(
     warehouse: Warehouse, staged: DataFrame, order: Sequence[str] = LOAD_ORDER
 ) -> DataFrame:
-    """Add and return the staged channels that the dimension lacks. Known ones never change."""
-    new = unseen_channels(first_titles(staged, order), warehouse.channels.read())
-    return warehouse.channels.append(new)
+    """Add and return the staged channels that the dimension lacks. Known ones never change.
 
-
-def verify_channel_key(warehouse: Warehouse) -> None:
-    """Raise ``ConstraintError`` unless every stored channel has its own non-null id."""
-    violations = primary_key_violations(warehouse.channels.read())
-    ensure_none(violations, "channel_id must be unique and not null")
+    Raises ``ConstraintError`` unless every stored channel then has its own non-null id.
+    """
+    new = unseen_channels(first_sightings(staged, order), warehouse.channels.read())
+    added = warehouse.channels.append(new, extra=["date_extract"])
+    ensure_channel_key(warehouse.channels.read())
+    return added
 
 
-def _load_channels(warehouse: Warehouse, staged: DataFrame, origin: Sequence[str]) -> None:
+def _load_channels(warehouse: Warehouse, staged: DataFrame, origin: Sequence[str]) -> DataFrame:
     """Insert the new channels, and make sure that the dimension now holds every staged one."""
-    insert_new_channels(warehouse, staged, (*LOAD_ORDER, *origin))
+    added = insert_new_channels(warehouse, staged, (*LOAD_ORDER, *origin))
     unknown = unknown_channels(staged, warehouse.channels.read())
     ensure_none(unknown, "every fact must name a stored channel")
+    return added
 
 
-def append_staged(warehouse: Warehouse, staged: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
-    """Append staged rows to the facts after their channels, and return the facts as read back.
+def append_staged(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Append staged rows to the facts after their channels, and return the facts as read back."""
+    _load_channels(warehouse, staged, origin=())
+    return warehouse.videos.append(staged)
 
-    ``origin`` names columns that say where a row came from. They are stored with it, and decide
-    between rows of one snapshot and rank when a new channel's title is chosen.
-    """
-    _load_channels(warehouse, staged, origin)
-    return warehouse.videos.append(staged, extra=origin)
 
+def publish_staging(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Store what ``stage`` left as it was meant, drop staging, and return new facts and channels.
 
-def replace_staged(
-    warehouse: Warehouse, staged: DataFrame, snapshots: DataFrame, origin: Sequence[str] = ()
-) -> DataFrame:
-    """Make staged rows the only facts of ``snapshots``, and return those facts as read back."""
-    snapshots = warehouse.record("reloaded_snapshots", snapshots)
-    _load_channels(warehouse, staged, origin)
-    dates = distinct_dates(snapshots)
-    warehouse.videos.replace_keys(snapshots, staged, dates)
-    return lookup(warehouse.videos.read(dates), snapshots, SNAPSHOT, "left_semi")
+    Every step can be repeated. An append is not harmless to repeat, so it notes its run.
+    """
+    intent = _Intent(**json.loads(warehouse.staging.note()))
+    staged = warehouse.staging.read(extra=intent.origin)
+    channels = _load_channels(warehouse, staged, intent.origin)
+    if intent.replaces:
+        reader = warehouse.spark.read.schema(staged.select(*SNAPSHOT).schema)
+        facts = warehouse.videos.replace_keys(reader.parquet(intent.replaces), staged)
+    elif warehouse.videos.note() == intent.run:
+        facts = warehouse.videos.read().limit(0)
+    else:
+        facts = warehouse.videos.append(staged, intent.origin, note=intent.run)
+    warehouse.staging.drop()
+    return facts, channels
 
 
 def load_hits(warehouse: Warehouse, hits: DataFrame, mode: Mode = Mode.APPEND) -> Load:
@@ -89,25 +134,22 @@ def load_hits(warehouse: Warehouse, hits: DataFrame, mode: Mode = Mode.APPEND) -
     Appending a snapshot again repeats its facts. Replacing makes a rerun safe: an accepted
     snapshot takes the place of the stored one, even if cleaning left nothing of it.
     """
-    mode = Mode(mode)
-    staged = stage_hits(warehouse, hits)
-    if mode is Mode.APPEND:
-        facts = append_staged(warehouse, staged.rows)
-    else:
-        accepted = hits.select(*SNAPSHOT).distinct().join(staged.rejected, list(SNAPSHOT), "anti")
-        facts = replace_staged(warehouse, staged.rows, accepted)
-    warehouse.staging.drop()
-    return Load(facts, staged.rejected)
+    rejected = stage_hits(warehouse, hits, mode).rejected
+    facts, channels = publish_staging(warehouse)
+    return Load(facts, rejected, channels)
 
 
 def finish_stopped_run(warehouse: Warehouse) -> DataFrame:
-    """Publish what a stopped run left in staging, drop staging, and return the appended facts.
+    """Publish what a stopped run left in staging, drop staging, and return the facts written now.
 
-    A snapshot that has facts was published before the stop and is skipped, so this job can itself
-    be stopped and run again.
+    A load of this library is resumed in its own mode. Staging from elsewhere does not say how it
+    was meant; there a snapshot that has facts counts as published before the stop, and the others
+    are appended. Either way this job can itself be stopped and run again.
     """
     if not warehouse.staging.exists():
         return warehouse.videos.read().limit(0)
+    if warehouse.staging.note():
+        return publish_staging(warehouse)[0]
     staged = warehouse.staging.read()
     published = warehouse.videos.read(distinct_dates(staged)).select(*SNAPSHOT).distinct()
     facts = append_staged(warehouse, lookup(staged, published, SNAPSHOT, "left_anti"))

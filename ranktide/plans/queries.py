@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ranktide.analytics.results import with_channel_titles
 from ranktide.functions.statistics import total
-from ranktide.plans import daily, direct, latest, loading, repair, replay
+from ranktide.plans import daily, direct, latest, loading, repair, replay, run_log, versions
 from ranktide.plans.leaderboard import leaderboard_from_hits
 from ranktide.schemas import SNAPSHOT, STAGED_HITS
 from ranktide.sources import jdbc
@@ -105,7 +105,6 @@ def channels_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen staged channels; the whole dimension, with the added ones marked."""
     warehouse = _started_warehouse(spark, data_dir)
     added = loading.insert_new_channels(warehouse, read_dataset(spark, data_dir, "staged_hits"))
-    loading.verify_channel_key(warehouse)
     marks = added.select("channel_id", F.lit(True).alias("is_new"))
     return warehouse.channels.read().join(marks, "channel_id", "left").fillna({"is_new": False})
 
@@ -143,6 +142,13 @@ def videos_replace_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw hits' new snapshots; per day, what came in and was skipped, rejected, stored."""
+    warehouse = _started_warehouse(spark, data_dir)
+    run_log.load_new_snapshots(warehouse, read_dataset(spark, data_dir, "raw_hits"))
+    return warehouse.run_log.read().drop("logged_at", "job")
+
+
 def archive_replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all archived files; the appended facts with their file and channel title."""
     warehouse = _started_warehouse(spark, data_dir)
@@ -162,6 +168,12 @@ def videos_repair_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_snapshots(_started_warehouse(spark, data_dir))
 
 
+def video_dimension_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the facts into versions of each video's text and slim facts; the versions in use."""
+    split = versions.SplitVideos(spark, scratch_path(spark, "split-videos"))
+    return split.add(read_dataset(spark, data_dir, "videos")).summary()
+
+
 def video_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the one-row-per-video table from the facts, then merge the staged hits into it."""
     state = latest.video_state_table(spark, scratch_path(spark, "video-state"))

@@ -48,5 +48,5 @@ def repair_snapshots(warehouse: Warehouse, period: Period = ALL_DATES) -> DataFr
         return lookup(warehouse.videos.read(dates), damaged, SNAPSHOT, "left_semi")
 
     if dates:
-        warehouse.videos.replace_keys(damaged, rebuilt(damaged_rows(), snapshots), dates)
+        warehouse.videos.replace_keys(damaged, rebuilt(damaged_rows(), snapshots))
     return damaged_rows()

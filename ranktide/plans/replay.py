@@ -2,13 +2,15 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.operators.clean import CleanHits, clean_hits, note_problems
+from ranktide.operators.clean import clean_hits, note_problems
 from ranktide.operators.groups import first_row
+from ranktide.operators.joins import lookup
 from ranktide.period import ALL_DATES, Period
-from ranktide.plans.loading import Load, Mode, append_staged, replace_staged
+from ranktide.plans.loading import Load, Mode, publish_staging, stage
+from ranktide.plans.run_log import LoggedLoad, describe_extracts, log_load
 from ranktide.schemas import SNAPSHOT
 from ranktide.sources.archive import Archive, FlatArchive
 from ranktide.sources.csv_scan import CsvScan
@@ -18,16 +20,38 @@ from ranktide.storage import materialized
 FILE = ("object_key",)
 
 
-def _load_files(warehouse: Warehouse, scan: CsvScan, cleaned: CleanHits, mode: Mode) -> Load:
-    rejected = cleaned.rejected().unionByName(scan.unreadable(), allowMissingColumns=True)
-    rejected = warehouse.report("rejected_files", rejected)
-    staged = warehouse.staging.overwrite(cleaned.accepted(), extra=FILE)
+def _newest(files: DataFrame) -> DataFrame:
+    """Of the files for each snapshot, the one that was stored last."""
+    return first_row(files, SNAPSHOT, [F.desc("stored_at"), F.desc("object_key")])
+
+
+def _stage_files(warehouse: Warehouse, files: DataFrame, accepted: DataFrame, mode: Mode) -> None:
     if mode is Mode.APPEND:
-        facts = append_staged(warehouse, staged, origin=FILE)
-    else:
-        facts = replace_staged(warehouse, staged, staged.select(*SNAPSHOT).distinct(), origin=FILE)
-    warehouse.staging.drop()
-    return Load(facts, rejected)
+        stage(warehouse, accepted, origin=FILE)
+        return
+    holders = accepted.select(*SNAPSHOT, *FILE).distinct()
+    with materialized(_newest(holders.join(files.select(*FILE, "stored_at"), *FILE))) as chosen:
+        rows = lookup(accepted, chosen, (*SNAPSHOT, *FILE), "left_semi")
+        stage(warehouse, rows, chosen.select(*SNAPSHOT), FILE)
+
+
+def _load_files(
+    warehouse: Warehouse, files: DataFrame, scan: CsvScan, mode: Mode, *problems: Column
+) -> tuple[DataFrame, Load]:
+    """Load what was scanned from ``files``. Returns their sizes and previews, and the load."""
+    with materialized(scan.rows) as rows:
+        scan = CsvScan(rows)
+        cleaned = clean_hits(scan.records(), FILE)
+        cleaned = replace(cleaned, rows=note_problems(cleaned.rows, *problems))
+        with cleaned.computed_once():
+            rejected = cleaned.rejected().unionByName(scan.unreadable(), allowMissingColumns=True)
+            rejected = warehouse.report("rejected_files", rejected)
+            _stage_files(warehouse, files, cleaned.accepted(), mode)
+        dated = files.selectExpr(*FILE, "file_date AS date_extract")
+        extracts = dated.join(describe_extracts(scan.records(), FILE), list(FILE), "left")
+        extracts = warehouse.record("replayed_files", extracts)
+    facts, channels = publish_staging(warehouse)
+    return extracts, Load(facts, rejected, channels)
 
 
 def replay_archive(
@@ -35,16 +59,17 @@ def replay_archive(
     warehouse: Warehouse,
     period: Period = ALL_DATES,
     mode: Mode = Mode.APPEND,
-) -> Load:
+) -> LoggedLoad:
     """Load the records of every file named for a date in ``period``, each under its own date.
 
     A file is cleaned and ranked as one result list, and is rejected whole if it is unreadable or
     has a bad value. Snapshots that are stored already are appended again or replaced, as ``mode``
-    says; ``backfill_archive`` passes over them instead.
+    says; ``backfill_archive`` passes over them instead. Where several sound files hold a snapshot,
+    appending loads them all and replacing takes the newest.
     """
-    with materialized(archive.scan(period).rows) as rows:
-        scan = CsvScan(rows)
-        return _load_files(warehouse, scan, clean_hits(scan.records(), FILE), Mode(mode))
+    files = archive.files(period)
+    loaded = _load_files(warehouse, files, archive.scan(period, files), Mode(mode))
+    return log_load(warehouse, "replay", period, *loaded)
 
 
 def backfill_archive(
@@ -57,17 +82,11 @@ def backfill_archive(
     """
     stored = period.of(warehouse.videos.read()).select(*SNAPSHOT).distinct()
     dated = archive.files(period).withColumn("date_extract", F.col("file_date"))
-    newest = first_row(
-        dated.dropna(subset="date_extract"), SNAPSHOT, [F.desc("stored_at"), F.desc("object_key")]
-    )
+    newest = _newest(dated.dropna(subset="date_extract"))
     wanted = warehouse.record("backfill_files", newest.join(stored, list(SNAPSHOT), "anti"))
 
     misdated = F.when(F.expr("date_extract != file_date"), "date_extract differs from file name")
-    with materialized(archive.scan(period, wanted).rows) as rows:
-        scan = CsvScan(rows)
-        cleaned = clean_hits(scan.records(), FILE)
-        cleaned = replace(cleaned, rows=note_problems(cleaned.rows, misdated))
-        load = _load_files(warehouse, scan, cleaned, Mode.APPEND)
+    _, load = _load_files(warehouse, wanted, archive.scan(period, wanted), Mode.APPEND, misdated)
 
     outcomes = (
         load.rows.groupBy(*FILE)

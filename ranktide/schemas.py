@@ -122,3 +122,12 @@ VIDEOS = StructType(
 )
 
 STAGED_HITS = StructType([*VIDEOS, *_text("channel_title")])
+
+RUN_COUNTS = ("n_snapshots", "n_hits", "n_skipped", "n_rejected", "n_facts", "n_new_channels")
+RUN_LOG = StructType(
+    [
+        *_required(logged_at=TimestampNTZType(), job=StringType()),
+        StructField("date_extract", DateType()),
+        *_required(status=StringType(), **dict.fromkeys((*RUN_COUNTS, "n_channels"), LongType())),
+    ]
+)

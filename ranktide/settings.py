@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.ranktide.maxGroupRows"
 MAX_WHOLE_FILE_BYTES = "spark.ranktide.maxWholeFileBytes"
+TABLE_BUCKETS = "spark.ranktide.tableBuckets"
 JDBC_URL = "spark.ranktide.jdbcUrl"
 SHARED_LOCAL_PATHS = "spark.ranktide.sharedLocalPaths"
 
@@ -21,6 +22,11 @@ def max_whole_file_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(64 * 2**20)))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many buckets the streams divide their tables by search. It cannot change later."""
+    return int(spark.conf.get(TABLE_BUCKETS, "16"))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks share the application's JVM and disk."""
     return spark.conf.get("spark.master").partition("[")[0] == "local"

@@ -4,7 +4,7 @@ Spark's own append and overwrite modes move files one by one, so a job that stop
 leaves half a load behind or loses a partition. Here every write goes to a new folder, and becomes
 part of the table when a small file that lists the live folders is published::
 
-    <table>/data/write=<id>/[<date column>=<date>/]part-*.parquet
+    <table>/data/write=<id>/[<date column or bucket>=<value>/]part-*.parquet
     <table>/versions/<number>.json
 
 A job can therefore read a table while replacing it, and can stop anywhere without harm. Files from
@@ -13,19 +13,19 @@ version files must all stay. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ranktide.operators.joins import lookup
-from ranktide.period import distinct_dates
 from ranktide.storage import NewFolder, SharedPath
 
+_PLACE = "_place"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -37,10 +37,19 @@ class _Version:
     folders: list[str] = field(default_factory=list)
     base: str | None = None
     replaced_dates: list[str] = field(default_factory=list)
+    note: str | None = None
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Partitions by a hash of ``keys``, for a table without a date. It keeps its ``count``."""
 
+    keys: tuple[str, ...]
+    count: int
 
-def _date_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _conformed(column: StructField) -> str:
@@ -52,13 +61,16 @@ def _conformed(column: StructField) -> str:
 
 
 class Table:
-    """A Parquet table with a declared schema, partitioned by the date column ``by`` if given."""
+    """A Parquet table with a declared schema, partitioned ``by`` a date column or buckets."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, by: str | Buckets | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.by = by
+        self._layout = schema.simpleString() + (f" in {by}" if isinstance(by, Buckets) else "")
         self._data = f"{path}/data"
         self._written: list[NewFolder] = []
         self._last_seen = 0
@@ -88,35 +100,38 @@ class Table:
             self._publish(_Version(latest.number, exists=False))
         self.tidy()
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The table's rows as they are now, or those of some dates. Later writes do not show."""
-        version = self._current()
-        folders = [name for name in version.folders if dates is None or _date_of(name) in dates]
-        parts = [self._scan(folders, self.schema)] if folders else []
-        if version.base:
-            base = self.spark.read.schema(self.schema).parquet(version.base)
-            if version.replaced_dates:
-                base = base.where(~self._on(map(date.fromisoformat, version.replaced_dates)))
-            if dates is not None:
-                base = base.where(self._on(dates))
-            parts.append(base.select(*self.schema.names))
-        return reduce(DataFrame.union, parts) if parts else self._scan([], self.schema)
-
-    def stream(self) -> DataFrame:
-        """Every row that is written to the table, as a stream.
-
-        Rewriting a date delivers its rows again, so the consumer must not mind repeats. The rows
-        of a dataset that the table was created from are not included.
-        """
-        SharedPath(self.spark, self._data).make_folder()
-        # Spark lists the columns that it takes from folder names last.
-        layout = StructType([column for column in self.schema if column.name != self.by])
-        layout.add("write", "string")
-        if self.by:
-            layout.add(self.schema[self.by])
-        return self.spark.readStream.schema(layout).parquet(self._data).select(*self.schema.names)
+    def note(self) -> str | None:
+        """The text that was last published together with a write."""
+        return self._current().note
+
+    def read(self, dates: Collection[date] | None = None, extra: Sequence[str] = ()) -> DataFrame:
+        """The table's rows as they are now, or those of some dates. Later writes do not show.
 
-    def append(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+        ``extra`` names text columns that were written along with the rows.
+        """
+        schema = StructType([*self.schema, *(StructField(name, StringType()) for name in extra)])
+        partitions = None if dates is None else set(map(str, dates))
+        return self._rows(self._current(), schema, partitions).drop(_PLACE)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``. Only the partitions of the keys are read."""
+        return self._matching(self._current(), keys, self._partitions(keys)).drop(_PLACE)
+
+    def version_numbers(self) -> DataFrame:
+        """The ``number`` of every published version, as a stream."""
+        reader = self.spark.readStream.schema("number long").option("pathGlobFilter", "*.json")
+        return reader.json(f"{self.path}/versions")
+
+    def written_since(self, number: int) -> DataFrame:
+        """The current rows whose files version ``number`` did not have; all of them for 0."""
+        now, then = self._current(), self._version(number)
+        folders = sorted(set(now.folders) - set(then.folders))
+        new = replace(now, folders=folders, base=None if now.base == then.base else now.base)
+        return self._rows(new, self.schema).drop(_PLACE)
+
+    def append(
+        self, rows: DataFrame, extra: Sequence[str] = (), note: str | None = None
+    ) -> DataFrame:
         """Add rows and return them as read back.
 
         ``extra`` columns, such as where a row came from, are kept in the files and returned, but
@@ -124,41 +139,49 @@ class Table:
         """
         version = self._current()
         folders, written = self._write(rows, extra)
-        self._publish(replace(version, folders=version.folders + folders))
+        note = note or version.note
+        self._publish(replace(version, folders=version.folders + folders, note=note))
         return written
 
-    def overwrite(self, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    def overwrite(
+        self, rows: DataFrame, extra: Sequence[str] = (), note: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table, creating it if need be, and return them as read back."""
         latest = self._latest()
         folders, written = self._write(rows, extra)
-        self._publish(_Version(latest.number, folders=folders))
+        self._publish(_Version(latest.number, folders=folders, note=note))
         return written
 
     def replace_dates(self, dates: Collection[date], rows: DataFrame) -> None:
         """Make ``rows`` the whole content of some dates. A date without rows ends up empty."""
-        version = self._current()
-        folders, _ = self._write(rows.hint("rebalance", self.by))
-        if any(_date_of(name) not in dates for name in folders):
+        version, days = self._current(), set(map(str, dates))
+        folders, _ = self._write(rows)
+        if any(_partition_of(name) not in days for name in folders):
             raise ValueError("the new rows have dates that are not being replaced")
-        kept = [name for name in version.folders if _date_of(name) not in dates]
-        replaced = sorted({*version.replaced_dates, *map(str, dates)}) if version.base else []
-        self._publish(replace(version, folders=kept + folders, replaced_dates=replaced))
+        old = {name for name in version.folders if _partition_of(name) in days}
+        self._swap(version, old, days, folders)
 
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, dates: Collection[date] | None = None
-    ) -> None:
-        """Swap the stored rows that match a row of ``keys`` for ``rows``.
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Swap the stored rows that match a row of ``keys`` for ``rows``; return these as stored.
 
-        A partitioned table rewrites only the dates of ``keys``; pass them if they are known.
+        Only the folders that hold a match are rewritten, so new keys cost no more than an append.
+        What stays of those folders is kept apart from the new rows, so that folders do not grow.
         """
-        if self.by and dates is None:
-            dates = distinct_dates(keys, self.by)
-        others = lookup(self.read(dates), keys, keys.columns, "left_anti")
-        merged = others.unionByName(rows.select(*self.schema.names))
-        if self.by:
-            self.replace_dates(dates, merged)
-        else:
-            self.overwrite(merged)
+        version = self._current()
+        matches = self._matching(version, keys, self._partitions(keys))
+        places = {place for (place,) in matches.select(_PLACE).distinct().collect()}
+        old, base_dates = places & set(version.folders), places - set(version.folders)
+
+        folders, written = self._write(rows)
+        if places:
+            touched = self._rows(_Version(folders=sorted(old)), self.schema)
+            if base_dates:
+                base = self._rows(replace(version, folders=[]), self.schema, base_dates)
+                touched = touched.union(base)
+            folders += self._write(lookup(touched, keys, keys.columns, "left_anti"))[0]
+        if places or folders:
+            self._swap(version, old, base_dates, folders)
+        return written
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses, and that may go once no job is running on it."""
@@ -177,30 +200,78 @@ class Table:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.name in live]
 
-    def _on(self, dates: Iterable[date]) -> Column:
-        return F.col(self.by).isin(list(dates))
+    def _partition(self) -> Column:
+        if isinstance(self.by, Buckets):
+            return F.pmod(F.xxhash64(*self.by.keys), F.lit(self.by.count))
+        return F.col(self.by)
+
+    def _partitions(self, keys: DataFrame) -> set[str] | None:
+        """The partitions that keys can be stored in; None for all, which suits an empty table."""
+        version = self._current()
+        if not self.by or not (version.folders or version.base):
+            return None
+        return {str(value) for (value,) in keys.select(self._partition()).distinct().collect()}
+
+    def _matching(self, version: _Version, keys: DataFrame, within: set[str] | None) -> DataFrame:
+        found = lookup(self._rows(version, self.schema, within), keys, keys.columns, "left_semi")
+        return found.select(*self.schema.names, _PLACE)
+
+    def _rows(
+        self, version: _Version, schema: StructType, partitions: set[str] | None = None
+    ) -> DataFrame:
+        """A version's rows, each with its place: its folder, or its date in the base dataset."""
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        paths = [
+            f"{self._data}/{name}"
+            for name in version.folders
+            if partitions is None or _partition_of(name) in partitions
+        ]
+        if paths:
+            folder = F.regexp_extract("_metadata.file_path", r".*/(write=.*)/", 1)
+            rows = reader.parquet(*paths).select(*schema.names, folder.alias(_PLACE))
+        else:
+            nulls = F.lit(None).cast(schema.simpleString()).alias("row")
+            rows = self.spark.range(0).limit(0).select(nulls).selectExpr("row.*", f"'' {_PLACE}")
+        if not version.base:
+            return rows
+
+        base, day = self.spark.read.schema(schema).parquet(version.base), F.lit("")
+        if isinstance(self.by, str):
+            day = F.col(self.by)
+            base = base.where(~day.isin([*map(date.fromisoformat, version.replaced_dates)]))
+            if partitions is not None:
+                base = base.where(day.isin([*map(date.fromisoformat, partitions)]))
+        return rows.union(base.select(*schema.names, day.cast("string")))
 
     def _write(self, rows: DataFrame, extra: Sequence[str] = ()) -> tuple[list[str], DataFrame]:
         target = NewFolder(self.spark, self._data, "write=")
         self._written.append(target)
         rows = rows.selectExpr(*map(_conformed, self.schema), *extra)
-        rows.write.parquet(target.path, partitionBy=self.by)
+        if self.by:
+            name = "bucket" if isinstance(self.by, Buckets) else self.by
+            placed = rows.withColumn(name, self._partition()).hint("rebalance", name)
+            placed.write.parquet(target.path, partitionBy=name)
+        else:
+            rows.write.parquet(target.path)
         folders = self._folders_of(target.name)
-        return folders, self._scan(folders, rows.schema)
+        return folders, self._rows(_Version(folders=folders), rows.schema).drop(_PLACE)
 
     def _folders_of(self, write: str) -> list[str]:
-        """The folders that hold a write's files: one per date, or the write's own."""
+        """The folders that hold a write's files: one per partition, or the write's own."""
         if not self.by:
             return [write]
         names = SharedPath(self.spark, f"{self._data}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.by}=")]
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            nulls = F.lit(None).cast(schema.simpleString()).alias("row")
-            return self.spark.range(0).limit(0).select(nulls).select("row.*")
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
-        return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
+        return [f"{write}/{name}" for name in names if "=" in name]
+
+    def _swap(self, version: _Version, old: set[str], base_dates: set[str], new: list[str]) -> None:
+        """Publish ``new`` folders in place of ``old`` ones and of some dates of the base."""
+        if version.base and isinstance(self.by, str):
+            replaced = sorted({*version.replaced_dates, *base_dates})
+            version = replace(version, replaced_dates=replaced)
+        elif base_dates:
+            version = replace(version, base=None)
+        kept = [name for name in version.folders if name not in old]
+        self._publish(replace(version, folders=kept + new))
 
     def _live_writes(self) -> set[str]:
         return {folder.partition("/")[0] for folder in self._latest().folders}
@@ -217,19 +288,22 @@ class Table:
                 stride *= 2
             else:
                 stride //= 2
-        if not self._last_seen:
+        return self._version(self._last_seen)
+
+    def _version(self, number: int) -> _Version:
+        if not number:
             return _Version(exists=False)
-        return _Version(**json.loads(self._version_file(self._last_seen).read_text()))
+        return _Version(**json.loads(self._version_file(number).read_text()))
 
     def _current(self) -> _Version:
         version = self._latest()
         if not version.exists:
             raise FileNotFoundError(f"table {self.path} does not exist")
-        if version.schema != self.schema.simpleString():
+        if version.schema != self._layout:
             raise TypeError(f"table {self.path} is stored as {version.schema}")
         return version
 
     def _publish(self, changed: _Version) -> None:
         """Publish the successor of a version; this fails if another writer got there first."""
-        version = replace(changed, number=changed.number + 1, schema=self.schema.simpleString())
+        version = replace(changed, number=changed.number + 1, schema=self._layout)
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))

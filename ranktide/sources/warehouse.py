@@ -5,13 +5,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranktide.schemas import CHANNELS, STAGED_HITS, VIDEOS
+from ranktide.operators.checks import ensure_channel_key
+from ranktide.schemas import CHANNELS, RUN_LOG, STAGED_HITS, VIDEOS
 from ranktide.sources.table import Table
 from ranktide.storage import record, report
 
 
 class Warehouse:
-    """The three tables at ``location``. One job at a time may write to them."""
+    """The three tables at ``location``, and the log of their loads. One job at a time may write."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -19,6 +20,7 @@ class Warehouse:
         self.staging = Table(spark, f"{location}/staging", STAGED_HITS)
         self.channels = Table(spark, f"{location}/channels", CHANNELS)
         self.videos = Table(spark, f"{location}/videos", VIDEOS, by="date_extract")
+        self.run_log = Table(spark, f"{location}/run_log", RUN_LOG)
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -33,7 +35,11 @@ class Warehouse:
         return self
 
     def start_from(self, channels: str, videos: str) -> "Warehouse":
-        """Create the warehouse on top of two existing Parquet datasets, without copying them."""
+        """Create the warehouse on top of two existing Parquet datasets, without copying them.
+
+        Raises ``ConstraintError``, and creates nothing, if a channel id is null or repeated.
+        """
+        ensure_channel_key(self.spark.read.schema(CHANNELS).parquet(channels))
         self.channels.create_from(channels)
         self.videos.create_from(videos)
         return self

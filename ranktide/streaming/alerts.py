@@ -1,7 +1,5 @@
 """Alerts for videos that jump into or drop out of a search's top ten overnight."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +8,12 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from ranktide.analytics.histories import day_over_day
 from ranktide.functions.ranks import TOP_TEN
 from ranktide.operators.entries import ENTRY_KEY
-from ranktide.period import distinct_dates
-from ranktide.schemas import VIDEOS
+from ranktide.operators.joins import lookup
+from ranktide.schemas import SNAPSHOT, VIDEOS
 from ranktide.sources.table import Table
+from ranktide.storage import materialized
 from ranktide.streaming.runner import Run
 
-DAY = timedelta(days=1)
 RANKS = StructType([VIDEOS[name] for name in (*ENTRY_KEY, "rank")])
 ALERTS = StructType(
     [
@@ -41,8 +39,8 @@ def overnight_alerts(ranks: DataFrame, top_n: int = TOP_TEN) -> DataFrame:
 class RankAlerts:
     """The ``alerts`` table. A late fact can add, change or remove alerts of its day and the next.
 
-    Ranks are kept in a table by date rather than in stream state. A batch then reads only the days
-    around its own, however long the history grows.
+    Ranks are kept in a table by date rather than in stream state. A batch then recomputes only its
+    own searches on the days around its own, however long the history grows.
     """
 
     def __init__(self, spark: SparkSession, location: str, top_n: int = TOP_TEN):
@@ -57,8 +55,15 @@ class RankAlerts:
     def _apply(self, batch: DataFrame) -> None:
         self.alerts.tidy()
         # A retried batch stores its ranks twice, which changes no video's best rank.
-        arrived = distinct_dates(self.ranks.append(batch))
-        affected = {*arrived, *(day + DAY for day in arrived)}
-        ranks = self.ranks.read({*affected, *(day - DAY for day in arrived)})
-        alerts = overnight_alerts(ranks, self.top_n)
-        self.alerts.replace_dates(affected, alerts.where(F.col("date_extract").isin(affected)))
+        arrived = self.ranks.append(batch).select(*SNAPSHOT).distinct()
+        with materialized(arrived) as snapshots:
+            affected = _shifted(snapshots, 0, 1)
+            ranks = self.ranks.matching(_shifted(snapshots, -1, 0, 1))
+            alerts = lookup(overnight_alerts(ranks, self.top_n), affected, SNAPSHOT, "left_semi")
+            self.alerts.replace_keys(affected, alerts)
+
+
+def _shifted(snapshots: DataFrame, *days: int) -> DataFrame:
+    """The snapshots of the same searches so many days later."""
+    dates = F.array(*(F.date_add("date_extract", number) for number in days))
+    return snapshots.withColumn("date_extract", F.explode(dates))

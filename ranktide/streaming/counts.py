@@ -9,7 +9,8 @@ from ranktide.functions.ranks import TOP_N
 from ranktide.functions.responses import item_count
 from ranktide.functions.values import hour_start
 from ranktide.schemas import SEARCH
-from ranktide.sources.table import Table
+from ranktide.settings import table_buckets
+from ranktide.sources.table import Buckets, Table
 from ranktide.streaming.runner import Run
 
 
@@ -23,7 +24,8 @@ class ChannelStandings:
     )
 
     def __init__(self, spark: SparkSession, location: str, top_n: int = TOP_N):
-        self.standings = Table(spark, location, StructType.fromDDL(self.COLUMNS)).create()
+        schema, by_search = StructType.fromDDL(self.COLUMNS), Buckets(SEARCH, table_buckets(spark))
+        self.standings = Table(spark, location, schema, by_search).create()
         self.top_n = top_n
 
     def start(self, videos: DataFrame, run: Run) -> StreamingQuery:

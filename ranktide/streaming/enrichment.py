@@ -1,8 +1,8 @@
 """Giving hits their counters while a run is still fetching pages and lookups.
 
 Spark's outer join of two streams needs a watermark, which would lose late rows and hold back the
-last unmatched hits. So both sides are kept in tables by date, and each batch matches anew the dates
-that it touches.
+last unmatched hits. So both sides are kept in tables by date. A batch matches anew only the videos
+and days that it names, and writes only the hits that are new or have a new answer.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,9 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from ranktide.functions.responses import lookup_fields, names_video
 from ranktide.operators.extract import page_items
 from ranktide.operators.groups import Groups
-from ranktide.period import distinct_dates
 from ranktide.schemas import COUNTERS, SEARCH_PAGES, SNAPSHOT, VIDEO_DETAILS
 from ranktide.sources.table import Table
+from ranktide.storage import Scratch
 from ranktide.streaming.runner import Run
 
 MAX_WAIT = "INTERVAL 1 HOUR"
@@ -75,9 +75,13 @@ class HitEnrichment:
 
     def _apply(self, batch: DataFrame) -> None:
         self.hits.tidy()
-        dates = distinct_dates(batch)
-        # A retried batch stores its lookups twice, which changes no match.
-        self.lookups.append(batch.where(F.isnotnull("lookup_seq")))
-        arrived = batch.where(F.isnull("lookup_seq"))
-        hits = self.hits.read(dates).unionByName(arrived).select(*_HIT.names).distinct()
-        self.hits.replace_dates(dates, match_lookups(hits, self.lookups.read(dates)))
+        with Scratch() as scratch:
+            batch = scratch.store("batch", batch)
+            touched = scratch.store("touched", batch.select(*VIDEO_DAY).distinct())
+            # A retried batch stores its lookups twice, which changes no match.
+            self.lookups.append(batch.where(F.isnotnull("lookup_seq")))
+            stored = self.hits.matching(touched)
+            hits = stored.unionByName(batch.where(F.isnull("lookup_seq"))).select(*_HIT.names)
+            matched = match_lookups(hits.distinct(), self.lookups.matching(touched))
+            changed = scratch.store("changed", matched.subtract(stored))
+            self.hits.replace_keys(changed.select("date_extract", "fetch_seq", "item_pos"), changed)

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ranktide.operators.joins import lookup
-from ranktide.period import distinct_dates
 from ranktide.plans.loading import Mode, load_hits
 from ranktide.schemas import HITS, SNAPSHOT
 from ranktide.sources.table import Table
@@ -25,7 +24,8 @@ def ingest_snapshots(hits: DataFrame, warehouse: Warehouse, run: Run) -> Streami
     """Load a stream of raw hits whose files each hold whole snapshots.
 
     A snapshot replaces its stored rows, so neither a retried batch nor a snapshot that lands
-    again adds a row twice. A rejected snapshot is quarantined and does not stop the stream.
+    again adds a row twice; one that is new rewrites nothing. A rejected snapshot is quarantined
+    and does not stop the stream.
     """
     warehouse.set_up()
     quarantine = quarantine_table(warehouse)
@@ -34,9 +34,7 @@ def ingest_snapshots(hits: DataFrame, warehouse: Warehouse, run: Run) -> Streami
         warehouse.videos.tidy()
         quarantine.tidy()
         rejected = load_hits(warehouse, batch, Mode.REPLACE).rejected
-        dates = distinct_dates(rejected)
-        if dates:
-            rows = lookup(batch, rejected, SNAPSHOT)
-            quarantine.replace_keys(rejected.select(*SNAPSHOT), rows, dates)
+        if not rejected.isEmpty():
+            quarantine.replace_keys(rejected.select(*SNAPSHOT), lookup(batch, rejected, SNAPSHOT))
 
     return run.start(hits.select(*HITS.names), load_batch)

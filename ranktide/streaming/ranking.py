@@ -10,7 +10,9 @@ from ranktide.operators.clean import drop_null_keys, keep_first_hits
 from ranktide.operators.groups import first_rows
 from ranktide.operators.joins import lookup
 from ranktide.schemas import HITS, SEARCH, SNAPSHOT, VIDEOS
-from ranktide.sources.table import Table
+from ranktide.settings import table_buckets
+from ranktide.sources.table import Buckets, Table
+from ranktide.storage import materialized
 from ranktide.streaming.runner import Run
 
 _KEPT = (*SNAPSHOT, "video_id", "title", "channel_id", "channel_title", "hit_seq")
@@ -25,12 +27,13 @@ class CurrentRanking:
 
     A snapshot may be split over batches. A hit that has fallen below the top can never return to
     it, so the top itself is all that must be remembered. The newest dates are kept apart, because
-    a snapshot with no usable hit still supersedes older ones.
+    a snapshot with no usable hit still supersedes older ones. A batch reranks only its searches.
     """
 
     def __init__(self, spark: SparkSession, location: str, top_n: int = TOP_N):
-        self.ranking = Table(spark, f"{location}/ranking", CURRENT_RANKING).create()
-        self.dates = Table(spark, f"{location}/dates", NEWEST_DATES).create()
+        by_search = Buckets(SEARCH, table_buckets(spark))
+        self.ranking = Table(spark, f"{location}/ranking", CURRENT_RANKING, by_search).create()
+        self.dates = Table(spark, f"{location}/dates", NEWEST_DATES, by_search).create()
         self.top_n = top_n
 
     def start(self, hits: DataFrame, run: Run) -> StreamingQuery:
@@ -40,10 +43,12 @@ class CurrentRanking:
     def _apply(self, batch: DataFrame) -> None:
         self.dates.tidy()
         self.ranking.tidy()
-        seen = self.dates.read().unionByName(batch.select(*SNAPSHOT))
-        newest = self.dates.overwrite(
-            seen.groupBy(*SEARCH).agg(F.max("date_extract").alias("date_extract"))
-        )
-        hits = self.ranking.read().drop("rank").unionByName(drop_null_keys(batch))
-        current = keep_first_hits(lookup(hits, newest, SNAPSHOT, "left_semi"))
-        self.ranking.overwrite(first_rows(current, SNAPSHOT, ["hit_seq"], self.top_n, "rank"))
+        latest = F.max("date_extract").alias("date_extract")
+        with materialized(batch.groupBy(*SEARCH).agg(latest)) as arrived:
+            searches = arrived.select(*SEARCH)
+            seen = self.dates.matching(searches).union(arrived)
+            newest = self.dates.replace_keys(searches, seen.groupBy(*SEARCH).agg(latest))
+            hits = self.ranking.matching(searches).drop("rank").unionByName(drop_null_keys(batch))
+            current = keep_first_hits(lookup(hits, newest, SNAPSHOT, "left_semi"))
+            top = first_rows(current, SNAPSHOT, ["hit_seq"], self.top_n, "rank")
+            self.ranking.replace_keys(searches, top)

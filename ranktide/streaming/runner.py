@@ -1,6 +1,6 @@
 """Reading landing folders as streams, and starting the jobs that consume them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stateful stream turns adaptive execution off, but merging its stored output is a batch job.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 
 def read_landing(
@@ -63,8 +65,28 @@ class Run:
 
         def merge(batch: DataFrame) -> None:
             # Reading a stateful batch twice would run its aggregation twice.
-            with materialized(batch) as changed:
+            with materialized(batch) as changed, overridden(batch.sparkSession, _ADAPTIVE):
                 table.tidy()
                 table.replace_keys(changed.select(*keys), changed)
 
         return self.start(aggregate, merge, mode="update")
+
+
+def follow(table: Table, run: Run, columns: Sequence[str]) -> tuple[DataFrame, StreamingQuery]:
+    """Some columns of every row that a table has published, as a stream, and the job that feeds it.
+
+    A table's folders also hold writes that never took effect, and lack the dataset that it was
+    created from. So the feeding job watches the table's versions, and copies what they add into
+    the progress folder of ``run``. Rewritten rows come again; the consumer must not mind repeats.
+    """
+    inbox = f"{run.checkpoint}/published"
+    SharedPath(table.spark, inbox).make_folder()
+
+    def copy(versions: DataFrame) -> None:
+        (first,) = versions.groupBy().min("number").first()
+        table.written_since(first - 1).select(*columns).write.parquet(inbox, mode="append")
+
+    feeding = Run(f"{run.checkpoint}/versions", run.every).start(table.version_numbers(), copy)
+    if not run.every:
+        feeding.awaitTermination()
+    return read_landing(table.spark, inbox, StructType([table.schema[c] for c in columns])), feeding

@@ -13,7 +13,7 @@ from ranktide.settings import MAX_WHOLE_FILE_BYTES, overridden
 from ranktide.sources.archive import Archive, FlatArchive
 from ranktide.sources.warehouse import Warehouse
 from tests.comparison import assert_rows
-from tests.rows import archive_file, csv_body, day, frame, hit, item, page, statistics
+from tests.rows import NOON, archive_file, csv_body, day, fact, frame, hit, item, page, statistics
 
 # Pieces of made-up text that CSV readers and writers tend to get wrong.
 PIECES = [*'",\n\r\\ \t#;\x00\x1a\ufeff\u2028', "\r\n", '""', "NA", "null", "ё", "🎈"]
@@ -93,6 +93,28 @@ def test_a_damaged_file_gives_no_records_and_is_reported(spark, archive, either_
     assert_rows(scan.records().select("object_key", "video_id"), [("../8", "a"), ("../8", "b")])
 
 
+def test_a_files_size_does_not_decide_how_it_is_judged(spark, archive):
+    random, header = Random(3), csv_body([]).rstrip()
+    good = csv_body([hit(1, 0, "a", title='two\r\n"lines"'), hit(1, 1, "b")], "\r\n")
+
+    # The damage is made up for the test.
+    def damaged() -> str:
+        at = random.choice([0, len(good), len(good) - 1, random.randrange(len(header), len(good))])
+        return good[:at] + random.choice(["", *PIECES]) + good[at + random.choice([0, 1, 999]) :]
+
+    unsound = [good[:-1], "\ufeff" + good, "\ufeff" + header, header + "\r", good + '"open\n']
+    bodies = [*unsound, *(damaged() for _ in range(300))]
+    files = [archive_file(str(number), body) for number, body in enumerate(bodies)]
+    archive.restore(frame(spark, "archive_files", files))
+    whole = archive.scan()
+    with overridden(spark, {MAX_WHOLE_FILE_BYTES: "0"}):
+        by_lines = archive.scan()
+    assert_rows(by_lines.records(), whole.records())
+    assert_rows(by_lines.unreadable(), whole.unreadable())
+    faulty = {int(row.object_key) for row in whole.unreadable().collect()}
+    assert faulty >= set(range(len(unsound))) and 100 < len(faulty) < 295
+
+
 def test_archiving_a_snapshot_again_replaces_only_its_file(spark, archive):
     other_search = hit(1, 0, "d", search_query="Cartoons")
     first = [hit(1, 0, "a"), hit(1, 1, "b"), hit(2, 0, "c"), other_search]
@@ -135,6 +157,52 @@ def test_replaying_what_the_daily_load_archived_gives_the_same_warehouse(
     assert_rows(rebuilt.videos.read(), warehouse.videos.read())
 
 
+def test_loads_log_every_day_and_warn_when_they_store_nothing(spark, archive, warehouse, caplog):
+    daily = run_daily_load(*calls(spark), archive, warehouse, period=Period(day(0), day(2)))
+    replay = replay_archive(archive, warehouse, Period(day(2), day(2)))
+
+    assert (daily.n_facts, replay.n_facts) == (2, 0)
+    assert "the replay load stored nothing for 2024-03-02" in caplog.text
+    assert_rows(
+        warehouse.run_log.read().drop("logged_at"),
+        [
+            ("daily", day(0), "no_input", 0, 0, 0, 0, 0, 0, 0),
+            ("daily", day(1), "loaded", 1, 4, 0, 0, 2, 1, 1),
+            ("daily", day(2), "nothing_loaded", 1, 1, 0, 1, 0, 0, 1),
+            ("replay", day(2), "nothing_loaded", 1, 1, 0, 1, 0, 0, 1),
+        ],
+    )
+    extracts = spark.read.parquet(f"{warehouse.location}/reports/extracts")
+    assert_rows(extracts.select("preview.video_id"), [(["a", None, "b", "a"],), (["b"],)])
+
+
+def test_a_replacing_replay_takes_the_newest_sound_file_of_a_snapshot(spark, archive, warehouse):
+    versions = [
+        [hit(1, 0, "a"), hit(1, 1, "b", "unused")],
+        [hit(1, 0, "c"), hit(1, 1, "a")],
+        [hit(1, 0, "d", view_count="n/a")],
+    ]
+    files = [
+        archive_file(f"{9 - n}_{day(1)}.csv", csv_body(hits), stored_at=NOON.replace(minute=n))
+        for n, hits in enumerate(versions)
+    ]
+    archive.restore(frame(spark, "archive_files", files))
+    replay_archive(archive, warehouse, mode=Mode.REPLACE)
+    assert_rows(warehouse.videos.read().select("rank", "video_id"), [(1, "c"), (2, "a")])
+    assert_rows(warehouse.channels.read(), [("c1", None)])
+
+
+def test_a_backfill_opens_only_the_dates_that_it_lacks(spark, archive, warehouse):
+    archive.write(frame(spark, "raw_hits", [hit(1, 0, "a"), hit(2, 0, "b")]))
+    warehouse.videos.append(frame(spark, "videos", [fact(1, 1, "a")]))
+    # A checksum that is made up for the test makes any read of the first day's file fail.
+    stored = csv_files(archive)[0]
+    stored.with_name(f".{stored.name}.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    assert_rows(backfill_archive(archive, warehouse).select("date_extract"), [(day(2),)])
+    with pytest.raises(Exception, match="Checksum"):
+        archive.scan().records().collect()
+
+
 def test_a_failed_archive_does_not_stop_the_load(spark, warehouse, tmp_path):
     (tmp_path / "not a folder").touch()
     broken = Archive(spark, str(tmp_path / "not a folder"))

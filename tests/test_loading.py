@@ -5,15 +5,18 @@ import pytest
 from ranktide.analytics.channels import leaderboard
 from ranktide.analytics.histories import day_over_day
 from ranktide.operators.checks import ConstraintError
+from ranktide.period import Period
 from ranktide.plans import loading
 from ranktide.plans.latest import merge_sightings, video_state_table
 from ranktide.plans.leaderboard import leaderboard_from_hits
 from ranktide.plans.loading import Mode, finish_stopped_run, load_hits
 from ranktide.plans.repair import repair_snapshots
+from ranktide.plans.run_log import load_new_snapshots
+from ranktide.plans.versions import SplitVideos
 from ranktide.sources.warehouse import Warehouse
 from ranktide.storage import SharedPath
 from tests.comparison import assert_rows
-from tests.rows import day, fact, frame, hit
+from tests.rows import day, fact, frame, hit, write_folder
 
 TWO_DAYS = [
     hit(1, 0, "v1", "c1", view_count="3000000000", like_count="10", channel_title="Alpha"),
@@ -105,20 +108,39 @@ def test_replacing_empties_a_snapshot_without_videos_and_keeps_a_rejected_one(wa
     assert_rows(result.rejected.select("reason"), [("invalid like_count: 3000000000",)])
 
 
-@pytest.mark.parametrize(("table", "step"), [("videos", "append"), ("staging", "drop")])
-def test_a_stopped_load_is_finished_exactly_once(spark, warehouse, monkeypatch, table, step):
-    monkeypatch.setattr(warehouse.tables[table], step, stop)
+@pytest.mark.parametrize("mode", Mode)
+@pytest.mark.parametrize("table", ["channels", "videos", "staging"])
+def test_a_stopped_load_is_finished_as_it_was_meant(spark, warehouse, monkeypatch, table, mode):
+    warehouse.videos.append(frame(spark, "videos", [fact(1, 1, "old"), fact(3, 1, "old")]))
+    old = stored_facts(warehouse).collect()
+    for step in ("append", "replace_keys", "drop"):
+        monkeypatch.setattr(warehouse.tables[table], step, stop)
     with pytest.raises(Stop):
-        load(warehouse, TWO_DAYS)
+        load(warehouse, [*TWO_DAYS, hit(3, 0, None)], mode)
 
     restarted = Warehouse(spark, warehouse.location)
     assert restarted.staging.exists()
     finish_stopped_run(restarted)
     assert finish_stopped_run(restarted).isEmpty()
-    assert_rows(stored_facts(restarted), FACTS)
+    assert_rows(stored_facts(restarted), FACTS + old * (mode is Mode.APPEND))
     assert_rows(restarted.channels.read(), CHANNELS)
 
 
+def test_stored_snapshots_are_skipped_and_every_run_is_logged(spark, warehouse):
+    hits = frame(spark, "raw_hits", TWO_DAYS)
+    assert load_new_snapshots(warehouse, hits, Period(day(1), day(1))).n_facts == 3
+    assert load_new_snapshots(warehouse, hits).n_facts == 3
+    assert_rows(stored_facts(warehouse), FACTS)
+    assert_rows(
+        warehouse.run_log.read().drop("logged_at", "job"),
+        [
+            (day(1), "loaded", 1, 6, 0, 0, 3, 2, 2),
+            (day(1), "nothing_loaded", 1, 6, 1, 0, 0, 0, 2),
+            (day(2), "loaded", 1, 3, 0, 0, 3, 1, 3),
+        ],
+    )
+
+
 def test_facts_are_not_written_without_their_channels(warehouse, monkeypatch):
     monkeypatch.setattr(loading, "insert_new_channels", lambda *_: None)
     with pytest.raises(ConstraintError, match="stored channel"):
@@ -126,13 +148,43 @@ def test_facts_are_not_written_without_their_channels(warehouse, monkeypatch):
     assert warehouse.videos.read().isEmpty()
 
 
-def test_a_repeated_channel_is_detected_and_only_a_reset_clears_it(spark, warehouse):
+def test_a_repeated_channel_stops_a_load_and_only_a_reset_clears_it(spark, warehouse):
     warehouse.channels.append(frame(spark, "channels", [{"channel_id": "c1"}] * 2))
     with pytest.raises(ConstraintError, match="unique"):
-        loading.verify_channel_key(warehouse.set_up())
+        load(warehouse.set_up(), TWO_DAYS)
+    assert warehouse.videos.read().isEmpty()
     assert warehouse.set_up(reset=True).channels.read().isEmpty()
 
 
+def test_a_dimension_with_a_repeated_channel_is_not_adopted(spark, tmp_path):
+    folder = write_folder(tmp_path, channels=[{"channel_id": "c1"}] * 2)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(ConstraintError, match="unique"):
+        warehouse.start_from(f"{folder}/channels.parquet", f"{folder}/videos.parquet")
+    assert not warehouse.channels.exists()
+
+
+def test_a_later_day_adds_versions_and_leaves_earlier_slim_facts_alone(spark, tmp_path):
+    first = [fact(1, 1, "a", title="z"), *[fact(1, 2, "a", title="")] * 2]
+    second = [fact(2, 1, "a", title="z"), fact(2, 2, "a"), fact(2, 3, "b")]
+    split = SplitVideos(spark, str(tmp_path)).add(frame(spark, "videos", first))
+    files = set(split.facts.read().inputFiles())
+    for _ in range(2):
+        split.add(frame(spark, "videos", second))
+
+    assert files < set(split.facts.read().inputFiles())
+    assert_rows(split.restored(), frame(spark, "videos", first + second))
+    assert_rows(
+        split.summary().select("video_id", "version_no", "title", "last_seen", "n_facts"),
+        [
+            ("a", 1, "", day(1), 2),
+            ("a", 2, "z", day(2), 2),
+            ("a", 3, None, day(2), 1),
+            ("b", 1, None, day(2), 1),
+        ],
+    )
+
+
 def test_a_repair_survives_a_stop_and_leaves_nothing_to_repair(spark, warehouse, monkeypatch):
     sound = [fact(1, 1, "a", region_code="US")]
     damaged = [fact(1, 4, "b"), fact(1, 4, "a", view_count=None), fact(1, 7, "b", view_count=9)]

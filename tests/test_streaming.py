@@ -8,16 +8,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ranktide.definitions import sql_definition
+from ranktide.schemas import VIDEOS
 from ranktide.sources.datasets import DATASETS
+from ranktide.sources.warehouse import Warehouse
+from ranktide.storage import SharedPath
 from ranktide.streaming.alerts import RankAlerts
 from ranktide.streaming.counts import ApiUsage, ChannelStandings
 from ranktide.streaming.enrichment import HitEnrichment
 from ranktide.streaming.ingest import ingest_snapshots, quarantine_table
 from ranktide.streaming.ranking import CurrentRanking
-from ranktide.streaming.runner import Run, read_landing
+from ranktide.streaming.runner import Run, follow, read_landing
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.rows import NOON, day, fact, frame, hit, item, land, page, statistics
+from tests.rows import NOON, day, fact, frame, hit, item, land, page, statistics, write_folder
 
 TABLES = awkward_tables(seed=1)
 FEEDS = ("search_pages", "video_details")
@@ -174,12 +177,72 @@ def test_usage_counts_repeated_calls_once(spark, landing, location, awkward_dir)
 
 
 def test_standings_can_follow_the_warehouses_facts(spark, warehouse, location, tmp_path):
-    job = ChannelStandings(spark, location)
-    query = job.start(warehouse.videos.stream(), Run(str(tmp_path / "progress"), "1 second"))
+    job, run = ChannelStandings(spark, location), Run(str(tmp_path / "progress"), "1 second")
+    stream, feeding = follow(warehouse.videos, run, VIDEOS.names)
+    queries = feeding, job.start(stream, run)
     try:
         for facts in ([fact(1, 5, "a")], [fact(1, 3, "a"), fact(2, 4, "a")]):
             warehouse.videos.append(frame(spark, "videos", facts))
-            query.processAllAvailable()
+            for query in queries:
+                query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     assert_rows(job.standings.read(), [("cartoons", "RU", "c1", 2, 2, 3, day(1), day(2))])
+
+
+def test_followers_see_adopted_and_published_facts_only(spark, tmp_path, monkeypatch):
+    folder = write_folder(tmp_path / "in", videos=[fact(1, 30, "a", "adopted")])
+    table = Warehouse(spark, str(tmp_path)).videos.create_from(f"{folder}/videos.parquet")
+    table.append(frame(spark, "videos", [fact(2, 3, "a", "published")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(SharedPath, "publish_text", lambda *_: None)
+        table.append(frame(spark, "videos", [fact(3, 50, "a", "never published")]))
+
+    standings = ChannelStandings(spark, str(tmp_path / "standings"))
+    alerts = RankAlerts(spark, str(tmp_path / "alerts"))
+    for number, job in enumerate([standings, alerts]):
+        run = Run(str(tmp_path / f"progress {number}"))
+        job.start(follow(table, run, VIDEOS.names)[0], run).awaitTermination()
+    assert_rows(standings.standings.read().select("channel_id"), [("adopted",), ("published",)])
+    assert_rows(alerts.alerts.read().select("date_extract", "alert"), [(day(2), "jump")])
+
+
+def test_ten_batches_of_new_snapshots_rewrite_no_stored_fact(spark, warehouse, tmp_path):
+    for number in range(10):
+        land(tmp_path / "landing", "raw_hits", [hit(1, 0, "a", search_query=str(number))])
+    hits = read_landing(spark, str(tmp_path / "landing"), DATASETS["raw_hits"], files_per_batch=1)
+    ingest_snapshots(hits, warehouse, Run(str(tmp_path / "progress"))).awaitTermination()
+    for version in (1, 2, 6, 10):
+        assert warehouse.videos.written_since(version).count() == 11 - version
+
+
+@pytest.mark.parametrize(
+    ("kind", "table", "source", "rows"),
+    [
+        (CurrentRanking, "ranking", "raw_hits", [hit(1, 0, "a"), hit(2, 0, "b")]),
+        (ChannelStandings, "standings", "videos", [fact(1, 1, "a"), fact(2, 1, "a")]),
+    ],
+)
+def test_a_batch_rewrites_only_its_own_buckets(spark, landing, location, kind, table, source, rows):
+    job, files = kind(spark, location), []
+    for row, n_searches in zip(rows, (30, 1)):
+        landing.add(source, [row | {"search_query": str(number)} for number in range(n_searches)])
+        landing.catch_up(job.start, source)
+        files.append(set(getattr(job, table).read().inputFiles()))
+    assert len(files[0]) > 8 and len(files[0] - files[1]) == 1
+    assert getattr(job, table).read().count() == 30
+
+
+def test_another_search_rewrites_no_alert_or_enriched_hit_of_the_day(spark, tmp_path):
+    alerts, enrichment = RankAlerts(spark, str(tmp_path)), HitEnrichment(spark, str(tmp_path))
+    facts, calls = Landing(spark, tmp_path / "ranks"), Landing(spark, tmp_path / "hits")
+    files = []
+    for seq, region in enumerate(["RU", "US"]):
+        facts.add("videos", [fact(on, 12 - on, "a", region_code=region) for on in (1, 2)])
+        facts.catch_up(alerts.start, "videos")
+        calls.add("search_pages", [page(seq, 0, [item("a")], region_code=region)])
+        calls.add("video_details", [statistics(seq, "a", "5")])
+        calls.catch_up(enrichment.start, *FEEDS)
+        files.append({*alerts.alerts.read().inputFiles(), *enrichment.hits.read().inputFiles()})
+    assert files[0] < files[1] and len(files[1]) == 4

@@ -3,7 +3,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from ranktide.operators.components import connected_components
 from ranktide.schemas import CHANNELS, VIDEOS
+from ranktide.settings import SHARED_LOCAL_PATHS, overridden
 from ranktide.sources.datasets import dataset_path
 from ranktide.sources.table import Table
 from ranktide.storage import SharedPath, materialized, scratch_path
@@ -105,3 +107,19 @@ def test_scratch_tables_live_in_the_checkpoint_folder_and_are_removed(spark):
         folder = rows.inputFiles()[0].split("/")[-2]
         assert folder in SharedPath(spark, root).names()
     assert folder not in SharedPath(spark, root).names()
+
+
+def test_a_loop_leaves_only_its_result_in_the_checkpoint_folder(spark):
+    root = SharedPath(spark, scratch_path(spark, "x").rpartition("/")[0])
+    before = set(root.names())
+    chain = connected_components(spark.range(12).selectExpr("id AS a", "id + 1 AS b"))
+    assert chain.select("component").distinct().count() == 1
+    assert len(set(root.names()) - before) == 1
+
+
+def test_a_cluster_refuses_a_local_checkpoint_folder_unless_it_is_mounted(spark, monkeypatch):
+    monkeypatch.setattr("ranktide.storage.runs_on_one_machine", lambda _: False)
+    with pytest.raises(RuntimeError, match="local folder"):
+        scratch_path(spark, "x")
+    with overridden(spark, {SHARED_LOCAL_PATHS: "true"}):
+        assert scratch_path(spark, "x")
