@@ -14,7 +14,7 @@ from ranktide.llm.arrays import offsets_of, owners_of, ranges
 from ranktide.llm.bagminhash import shingle_bags
 from ranktide.llm.columns import text_slices
 from ranktide.operators.joins import lookup
-from ranktide.storage import checkpointed
+from ranktide.storage import Scratch
 
 # What a node costs a block besides its text; this bounds the number of short texts in a block.
 _NODE_BYTES = 2048
@@ -82,7 +82,7 @@ def _in_blocks(grouped: DataFrame, block_bytes: int) -> DataFrame:
     """Add each group's ``n_blocks``: enough to bound a block, and more for larger groups."""
     by_bytes = F.ceil(F.sum(F.col("n_bytes") + _NODE_BYTES) / block_bytes)
     n_blocks = F.greatest(by_bytes, F.floor(F.sqrt(F.count("*") / 16))).alias("n_blocks")
-    return checkpointed(lookup(grouped, grouped.groupBy("group").agg(n_blocks), ["group"]))
+    return lookup(grouped, grouped.groupBy("group").agg(n_blocks), ["group"])
 
 
 def _block(group: str, number: Column) -> Column:
@@ -122,7 +122,9 @@ def _all_visits(nodes: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
-def verified_links(nodes: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
+def verified_links(
+    nodes: DataFrame, width: int, threshold: float, block_bytes: int, scratch: Scratch
+) -> DataFrame:
     """Links ``(a, b)`` with the same components as all similar pairs that share a bucket.
 
     A crowd of near copies is first linked to its centre, at one visit per node. Those nodes are
@@ -133,14 +135,15 @@ def verified_links(nodes: DataFrame, width: int, threshold: float, block_bytes:
         tiles = visits.join(nodes.drop("n_bytes"), "node").groupBy("tile")
         return tiles.applyInArrow(lambda tile: _link_tile(tile, width, threshold), "a long, b long")
 
-    placed = _in_blocks(_grouped(nodes), block_bytes)
+    placed = scratch.store("blocks", _in_blocks(_grouped(nodes), block_bytes))
     if placed.where("n_blocks > 1").isEmpty():
         return links(_all_visits(nodes, placed.withColumn("settled", F.lit(False)))).distinct()
 
-    first = checkpointed(links(_centre_visits(placed)).distinct())
+    first = scratch.store("centre links", links(_centre_visits(placed)).distinct())
     to_centre = first.selectExpr("a AS node", "b AS group", "true AS settled")
     # Node numbers are not negative, so the settled part of a group gets a name of its own.
     regrouped = placed.join(to_centre, ["node", "group"], "left").selectExpr(
         "node", "n_bytes", "settled IS NOT NULL AS settled", "if(settled, ~group, group) AS group"
     )
-    return first.union(links(_all_visits(nodes, _in_blocks(regrouped, block_bytes)))).distinct()
+    placed = scratch.store("blocks", _in_blocks(regrouped, block_bytes))
+    return first.union(links(_all_visits(nodes, placed))).distinct()

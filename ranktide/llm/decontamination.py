@@ -17,7 +17,7 @@ from ranktide.llm.columns import map_texts, text_digest, unused_name, whole_text
 from ranktide.llm.shingles import LETTERS_AND_DIGITS, Hashes, shingle_hashes, word_hashes
 from ranktide.llm.simhash import HammingIndex, WindowFingerprints
 from ranktide.operators.joins import lookup
-from ranktide.storage import checkpointed
+from ranktide.storage import Scratch, checkpointed
 
 _LEAKS = pa.list_(
     pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int32()})
@@ -146,7 +146,7 @@ def _leak_column(text: str, items: pa.Table, matching: Matching) -> Column:
     return map_texts(text, prepare, _LEAKS)
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+def _weighted_items(benchmark: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Each item's shingles in order, and its bag of them with inverse item frequencies."""
 
     def kernel(texts: pa.Array) -> pa.Array:
@@ -162,7 +162,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     texts = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"))
     hashed = texts.distinct().withColumn("item", map_texts("text", lambda: kernel, _ITEM))
     keyed = hashed.select(F.xxhash64("item_id", "text").alias("key"), "item_id", "item.*")
-    items = checkpointed(keyed.where("width > 0"))
+    items = scratch.store("items", keyed.where("width > 0"))
     uses = items.select("key", F.explode("shingles").alias("shingle"))
     bags = uses.groupBy("key", "shingle").count()
     weight = F.log1p(items.count() / F.count("*")).alias("weight")
@@ -178,27 +178,39 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _with_leaks(
-    docs: DataFrame, benchmark: DataFrame, text: str, matching: Matching, name: str
+def _leaks_by_digest(
+    docs: DataFrame, text: str, parts: Iterator[pa.Table], matching: Matching, scratch: Scratch
 ) -> DataFrame:
-    items = checkpointed(_weighted_items(benchmark, matching.shingle_words))
-    n_shingles = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
-    n_passes = math.ceil(n_shingles / matching.max_pass_shingles)
-    if n_passes <= 1:
-        return docs.withColumn(name, F.sort_array(_leak_column(text, items.toArrow(), matching)))
-
-    digest, passes = unused_name(), []
-    for number in range(n_passes):
-        part = items.where(F.pmod("key", F.lit(n_passes)) == number).toArrow()
-        leaks = docs.select(text_digest(text), _leak_column(text, part, matching))
-        leaks = leaks.toDF(digest, name)
-        passes.append(checkpointed(leaks.select(digest, F.inline(name))))
+    """The leaks of every text that has some, from one pass per part of the benchmark."""
+    passes = []
+    for number, items in enumerate(parts):
+        found = docs.select(text_digest(text), _leak_column(text, items, matching))
+        found = found.toDF("digest", "leaks").select("digest", F.inline("leaks"))
+        passes.append(scratch.store(f"pass {number}", found))
     closest_first = F.struct("similarity", -F.col("first_word"))
     leak = F.max_by(F.struct(*_LEAKS.value_type.names), closest_first)
-    best = reduce(DataFrame.union, passes).groupBy(digest, "item_id").agg(leak.alias("leak"))
-    found = best.groupBy(digest).agg(F.sort_array(F.collect_list("leak")).alias(name))
-    joined = lookup(docs.withColumn(digest, text_digest(text)).drop(name), found, [digest], "left")
-    none = F.array().cast(from_arrow_type(_LEAKS))
+    best = reduce(DataFrame.union, passes).groupBy("digest", "item_id").agg(leak.alias("leak"))
+    leaks = F.sort_array(F.collect_list("leak")).alias("leaks")
+    return checkpointed(best.groupBy("digest").agg(leaks))
+
+
+def _with_leaks(
+    docs: DataFrame, benchmark: DataFrame, text: str, matching: Matching, name: str
+) -> DataFrame:
+    with Scratch() as scratch:
+        items = scratch.store("items", _weighted_items(benchmark, matching.shingle_words, scratch))
+        n_shingles = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
+        n_passes = math.ceil(n_shingles / matching.max_pass_shingles)
+        if n_passes <= 1:
+            leaks = _leak_column(text, items.toArrow(), matching)
+            return docs.withColumn(name, F.sort_array(leaks))
+        part = F.pmod("key", F.lit(n_passes))
+        parts = (items.where(part == number).toArrow() for number in range(n_passes))
+        found = _leaks_by_digest(docs, text, parts, matching, scratch)
+
+    digest, none = unused_name(), F.array().cast(from_arrow_type(_LEAKS))
+    rows = docs.withColumn(digest, text_digest(text)).drop(name)
+    joined = lookup(rows, found.toDF(digest, name), [digest], "left")
     return joined.withColumn(name, F.coalesce(name, none)).drop(digest)
 
 

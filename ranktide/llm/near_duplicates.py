@@ -15,7 +15,7 @@ from ranktide.llm.bucket_links import verified_links
 from ranktide.llm.columns import map_texts, text_digest, unused_name, whole_text
 from ranktide.operators.components import connected_components
 from ranktide.operators.joins import lookup
-from ranktide.storage import checkpointed, materialized
+from ranktide.storage import Scratch, checkpointed
 
 
 @dataclass(frozen=True)
@@ -91,19 +91,22 @@ def _with_texts(candidates: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _duplicated_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``digest``, ``class_id``, ``class_size`` and ``leads`` of every text that has copies."""
-    with materialized(_distinct_texts(rows, similarity)) as texts:
-        candidates = _candidates(texts, similarity.spare_bands)
-        with (
-            materialized(candidates.join(texts.select("node", "digest"), "node")) as candidates,
-            materialized(_with_texts(candidates, rows)) as nodes,
-        ):
-            rule = similarity.shingle_words, similarity.threshold, similarity.block_bytes
-            components = connected_components(verified_links(nodes, *rule))
+    with Scratch() as scratch:
+        texts = scratch.store("texts", _distinct_texts(rows, similarity))
+        nodes = _candidates(texts, similarity.spare_bands)
+        nodes = scratch.store("nodes", nodes.join(texts.select("node", "digest"), "node"))
+        nodes = scratch.store("nodes", _with_texts(nodes, rows))
+        rule = similarity.shingle_words, similarity.threshold, similarity.block_bytes
+        components = connected_components(verified_links(nodes, *rule, scratch))
 
         members = texts.drop("bands").join(components, "node", "left")
         members = members.where("component IS NOT NULL OR copies > 1")
-        members = checkpointed(members.withColumn("component", F.coalesce("component", "node")))
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        return checkpointed(_with_classes(scratch.store("texts", members)))
 
+
+def _with_classes(members: DataFrame) -> DataFrame:
+    """Name each component after its first text: the one with the smallest id."""
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "digest")
     classes = members.groupBy("component").agg(
         F.min(order).alias("first"), F.sum("copies").alias("class_size")
@@ -152,7 +155,7 @@ def drop_duplicates(
     The row with the smallest id stays; of rows that tie in id and text, any one. Rows outside the
     classes of two or more are passed on without a shuffle.
     """
-    duplicated = checkpointed(_duplicated_texts(_rows(docs, id_column, text), similarity))
+    duplicated = _duplicated_texts(_rows(docs, id_column, text), similarity)
     affected = BloomFilter(duplicated.select("digest")).might_contain(text_digest(text))
 
     row, order = unused_name(), F.struct(F.col(id_column).isNull(), id_column)
