@@ -75,7 +75,7 @@ class Learning:
     min_lift: float = 20.0
     prior: float = 0.5
     min_share: float = 0.1
-    iterations: int = 15
+    iterations: int = 30
 
 
 def _density_of_one(text: str) -> float:
