@@ -9,39 +9,39 @@ from ranktide.llm.arrays import offsets_of, owners_of
 from ranktide.llm.dom import TEXT, parse
 
 # Tags that play a like role.
-TAG_GROUPS = (
-    (TEXT,),
-    ("article",),
-    ("main",),
-    ("nav", "menu", "aside", "footer", "dialog"),
-    ("header",),
-    ("form", "fieldset"),
-    ("h1",),
-    ("h2", "h3", "h4", "h5", "h6"),
-    ("p", "blockquote", "pre"),
-    ("ul", "ol", "dl", "li", "dd", "dt"),
-    ("table", "tr", "td", "th"),
-)
-# Attribute tokens that suggest main text, page furniture, side matter and reader comments.
-TOKEN_GROUPS = (
-    r"article\w*|body|content|entry|headline|main|post|prose|story|text",
-    r"banner|bottom|breadcrumbs?|contentinfo|copyright|foot(er)?|head(er)?|legal|masthead|menu\w*"
-    r"|nav\w*|pager|pagination|toolbar|top(bar)?",
-    r"ads?|advert\w*|alert|aside|complementary|consent|cookies?|gdpr|hidden|login|modal|newsletter"
-    r"|none|notice|popular|popup|promo\w*|rail|recommend\w*|related|search|share|sharing|side\w*"
-    r"|signup|social|sponsor\w*|subscribe|tags|teasers?|trending|widgets?",
-    r"comments?|discussion|feedback|repl(y|ies)|respon(d|ses?)|thread",
-)
+TAG_GROUPS = {
+    "text": (TEXT,),
+    "article": ("article",),
+    "main": ("main",),
+    "outside": ("nav", "menu", "aside", "footer", "dialog"),
+    "header": ("header",),
+    "form": ("form", "fieldset"),
+    "title": ("h1",),
+    "heading": ("h2", "h3", "h4", "h5", "h6"),
+    "paragraph": ("p", "blockquote", "pre"),
+    "list": ("ul", "ol", "dl", "li", "dd", "dt"),
+    "table": ("table", "tr", "td", "th"),
+}
+# Attribute tokens that suggest main text, a site's frame, side matter and reader comments.
+TOKEN_GROUPS = {
+    "content": r"article\w*|body|content|entry|headline|main|post|prose|story|text",
+    "frame": r"banner|bottom|breadcrumbs?|contentinfo|copyright|foot(er)?|head(er)?|legal|masthead"
+    r"|menu\w*|nav\w*|pager|pagination|toolbar|top(bar)?",
+    "side": r"ads?|advert\w*|alert|aside|complementary|consent|cookies?|gdpr|hidden|login|modal"
+    r"|newsletter|none|notice|popular|popup|promo\w*|rail|recommend\w*|related|search|share|sharing"
+    r"|side\w*|signup|social|sponsor\w*|subscribe|tags|teasers?|trending|widgets?",
+    "comments": r"comments?|discussion|feedback|repl(y|ies)|respon(d|ses?)|thread",
+}
+_BIT = {group: 1 << number for number, group in enumerate([*TAG_GROUPS, *TOKEN_GROUPS])}
+_TAG_BIT = {tag: _BIT[group] for group, tags in TAG_GROUPS.items() for tag in tags}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_TOKEN_GROUP = re.compile("|".join(f"(?P<g{n}>{words})" for n, words in enumerate(TOKEN_GROUPS)))
-_TAG_BIT = {tag: 1 << n for n, tags in enumerate(TAG_GROUPS) for tag in tags}
-_H1 = TAG_GROUPS.index(("h1",))
+_TOKEN_GROUP = re.compile("|".join(f"(?P<{name}>{words})" for name, words in TOKEN_GROUPS.items()))
 _STOPS = re.compile(r"[.,!?;:。，]")
 
 
 def _token_bits(labels: str) -> int:
     matches = (_TOKEN_GROUP.fullmatch(token.lower()) for token in _TOKEN.findall(labels))
-    return sum({1 << int(match.lastgroup[1:]) for match in matches if match}) << len(TAG_GROUPS)
+    return sum({_BIT[match.lastgroup] for match in matches if match})
 
 
 class Forest:
@@ -77,6 +77,9 @@ class Forest:
         combine.at(combined, self.parent, np.where(self.depth > 0, values, 0.0))
         return combined
 
+    def _page_max(self, values: np.ndarray) -> np.ndarray:
+        return np.maximum.reduceat(values, self.offsets[:-1])[owners_of(self.offsets)]
+
     def _before(self, values: np.ndarray) -> np.ndarray:
         """Sums over the earlier nodes of the same page."""
         running = np.cumsum(values) - values
@@ -92,9 +95,11 @@ class Forest:
         )
         tokens = {labels: _token_bits(labels) for labels in {n.labels for n in self.nodes}}
         bits = np.array([_TAG_BIT.get(n.tag, 0) | tokens[n.labels] for n in self.nodes])
-        marks = (bits[:, None] >> np.arange(len(TAG_GROUPS) + len(TOKEN_GROUPS)) & 1).astype(bool)
 
-        counted = np.column_stack([own, self.is_text, marks[:, _H1]])
+        def has(*groups: str) -> np.ndarray:
+            return bits & sum(_BIT[group] for group in groups) > 0
+
+        counted = np.column_stack([own, self.is_text, has("title")])
         chars, links, stops, tags, controls, runs, titles = self.below(counted).T
         prose, parent, size = chars - links, self.parent, np.maximum(chars, 1)
         share = prose / np.maximum(prose[self.root], 1)
@@ -103,13 +108,18 @@ class Forest:
         )
 
         # A page's core is the element with the most prose in paragraphs directly inside it.
-        direct = self._over_children(np.add, prose * (runs == 1))
-        best = np.maximum.reduceat(direct, self.offsets[:-1])[owners_of(self.offsets)]
+        is_furniture = has("outside", "form", "frame", "side", "comments") & (titles == 0)
+        is_free = self._nearest_above(is_furniture[:, None], self.depth).ravel() < 0
+        direct = self._over_children(np.add, prose * (runs == 1) * is_free)
+        best = self._page_max(direct)
         is_core = (direct == best) & (best > 0)
-        landmarks = np.column_stack([marks, self.below(is_core) > 0, titles > 0])
+        is_body = has("article", "main", "content") & ~is_furniture
+        summaries = [is_furniture, is_body, self.below(is_core) > 0, titles > 0]
+        landmarks = np.column_stack([*summaries, *map(has, _BIT)])
         reached = self._nearest_above(landmarks, self.depth)
 
         n_siblings = self._over_children(np.add, runs > 0)[parent]
+        place = self._before(self.is_text)
         context = [
             self.depth,
             n_siblings,
@@ -118,8 +128,11 @@ class Forest:
             direct / np.maximum(best, 1),
             direct[parent] / np.maximum(best, 1),
             self._before(own[:, 0]) / size[self.root],
-            self._before(marks[:, _H1]),
-            self._before(is_core),
+            self._before(has("title")),
+            place - self._page_max(place * is_core),
+            place - self._page_max(place * has("title")),
+            np.sign(reached[:, 0] - reached[:, 1]),
+            self._page_max(has("article")),
         ]
         return np.column_stack(
             [
