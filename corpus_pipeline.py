@@ -19,7 +19,7 @@ from ranktide.llm.near_duplicates import drop_duplicates
 from ranktide.llm.queries import corpus_lexicon, multilingual_vocabulary, read_table
 from ranktide.llm.secret_scan import redact_secrets
 from ranktide.llm.toxicity import drop_toxic
-from ranktide.storage import checkpointed
+from ranktide.storage import Scratch, checkpointed
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +65,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Scratch() as scratch:
+        for stage in earlier:
+            docs = scratch.store("documents", stage(spark, docs, sf_dir))
+        return checkpointed(last(spark, docs, sf_dir))
