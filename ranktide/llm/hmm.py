@@ -3,16 +3,23 @@
 After Rabiner, "A tutorial on hidden Markov models" (1989).
 """
 
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from ranktide.llm.arrays import offsets_of, owners_of
+from ranktide.llm.arrays import offsets_of, owners_of, ranges
 
 # Added to every expected count, so that no sequence is impossible.
 PSEUDO_COUNT = 0.01
 FAMILY_STATES = 3
+# A longer sequence would take one slow step per symbol, so it runs as pieces side by side.
+MAX_STEPS = 2**15
+PIECE_STEPS = 2**10
+
+
+def _normalised(rows: np.ndarray) -> np.ndarray:
+    return rows / rows.sum(axis=-1, keepdims=True)
 
 
 class _Batch:
@@ -20,7 +27,8 @@ class _Batch:
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
         lengths, owners = np.diff(offsets), owners_of(offsets)
-        lanes = np.argsort(np.argsort(-lengths, kind="stable"))
+        self.order = np.argsort(-lengths, kind="stable")
+        lanes = np.argsort(self.order)
         starts = offsets_of(len(lengths) - np.cumsum(np.bincount(lengths))[:-1])
         self.steps = list(pairwise(starts.tolist()))
         self.places = starts[np.arange(len(symbols)) - offsets[owners]] + lanes[owners]
@@ -43,8 +51,7 @@ class Hmm(NamedTuple):
         """The maximisation step, from counts in the layout of ``expected_counts``."""
         counts = counts + PSEUDO_COUNT
         start, transition, emission = np.split(counts, [1, 1 + counts.shape[1]])
-        transition = transition / transition.sum(axis=1, keepdims=True)
-        return cls(start[0] / start.sum(), transition, emission / emission.sum(axis=0))
+        return cls(_normalised(start[0]), _normalised(transition), emission / emission.sum(axis=0))
 
     @classmethod
     def initial(cls, symbol_counts: np.ndarray, n_states: int, seed: int) -> "Hmm":
@@ -58,11 +65,39 @@ class Hmm(NamedTuple):
         emitted = symbol_counts[:, None] * own * shared[:, family]
         return cls.from_counts(np.vstack([np.ones(n_states), moves, emitted]))
 
-    def _forward(self, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
+    def _piece_contexts(self, symbols: np.ndarray) -> tuple[list, list]:
+        """Per piece: its first state's chances given the past, and the future's given its last.
+
+        Each piece is reduced to one matrix from the states that enter it to those that leave it.
+        """
+        ones = np.ones(len(self.start))
+        emission = np.vstack([self.emission, ones])
+        padded = np.pad(symbols, (0, -len(symbols) % PIECE_STEPS), constant_values=-1)
+        through = np.diag(ones)
+        for step in padded.reshape(-1, PIECE_STEPS).T:
+            through = np.tensordot(through * emission[step, None], self.transition, 1)
+            through /= through.sum(axis=(1, 2), keepdims=True)
+        past = accumulate(through[:-1], lambda row, m: _normalised(row @ m), initial=self.start)
+        future = accumulate(through[:0:-1], lambda row, m: _normalised(m @ row), initial=ones)
+        return list(past), [self.transition @ row for row in future][::-1]
+
+    def _pieces(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The offsets of all pieces, and their contexts. Most sequences are a single piece."""
+        lengths = np.diff(offsets)
+        counts = np.where(lengths > MAX_STEPS, -(-lengths // PIECE_STEPS), 1)
+        starts = np.repeat(offsets[:-1], counts) + PIECE_STEPS * ranges(0 * counts, counts)
+        past = np.tile(self.start, (len(starts), 1))
+        future = np.ones_like(past)
+        for begin, end in zip(offsets[:-1][counts > 1], offsets[1:][counts > 1]):
+            own = slice(*np.searchsorted(starts, [begin, end]))
+            past[own], future[own] = self._piece_contexts(symbols[begin:end])
+        return np.append(starts, offsets[-1]), past, future
+
+    def _forward(self, batch: _Batch, past: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per position, the states' chances given the symbols so far, and the scale divided out."""
         states = self.emission.take(batch.symbols, axis=0)
         scales = np.empty((len(states), 1))
-        prior, ones = self.start[None, :], np.ones((len(self.start), 1))
+        prior, ones = past[batch.order], np.ones((len(self.start), 1))
         for begin, end in batch.steps:
             now = states[begin:end]
             now *= prior[: end - begin]
@@ -72,13 +107,19 @@ class Hmm(NamedTuple):
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths of states."""
-        batch = _Batch(symbols, offsets)
-        return np.add.reduceat(np.log10(self._forward(batch)[1])[batch.places], offsets[:-1])
+        cuts, past, _ = self._pieces(symbols, offsets)
+        batch = _Batch(symbols, cuts)
+        return np.add.reduceat(np.log10(self._forward(batch, past)[1])[batch.places], offsets[:-1])
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The expectation step: a row of starts, rows of transitions, then rows of emissions."""
-        batch = _Batch(symbols, offsets)
-        states, _ = self._forward(batch)
+        cuts, past, future = self._pieces(symbols, offsets)
+        batch = _Batch(symbols, cuts)
+        states, _ = self._forward(batch, past)
+        firsts, lasts = batch.places[cuts[:-1]], batch.places[cuts[1:] - 1]
+        leaving = states[lasts]
+        states[lasts] = _normalised(leaving * future)
+
         moves, backwards = np.zeros_like(self.transition), self.transition.T.copy()
         # Going backwards turns the chances given the past into chances given the whole sequence.
         for (begin, end), (earlier, _) in pairwise(reversed(batch.steps)):
@@ -86,6 +127,9 @@ class Hmm(NamedTuple):
             gain = states[begin:end] / before.dot(self.transition)
             moves += before.T.dot(gain)
             before *= gain.dot(backwards)
+        opens = np.isin(cuts[:-1], offsets)
+        moves += leaving[np.flatnonzero(~opens) - 1].T.dot(states[firsts[~opens]] / past[~opens])
+
         emitted = [np.bincount(batch.symbols, state, len(self.emission)) for state in states.T]
-        starts = states[: len(offsets) - 1].sum(axis=0)
+        starts = states[firsts[opens]].sum(axis=0)
         return np.vstack([starts, moves * self.transition, np.column_stack(emitted)])

@@ -29,7 +29,10 @@ def unigram_figures(training: list[str | None], texts: list[str | None]) -> list
     ]
 
 
-def test_likelihoods_and_expected_counts_match_a_sum_over_all_paths():
+@pytest.mark.parametrize("piece", [1, 2, 100])
+def test_likelihoods_and_expected_counts_match_a_sum_over_all_paths(monkeypatch, piece):
+    monkeypatch.setattr("ranktide.llm.hmm.MAX_STEPS", piece)
+    monkeypatch.setattr("ranktide.llm.hmm.PIECE_STEPS", piece)
     hmm = Hmm.from_counts(np.random.default_rng(1).random((1 + 3 + 4, 3)))
     sequences = [[2, 0], [1], [0, 3, 3, 1, 2], [3, 3]]
     likelihoods, expected = [], np.zeros((8, 3))
@@ -80,7 +83,7 @@ def test_states_learn_word_order_however_the_corpus_is_split(spark):
 
 
 def test_odd_rows(spark):
-    texts = [None, "", " \t", "Éa ÉA\x0bb\x1cc\u00a0d", "same", "same", prose(Random(2), 30_000)]
+    texts = [None, "", " \t", "Éa ÉA\x0bb\x1cc\u00a0d", "same", "same", prose(Random(2), 300_000)]
     rows = [(None, text, 1, 2) for text in texts]
     docs = table(spark, "doc_id long, text string, score int, word int", rows)
     scored = score(docs, train(docs, training=Training(iterations=1)))
