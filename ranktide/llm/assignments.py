@@ -27,7 +27,7 @@ _TERM = re.compile(
 _BLOCK_STRING = re.compile(r"""(?s)[ \t(]*[rbRB]?(?P<quote>"{3}|'{3})(?P<string>.*?)(?P=quote)""")
 _JOINER = re.compile(r"[ \t]*(?:\+|\|\||\.(?=[ \t]*[\"'$]))[ \t]*(?:\\?\n)?|[ \t]+(?=[\"'])")
 _DEFAULT = re.compile(r"""[ \t]*["']\w+["'][ \t]*,""")
-_REFERENCE = re.compile(r"\$\{?(\w+)\}?|\{(\w+)\}")
+_INSERTION = re.compile(r"\$\{?(\w+)\}?|\{(\w+)\}")
 
 
 class Value(NamedTuple):
@@ -55,12 +55,12 @@ def _expression(text: str, position: int, known: dict[str, Value]) -> Value:
         position = term.end()
         if term["string"] is not None:
             quoted, (start, end) = True, term.span("string")
-            for reference in _REFERENCE.finditer(text, start, end):
-                if constant := known.get(reference[1] or reference[2]):
-                    spans.append((start, reference.start()))
+            for insertion in _INSERTION.finditer(text, start, end):
+                if constant := known.get(insertion[1] or insertion[2]):
+                    spans.append((start, insertion.start()))
                     constants.append(constant)
-                    sample += text[start : reference.start()] + constant.sample
-                    start = reference.end()
+                    sample += text[start : insertion.start()] + constant.sample
+                    start = insertion.end()
             spans.append((start, end))
             sample += text[start:end]
         elif term["call"]:
