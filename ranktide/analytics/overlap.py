@@ -16,7 +16,8 @@ from ranktide.schemas import SEARCH, SNAPSHOT
 def compare_regions(videos: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """For a query and day, how the tops of every two regions that track it agree.
 
-    Only regions are paired, never videos, and their number does not grow with the data.
+    Regions are paired once for every video that their tops share. So a query and day costs up to
+    ``top_n`` times the square of its number of regions, which does not grow with the data.
     """
     day = ["search_query", "date_extract"]
     pair = [*day, "region_a", "region_b"]
