@@ -67,7 +67,8 @@ def scan_csv_files(listed: DataFrame, folder_of: Callable[[date | None], str]) -
     if any_large:
         by_lines = _join_lines(read(lineSep="\n").where(is_large), labels)
         found = found.unionByName(lookup(by_lines, labels, ["file"]).drop("file"))
-    parsed = found.withColumn("record", csv.parse_record(F.col("record")))
+    # Filters are not pushed through a generator, so each record is parsed once however it is used.
+    parsed = found.withColumn("record", F.explode(F.array(csv.parse_record(F.col("record")))))
     absent = labels.join(read("binaryFile").select(file_key()), "file", "left_anti").drop("file")
     missing = absent.withColumn("fault", F.lit("missing or empty"))
     return CsvScan(parsed.unionByName(missing, allowMissingColumns=True))

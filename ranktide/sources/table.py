@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ranktide.operators.joins import lookup
 from ranktide.storage import NewFolder, SharedPath
 
+# A working column that says where a row is stored.
 _PLACE = "_place"
 
 
