@@ -22,6 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents. A corpus too small to give every core a part is dealt out first."""
+    docs, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(n_cores) if docs.rdd.getNumPartitions() < n_cores else docs
+
+
 def multilingual_vocabulary(folder: str | None = None) -> bpe.ByteBpe:
     """The multilingual byte-level vocabulary in ``folder``, by default ``$TOKENIZER_DIR``."""
     return bpe.ByteBpe.from_rank_file(Path(folder or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
@@ -40,7 +46,7 @@ def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the closest with its place."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = find_leaks(docs.select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
     similarities = F.col("leaks.similarity")
     place = F.array_position(similarities, F.array_max(similarities))
@@ -69,7 +75,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(spans, ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
@@ -79,7 +85,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a hidden Markov model of six sevenths of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     docs = docs.select("doc_id", _in_fold(2, 7).alias("held_out"), "text")
     model = language_model.train(docs.where("NOT held_out"))
     scored = language_model.score(docs, model)
@@ -90,7 +96,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and the terms that led to it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return score_toxicity(docs, corpus_lexicon(spark, data_dir)).select(
         "doc_id",
         _in_fold(0, 5).alias("held_out"),
@@ -103,7 +109,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of what they decode to."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     ids = F.col("token_ids")
     return bpe.encode(docs, multilingual_vocabulary(), round_trip=True).select(
         "doc_id",
@@ -115,5 +121,5 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether another document leads it."""
-    classes = duplicate_classes(read_table(spark, data_dir, "documents"))
+    classes = duplicate_classes(read_documents(spark, data_dir))
     return classes.withColumn("is_duplicate", ~F.col("doc_id").eqNullSafe(F.col("class_id")))
