@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids with character offsets, and token ids back to texts."""
 
 import base64
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from ranktide.llm.arrays import bounded_slices, cut_bytes, lists, offsets_of, ranges, raw_bytes
+from ranktide.llm.arrays import bounded_slices, cut_bytes, lists, offsets_of, raw_bytes
 from ranktide.llm.columns import map_texts, whole_text, with_fields
 
 SLICE_BYTES = 2**22
 _WORDS_PER_CALL = 1000
+_IDS_AT_ONCE = 2**17
 
 # The byte-to-character table: printable bytes stand for themselves, the others move above U+00FF.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -80,25 +82,22 @@ class ByteBpe:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and where those of each word begin."""
-        ids: list[int] = []
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. They are cut apart by the lengths of their bytes."""
+        ids = array("i")
         for start in range(0, len(words), _WORDS_PER_CALL):
             part = words[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_pylist()
-            ids += self._tokenizer.encode_batch_fast([part], is_pretokenized=True)[0].ids
+            ids.extend(self._tokenizer.encode_batch_fast([part], is_pretokenized=True)[0].ids)
         flat = np.array(ids, np.int32)
-        return flat, np.searchsorted(offsets_of(self._lengths[flat]), raw_bytes(words)[1])
+        return lists(np.searchsorted(offsets_of(self._lengths[flat]), raw_bytes(words)[1]), flat)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. A word is merged once per batch, however often it occurs."""
         data, bounds = raw_bytes(texts)
         cuts = _words(data, bounds)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, starts = self._encode_words(words.dictionary)
-        used = words.indices.to_numpy()
-        counts = np.diff(starts)[used]
-        offsets = offsets_of(counts)[np.searchsorted(cuts, bounds)]
-        return lists(offsets, ids[ranges(starts[used], counts)])
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        return lists(encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)], encoded.values)
 
     def offsets(self, texts: pa.Array, ids: pa.ListArray) -> list[pa.ListArray]:
         """The start and end of each token in code points. Parts of a character each cover it."""
@@ -112,11 +111,15 @@ class ByteBpe:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
+        counts = pc.list_value_length(ids).fill_null(0).to_numpy()
+        parts = bounded_slices(counts, _IDS_AT_ONCE)
+        return pa.concat_arrays([self._spell(ids[part], counts[part]) for part in parts])
+
+    def _spell(self, ids: pa.ListArray, counts: np.ndarray) -> pa.Array:
         unknown = len(self._spellings) - 1
         flat = ids.flatten().fill_null(unknown).to_numpy()
         flat = np.where((flat < 0) | (flat > unknown), unknown, flat)
         data, edges = raw_bytes(self._spellings.take(flat))
-        counts = pc.list_value_length(ids).fill_null(0).to_numpy()
         return cut_bytes(data, edges[offsets_of(counts)]).cast(pa.binary())
 
 
@@ -153,10 +156,8 @@ def decode(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids") -> Data
     the text. A null or unknown id is U+FFFD in both, and a null list is empty.
     """
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            counts = pc.list_value_length(batch).fill_null(0).to_numpy()
-            yield from (vocabulary.decode(batch[part]) for part in bounded_slices(counts, 2**20))
+    def apply(batch: pa.Array) -> pa.Array:
+        return vocabulary.decode(batch)
 
     function = F.arrow_udf(apply, from_arrow_type(_BYTES[0].type)).asNondeterministic()
     decoded = rows.withColumn("decoded_bytes", function(F.col(ids).cast("array<bigint>")))

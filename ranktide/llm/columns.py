@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from ranktide.llm.arrays import bounded_slices
 
 SLICE_BYTES = 2**19
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.Array], pa.Array]
 
@@ -46,6 +47,14 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
         yield texts[part]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send batches of 4 MB to Python, unless the session has chosen a size.
+
+    Texts fill Spark's default of 64 MiB, which each task holds several times outside the heap.
+    """
+    spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, "4000000"))
+
+
 def map_texts(
     column: str | Column,
     prepare: Callable[[], Kernel],
@@ -53,12 +62,15 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One value per text, computed by the kernel that ``prepare`` makes once in each task."""
+    limit_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for texts in batches:
             kernel = kernel or prepare()
             yield from map(kernel, text_slices(texts, slice_bytes))
+        # The worker outlives the task.
+        pa.default_memory_pool().release_unused()
 
     # Kernels are deterministic, but Catalyst would copy one into every filter on its result.
     function = F.arrow_udf(apply, from_arrow_type(returns)).asNondeterministic()

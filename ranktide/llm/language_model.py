@@ -20,7 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.llm.arrays import cut_bytes, lists, mix, offsets_of, raw_bytes
-from ranktide.llm.columns import map_texts, text_slices, unused_name, whole_text
+from ranktide.llm.columns import (
+    limit_arrow_batches,
+    map_texts,
+    text_slices,
+    unused_name,
+    whole_text,
+)
 from ranktide.llm.hmm import Hmm
 from ranktide.storage import checkpointed, materialized
 
@@ -156,6 +162,7 @@ def train(docs: DataFrame, text: str = "text", training: Training = Training())
     A null text is empty and adds one end token. Repeated rows count each time, other columns are
     ignored, and an empty table gives a model in which all symbols are equally likely.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(whole_text(text).alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, n_sum long, ending int")
     vocabulary = checkpointed(counted.groupBy("word", "ending").agg(F.sum("n_sum").alias("n")))
