@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ranktide.llm.arrays import lists, offsets_of, owners_of, ranges
+from ranktide.llm.arrays import lists, mix, offsets_of, owners_of, ranges
 from ranktide.llm.columns import map_texts, text_digest, unused_name, whole_text
 from ranktide.llm.shingles import LETTERS_AND_DIGITS, Hashes, shingle_hashes, word_hashes
 from ranktide.llm.simhash import HammingIndex, WindowFingerprints
@@ -30,11 +30,15 @@ _POSITIONS_AT_ONCE = 2**15
 class Matching:
     """Word pairs keep a short item recognisable: an edited word spoils only two of its shingles.
 
+    Each window has several independent ``fingerprints``, and one close fingerprint is enough. All
+    within ``radius`` bits are found, and most of those up to ``slack`` bits further.
     ``max_pass_shingles`` is about the most of the benchmark that a task is given at once.
     """
 
     shingle_words: int = 2
+    fingerprints: int = 2
     radius: int = 11
+    slack: int = 3
     threshold: float = 0.8
     max_pass_shingles: int = 500_000
 
@@ -69,10 +73,10 @@ def _windows(hashes: np.ndarray, starts: dict[int, np.ndarray]) -> dict[int, np.
 
 
 class _Items:
-    """Benchmark items whose shingles have one width, with a Hamming index per window size."""
+    """Benchmark items whose shingles have one width, with Hamming indexes per window size."""
 
     def __init__(self, rows: list[dict], matching: Matching):
-        self.rows, self.threshold = rows, matching.threshold
+        self.rows, self.matching = rows, matching
         self.lengths = np.array([len(row["shingles"]) for row in rows])
         offsets = offsets_of(self.lengths)
         self.owners = owners_of(offsets)
@@ -84,23 +88,34 @@ class _Items:
             for size in np.unique(sizes).tolist()
         }
         hashes = np.concatenate([row["shingles"] for row in rows]).view(np.uint64)
-        fingerprints = _windows(hashes, self.starts).items()
-        self.indexes = {size: HammingIndex(own, matching.radius) for size, own in fingerprints}
+        self.indexes = [
+            {size: HammingIndex(own, matching.radius) for size, own in by_size.items()}
+            for by_size in self._fingerprints(hashes, self.starts)
+        ]
+
+    def _fingerprints(
+        self, hashes: np.ndarray, starts: dict[int, np.ndarray]
+    ) -> Iterator[dict[int, np.ndarray]]:
+        """The windows' fingerprints under each of the independent hash functions."""
+        for seed in np.arange(self.matching.fingerprints, dtype=np.uint64):
+            yield _windows(mix(hashes + seed), starts)
 
     def _candidates(self, texts: Hashes) -> np.ndarray:
-        """Distinct rows of text, item, and the place in the text at which the item would begin."""
+        """Distinct rows of text, item, and how many item lengths into the text it would begin."""
         lengths, owners, starts = np.diff(texts.offsets), owners_of(texts.offsets), {}
-        for size in self.indexes:
+        for size in self.starts:
             counts = np.maximum((lengths - size) // _stride(size) + 1, 0)
             steps = ranges(np.zeros_like(counts), counts)
             starts[size] = np.repeat(texts.offsets[:-1], counts) + _stride(size) * steps
 
         found = [np.empty((0, 3), np.int64)]
-        for size, fingerprints in _windows(texts.values, starts).items():
-            for window, entry in self.indexes[size].within_radius(fingerprints):
-                here, there = starts[size][window], self.starts[size][entry]
-                begin = here - texts.offsets[owners[here]] - self.places[there]
-                found.append(np.column_stack([owners[here], self.owners[there], begin]))
+        for indexes, by_size in zip(self.indexes, self._fingerprints(texts.values, starts)):
+            for size, probes in by_size.items():
+                for window, entry in indexes[size].within_radius(probes, self.matching.slack):
+                    here, there = starts[size][window], self.starts[size][entry]
+                    text, item = owners[here], self.owners[there]
+                    begin = np.maximum(here - texts.offsets[text] - self.places[there], 0)
+                    found.append(np.column_stack([text, item, begin // self.lengths[item]]))
         return np.unique(np.concatenate(found), axis=0)
 
     def _similarity(self, item: int, passage: np.ndarray) -> float:
@@ -110,17 +125,40 @@ class _Items:
         times = np.searchsorted(held, distinct, "right") - np.searchsorted(held, distinct)
         return float((np.minimum(times, counts) * weights).sum() / (counts * weights).sum())
 
+    def _best_begin(self, item: int, region: np.ndarray) -> int:
+        """Where the first of the region's item-sized passages with the most weight begins."""
+        distinct, counts, weights = (self.rows[item][key] for key in ("bag", "counts", "weights"))
+        length, shingles = self.lengths[item], region.view(np.int64)
+        places = np.flatnonzero(np.isin(shingles, distinct))
+        places = places[np.argsort(shingles[places], kind="stable")]
+        kinds = np.searchsorted(distinct, shingles[places])
+
+        # A shingle counts in the passages that hold fewer earlier uses of it than the item has.
+        earlier = np.arange(len(places)) - counts[kinds]
+        repeats = earlier >= np.searchsorted(kinds, kinds)
+        used_up = np.where(repeats, places.take(earlier, mode="clip"), -1)
+        # Whole numbers, so that equal passages have equal running sums.
+        units = (weights[kinds] * 2**30).astype(np.int64)
+        steps = np.zeros(len(region) + 1, np.int64)
+        np.add.at(steps, np.maximum(places - length, used_up) + 1, units)
+        steps[places + 1] -= units
+        return int(np.cumsum(steps[: max(1, len(region) - length + 1)]).argmax())
+
     def leaks(self, texts: Hashes) -> Iterator[tuple[int, int, float, int]]:
         """The verified candidates, as text, item id, similarity and first word."""
-        whole = None
-        for text, item, begin in self._candidates(texts).tolist():
-            if (text, item) != whole:
-                own = texts.values[texts.offsets[text] : texts.offsets[text + 1]]
-                begin = max(0, min(begin, len(own) - self.lengths[item]))
-                similarity = self._similarity(item, own[begin : begin + self.lengths[item]])
-                if similarity >= self.threshold:
-                    yield text, self.rows[item]["item_id"], similarity, begin
-                whole = (text, item) if similarity == 1 else None
+        whole, threshold = None, self.matching.threshold
+        for text, item, stretch in self._candidates(texts).tolist():
+            own = texts.values[texts.offsets[text] : texts.offsets[text + 1]]
+            length = int(self.lengths[item])
+            first = max(0, stretch - 1) * length
+            region = own[first : (stretch + 3) * length]
+            if (text, item) == whole or self._similarity(item, region) < threshold:
+                continue
+            begin = self._best_begin(item, region)
+            similarity = self._similarity(item, region[begin : begin + length])
+            if similarity >= threshold:
+                yield text, self.rows[item]["item_id"], similarity, first + begin
+            whole = (text, item) if similarity == 1 else None
 
 
 def _leak_column(text: str, items: pa.Table, matching: Matching) -> Column:
@@ -221,9 +259,10 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and white space are ignored.
     Item-sized windows slide over every whole text; one whose SimHash is within ``radius`` of an
-    item's window is a candidate. It is a leak if the aligned passage, exactly as long as the item,
+    item's window is a candidate. It is a leak if some passage around it, as long as the item,
     holds ``threshold`` of the item's shingle weight; shingles that many items share weigh less.
-    An unedited copy is always found. An edited one is found if it stays within the radius.
+    An unedited copy is always found. An edited one is missed only if no fingerprint of any of its
+    windows stays close, which more ``fingerprints`` make as rare as you like.
 
     The corpus is read once and not shuffled. A benchmark above ``max_pass_shingles`` is searched
     in parts, one pass each, with the same result.

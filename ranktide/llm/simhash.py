@@ -55,8 +55,14 @@ class HammingIndex:
     def _blocks(fingerprints: np.ndarray) -> np.ndarray:
         return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
-    def within_radius(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Numbers of probes and of their close fingerprints. A pair comes up to four times."""
+    def within_radius(
+        self, probes: np.ndarray, slack: int = 0
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Numbers of probes and of their close fingerprints. A pair comes up to four times.
+
+        Pairs up to ``slack`` bits beyond the radius come too if they meet in a block, as most do.
+        """
+        reach = self._radius + slack
         for (offsets, entries), block in zip(self._tables, self._blocks(probes).astype(np.intp)):
             starts = offsets.take(block)
             counts = offsets[1:].take(block) - starts
@@ -65,5 +71,5 @@ class HammingIndex:
                 asked = filled[part]
                 found = entries.take(ranges(starts[asked], counts[asked]))
                 asked = np.repeat(asked, counts[asked])
-                close = np.bitwise_count(probes[asked] ^ self._fingerprints[found]) <= self._radius
+                close = np.bitwise_count(probes[asked] ^ self._fingerprints[found]) <= reach
                 yield asked[close], found[close]

@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import pairwise
+from math import log1p
 from random import Random
 
 import numpy as np
@@ -9,7 +12,7 @@ from ranktide.llm.decontamination import Matching, drop_contaminated, find_leaks
 from ranktide.llm.shingles import BETWEEN_SPACES, LETTERS_AND_DIGITS, word_hashes
 from ranktide.llm.simhash import HammingIndex, WindowFingerprints
 from tests.comparison import assert_rows
-from tests.llm.corpus import by_id, documents, edited, prose, table
+from tests.llm.corpus import by_id, documents, edited, prose, table, words
 
 ITEMS = "item_id long, text string"
 
@@ -71,6 +74,50 @@ def test_lightly_edited_copies_are_found_and_shared_templates_are_not(spark):
     assert not any(found[100:])
 
 
+def reworded(random: Random, item: list[str]) -> list[str]:
+    """The item with a few words replaced, put in or left out."""
+    copy = list(item)
+    for _ in range(random.randint(1, 4)):
+        at, (n_out, n_in) = random.randrange(len(copy)), random.choice([(1, 1), (0, 1), (1, 0)])
+        copy[at : at + n_out] = words(random, n_in)
+    return copy
+
+
+def best_passage(item: list[str], text: list[str], weights: dict) -> tuple[float, int]:
+    """The highest similarity of any item-sized passage, and where the first such one begins."""
+    bag = Counter(pairwise(item))
+
+    def weight(pairs: Counter) -> float:
+        return sum(weights[pair] * count for pair, count in pairs.items())
+
+    begins = range(max(1, len(text) - len(item) + 1))
+    held = [weight(bag & Counter(pairwise(text[at : at + len(item)]))) for at in begins]
+    return max(held) / weight(bag), next(at for at in begins if held[at] > max(held) - 1e-9)
+
+
+def test_reworded_copies_against_a_search_of_every_passage(spark):
+    random = Random(4)
+    items = [words(random, random.randint(15, 60)) for _ in range(150)]
+    items += [words(random, 12) * 3 for _ in range(10)]
+    uses = Counter(pair for item in items for pair in set(pairwise(item)))
+    weights = {pair: log1p(len(items) / count) for pair, count in uses.items()}
+    sources = [*range(len(items))] * 4
+    texts = [
+        words(random, random.randrange(70)) + reworded(random, items[n]) + items[n][: n % 14]
+        for n in sources
+    ]
+
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = by_id(find_leaks(documents(spark, map(" ".join, texts)), benchmark), "leaks")
+    n_leaked = 0
+    for source, text, leaks in zip(sources, texts, found):
+        similarity, at = best_passage(items[source], text, weights)
+        n_leaked += similarity >= 0.8
+        leak = {"item_id": source, "similarity": pytest.approx(similarity), "first_word": at}
+        assert leaks == [] or (leaks == [leak] and similarity > 0.8 - 1e-9)
+    assert sum(map(bool, found)) >= 0.99 * n_leaked > 400
+
+
 def test_the_sample_against_substring_search(spark, sample_dir):
     items = [row.text for row in queries.read_table(spark, sample_dir, "benchmark").collect()]
     docs = queries.read_table(spark, sample_dir, "documents").collect()
