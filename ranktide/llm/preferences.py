@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 SIDES = ("chosen", "rejected")
 
 
+def _running_totals(values: Column) -> Column:
+    """The running sums of an array. Each pass doubles the reach, so the cost is n log n."""
+
+    def widen(sums: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - reach), own))
+
+    last_power = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))
+    return F.aggregate(F.sequence(F.lit(0), last_power), values, widen)
+
+
 class Template(NamedTuple):
     """A turn is rendered as ``before_role + role + after_role + text + after_text``."""
 
@@ -30,15 +41,14 @@ class Template(NamedTuple):
     def trained_spans(self, turns: Column) -> Column:
         """Where the text and closing marker of each trained turn lie in ``render(turns)``."""
 
-        def step(state: Column, turn: Column) -> Column:
-            start = state.at + F.length(self.header(turn))
-            end = start + F.length(self.body(turn))
-            longer = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn.role == self.trained_role, longer).otherwise(state.spans)
-            return F.struct(end.alias("at"), spans.alias("spans"))
+        def length(turn: Column) -> Column:
+            return F.length(self.header(turn)) + F.length(self.body(turn))
+
+        def span(turn: Column, end: Column) -> Column:
+            bounds = (end - F.length(self.body(turn))).alias("start"), end.alias("end")
+            return F.when(turn.role == self.trained_role, F.struct(*bounds))
 
-        none = F.array().cast("array<struct<start:int,end:int>>")
-        return F.aggregate(turns, F.struct(F.lit(0).alias("at"), none.alias("spans")), step).spans
+        return F.array_compact(F.zip_with(turns, _running_totals(F.transform(turns, length)), span))
 
 
 def _conversations(sides: list[DataFrame], key: str, template: Template) -> DataFrame:

@@ -43,6 +43,18 @@ def test_random_pairs_match_a_plain_implementation(spark):
             assert [row[side][start:end] for start, end in row[f"{side}_mask"]] == replies
 
 
+def test_masks_of_conversations_of_any_length(spark):
+    lengths = [*range(1, 20), 64, 65, 50_000]
+    turns = [
+        (length, n, "user" if n % 3 else "assistant", str(n))
+        for length in lengths
+        for n in range(length)
+    ]
+    pairs = format_preferences(table(spark, TURNS, turns), table(spark, TURNS, []), template=SHORT)
+    masked = {row.conv_id: [row.chosen[a:b] for a, b in row.chosen_mask] for row in pairs.collect()}
+    assert masked == {length: [f"{n};" for n in range(0, length, 3)] for length in lengths}
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000
     chosen = [
