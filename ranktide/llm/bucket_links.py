@@ -10,14 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ranktide.llm.arrays import offsets_of, owners_of, ranges
+from ranktide.llm.arrays import lists, offsets_of, owners_of, ranges
 from ranktide.llm.bagminhash import shingle_bags
-from ranktide.llm.columns import text_slices
+from ranktide.llm.columns import map_texts, text_slices
 from ranktide.operators.joins import lookup
 from ranktide.storage import Scratch
 
 # What a node costs a block besides its text; this bounds the number of short texts in a block.
 _NODE_BYTES = 2048
+# Up to this many blocks, letting them all meet is cheaper than counting their shingles.
+_FEW_BLOCKS = 8
+_SHARES = pa.struct({"shingle": pa.int64(), "share": pa.float64()})
 
 
 class _Overlaps:
@@ -107,12 +110,41 @@ def _centre_visits(placed: DataFrame) -> DataFrame:
     return visits.withColumn("side", F.lit(True))
 
 
+def _mutually_unlike(nodes: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Nodes of which no two can be similar, because too much of each is in no other of the nodes.
+
+    If more than ``(1 - t) / (1 + t)`` of each of two bags is its own, their similarity is below t.
+    """
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        bags = shingle_bags(texts, width)
+        columns = bags.shingles.view(np.int64), bags.counts / bags.totals[owners_of(bags.offsets)]
+        return lists(bags.offsets, pa.StructArray.from_arrays(columns, fields=list(_SHARES)))
+
+    bags = nodes.select("node", map_texts("text", lambda: kernel, pa.list_(_SHARES)).alias("bag"))
+    uses = bags.select("node", F.inline("bag")).groupBy("shingle")
+    uses = uses.agg(F.count("*").alias("n"), *(F.min(c).alias(c) for c in ("node", "share")))
+    own = uses.where("n = 1").groupBy("node").agg(F.sum("share").alias("share"))
+    return own.where(F.col("share") > (1 - threshold) / (1 + threshold) + 1e-6).select("node")
+
+
+def _settle(placed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Mark each ``node`` that has a ``label`` as ``settled``, and split these off their groups."""
+    return placed.join(labels, "node", "left").selectExpr(
+        "node",
+        "n_bytes",
+        "coalesce(label, settled) AS settled",
+        "2 * group + int(label IS NOT NULL) AS group",
+    )
+
+
 def _all_visits(nodes: DataFrame, placed: DataFrame) -> DataFrame:
-    """Tiles in which any two nodes of a bucket meet, unless both are in one ``settled`` group."""
+    """Tiles in which any two nodes of a bucket meet, unless they are ``settled`` with one label."""
     members = nodes.select("node", "buckets").join(placed, "node")
     members = members.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    present = members.selectExpr("bucket", "group AS other", "n_blocks AS n_other").distinct()
-    met = lookup(members, present, ["bucket"]).where("other != group OR NOT settled")
+    others = "group AS other", "n_blocks AS n_other", "settled AS other_settled"
+    met = lookup(members, members.selectExpr("bucket", *others).distinct(), ["bucket"])
+    met = met.where("(settled = other_settled) IS NOT TRUE")
     met = met.select("node", _own_block().alias("own"), "other", "n_other").distinct()
     own, other = F.col("own"), _block("other", F.col("number"))
     return met.withColumn("number", _each_of("n_other")).select(
@@ -128,22 +160,28 @@ def verified_links(
     """Links ``(a, b)`` with the same components as all similar pairs that share a bucket.
 
     A crowd of near copies is first linked to its centre, at one visit per node. Those nodes are
-    then settled among themselves. Every other pair in a bucket meets in a tile, so none is lost.
+    then settled among themselves. So are the texts of a crowd that share a template but provably
+    too little else. Every other pair in a bucket meets in a tile, so none is lost.
     """
 
     def links(visits: DataFrame) -> DataFrame:
         tiles = visits.join(nodes.drop("n_bytes"), "node").groupBy("tile")
         return tiles.applyInArrow(lambda tile: _link_tile(tile, width, threshold), "a long, b long")
 
-    placed = scratch.store("blocks", _in_blocks(_grouped(nodes), block_bytes))
+    def place(grouped: DataFrame) -> DataFrame:
+        return scratch.store("blocks", _in_blocks(grouped, block_bytes))
+
+    placed = place(_grouped(nodes).withColumn("settled", F.lit(None).cast("long")))
     if placed.where("n_blocks > 1").isEmpty():
-        return links(_all_visits(nodes, placed.withColumn("settled", F.lit(False)))).distinct()
+        return links(_all_visits(nodes, placed)).distinct()
 
     first = scratch.store("centre links", links(_centre_visits(placed)).distinct())
-    to_centre = first.selectExpr("a AS node", "b AS group", "true AS settled")
-    # Node numbers are not negative, so the settled part of a group gets a name of its own.
-    regrouped = placed.join(to_centre, ["node", "group"], "left").selectExpr(
-        "node", "n_bytes", "settled IS NOT NULL AS settled", "if(settled, ~group, group) AS group"
-    )
-    placed = scratch.store("blocks", _in_blocks(regrouped, block_bytes))
+    to_centre = first.toDF("node", "group").join(placed, ["node", "group"], "left_semi")
+    placed = place(_settle(placed, to_centre.toDF("node", "label")))
+
+    crowded = placed.where(f"settled IS NULL AND n_blocks > {_FEW_BLOCKS}")
+    if not crowded.isEmpty():
+        unlike = _mutually_unlike(nodes.join(crowded, "node", "left_semi"), width, threshold)
+        # Node numbers are not negative, so this is no centre's label.
+        placed = place(_settle(placed, unlike.withColumn("label", F.lit(-1))))
     return first.union(links(_all_visits(nodes, placed))).distinct()

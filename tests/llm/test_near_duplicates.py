@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ranktide.llm import queries
+from ranktide.llm import bucket_links, queries
 from ranktide.llm.bagminhash import shingle_bags, signatures
 from ranktide.llm.near_duplicates import Similarity, drop_duplicates, duplicate_classes
 from tests.comparison import assert_rows
@@ -83,6 +83,24 @@ def test_crowds_chains_and_shared_passages_in_small_blocks_match_brute_force(spa
     assert_rows(found, [(n, own, expected.count(own)) for n, own in enumerate(expected)])
 
 
+def test_pages_of_one_template_are_told_apart_without_meeting(spark, monkeypatch):
+    random = Random(3)
+    template = prose(random, 100)
+    texts = [f"{template} {prose(random, random.randint(16, 30))}" for _ in range(400)]
+    texts += [f"{template} {prose(random, 13)}", f"{texts[0]} again", edited(random, texts[1], 1)]
+    n_visits, plan_visits = [], bucket_links._all_visits
+
+    def counted_visits(nodes, placed):
+        visits = plan_visits(nodes, placed)
+        n_visits.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(bucket_links, "_all_visits", counted_visits)
+    found = duplicate_classes(documents(spark, texts), similarity=Similarity(block_bytes=30_000))
+    assert by_id(found, "class_id") == brute_force_classes(texts)
+    assert sum(n_visits) < 5 * len(texts)
+
+
 def test_the_sample_matches_brute_force(spark, sample_dir):
     texts = by_id(queries.read_table(spark, sample_dir, "documents"), "text")
     found = by_id(queries.near_duplicate_classes(spark, sample_dir), "class_id")
