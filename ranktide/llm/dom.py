@@ -50,6 +50,7 @@ class _TreeBuilder(HTMLParser):
         self._open = [0]
         self._depths: dict[str, list[int]] = {tag: [] for tag in BLOCKS}
         self._unread: Counter[str] = Counter()
+        self._unread_blocks: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
 
@@ -89,7 +90,7 @@ class _TreeBuilder(HTMLParser):
         if tag in UNREAD:
             self._unread[tag] += 1
         elif self._unread:
-            return
+            self._unread_blocks[tag] += tag in BLOCKS
         elif tag in BLOCKS and tag != "body":
             self._open_block(tag, attrs)
         elif tag == "hr":
@@ -99,10 +100,22 @@ class _TreeBuilder(HTMLParser):
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
 
+    def _end_unread(self, tag: str) -> None:
+        """An unread element ends at its own end tag, or with a block that was open before it."""
+        if self._unread_blocks[tag]:
+            self._unread_blocks[tag] -= 1
+        elif tag in BLOCKS and self._depths[tag]:
+            self._unread.clear()
+        self._unread -= Counter([tag])
+        if not self._unread:
+            self._unread_blocks.clear()
+
     def handle_endtag(self, tag: str) -> None:
         if self._unread:
-            self._unread -= Counter([tag])
-        elif tag == "a":
+            self._end_unread(tag)
+        if self._unread:
+            return
+        if tag == "a":
             self._in_link = False
         elif tag in BLOCKS and (depth := self._depth_of(HEADINGS if tag in HEADINGS else [tag])):
             self.end_run()

@@ -102,3 +102,12 @@ def test_odd_rows(spark, trees):
     assert extract_main_text(table(spark, LABELLED, []), trees).collect() == []
     with pytest.raises(ValueError, match="no labelled page"):
         train_extractor(table(spark, LABELLED, []))
+
+
+def test_an_unclosed_control_ends_with_its_block_and_hides_no_more_of_the_page():
+    pages = [
+        "<nav><button>Menu</nav><p>Story</p>",
+        "<div><svg><div>Icon</div>Logo</div><p>Story</p>",
+        "<div><button><div>Go</button></div><div><select><option>One</div>Story",
+    ]
+    assert [[node.text for node in parse(page) if node.text] for page in pages] == [["Story"]] * 3
