@@ -5,7 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.operators.groups import Groups
+from ranktide.operators.joins import lookup
+from ranktide.storage import checkpointed
+
 SIDES = ("chosen", "rejected")
+PART_BYTES = 2**24
+
+# What a turn costs a row besides its role and text; this bounds the number of short turns in a row.
+_TURN_BYTES = 64
 
 
 def _running_totals(values: Column) -> Column:
@@ -51,8 +59,8 @@ class Template(NamedTuple):
         return F.array_compact(F.zip_with(turns, _running_totals(F.transform(turns, length)), span))
 
 
-def _conversations(sides: list[DataFrame], key: str, template: Template) -> DataFrame:
-    """One row per pair, with the ordered turns of each side. Repeats go before the shuffle."""
+def _turns(sides: list[DataFrame], key: str, template: Template) -> DataFrame:
+    """The ``pair``, ``side`` and ``turn`` of every row. Turns sort in the order of speaking."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").cast("long").alias("number"),
@@ -60,19 +68,90 @@ def _conversations(sides: list[DataFrame], key: str, template: Template) -> Data
         F.coalesce("text", F.lit("")).alias("text"),
     )
     first, second = (
-        turns.select(key, F.lit(side).alias("side"), turn.alias("turn"))
+        turns.select(key, F.lit(side), turn).toDF("pair", "side", "turn")
         for side, turns in zip(SIDES, sides)
     )
+    return first.union(second).dropna(subset="pair")
+
+
+def _turn_of(side: str) -> Column:
+    return F.when(F.col("side") == side, F.col("turn"))
+
+
+def _spoken(turn: Column) -> Column:
+    """What is compared and rendered of a turn: its role and text."""
+    return turn.dropFields("unnumbered", "number")
 
-    def ordered(side: str) -> Column:
-        turns = F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))
-        return F.transform(turns, lambda t: t.dropFields("unnumbered", "number")).alias(side)
 
-    return first.union(second).dropna(subset=key).groupBy(key).agg(*map(ordered, SIDES))
+def _n_bytes(turn: Column) -> Column:
+    return F.zeroifnull(F.octet_length(turn.role) + F.octet_length(turn.text) + _TURN_BYTES)
+
+
+def _status(identical: Column, chosen_replies: Column, rejected_replies: Column) -> Column:
+    differing = F.when(chosen_replies & rejected_replies, "ok").otherwise("no_reply")
+    return F.when(identical, "identical").otherwise(differing).alias("status")
+
+
+def _after(side: str, n_turns: Column) -> Column:
+    return F.slice(side, n_turns + 1, F.size(side))
+
+
+def _whole_pairs(turns: DataFrame, template: Template) -> DataFrame:
+    """One row per pair, with the ordered turns of each side. Repeats go before the one shuffle."""
+    sides = (F.transform(F.sort_array(F.collect_set(_turn_of(s))), _spoken).alias(s) for s in SIDES)
+    same = F.array_append(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
+    places = {"first_turn": F.lit(0).cast("long"), "shared": F.array_position(same, False) - 1}
+    pairs = turns.groupBy("pair").agg(*sides).withColumns(places)
+
+    shared = F.col("shared").cast("int")
+    replies = (F.array_contains(_after(side, shared).role, template.trained_role) for side in SIDES)
+    return pairs.select("*", _status(F.greatest(*map(F.size, SIDES)) == shared, *replies))
+
+
+def _side_by_side(turns: DataFrame) -> DataFrame:
+    """Each pair's two turns at every ``place``, and the ``bytes_before`` them, sorted in slices."""
+    by_side, by_pair = Groups(("pair", "side"), small=False), Groups(("pair",), small=False)
+    placed = by_side.with_sums_before(turns.distinct(), ["turn"], place=F.lit(1))
+    sides = (F.first(_spoken(_turn_of(side)), ignorenulls=True).alias(side) for side in SIDES)
+    n_bytes = sum(_n_bytes(F.col(side)).cast("long") for side in SIDES)
+    aligned = placed.groupBy("pair", "place").agg(*sides)
+    return by_pair.with_sums_before(aligned, ["place"], bytes_before=n_bytes)
+
+
+def _pairs_in_parts(turns: DataFrame, template: Template, part_bytes: int) -> DataFrame:
+    """Like ``_whole_pairs``, but with a row for every run of about ``part_bytes`` of a pair."""
+    aligned, place = _side_by_side(turns), F.col("place")
+    parting = F.min(F.when(~F.equal_null(*SIDES), place))
+    last_replies = (F.max(F.when(F.col(s).role == template.trained_role, place)) for s in SIDES)
+    summaries = aligned.groupBy("pair").agg(
+        F.coalesce(parting, F.count("*")).alias("shared"),
+        _status(parting.isNull(), *(last >= parting for last in last_replies)),
+    )
+
+    parts = aligned.groupBy("pair", F.floor(F.col("bytes_before") / part_bytes)).agg(
+        F.min(place).alias("first_turn"),
+        F.sort_array(F.collect_list(F.struct(place, *SIDES))).alias("run"),
+    )
+    sides = (F.array_compact(F.col("run")[side]).alias(side) for side in SIDES)
+    return lookup(parts.select("pair", "first_turn", *sides), summaries, ["pair"])
+
+
+def _pairs(turns: DataFrame, template: Template, part_bytes: int) -> DataFrame:
+    """Measure the pairs, so that only those too large for one row pay for being sliced."""
+    sizes = turns.groupBy("pair").agg(F.sum(_n_bytes(F.col("turn"))).alias("n_bytes"))
+    oversized = checkpointed(sizes.where(F.col("n_bytes") > part_bytes).select("pair"))
+    if oversized.isEmpty():
+        return _whole_pairs(turns, template)
+    small, large = (lookup(turns, oversized, ["pair"], how) for how in ("left_anti", "left_semi"))
+    return _whole_pairs(small, template).unionByName(_pairs_in_parts(large, template, part_bytes))
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, key: str = "conv_id", template: Template = Template()
+    chosen: DataFrame,
+    rejected: DataFrame,
+    key: str = "conv_id",
+    template: Template = Template(),
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """One row per ``key`` of two tables of turns, each with ``key``, ``turn``, ``role``, ``text``.
 
@@ -84,27 +163,25 @@ def format_preferences(
     ``identical`` if the sides do not differ, ``no_reply`` if one has nothing to train on (or is
     absent), and ``ok`` otherwise.
 
+    A pair above ``part_bytes`` is never gathered in one task. It is cut between turns into rows of
+    about that size, whose texts, joined in the order of ``first_turn`` (0 in a pair's first row),
+    are its prompt and completions. Masks refer to their own row's text, while ``n_prompt_turns``
+    and ``status`` describe the whole pair.
+
     Turns without a key belong to no conversation and are ignored, as are extra columns. A null
     text is empty, a null role is the template's ``missing_role``, and turns without a number come
     last. Repeated rows count once; different turns with one number are ordered by role and text.
     Texts are never shortened, and two empty tables give an empty one.
     """
-    pairs = _conversations([chosen, rejected], key, template)
-    same = F.array_append(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
-    pairs = pairs.withColumn("n_prompt_turns", (F.array_position(same, False) - 1).cast("int"))
-
-    shared = F.col("n_prompt_turns")
-    rest = {side: F.slice(side, shared + 1, F.size(side)) for side in SIDES}
-    formatted = pairs.select(
-        key,
-        shared,
-        template.render(F.slice("chosen", 1, shared)).alias("prompt"),
-        *(template.render(rest[side]).alias(side) for side in SIDES),
-        *(template.trained_spans(rest[side]).alias(f"{side}_mask") for side in SIDES),
-    )
-    status = (
-        F.when((F.col("chosen") == "") & (F.col("rejected") == ""), "identical")
-        .when((F.size("chosen_mask") == 0) | (F.size("rejected_mask") == 0), "no_reply")
-        .otherwise("ok")
+    pairs = _pairs(_turns([chosen, rejected], key, template), template, part_bytes)
+    still_shared = F.greatest(F.col("shared") - F.col("first_turn"), F.lit(0))
+    in_prompt = F.least(still_shared, F.size("chosen")).cast("int")
+    return pairs.select(
+        F.col("pair").alias(key),
+        "first_turn",
+        F.col("shared").alias("n_prompt_turns"),
+        template.render(F.slice("chosen", 1, in_prompt)).alias("prompt"),
+        *(template.render(_after(side, in_prompt)).alias(side) for side in SIDES),
+        *(template.trained_spans(_after(side, in_prompt)).alias(f"{side}_mask") for side in SIDES),
+        "status",
     )
-    return formatted.withColumn("status", status)

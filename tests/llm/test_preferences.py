@@ -1,9 +1,9 @@
 """All conversations here are made up for the tests."""
 
-from itertools import takewhile
+from itertools import groupby, takewhile
 from random import Random
 
-from ranktide.llm.preferences import Template, format_preferences
+from ranktide.llm.preferences import SIDES, Template, format_preferences
 from tests.comparison import assert_rows
 from tests.llm.corpus import table
 
@@ -55,6 +55,44 @@ def test_masks_of_conversations_of_any_length(spark):
     assert masked == {length: [f"{n};" for n in range(0, length, 3)] for length in lengths}
 
 
+def rejoined(rows) -> dict:
+    """Each pair's summaries, texts and masked passages, put together from its rows."""
+    pairs = {}
+    for key, parts in groupby(sorted(rows), key=lambda row: row.conv_id):
+        parts = list(parts)
+        pairs[key] = (
+            parts[0].first_turn,
+            {(row.n_prompt_turns, row.status) for row in parts},
+            ["".join(row[text] for row in parts) for text in ("prompt", *SIDES)],
+            [[row[side][a:b] for row in parts for a, b in row[f"{side}_mask"]] for side in SIDES],
+        )
+    return pairs
+
+
+def test_oversized_pairs_come_in_bounded_parts_that_join_to_the_whole(spark):
+    random = Random(2)
+
+    def turns(key: int, first: int, count: int) -> list[tuple]:
+        roles, texts = ["user", "assistant", None], ["hi", "é😀", "", None]
+        numbers = [first + n // 2 for n in range(count)]
+        return [(key, n, random.choice(roles), random.choice(texts)) for n in numbers]
+
+    chosen, rejected = [(0, None, "assistant", "last"), (-1, 0, "user", "x" * 500)], []
+    for key in range(120):
+        opening = turns(key, 0, random.randint(0, 12) if key else 3000)
+        for side in (chosen, rejected):
+            side += opening + turns(key, 5000, random.choice([0, 0, 1, 9]) if key else 1000)
+    sides = [table(spark, TURNS, side) for side in (chosen, rejected)]
+    whole = format_preferences(*sides, template=SHORT)
+    cut = format_preferences(*sides, template=SHORT, part_bytes=450)
+    assert cut.dtypes == whole.dtypes
+
+    parts = cut.collect()
+    assert rejoined(parts) == rejoined(whole.collect())
+    assert {row.status for row in parts if row.first_turn} == {"ok", "identical", "no_reply"}
+    assert max((row.prompt + row.chosen + row.rejected).count(";") for row in parts) <= 8
+
+
 def test_odd_rows(spark):
     long = "word " * 100_000
     chosen = [
