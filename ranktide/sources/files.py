@@ -4,23 +4,38 @@ Spark's writers pick their own file names and move every partition folder into p
 other, which does not suit an archive of very many small, named files.
 """
 
+import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ranktide.storage import SharedPath
+from ranktide.storage import SharedPath, hadoop_settings
 
 # Tasks get this module's code with their closure, so executors need not have the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Opens a file system within a task, and gives a folder's path on it.
+Opener = Callable[[], tuple[fs.FileSystem, str]]
+
+# Hadoop's S3A settings, and the PyArrow arguments that mean the same.
+_S3_ARGUMENTS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+_HADOOP_URI = re.compile(r"([^:]+):(?://([^/]*))?(.*)", re.DOTALL)
+
 
 def write_files(pieces: DataFrame, folder: str, header: str = "") -> DataFrame:
     """Write ``header`` and then each row's ``text`` to its ``file``, a path within ``folder``.
@@ -30,15 +45,39 @@ def write_files(pieces: DataFrame, folder: str, header: str = "") -> DataFrame:
     columns of its last row, and ``n_bytes``. A file appears complete or not at all and takes the
     place of one with the same name, so tasks can be retried.
     """
-    uri = SharedPath(pieces.sparkSession, folder).uri
+    opener = opener_of(pieces.sparkSession, SharedPath(pieces.sparkSession, folder).uri)
     schema = StructType([*pieces.drop("text").schema, StructField("n_bytes", LongType())])
-    return pieces.mapInArrow(lambda batches: _write_partition(batches, uri, header), schema)
+    return pieces.mapInArrow(lambda batches: _write_partition(batches, opener, header), schema)
+
+
+def opener_of(spark: SparkSession, uri: str) -> Opener:
+    """How tasks reach a folder with the session's settings. Hadoop leaves its path unescaped."""
+    scheme, authority, path = _HADOOP_URI.fullmatch(uri).groups("")
+    service = f"{scheme}://{authority}"
+    if scheme == "file":
+        return lambda: (fs.LocalFileSystem(), path)
+    if scheme in ("s3", "s3a"):
+        arguments = _s3_arguments(spark, authority)
+        if arguments.keys() & {"region", "endpoint_override"}:
+            return lambda: (fs.S3FileSystem(**arguments), authority + path)
+        return lambda: (
+            fs.S3FileSystem(region=fs.resolve_s3_region(authority), **arguments),
+            authority + path,
+        )
+    if scheme == "hdfs":
+        settings = {f"dfs.{name}": value for name, value in hadoop_settings(spark, "dfs.").items()}
+        arguments = {"replication": int(settings.get("dfs.replication", 3)), "extra_conf": settings}
+        return lambda: (fs.HadoopFileSystem(host=service, port=0, **arguments), path)
+    return lambda: fs.FileSystem.from_uri(service + quote(path))
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri.removeprefix("file:")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _s3_arguments(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The session's endpoint, region and keys for a bucket. Its own settings come first."""
+    own = hadoop_settings(spark, f"fs.s3a.bucket.{bucket}.")
+    settings = hadoop_settings(spark, "fs.s3a.") | own
+    is_plain = settings.get("connection.ssl.enabled", "true").lower() == "false"
+    given = {_S3_ARGUMENTS[name]: settings[name] for name in _S3_ARGUMENTS if settings.get(name)}
+    return {"scheme": "http" if is_plain else "https", **given}
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +90,9 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], uri: str, header: str
+    batches: Iterator[pa.RecordBatch], opener: Opener, header: str
 ) -> Iterator[pa.RecordBatch]:
-    files, root = _file_system(uri)
+    files, root = opener()
     for file, runs in groupby(_runs(batches), key=lambda run: run["file"][0].as_py()):
         folder, _, name = f"{root}/{file}".rpartition("/")
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"

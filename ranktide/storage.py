@@ -19,6 +19,11 @@ from ranktide.settings import (
 log = logging.getLogger(__name__)
 
 
+def hadoop_settings(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's Hadoop settings whose names start with ``prefix``, by the rest of the name."""
+    return dict(spark._jsc.hadoopConfiguration().getPropsWithPrefix(prefix))
+
+
 class SharedPath:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
