@@ -15,6 +15,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Joining on a hash of the keys as well gives both sides such a shuffle, and a cheap sort key.
     The keys must have the same types on both sides.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    taken, key_hash = {name.lower() for name in rows.columns + table.columns}, "_key_hash"
+    while key_hash in taken:
+        key_hash += "_"
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, [key_hash, *keys], how).drop(key_hash)
