@@ -18,7 +18,7 @@ from ranktide.models.features import entry_features
 from ranktide.models.forecast import backtest_forecast
 from ranktide.models.holdout import held_out
 from ranktide.models.importance import attribute_importance
-from ranktide.models.suggestions import backtest_suggestions
+from ranktide.models.suggestions import backtest_suggestions, suggest_searches
 from ranktide.models.themes import NO_THEME, theme_ranking
 from ranktide.models.trajectories import cluster_trajectories
 from ranktide.settings import MAX_GROUP_ROWS, overridden
@@ -257,6 +257,36 @@ def test_related_searches_are_suggested_before_popular_ones(spark):
     assert (evaluation.score, evaluation.baseline_score) == (0.2, 0.0)
 
 
+def test_a_channel_that_holds_most_of_a_large_topic_is_suggested_the_rest(spark):
+    topic = [f"topic {number:02}" for number in range(40)]
+    holds = {"all": topic, "most": topic[:35], **{channel: ["popular"] for channel in "abc"}}
+    videos = [fact(1, 1, "v", c, search_query=s) for c, searches in holds.items() for s in searches]
+    suggested, _ = suggest_searches(frame(spark, "videos", videos))
+    own = suggested.where("channel_id = 'most'").select("place", "search_query")
+    assert_rows(own, list(enumerate(topic[35:], 1)))
+
+
+def test_suggestions_against_a_product_of_the_whole_matrices(spark):
+    random = np.random.default_rng(1)
+    listed = random.random((60, 90)) < np.linspace(0.02, 1, 60)[:, None]
+    ranks = np.where(listed, random.integers(1, 300, listed.shape), np.inf)
+    ranks[:, :3] += 100
+    ties, held = np.minimum(1, 100 / ranks), ranks <= 100
+    shared, holders = ties.T @ ties, held.sum(axis=0)
+    scores = (ties @ (shared / shared.max(axis=1, keepdims=True))).round(9)
+    expected = []
+    for c in np.flatnonzero(held.any(axis=1)):
+        new = [s for s in np.lexsort((-holders, -scores[c])) if holders[s] and not held[c, s]]
+        expected += [(f"c{c}", place, f"s{s:02}") for place, s in enumerate(new[:5], 1)]
+
+    videos = [
+        fact(1, int(ranks[c, s]), "v", f"c{c}", search_query=f"s{s:02}")
+        for c, s in np.argwhere(listed)
+    ]
+    suggested, _ = suggest_searches(frame(spark, "videos", videos))
+    assert_rows(suggested.drop("region_code"), expected)
+
+
 def test_most_searches_that_channels_went_on_to_reach_were_suggested(spark, sample_dir):
     folder = str(Path(sample_dir).with_name("sf0.1"))
     holds = "SELECT DISTINCT channel_id, search_query, region_code FROM videos WHERE rank <= 100"
