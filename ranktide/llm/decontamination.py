@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ranktide.llm.arrays import lists, mix, offsets_of, owners_of, ranges
+from ranktide.llm.arrays import bounded_slices, lists, mix, offsets_of, owners_of, ranges
 from ranktide.llm.columns import map_texts, text_digest, unused_name, whole_text
 from ranktide.llm.shingles import LETTERS_AND_DIGITS, Hashes, shingle_hashes, word_hashes
 from ranktide.llm.simhash import HammingIndex, WindowFingerprints
@@ -24,6 +24,7 @@ _LEAKS = pa.list_(
 )
 _ITEM = pa.struct({"width": pa.int32(), "shingles": pa.list_(pa.int64())})
 _POSITIONS_AT_ONCE = 2**15
+_PAIRS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,44 @@ def _windows(hashes: np.ndarray, starts: dict[int, np.ndarray]) -> dict[int, np.
     return found
 
 
+class _ShortTextIndex:
+    """Finds the items that a text may hold although it is too short for their windows.
+
+    An item is filed under its heaviest shingles, so many that the others weigh less than the
+    threshold. A text that reaches the threshold holds one of them, so none is missed.
+    """
+
+    def __init__(self, rows: list[dict], sizes: np.ndarray, threshold: float):
+        keys, fewest = [], []
+        for row in rows:
+            order = np.argsort(-row["weights"], kind="stable")
+            order = np.repeat(order, row["counts"][order])
+            weights = row["weights"][order]
+            # A little less, so that rounding cannot rule out a text right at the threshold.
+            needed = (threshold - 1e-9) * weights.sum()
+            keys.append(np.unique(row["bag"][order[np.cumsum(weights[::-1])[::-1] >= needed]]))
+            fewest.append(np.searchsorted(np.cumsum(weights), needed) + 1)
+        shingles = np.concatenate(keys).view(np.uint64)
+        order = np.argsort(shingles)
+        self.shingles = shingles[order]
+        self.items = np.repeat(np.arange(len(rows)), [len(own) for own in keys])[order]
+        self.sizes, self.fewest = sizes, np.array(fewest)
+
+    def candidates(self, texts: Hashes) -> Iterator[np.ndarray]:
+        """Rows of text, item, and 0 for a passage that begins with the text."""
+        lengths = np.diff(texts.offsets)
+        short = np.flatnonzero(lengths < self.sizes.max())
+        owners = np.repeat(short, lengths[short])
+        probes = texts.values[ranges(texts.offsets[short], lengths[short])]
+        starts = np.searchsorted(self.shingles, probes)
+        counts = np.searchsorted(self.shingles, probes, "right") - starts
+        for part in bounded_slices(counts, _PAIRS_AT_ONCE):
+            text = np.repeat(owners[part], counts[part])
+            item = self.items[ranges(starts[part], counts[part])]
+            fits = (self.fewest[item] <= lengths[text]) & (lengths[text] < self.sizes[item])
+            yield np.unique(np.column_stack([text, item, np.zeros_like(text)])[fits], axis=0)
+
+
 class _Items:
     """Benchmark items whose shingles have one width, with Hamming indexes per window size."""
 
@@ -92,6 +131,7 @@ class _Items:
             {size: HammingIndex(own, matching.radius) for size, own in by_size.items()}
             for by_size in self._fingerprints(hashes, self.starts)
         ]
+        self.short_texts = _ShortTextIndex(rows, sizes, matching.threshold)
 
     def _fingerprints(
         self, hashes: np.ndarray, starts: dict[int, np.ndarray]
@@ -108,7 +148,7 @@ class _Items:
             steps = ranges(np.zeros_like(counts), counts)
             starts[size] = np.repeat(texts.offsets[:-1], counts) + _stride(size) * steps
 
-        found = [np.empty((0, 3), np.int64)]
+        found = [np.empty((0, 3), np.int64), *self.short_texts.candidates(texts)]
         for indexes, by_size in zip(self.indexes, self._fingerprints(texts.values, starts)):
             for size, probes in by_size.items():
                 for window, entry in indexes[size].within_radius(probes, self.matching.slack):
@@ -262,7 +302,8 @@ def find_leaks(
     item's window is a candidate. It is a leak if some passage around it, as long as the item,
     holds ``threshold`` of the item's shingle weight; shingles that many items share weigh less.
     An unedited copy is always found. An edited one is missed only if no fingerprint of any of its
-    windows stays close, which more ``fingerprints`` make as rare as you like.
+    windows stays close, which more ``fingerprints`` make as rare as you like. A text too short for
+    an item's window is looked up by its shingles instead, which misses no leak.
 
     The corpus is read once and not shuffled. A benchmark above ``max_pass_shingles`` is searched
     in parts, one pass each, with the same result.

@@ -118,6 +118,34 @@ def test_reworded_copies_against_a_search_of_every_passage(spark):
     assert sum(map(bool, found)) >= 0.99 * n_leaked > 400
 
 
+def test_trimmed_items_with_no_text_around_them_are_found(spark):
+    random = Random(5)
+    items = [words(random, n_words) for n_words in range(15, 60)]
+    # A shared opening weighs little, so about half of such an item is enough for a leak.
+    opening = words(random, 20)
+    items += [opening + words(random, 20) for _ in range(40)]
+    uses = Counter(pair for item in items for pair in set(pairwise(item)))
+    weights = {pair: log1p(len(items) / count) for pair, count in uses.items()}
+    trimmed = [
+        (source, text)
+        for source, item in enumerate(items)
+        for cut in range(1, min(len(item), 25))
+        for text in (item[cut:], item[:-cut], item[:5] + item[5 + cut :])
+    ]
+
+    docs = documents(spark, [" ".join(text) for _, text in trimmed])
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    found, expected = by_id(find_leaks(docs, benchmark), "leaks"), []
+    for source, text in trimmed:
+        similarity, at = best_passage(items[source], text, weights)
+        leak = {"item_id": source, "similarity": pytest.approx(similarity), "first_word": at}
+        expected.append(None if similarity == pytest.approx(0.8) else [leak] * (similarity > 0.8))
+    # Right at the threshold, rounding decides.
+    found = [None if wanted is None else leaks for leaks, wanted in zip(found, expected)]
+    assert sum(map(bool, found)) == sum(map(bool, expected)) > 1000
+    assert found == expected
+
+
 def test_the_sample_against_substring_search(spark, sample_dir):
     items = [row.text for row in queries.read_table(spark, sample_dir, "benchmark").collect()]
     docs = queries.read_table(spark, sample_dir, "documents").collect()
