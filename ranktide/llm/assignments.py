@@ -8,6 +8,8 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from ranktide.llm.contents import Content, content_of, joined
+
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TYPE = r"[: \t]+&?(?:str|string|String|bytes)"
 _OPERATOR = re.compile(r":=|=>|<-(?= )|=(?<![=!<>]=)(?!=)|:(?<!::)(?!:|//)|>(?=[^<>\s]+</)")
@@ -35,7 +37,7 @@ class Value(NamedTuple):
 
     spans: list[tuple[int, int]]
     constants: list["Value"]
-    sample: str
+    content: Content
     quoted: bool
 
 
@@ -44,13 +46,9 @@ class Assignment(NamedTuple):
     value: Value
 
 
-# How much of a resolved value is kept to judge it by. Its spans always cover all of it.
-SAMPLE_CHARACTERS = 256
-
-
 def _expression(text: str, position: int, known: dict[str, Value]) -> Value:
     """Read literals and constants that are joined end to end, from ``position`` on."""
-    spans, constants, sample, quoted = [], [], "", False
+    spans, constants, parts, quoted = [], [], [], False
     while term := _BLOCK_STRING.match(text, position) or _TERM.match(text, position):
         position = term.end()
         if term["string"] is not None:
@@ -59,10 +57,10 @@ def _expression(text: str, position: int, known: dict[str, Value]) -> Value:
                 if constant := known.get(insertion[1] or insertion[2]):
                     spans.append((start, insertion.start()))
                     constants.append(constant)
-                    sample += text[start : insertion.start()] + constant.sample
+                    parts += [content_of(text[start : insertion.start()]), constant.content]
                     start = insertion.end()
             spans.append((start, end))
-            sample += text[start:end]
+            parts.append(content_of(text[start:end]))
         elif term["call"]:
             # A lookup such as getenv("NAME", "fallback") is worth its fallback.
             if not (default := _DEFAULT.match(text, position)):
@@ -71,15 +69,15 @@ def _expression(text: str, position: int, known: dict[str, Value]) -> Value:
             continue
         elif all(names := [known.get(part.strip("${}")) for part in term["bare"].split("+")]):
             constants += names
-            sample += "".join(constant.sample for constant in names)
+            parts += [constant.content for constant in names]
             quoted |= any(constant.quoted for constant in names)
         elif not spans and not constants:
-            return Value([term.span("bare")], [], term["bare"][:SAMPLE_CHARACTERS], False)
+            return Value([term.span("bare")], [], content_of(term["bare"]), False)
         if not (joiner := _JOINER.match(text, position)):
             break
         position = joiner.end()
     spans = [(start, end) for start, end in spans if end > start]
-    return Value(spans, constants, sample[:SAMPLE_CHARACTERS], quoted)
+    return Value(spans, constants, joined(parts), quoted)
 
 
 def assignments(text: str) -> Iterator[Assignment]:

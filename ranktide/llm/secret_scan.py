@@ -1,8 +1,6 @@
 """Find credentials in texts, by fixed patterns and by the names that literals are assigned to."""
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ranktide.llm.assignments import Value, assignments, literal_spans
 from ranktide.llm.columns import map_texts
+from ranktide.llm.contents import entropy_share
 
 # Each kind's pattern, whose last group is the secret, and the fewest characters that it can have.
 PATTERNS = {
@@ -32,16 +31,19 @@ SENSITIVE_NAMES = {
     r"token|credentials?|authorization|(^|_)(pwd|pass)": 0.9,
     r"(^|_)(key|auth|bearer|salt|cookie|session_id|dsn)": 0.6,
 }
-# Values that only stand in for a credential.
+# The outlines of values that only stand in for a credential.
 PLACEHOLDERS = re.compile(
-    r"(?i)none|null|true|false|undefined|required|optional|change_?me|.*(example|placeholder).*"
-    r"|(your|my|the)[_ -].*|(.)\3*|[<\[{].*|\$\{?\w+\}?|%.*",
+    r"(?i)none|null|true|false|undefined|required|optional|change_?me"
+    r"|(your|my|the)[_ -].*|(.)\2*|[<\[{].*|\$\{?\w+\}?|%.*",
     re.DOTALL,
 )
 _WORDS_ONLY = re.compile(r"[^\W\d]++([ ,.'-]++[^\W\d]++)*+[ .!?:]*")
 _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
 
 MIN_LITERAL_LENGTH = 6
+# The randomness from which letters are not words. Without quotes they may be a variable's name.
+MIN_QUOTED_RANDOMNESS = 1
+MIN_BARE_RANDOMNESS = 5
 THRESHOLD = 0.5
 MASK = "[REDACTED]"
 
@@ -66,15 +68,19 @@ def name_sensitivity(name: str) -> float:
 
 
 def value_plausibility(value: Value) -> float:
-    """From 0 to 1: nothing for placeholders, prose and variables, and more with more entropy."""
-    sample = value.sample
-    if len(sample) < MIN_LITERAL_LENGTH or PLACEHOLDERS.fullmatch(sample):
+    """From 0 to 1: nothing for placeholders, prose and variables, and more with more entropy.
+
+    The whole value is judged. Letters count as words unless their mix of cases, rare letters and
+    runs of consonants make them look random.
+    """
+    content = value.content
+    is_placeholder = content.is_example or PLACEHOLDERS.fullmatch(content.outline)
+    if content.counts.total() < MIN_LITERAL_LENGTH or is_placeholder:
         return 0.0
-    if _WORDS_ONLY.fullmatch(sample):
+    least = MIN_QUOTED_RANDOMNESS if value.quoted else MIN_BARE_RANDOMNESS
+    if content.randomness < least and _WORDS_ONLY.fullmatch(content.outline):
         return 0.55 if value.quoted else 0.0
-    shares = [count / len(sample) for count in Counter(sample).values()]
-    bits = -len(sample) * sum(share * math.log2(share) for share in shares)
-    return 0.55 + 0.45 * min(1.0, bits / 80)
+    return 0.55 + 0.45 * entropy_share(content, 80)
 
 
 def _pattern_findings(text: str, kind: str) -> Iterator[Finding]:

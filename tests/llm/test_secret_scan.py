@@ -3,8 +3,10 @@
 import re
 from hashlib import sha256
 from random import Random
+from string import ascii_letters, ascii_lowercase
 
 from ranktide.llm import queries
+from ranktide.llm.contents import content_of, joined
 from ranktide.llm.secret_scan import find_secrets, redact_secrets
 from tests.comparison import assert_rows
 from tests.llm.corpus import by_id, documents, table
@@ -60,6 +62,37 @@ def test_literals_are_followed_to_sensitive_names(spark):
     assert literals == LEXED
 
 
+def test_random_letters_are_masked_and_words_are_not(spark):
+    random = Random(2)
+    values = ["".join(random.choices(ascii_letters, k=12)) for _ in range(200)]
+    values += ["".join(random.choices(ascii_lowercase, k=24)) for _ in range(100)]
+    forms = ['pwd = "{}"', "DB_PASS={}", 'a = "{}"\ntoken = a']
+    cases = [(form, value) for form in forms for value in values]
+    wordy = ["pwd = userPassword", "pwd = DEFAULT_VALUE", 'credentials: "include"', "pass: through"]
+    wordy += ['key = "customer_account_number"', 'authorization: "Ask the owner for access."']
+    texts = [form.format(value) for form, value in cases] + wordy
+    masked = by_id(redact_secrets(documents(spark, texts)), "text")
+    n_masked = sum(text == form.format("[REDACTED]") for (form, _), text in zip(cases, masked))
+    assert n_masked >= 0.98 * len(cases)
+    assert masked[len(cases) :] == wordy
+
+
+def test_long_values_are_judged_whole(spark):
+    padding = "a" * 300
+    texts = [f'pwd = "{padding}Zq8!vT55{padding}"', f'a = "{padding}"\npwd = a + "Zq8!vT55"']
+    texts.append(f'pwd = "Zq8!vT55{padding} exam" + "ple {padding}"')
+    found = by_id(find_secrets(documents(spark, texts)), "secrets")
+    assert [any(s["kind"] == "literal" for s in own) for own in found] == [True, True, False]
+
+
+def test_joined_contents_equal_the_content_of_the_whole_string():
+    random = Random(3)
+    pieces = [*"aqtZE_ ,!$é7", "exam", "ple", "place", "holder"]
+    for _ in range(500):
+        parts = ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(4)]
+        assert joined([content_of(part) for part in parts]) == content_of("".join(parts))
+
+
 def test_redaction_masks_overlapping_findings_once_and_leaves_other_texts(spark):
     texts = [f"é token = 'x{'ab12' * 8}y' and AKIA{'Q' * 16}.", "plain: text", "", None]
     expected = ["é token = '[REDACTED]' and [REDACTED].", *texts[1:]]
