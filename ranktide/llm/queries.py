@@ -10,7 +10,7 @@ from ranktide.llm import bpe, language_model
 from ranktide.llm.decontamination import find_leaks
 from ranktide.llm.near_duplicates import duplicate_classes
 from ranktide.llm.neighbours import nearest_neighbours
-from ranktide.llm.secret_scan import PATTERNS, find_secrets
+from ranktide.llm.secret_scan import KINDS, PATTERNS, find_secrets
 from ranktide.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from ranktide.sources.datasets import dataset_path
 
@@ -66,13 +66,22 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those found by pattern, and all spans."""
+    """Each document's secrets: counts and a digest of those found by pattern, and all spans.
+
+    A pattern's span is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
 
+    def whole_match(secret: Column) -> Column:
+        order = F.array_position(F.lit(KINDS), secret.kind).alias("order")
+        start, end = secret.match_start.alias("start"), secret.end.alias("end")
+        return F.struct(start, order, end, secret.kind.alias("kind"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        matches = F.sort_array(F.transform(secrets, whole_match))
+        spans = F.transform(matches, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
         return F.array_join(spans, ",")
 
     return find_secrets(read_documents(spark, data_dir)).select(

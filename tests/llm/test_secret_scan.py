@@ -42,7 +42,7 @@ def test_pattern_findings_match_plain_regular_expressions(spark, tmp_path):
 
     for row in queries.document_secrets(spark, str(tmp_path)).collect():
         found = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(BASE)
             for match in re.finditer(pattern, texts[row.doc_id] or "")
             if len(match[group]) >= least
@@ -53,6 +53,15 @@ def test_pattern_findings_match_plain_regular_expressions(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span in spans] == spans
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_only_its_value_is_masked(spark, tmp_path):
+    docs = documents(spark, [f"😀 Token = '{'ab12' * 6}'; pwd = 'Zq8!vT55'"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.document_secrets(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:35,hex:11:35,literal:45:53"
+    assert row.base_sha256 == sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert by_id(redact_secrets(docs), "text") == ["😀 Token = '[REDACTED]'; pwd = '[REDACTED]'"]
+
+
 def test_literals_are_followed_to_sensitive_names(spark):
     found = by_id(find_secrets(documents(spark, LEXED)), "secrets")
     literals = {
