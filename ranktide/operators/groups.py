@@ -5,17 +5,20 @@ ordinary size, but nothing in the data guarantees that size. ``Groups.measure``
 key once, reading only the key columns. If all groups are small, one shuffle serves every later
 step. If not, rows are cut into ordered slices that are processed in parallel, and each slice is
 handed a one-row summary of the slices before it. Both ways give the same rows.
+
+The same count sizes that one shuffle, so that more rows make more tasks and not larger ones.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ranktide.operators.joins import lookup
-from ranktide.settings import max_group_rows
+from ranktide.settings import max_group_rows, rows_per_task
 from ranktide.storage import checkpointed
 
 Order = Sequence[Column | str]
@@ -26,27 +29,42 @@ MAX_SINGLED_OUT = 1000
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by non-null ``keys``, and whether each of its groups is fit for one task."""
+    """A grouping by non-null ``keys``, and whether each of its groups is fit for one task.
+
+    ``n_tasks`` is the number of tasks that share the groups; None leaves it to Spark.
+    """
 
     keys: tuple[str, ...]
     small: bool
+    n_tasks: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Find out whether any group of ``rows`` is above ``spark.ranktide.maxGroupRows``."""
-        return cls(tuple(keys), small=_oversized(rows, keys).isEmpty())
+        spark = rows.sparkSession
+        n_rows, largest = _sizes(rows, keys).agg(F.sum("count"), F.max("count")).fillna(0).first()
+        return cls(tuple(keys), largest <= max_group_rows(spark), _tasks_for(spark, n_rows))
 
     def split_by(self, *columns: str) -> "Groups":
         """The finer grouping by these keys and ``columns``."""
-        return Groups((*self.keys, *columns), self.small)
+        return replace(self, keys=(*self.keys, *columns))
+
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Put all rows of a group into one partition, whatever its size."""
+        if self.n_tasks is None:
+            return rows.repartition(*self.keys)
+        return rows.repartition(self.n_tasks, *self.keys)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring small groups together, so that grouping within them needs no further shuffle."""
-        return rows.repartition(*self.keys) if self.small else rows
+        return self.partition(rows) if self.small else rows
 
     def attach(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """Join gathered rows to a table with one row per group, without moving small groups."""
-        return rows.join(table, list(self.keys)) if self.small else lookup(rows, table, self.keys)
+        if not self.small:
+            return lookup(rows, table, self.keys)
+        # Unless the table is partitioned alike, Spark gives the rows the table's number of tasks.
+        return rows.join(self.partition(table) if self.n_tasks else table, list(self.keys))
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add aggregates of each row's whole group."""
@@ -116,19 +134,31 @@ def by_group_size(
     rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
     """Run a per-group computation so that only the oversized groups pay for being split."""
-    small, large = Groups(tuple(keys), small=True), Groups(tuple(keys), small=False)
-    hashes = [row.key_hash for row in _oversized(rows, keys).take(MAX_SINGLED_OUT + 1)]
-    if not hashes:
-        return compute(rows, small)
+    groups = Groups.measure(rows, keys)
+    if groups.small:
+        return compute(rows, groups)
+    small, large = replace(groups, small=True), groups
+    oversized = _sizes(rows, keys).where(F.col("count") > max_group_rows(rows.sparkSession))
+    hashes = [row.key_hash for row in oversized.take(MAX_SINGLED_OUT + 1)]
     if len(hashes) > MAX_SINGLED_OUT:
         return compute(rows, large)
     is_large = F.xxhash64(*keys).isin(hashes)
     return compute(rows.where(~is_large), small).unionByName(compute(rows.where(is_large), large))
 
 
-def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    return sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+
+
+def _tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough tasks for ``spark.ranktide.rowsPerTask``; None if Spark would use as many anyway.
+
+    Spark sizes tasks by compressed bytes, and the repetitive rows of a group take many times as
+    much memory in sorts and hash tables.
+    """
+    needed = math.ceil(n_rows / rows_per_task(spark))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return needed if needed > min(n_partitions, spark.sparkContext.defaultParallelism) else None
 
 
 class _Running(NamedTuple):

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.ranktide.maxGroupRows"
+ROWS_PER_TASK = "spark.ranktide.rowsPerTask"
 MAX_WHOLE_FILE_BYTES = "spark.ranktide.maxWholeFileBytes"
 TABLE_BUCKETS = "spark.ranktide.tableBuckets"
 JDBC_URL = "spark.ranktide.jdbcUrl"
@@ -17,6 +18,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows, on average, of a task that works on whole snapshots or searches."""
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
 def max_whole_file_bytes(spark: SparkSession) -> int:
     """The largest archive file that is read as one value; larger files are read by lines."""
     return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(64 * 2**20)))

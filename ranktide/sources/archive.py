@@ -51,11 +51,9 @@ class Archive:
         hits = hits.select(*HITS.names)
         search_id, name = _digest(*SEARCH), csv.archive_name("date_extract", self.prefix)
         day = F.col("date_extract").cast("string")
+        snapshots = Groups.measure(hits, SNAPSHOT)
         lines = (
-            Groups.measure(hits, SNAPSHOT)
-            .gather(hits)
-            .distinct()
-            .repartition(*SNAPSHOT)
+            snapshots.partition(snapshots.gather(hits).distinct())
             .sortWithinPartitions(*SNAPSHOT, "hit_seq")
             .select(
                 *SNAPSHOT,

@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranktide.catalog import QUERIES
+from ranktide.definitions import sql_definition
 from ranktide.operators.groups import Groups, by_group_size
 from ranktide.operators.joins import lookup
-from ranktide.settings import MAX_GROUP_ROWS, overridden
-from tests.comparison import assert_rows
-from tests.rows import day, fact, frame
+from ranktide.settings import MAX_GROUP_ROWS, ROWS_PER_TASK, overridden
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.rows import day, fact, frame, write_folder
 
 
 @pytest.fixture
@@ -51,6 +54,29 @@ def test_facts_and_calendar_are_shuffled_once_each(spark, sample_dir, plan_of, n
         assert plan_of(QUERIES[name](spark, sample_dir)).count("Exchange") == 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ranking_stability",
+    ],
+)
+def test_more_facts_make_more_tasks_and_the_same_rows(spark, tmp_path, plan_of, name):
+    limits = {ROWS_PER_TASK: "60", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for n_searches, n_tasks in [(40, 10), (120, 30)]:
+        facts = [
+            fact(on, 1 + (on * i + n) % 7, f"v{i}", search_query=f"q{n}", view_count=on + i)
+            for n in range(n_searches)
+            for on in (1, 2, 3)
+            for i in range(5)
+        ]
+        folder = write_folder(tmp_path / str(n_searches), videos=facts)
+        with overridden(spark, limits):
+            result = QUERIES[name](spark, folder)
+            assert_matches_sql(result, sql_definition(name), folder)
+            final = plan_of(result).partition("== Initial Plan ==")[0]
+        assert set(re.findall(r"(\d+)\), REPARTITION_BY_(\w+)", final)) == {(str(n_tasks), "NUM")}
+
+
 def test_reports_read_only_the_columns_and_ranks_they_need(spark, sample_dir, plan_of):
     assert "description" not in plan_of(QUERIES["channel_leaderboard"](spark, sample_dir))
     streaks = plan_of(QUERIES["top_streaks"](spark, sample_dir), "formatted")
