@@ -61,6 +61,7 @@ def test_facts_and_calendar_are_shuffled_once_each(spark, sample_dir, plan_of, n
         "rank_attribute_spearman",
         "adjacent_rank_compare",
         "rank_day_over_day",
+        "top_movers",
     ],
 )
 def test_more_facts_make_more_tasks_and_the_same_rows(spark, tmp_path, plan_of, name):
