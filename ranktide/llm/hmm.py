@@ -16,6 +16,10 @@ FAMILY_STATES = 3
 # A longer sequence would take one slow step per symbol, so it runs as pieces side by side.
 MAX_STEPS = 2**15
 PIECE_STEPS = 2**10
+# Chances may shrink by this many powers of ten before they are scaled back; a double has 308.
+DIGITS_UNSCALED = 150
+# So few positions that their chances stay in the processor's cache while they are added up.
+_POSITIONS_AT_ONCE = 2**11
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
@@ -93,43 +97,69 @@ class Hmm(NamedTuple):
             past[own], future[own] = self._piece_contexts(symbols[begin:end])
         return np.append(starts, offsets[-1]), past, future
 
-    def _forward(self, batch: _Batch, past: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per position, the states' chances given the symbols so far, and the scale divided out."""
-        states = self.emission.take(batch.symbols, axis=0)
-        scales = np.empty((len(states), 1))
-        prior, ones = past[batch.order], np.ones((len(self.start), 1))
-        for begin, end in batch.steps:
-            now = states[begin:end]
-            now *= prior[: end - begin]
-            now /= now.dot(ones, out=scales[begin:end])
+    def _scaling_interval(self) -> int:
+        """How many steps may pass between two scalings, if each emits the least likely symbol."""
+        least = np.clip(self.emission.min(), 10.0**-DIGITS_UNSCALED, 0.1)
+        return max(1, int(DIGITS_UNSCALED / -np.log10(least)))
+
+    def _forward(self, batch: _Batch, past: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+        """Per position, the joint chances of each state and the symbols so far, and their scales.
+
+        Only some steps divide a scale out of each sequence; they are listed by where they begin.
+        """
+        states, scales = np.empty((len(batch.symbols), len(self.start))), {}
+        prior, interval = past[batch.order], self._scaling_interval()
+        for number, (begin, end) in enumerate(batch.steps, 1):
+            emits = self.emission.take(batch.symbols[begin:end], axis=0)
+            now = np.multiply(emits, prior[: end - begin], out=states[begin:end])
+            if number % interval == 0:
+                scales[begin] = now.sum(axis=1, keepdims=True)
+                now /= scales[begin]
             prior = now.dot(self.transition)
-        return states, scales.ravel()
+        return states, scales
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact likelihood of each sequence, summed over all paths of states."""
         cuts, past, _ = self._pieces(symbols, offsets)
         batch = _Batch(symbols, cuts)
-        return np.add.reduceat(np.log10(self._forward(batch, past)[1])[batch.places], offsets[:-1])
+        states, scales = self._forward(batch, past)
+        logs = np.log10(states[batch.places[cuts[1:] - 1]].sum(axis=1))
+        for scale in scales.values():
+            logs[batch.order[: len(scale)]] += np.log10(scale.ravel())
+        return np.add.reduceat(logs, np.searchsorted(cuts, offsets[:-1]))
+
+    def _sums_by_symbol(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Add up the rows of ``states`` that have the same symbol, in one pass over them."""
+        sums = np.zeros(self.emission.size)
+        cells = np.arange(sums.size).reshape(self.emission.shape)
+        for begin in range(0, len(symbols), _POSITIONS_AT_ONCE):
+            part = slice(begin, begin + _POSITIONS_AT_ONCE)
+            np.add.at(sums, cells.take(symbols[part], axis=0).ravel(), states[part].ravel())
+        return sums.reshape(self.emission.shape)
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The expectation step: a row of starts, rows of transitions, then rows of emissions."""
         cuts, past, future = self._pieces(symbols, offsets)
         batch = _Batch(symbols, cuts)
-        states, _ = self._forward(batch, past)
-        firsts, lasts = batch.places[cuts[:-1]], batch.places[cuts[1:] - 1]
-        leaving = states[lasts]
-        states[lasts] = _normalised(leaving * future)
+        states, scales = self._forward(batch, past)
+        firsts, leaving = batch.places[cuts[:-1]], states[batch.places[cuts[1:] - 1]]
+        futures = (future / (leaving * future).sum(axis=1, keepdims=True))[batch.order]
 
         moves, backwards = np.zeros_like(self.transition), self.transition.T.copy()
-        # Going backwards turns the chances given the past into chances given the whole sequence.
+        # Going backwards turns the chances with the past into chances given the whole sequence.
         for (begin, end), (earlier, _) in pairwise(reversed(batch.steps)):
-            before = states[earlier : earlier + end - begin]
-            gain = states[begin:end] / before.dot(self.transition)
-            moves += before.T.dot(gain)
-            before *= gain.dot(backwards)
+            now, ahead = states[begin:end], futures[: end - begin]
+            now *= ahead
+            gain = self.emission.take(batch.symbols[begin:end], axis=0)
+            gain *= ahead
+            if begin in scales:
+                gain /= scales[begin]
+            moves += states[earlier : earlier + end - begin].T.dot(gain)
+            gain.dot(backwards, out=ahead)
+        states[: len(futures)] *= futures
         opens = np.isin(cuts[:-1], offsets)
-        moves += leaving[np.flatnonzero(~opens) - 1].T.dot(states[firsts[~opens]] / past[~opens])
+        entering = _normalised(leaving[np.flatnonzero(~opens) - 1])
+        moves += entering.T.dot(states[firsts[~opens]] / past[~opens])
 
-        emitted = [np.bincount(batch.symbols, state, len(self.emission)) for state in states.T]
-        starts = states[firsts[opens]].sum(axis=0)
-        return np.vstack([starts, moves * self.transition, np.column_stack(emitted)])
+        emitted = self._sums_by_symbol(batch.symbols, states)
+        return np.vstack([states[firsts[opens]].sum(axis=0), moves * self.transition, emitted])

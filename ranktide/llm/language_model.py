@@ -85,16 +85,23 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 class CommonWords(NamedTuple):
-    """The most frequent words in descending order, and their counts followed by a zero."""
+    """The most frequent words in descending order, and their counts."""
 
     words: pa.Array
     counts: np.ndarray
 
-    def symbols_and_counts(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's symbol, and its count if it is common or else 0."""
-        place = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        symbols = np.where((place >= 0) & (place < OWN_SYMBOLS), ENDINGS + place, _endings(words))
-        return symbols.astype(np.int16), self.counts[place]
+    def symbols_of(self, words: pa.Array) -> np.ndarray:
+        """Each word's symbol: its own, or that of its ending."""
+        place = pc.index_in(words, self.words[:OWN_SYMBOLS]).fill_null(-1).to_numpy()
+        return np.where(place >= 0, ENDINGS + place, _endings(words)).astype(np.int16)
+
+    def counts_of(self, words: pa.Array) -> np.ndarray:
+        """The count of each of some distinct words if it is common, or else 0."""
+        # Building a hash table costs more than probing it, and a batch has the fewer words.
+        place = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        found, counts = np.flatnonzero(place >= 0), np.zeros(len(words), np.int64)
+        counts[place[found]] = self.counts[found]
+        return counts
 
 
 class LanguageModel(NamedTuple):
@@ -168,7 +175,7 @@ def train(docs: DataFrame, text: str = "text", training: Training = Training())
     vocabulary = checkpointed(counted.groupBy("word", "ending").agg(F.sum("n_sum").alias("n")))
 
     top = _common_words(vocabulary, max(OWN_SYMBOLS, training.max_common_words))
-    common = CommonWords(top["word"].combine_chunks(), np.append(top["n"].to_numpy(), 0))
+    common = CommonWords(top["word"].combine_chunks(), top["n"].to_numpy())
     own_counts, own_endings = (top[name].to_numpy()[:OWN_SYMBOLS] for name in ("n", "ending"))
     ending, *totals = vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).toArrow().columns
     tokens, words = (np.bincount(ending.to_numpy(), total.to_numpy(), ENDINGS) for total in totals)
@@ -177,7 +184,7 @@ def train(docs: DataFrame, text: str = "text", training: Training = Training())
 
     def encode(batch: pa.Array) -> pa.Array:
         found = _tokens(batch)
-        symbols = common.symbols_and_counts(found.words)[0][found.used]
+        symbols = common.symbols_of(found.words)[found.used]
         return cut_bytes(symbols.view(np.uint8), 2 * found.offsets).cast(pa.binary())
 
     symbols = map_texts("text", lambda: encode, pa.binary(), _SLICE_BYTES)
@@ -188,7 +195,7 @@ def train(docs: DataFrame, text: str = "text", training: Training = Training())
         for _ in range(training.iterations):
             hmm = _baum_welch_step(sequences, hmm)
 
-    rare = vocabulary.where(F.col("n") <= int(common.counts[:-1].min(initial=2**62)))
+    rare = vocabulary.where(F.col("n") <= int(common.counts.min(initial=2**62)))
     log_shares = np.log10(shared_tokens + shared_words + 1)
     return LanguageModel(hmm, common, rare, log_shares, int(tokens.sum()), int(words.sum()))
 
@@ -198,7 +205,7 @@ def _score_texts(
 ) -> pa.Array:
     """All of each text's score but the counts of its rare words, which are listed instead."""
     tokens = _tokens(texts)
-    symbols, counts = common.symbols_and_counts(tokens.words)
+    symbols, counts = common.symbols_of(tokens.words), common.counts_of(tokens.words)
     log_counts = np.log10(counts + 1.0)
     # A word with a symbol of its own is all of that symbol.
     log_share = np.where(symbols < ENDINGS, log_shares[symbols % ENDINGS], log_counts)

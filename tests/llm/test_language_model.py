@@ -6,11 +6,21 @@ from itertools import pairwise, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from ranktide.llm import queries
-from ranktide.llm.hmm import Hmm
-from ranktide.llm.language_model import Training, score, train
+from ranktide.llm.hmm import Hmm, _Batch
+from ranktide.llm.language_model import (
+    ENDINGS,
+    OWN_SYMBOLS,
+    CommonWords,
+    Training,
+    _score_texts,
+    score,
+    train,
+)
 from tests.comparison import assert_rows
 from tests.llm.corpus import by_id, documents, prose, table
 
@@ -53,6 +63,35 @@ def test_likelihoods_and_expected_counts_match_a_sum_over_all_paths(monkeypatch,
     assert hmm.expected_counts(*batch) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("max_steps", [50, 10_000])
+def test_unlikely_sequences_are_seldom_scaled_and_lose_no_precision(monkeypatch, max_steps):
+    monkeypatch.setattr("ranktide.llm.hmm.MAX_STEPS", max_steps)
+    monkeypatch.setattr("ranktide.llm.hmm.PIECE_STEPS", 37)
+    random = np.random.default_rng(2)
+    counts = 1e12 * random.random((1 + 3 + 4, 3))
+    counts[-1] = 0
+    hmm = Hmm.from_counts(counts)
+    batch = np.append(np.full(1500, 3), random.integers(4, size=500)), np.array([0, 1, 11, 2000])
+    _, scales = hmm._forward(_Batch(*batch), np.tile(hmm.start, (3, 1)))
+    assert len(scales) < 200
+
+    likelihoods, expected = hmm.log10_likelihoods(*batch), hmm.expected_counts(*batch)
+    assert likelihoods[-1] < -20_000 and expected[4:].sum() == pytest.approx(2000)
+    monkeypatch.setattr("ranktide.llm.hmm.DIGITS_UNSCALED", 1)
+    assert hmm.log10_likelihoods(*batch) == pytest.approx(likelihoods, rel=1e-12)
+    assert hmm.expected_counts(*batch) == pytest.approx(expected, rel=1e-10)
+
+
+def test_scoring_a_batch_builds_no_hash_table_of_all_common_words(monkeypatch):
+    hashed, index_in = [], pc.index_in
+    monkeypatch.setattr(pc, "index_in", lambda a, b: hashed.append(len(b)) or index_in(a, b))
+    common = CommonWords(pa.array([f"w{n}" for n in range(9999)]), np.arange(9999, 0, -1))
+    hmm = Hmm.initial(np.ones(ENDINGS + OWN_SYMBOLS), 3, seed=0)
+    (row,) = _score_texts(hmm, common, np.ones(ENDINGS), pa.array(["w9990 new w0 w0"])).tolist()
+    assert (row["n_known"], row["log_counts"]) == (3, pytest.approx(1 + 4 + 4))
+    assert max(hashed) <= OWN_SYMBOLS
+
+
 def test_the_sample_has_exact_counts_and_held_out_texts_beat_the_unigram_model(spark, sample_dir):
     texts = by_id(queries.read_table(spark, sample_dir, "documents"), "text")
     held_out = [zlib.crc32(b"%d" % number) % 7 == 2 for number in range(len(texts))]
