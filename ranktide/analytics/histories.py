@@ -18,7 +18,8 @@ TRACK = (*SEARCH, "video_id")
 
 def tracks(videos: DataFrame, *attributes: str) -> DataFrame:
     """The entries, partitioned for following each video through the days of a search."""
-    return entries(videos, *attributes, within=Groups.measure(videos, SEARCH))
+    groups = Groups.measure(videos, SEARCH).narrowed(videos, "video_id")
+    return entries(videos, *attributes, within=groups)
 
 
 def along_track() -> WindowSpec:

@@ -49,6 +49,10 @@ class Groups:
         """The finer grouping by these keys and ``columns``."""
         return replace(self, keys=(*self.keys, *columns))
 
+    def narrowed(self, rows: DataFrame, *columns: str) -> "Groups":
+        """These groups if they are small, or else their parts by ``columns``, measured anew."""
+        return self if self.small else Groups.measure(rows, (*self.keys, *columns))
+
     def partition(self, rows: DataFrame) -> DataFrame:
         """Put all rows of a group into one partition, whatever its size."""
         if self.n_tasks is None:

@@ -82,6 +82,27 @@ def test_more_facts_make_more_tasks_and_the_same_rows(spark, tmp_path, plan_of,
         assert set(re.findall(r"(\d+)\), REPARTITION_BY_(\w+)", final)) == {(str(n_tasks), "NUM")}
 
 
+@pytest.mark.parametrize(
+    ("name", "n_tasks"),
+    [
+        ("rank_day_over_day", 40),
+    ],
+)
+def test_an_oversized_search_is_dealt_out_by_video(spark, tmp_path, plan_of, name, n_tasks):
+    facts = [
+        fact(on, 1 + (on * i + n) % 7, f"v{i}", search_query=f"q{n}", view_count=on + i)
+        for n, n_videos in enumerate([600] + [5] * 40)
+        for on in (1, 2, 3)
+        for i in range(n_videos)
+    ]
+    folder = write_folder(tmp_path / "data", videos=facts)
+    with overridden(spark, {ROWS_PER_TASK: "60", MAX_GROUP_ROWS: "100"}):
+        result = QUERIES[name](spark, folder)
+        assert_matches_sql(result, sql_definition(name), folder)
+        final = plan_of(result).partition("== Initial Plan ==")[0]
+    assert re.findall(r"video_id#\d+, (\d+)\), REPARTITION_BY_NUM", final) == [str(n_tasks)]
+
+
 def test_reports_read_only_the_columns_and_ranks_they_need(spark, sample_dir, plan_of):
     assert "description" not in plan_of(QUERIES["channel_leaderboard"](spark, sample_dir))
     streaks = plan_of(QUERIES["top_streaks"](spark, sample_dir), "formatted")
