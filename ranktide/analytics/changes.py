@@ -33,8 +33,12 @@ def rank_changes(videos: DataFrame, searches: Groups | None = None) -> DataFrame
     A rank is null where the video is not listed, and a search's first snapshot gives no rows.
     Every fact counts for its own snapshot and for the next, which takes the place of a self-join.
     """
-    searches = searches or Groups.measure(videos, SEARCH)
-    sides = with_calendar(searches.gather(videos), videos, searches).selectExpr(
+    if searches is None:
+        return by_group_size(videos, SEARCH, rank_changes)
+    dated = with_calendar(searches.gather(videos), videos, searches)
+    if not searches.small:
+        dated = searches.narrowed(videos, "video_id").gather(dated)
+    sides = dated.selectExpr(
         *SEARCH,
         "video_id",
         """stack(2,
