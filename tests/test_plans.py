@@ -87,6 +87,7 @@ def test_more_facts_make_more_tasks_and_the_same_rows(spark, tmp_path, plan_of,
     [
         ("rank_day_over_day", 40),
         ("top_movers", 30),
+        ("growth_rank_correlation", 40),
     ],
 )
 def test_an_oversized_search_is_dealt_out_by_video(spark, tmp_path, plan_of, name, n_tasks):
