@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ranktide.llm.turn_packets import gather_turns
 from ranktide.operators.groups import Groups
 from ranktide.operators.joins import lookup
 from ranktide.storage import checkpointed
@@ -96,12 +97,23 @@ def _after(side: str, n_turns: Column) -> Column:
     return F.slice(side, n_turns + 1, F.size(side))
 
 
+def _in_order(side: str) -> Column:
+    """What is spoken in an array of turns, in order and without repeated turns."""
+
+    def unless_repeated(turn: Column, following: Column) -> Column:
+        return F.when(~turn.eqNullSafe(following), _spoken(turn))
+
+    # array_distinct would compare every two turns.
+    turns = F.sort_array(side)
+    return F.array_compact(F.zip_with(turns, F.slice(turns, 2, F.size(side)), unless_repeated))
+
+
 def _whole_pairs(turns: DataFrame, template: Template) -> DataFrame:
-    """One row per pair, with the ordered turns of each side. Repeats go before the one shuffle."""
-    sides = (F.transform(F.sort_array(F.collect_set(_turn_of(s))), _spoken).alias(s) for s in SIDES)
+    """One row per pair, with the ordered turns of each side."""
+    sides = {side: _in_order(side) for side in SIDES}
     same = F.array_append(F.zip_with(*SIDES, lambda a, b: a.eqNullSafe(b)), False)
     places = {"first_turn": F.lit(0).cast("long"), "shared": F.array_position(same, False) - 1}
-    pairs = turns.groupBy("pair").agg(*sides).withColumns(places)
+    pairs = gather_turns(turns, SIDES).withColumns(sides).withColumns(places)
 
     shared = F.col("shared").cast("int")
     replies = (F.array_contains(_after(side, shared).role, template.trained_role) for side in SIDES)

@@ -3,7 +3,10 @@
 from itertools import groupby, takewhile
 from random import Random
 
+import pytest
+
 from ranktide.llm.preferences import SIDES, Template, format_preferences
+from ranktide.settings import overridden
 from tests.comparison import assert_rows
 from tests.llm.corpus import table
 
@@ -114,3 +117,35 @@ def test_odd_rows(spark):
         ],
     )
     assert format_preferences(table(spark, TURNS, []), table(spark, TURNS, [])).collect() == []
+
+
+def shuffled_bytes(plan) -> int:
+    """What the exchanges of an executed plan have written."""
+    own, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_unrelated_sides_are_shuffled_in_much_less_than_the_size_of_their_texts(spark):
+    random = Random(3)
+    places = [(key, n, "assistant") for n in range(5) for key in range(200)]
+    sides = [[(*place, random.randbytes(250).hex()) for place in places] for _ in SIDES]
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        pairs = format_preferences(*(table(spark, TURNS, side) for side in sides), template=SHORT)
+        rows = sorted(pairs.collect())
+    for side, turns in zip(SIDES, sides):
+        found = [row[side][a : b - 1] for row in rows for a, b in row[f"{side}_mask"]]
+        assert found == [text for *_, text in sorted(turns)]
+    n_bytes = sum(len(text) for turns in sides for *_, text in turns)
+    assert 0 < shuffled_bytes(pairs._jdf.queryExecution().executedPlan()) < 0.7 * n_bytes
+
+
+@pytest.mark.parametrize("key", ["string(id % 3)", "named_struct('ids', array(id % 3))"])
+def test_scattered_repeated_turns_keep_their_bytes_under_any_type_of_key(spark, key):
+    # The texts are deliberately invalid UTF-8.
+    turns = spark.range(12, numPartitions=5).selectExpr(
+        f"{key} AS conv_id", "id % 2 AS turn", "'u' AS role", "string(X'FF00') || id % 2 AS text"
+    )
+    pairs = format_preferences(turns, turns.where("turn = 0"), template=SHORT)
+    found = pairs.selectExpr("binary(prompt)", "binary(chosen)", "rejected").collect()
+    assert list(map(tuple, found)) == [(b"<u>\xff\x000;", b"<u>\xff\x001;", "")] * 3
