@@ -1,5 +1,6 @@
 """An HTML page as a tree of block elements whose leaves are runs of text."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -25,6 +26,8 @@ _SIBLINGS = {
     "tr": (("tr",), ("table",)),
 }
 TEXT = "#text"
+# Python may refuse to read a decimal number of over 640 digits, and its HTML parser then raises.
+_LONG_REFERENCE = re.compile(r"&#([0-9]{641,})")
 
 
 @dataclass
@@ -131,10 +134,15 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
 
+def _short_reference(reference: re.Match[str]) -> str:
+    """A reference to the same character. Any number of eight digits is already beyond Unicode."""
+    return f"&#0{reference[1].lstrip('0')[:8]}"
+
+
 def parse(html: str) -> list[Node]:
     """The nodes in page order, so that each comes after its parent. The first is the root."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(_short_reference, html))
     # What is still unparsed and begins like markup is a tag or comment that was never closed.
     if len(builder.rawdata) < 2 or not builder.rawdata.startswith("<"):
         builder.close()

@@ -111,3 +111,10 @@ def test_an_unclosed_control_ends_with_its_block_and_hides_no_more_of_the_page()
         "<div><button><div>Go</button></div><div><select><option>One</div>Story",
     ]
     assert [[node.text for node in parse(page) if node.text] for page in pages] == [["Story"]] * 3
+
+
+def test_character_references_of_any_length_are_decoded(spark, trees):
+    zeros, nines, words = "0" * 5000, "9" * 5000, prose(Random(1), 40)
+    html, _ = page(Random(1), [f"{words} &#{zeros}65;&#{zeros}128512 &#{nines};&#{zeros}; {nines}"])
+    pages = table(spark, "html string", [(f'<img alt="&#{nines};">{html}',)])
+    assert extract_main_text(pages, trees).first().text == f"{words} A😀 \ufffd\ufffd {nines}"
